@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quadloom.batches import tile_udf
 from quadloom.operators.components import connected_components
 from quadloom.operators.lookup import stored_keys
-from quadloom.operators.tiles import first_bands, has_value
+from quadloom.operators.tiles import first_bands, without_blanks
 from quadloom.raster.labels import label_regions
 from quadloom.raster.tile import Tile
 from quadloom.schema import INTEGER_TYPES, LEVEL_KEY, TILE_KEY
@@ -28,7 +28,7 @@ def coverage_islands(tiles: DataFrame) -> DataFrame:
     An island is named by ``first_col`` and ``first_row``, its first tile in reading order, and
     has its number of ``tiles`` and their key bounds.
     """
-    keys = stored_keys(tiles.where(has_value(tiles)))
+    keys = stored_keys(without_blanks(tiles))
     pieces = keys.selectExpr("*", "0 AS value", "sequence(0, 3) AS rim")
     islands = _connect(pieces).groupBy(*LEVEL_KEY, "shape")
     return islands.agg(

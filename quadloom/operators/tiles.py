@@ -94,6 +94,10 @@ def has_value(df: DataFrame) -> Column:
     return F.expr(f"exists(tile.bands, band -> {in_band}) IS TRUE")
 
 
+def without_blanks(df: DataFrame) -> DataFrame:
+    return df.where(has_value(df))
+
+
 def first_bands(df: DataFrame, count: int = 1) -> DataFrame:
     """Keep the rows with at least ``count`` bands, and only that many bands of each."""
     if count > 1:

@@ -13,7 +13,7 @@ from quadloom.functions.grid import check_zoom_range
 from quadloom.operators.coloring import render_tiles
 from quadloom.operators.joins import broadcast_if_small
 from quadloom.operators.pyramid import build_pyramid, coarsen, tier_floor
-from quadloom.operators.tiles import first_bands, has_value
+from quadloom.operators.tiles import first_bands, without_blanks
 from quadloom.operators.tiling import tile_to_layout
 from quadloom.plans.file_mosaic import TARGET, mosaic_files, with_target
 from quadloom.plans.settings import DEFAULTS, IngestSettings, review_settings
@@ -62,7 +62,7 @@ def ingest_from_settings(settings: DataFrame, input_folder: str, catalog_folder:
         files = list_files(spark, input_folder).join(targets, "layer")
         base = materialize(mosaic_files(usable_files(files, _quarantine(catalog))))
         coarser = build_pyramid(base.where(F.col("layer").isin(*pyramids)), method=pyramids)
-        catalog.write(_wrapped(base.unionByName(coarser)))
+        catalog.write(_wrapped(base.unionByName(without_blanks(coarser))))
     return reviewed
 
 
@@ -89,7 +89,7 @@ def ingest_resumably(
 
     def finish_stage(tiles: DataFrame) -> DataFrame:
         location = next_version(storage.child(catalog.folder, "stages"))
-        unwrapped = write_and_read(tiles, location)
+        unwrapped = write_and_read(without_blanks(tiles), location)
         progress = json.dumps({"run": run, "stage": location.rpartition("/")[2]})
         catalog.write(_wrapped(unwrapped), notes={"ingest": progress})
         return unwrapped
@@ -129,7 +129,7 @@ def ingest_to_geotiffs(chunks: DataFrame, layers: GeoTiffLayers) -> DataFrame:
     """
     tiles = tile_to_layout(first_bands(chunks), layers.max_zoom)
     as_doubles = F.col("tile").withField("cell_type", F.lit("float64"))
-    base = materialize(tiles.where(has_value(tiles)).withColumn("tile", as_doubles))
+    base = materialize(without_blanks(tiles).withColumn("tile", as_doubles))
     return layers.write(base.unionByName(build_pyramid(base, layers.min_zoom)))
 
 
@@ -137,7 +137,7 @@ def _all_levels(usable: DataFrame, settings: IngestSettings) -> DataFrame:
     base = materialize(mosaic_files(with_target(usable, settings)))
     if not settings.pyramid:
         return base
-    return base.unionByName(build_pyramid(base, method=settings.resample))
+    return base.unionByName(without_blanks(build_pyramid(base, method=settings.resample)))
 
 
 def _wrapped(tiles: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from quadloom import storage
 from quadloom.batches import Row, declare, map_groups
 from quadloom.formats.tiff_writer import encode_tiff
 from quadloom.functions.grid import check_zoom_range
-from quadloom.operators.tiles import has_value
+from quadloom.operators.tiles import without_blanks
 from quadloom.raster.sampling import Grid
 from quadloom.raster.tile import Tile
 from quadloom.schema import PACKED_TILE, TILE_KEY, TILE_KEY_TYPES
@@ -62,7 +62,7 @@ class GeoTiffLayers:
             corner = grid.xmin + col * span, grid.ymax - line * span
             yield file | {"keys": keys, "content": encode_tiff(images, size, *corner, grid.cell_size)}
 
-        placed = self._in_range(tiles.where(has_value(tiles)).select(*TILE_KEY, "tile"))
+        placed = self._in_range(without_blanks(tiles).select(*TILE_KEY, "tile"))
         schema = declare(f"path string, keys array<struct<{TILE_KEY_TYPES}>>, content binary")
         files = write_files(map_groups(placed, ["path"], encode, schema), self.folder)
         return publish(files.selectExpr("inline(keys)"), storage.child(self.folder, "_index"))
