@@ -23,6 +23,7 @@ from quadloom.session import prepare, spread
 Row = dict
 _OUTPUT_BATCH_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 1024
+_TILE_FIELDS = ("cols", "rows", "cell_type")
 
 
 def tile_udf(function: Callable, return_type: str, *columns: str | Column) -> Column:
@@ -36,6 +37,7 @@ def tile_udf(function: Callable, return_type: str, *columns: str | Column) -> Co
     arrow_type = to_arrow_type(spark_type)
 
     def evaluate(*arrays):
+        _keep_freed_memory()
         rows = zip(*map(_python_values, arrays))
         results = (None if values[0] is None else function(*values) for values in rows)
         return pa.array([_arrow_value(result) for result in results], arrow_type)
@@ -57,6 +59,7 @@ def map_partitions(
     names = schema.names
 
     def evaluate(batches):
+        _keep_freed_memory()
         pending, size = [], 0
         for row in function(chain.from_iterable(map(_python_rows, batches))):
             pending.append({name: _arrow_value(row.get(name)) for name in names})
@@ -117,6 +120,15 @@ def is_packed(df: DataFrame, column: str = "tile") -> bool:
     return "cells" in df.schema[column].dataType.names
 
 
+@cache
+def _keep_freed_memory() -> None:
+    """Free one large block, after which glibc reuses tile-sized arrays instead of remapping them.
+
+    Without this, page faults take up to half the time of interpolating or encoding a tile.
+    """
+    np.empty(30 << 20, np.uint8)
+
+
 @cache
 def _parse_type(ddl: str) -> DataType:
     return DataType.fromDDL(ddl)
@@ -128,14 +140,22 @@ def _python_rows(batch: pa.RecordBatch) -> Iterator[Row]:
 
 
 def _python_values(array: pa.Array) -> Iterable:
-    names = set(array.type.names) if pa.types.is_struct(array.type) else set()
-    if {"cols", "rows", "cell_type", "cells"} <= names:
-        return (fields and Tile.unpack(**fields) for fields in array.to_pylist())
-    if {"cols", "rows", "cell_type", "bands"} <= names:
-        return _array_tiles(array, "nodata" in names)
-    if pa.types.is_list(array.type) and pa.types.is_primitive(array.type.value_type):
+    """Like ``to_pylist`` but several times faster, with tiles decoded one at a time."""
+    kind = array.type
+    if pa.types.is_struct(kind):
+        names = kind.names
+        if {*_TILE_FIELDS, "bands"} <= set(names):
+            return _array_tiles(array, "nodata" in names)
+        records = zip(_python_values(array.is_valid()), *map(_python_values, array.flatten()))
+        structs = (dict(zip(names, values)) if valid else None for valid, *values in records)
+        if {*_TILE_FIELDS, "cells"} <= set(names):
+            return (fields and Tile.unpack(**fields) for fields in structs)
+        return structs
+    if pa.types.is_list(kind) and pa.types.is_primitive(kind.value_type):
         return (item.values.to_numpy(False) if item.is_valid else None for item in array)
-    return array.to_pylist()
+    if pa.types.is_nested(kind) or pa.types.is_temporal(kind) or array.null_count:
+        return array.to_pylist()
+    return array.to_numpy(zero_copy_only=False).tolist()
 
 
 def _array_tiles(array: pa.StructArray, has_nodata: bool) -> Iterator[Tile | None]:

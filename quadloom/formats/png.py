@@ -24,14 +24,14 @@ def encode_strip(pixels: np.ndarray) -> bytes:
     for index, channel in enumerate(pixels):
         lines[:, 1 + index] = channel[:, 0]
         lines[:, 5 + index :: 4] = channel[:, 1:] - channel[:, :-1]
-    stream = zlib.compressobj(3, wbits=-15)
+    stream = zlib.compressobj(1, wbits=-15)
     header = _STRIP_HEADER.pack(*divmod(zlib.adler32(lines), 1 << 16), lines.size)
     return header + stream.compress(lines) + stream.flush(zlib.Z_SYNC_FLUSH)
 
 
 def assemble(strips: Sequence[bytes], width: int, height: int) -> bytes:
     """The image made of the given strips, north to south."""
-    high, low, parts = 0, 1, [b"\x78\x5e"]
+    high, low, parts = 0, 1, [b"\x78\x01"]
     for strip in strips:
         strip_high, strip_low, length = _STRIP_HEADER.unpack_from(strip)
         high = (high + strip_high + length * (low - 1)) % _ADLER_MODULUS

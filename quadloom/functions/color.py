@@ -30,7 +30,7 @@ _COLOR_SPACES = ("WhiteIsZero", "BlackIsZero", "RGB", "Palette", "TransparencyMa
 
 def color_space_name(code: Column | str) -> Column:
     """The name of a TIFF colour space code, or ``Other``."""
-    return F.coalesce(F.get(F.lit(list(_COLOR_SPACES)), as_column(code)), F.lit("Other"))
+    return F.coalesce(F.get(F.lit(list(_COLOR_SPACES)), as_column(code).try_cast("int")), F.lit("Other"))
 
 
 def color_tile(colors: np.ndarray) -> Tile:

@@ -13,6 +13,16 @@ from quadloom.schema import EDGE_TOLERANCE, HALF_WORLD, MAX_ZOOM, TILE_SIZE
 # A column, the name of one, or a constant.
 Operand = Column | str | int | float
 
+# SQL over the columns ``zoom`` and ``extent``: the side of a tile, and how far each edge lies from
+# the grid's north-west corner, all in projected metres.
+TILE_SPAN_SQL = f"({2 * HALF_WORLD}D / pow(2, zoom))"
+EDGE_OFFSETS_SQL = {
+    "west": f"(extent.xmin + {HALF_WORLD}D)",
+    "north": f"({HALF_WORLD}D - extent.ymax)",
+    "east": f"(extent.xmax + {HALF_WORLD}D)",
+    "south": f"({HALF_WORLD}D - extent.ymin)",
+}
+
 
 def as_column(operand: Operand) -> Column:
     if isinstance(operand, Column):

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadloom.batches import Row, declare, tile_udf
-from quadloom.functions.grid import extent_to_keys, key_count, key_to_extent
+from quadloom.functions.grid import EDGE_OFFSETS_SQL, TILE_SPAN_SQL, extent_to_keys, key_count
 from quadloom.functions.summaries import MOMENTS, band_moments, moments_of, pooled_statistics
-from quadloom.operators.joins import attach_tiles, broadcast_if_small, points_in_boxes
+from quadloom.operators.joins import attach_tiles, broadcast_if_small, lookup_join, points_in_boxes
 from quadloom.operators.lookup import stored_keys
 from quadloom.operators.merge import mosaic
 from quadloom.operators.tiles import first_bands, is_proper_extent
 from quadloom.raster.fragment import Fragment
+from quadloom.raster.sampling import Grid
 from quadloom.raster.tile import Tile
 from quadloom.schema import (
     EDGE_TOLERANCE,
@@ -48,16 +49,18 @@ def crop_to_areas(tiles: DataFrame, areas: DataFrame) -> DataFrame:
     the other two. ``tiles`` is read twice, first for its keys alone.
     """
 
-    def crop(tile: Tile, place: dict, window: dict) -> dict:
-        west, north, east, south = _cells_inside(tile, place, window)
-        return {"inside": (east - west) * (south - north), "tile": tile.crop(west, north, east, south)}
+    def crop(tile: Tile, box: dict) -> Tile:
+        return tile.crop(**box)
 
     pairs = _under_areas(stored_keys(tiles), areas.where(is_valid_area()))
     work = materialize(pairs.select("area_id", *TILE_KEY, "extent"))
-    result = f"struct<inside:bigint,tile:{PACKED_TILE}>"
-    cropped = tile_udf(crop, result, "tile", _tile_extent(), "extent")
     attached = attach_tiles(work, tiles.select(*TILE_KEY, "tile"), TILE_KEY)
-    return attached.withColumn("cropped", cropped).select("area_id", *TILE_KEY, "cropped.*")
+    return attached.withColumn("box", _cells_inside()).select(
+        "area_id",
+        *TILE_KEY,
+        F.expr("(box.east - box.west) * (box.south - box.north) AS inside"),
+        tile_udf(crop, PACKED_TILE, "tile", "box").alias("tile"),
+    )
 
 
 def area_statistics(tiles: DataFrame, areas: DataFrame) -> DataFrame:
@@ -79,16 +82,17 @@ def area_statistics(tiles: DataFrame, areas: DataFrame) -> DataFrame:
         _under_areas(per_tile.dropDuplicates(TILE_KEY), areas.select(window_key).distinct())
     )
 
-    def moments_inside(tile: Tile, place: dict, window: dict) -> tuple:
-        return moments_of(tile.crop(*_cells_inside(tile, place, window)))[0]
+    def moments_inside(tile: Tile, box: dict) -> tuple:
+        return moments_of(tile.crop(**box))[0]
 
     on_outline = F.expr("tile_col IN (col_min, col_max) OR tile_row IN (row_min, row_max)")
     outline = attach_tiles(pairs.where(on_outline).select(*TILE_KEY, "extent"), tiles, TILE_KEY)
-    cut = tile_udf(moments_inside, MOMENTS, "tile", _tile_extent(), "extent")
+    cut = tile_udf(moments_inside, MOMENTS, "tile", _cells_inside())
     parts = pairs.where(~on_outline).select(*window_key, "moments")
     parts = parts.unionByName(outline.select(*window_key, cut.alias("moments")))
     pooled = parts.select(*window_key, "moments.*").groupBy(window_key).agg(*pooled_statistics())
-    return areas.join(pooled, window_key, "left").drop(*window_key).fillna({"n": 0})
+    answered = lookup_join(areas, materialize(pooled), window_key, "left")
+    return answered.drop(*window_key).fillna({"n": 0})
 
 
 def stitch_areas(tiles: DataFrame, areas: DataFrame, size: int = 256) -> DataFrame:
@@ -98,59 +102,72 @@ def stitch_areas(tiles: DataFrame, areas: DataFrame, size: int = 256) -> DataFra
     of the world it spans. An area without any stored tile gets a blank one.
     """
     areas = areas.where(is_valid_area()).select("area_id", *LEVEL_KEY, "extent")
-
-    def keys_under_centres(start: str, end: str) -> str:
-        # A centre on a tile edge may belong to either side, so it asks for both.
-        at = f"({start} + (i + 0.5D) * (({end}) - ({start})) / {size})"
-        at = f"{at} * shiftleft(1, zoom) / {2 * HALF_WORLD}D"
-        near = f"array(floor({at} - {EDGE_TOLERANCE}), floor({at} + {EDGE_TOLERANCE}))"
-        return f"array_distinct(flatten(transform(sequence(0, {size - 1}), i -> {near})))"
-
-    cols = keys_under_centres(f"extent.xmin + {HALF_WORLD}D", f"extent.xmax + {HALF_WORLD}D")
-    rows = keys_under_centres(f"{HALF_WORLD}D - extent.ymax", f"{HALF_WORLD}D - extent.ymin")
-    wanted = (
-        spread(areas, "area_id")
-        .selectExpr("*", f"{cols} AS cols", f"{rows} AS rows")
-        .selectExpr("*", "explode_outer(rows) AS tile_row")
-        .selectExpr("*", "explode_outer(cols) AS tile_col")
-        .selectExpr(*areas.columns, *(f"try_cast({name} AS int) AS {name}" for name in TILE_KEY[2:]))
-    )
-    work = materialize(wanted.join(broadcast_if_small(stored_keys(tiles)), TILE_KEY, "left_semi"))
+    centres = (np.arange(size) + 0.5) / size
 
     def sample(row: Row):
-        key, tile, window, place = (row["area_id"], row["layer"]), row["tile"], row["extent"], row["place"]
+        key, tile = (row["area_id"], row["layer"]), row["tile"]
         if tile is None:
             yield key, Fragment(Tile.blank(size, size, "float64"), [(1,)])
             return
-        centres = (np.arange(size) + 0.5) / size
-        xs = window["xmin"] + centres * (window["xmax"] - window["xmin"]) - place["xmin"]
-        ys = place["ymax"] - (window["ymax"] - centres * (window["ymax"] - window["ymin"]))
-        cell_size = 2 * HALF_WORLD / (tile.cols << row["zoom"])
-        indexes = np.floor(np.array([xs, ys]) / cell_size + EDGE_TOLERANCE)
-        (west, east), (north, south) = (axis.searchsorted([0, tile.cols]).tolist() for axis in indexes)
-        cells = tile.dense().take(indexes[1, north:south].astype(np.intp), axis=1)
-        cells = cells.take(indexes[0, west:east].astype(np.intp), axis=2)
+        grid = Grid.for_zoom(row["zoom"], tile.cols)
+        left, _, _, top = grid.tile_extent(row["tile_col"], row["tile_row"])
+        xmin, ymin, xmax, ymax = row["extent"].values()
+        offsets = xmin + centres * (xmax - xmin) - left, top - (ymax - centres * (ymax - ymin))
+        xs, ys = np.floor(np.array(offsets) / grid.cell_size + EDGE_TOLERANCE)
+        west, east = xs.searchsorted([0, tile.cols]).tolist()
+        north, south = ys.searchsorted([0, tile.rows]).tolist()
+        cells = tile.dense().take(xs[west:east].astype(np.intp), axis=2)
+        cells = cells.take(ys[north:south].astype(np.intp), axis=1)
         yield key, Fragment(Tile(size, size, tile.cell_type, cells, west, north))
 
+    work = materialize(_under_centres(materialize(stored_keys(tiles)), areas, size))
     pieces = attach_tiles(work, tiles.select(*TILE_KEY, "tile"), TILE_KEY)
-    pieces = pieces.withColumn("place", _tile_extent()).unionByName(areas, allowMissingColumns=True)
-    stitched = mosaic(pieces, sample, declare("area_id bigint, layer string"))
+    with_blanks = pieces.unionByName(areas, allowMissingColumns=True)
+    stitched = mosaic(with_blanks, sample, declare("area_id bigint, layer string"))
     return stitched.select("area_id", "layer", "tile")
 
 
+def _under_centres(keys: DataFrame, areas: DataFrame, size: int) -> DataFrame:
+    """Each area with those of the keys that lie under its ``size`` by ``size`` cell centres."""
+
+    def along(axis: str, start: str, end: str) -> str:
+        def key_at(index: str, nudge: int) -> str:
+            metres = f"{start} + ({index} + 0.5D) * ({end} - {start}) / {size}"
+            return f"floor(({metres}) / {TILE_SPAN_SQL} + {nudge * EDGE_TOLERANCE})"
+
+        # A centre on a tile edge may belong to either side, so it asks for both.
+        first = f"greatest({key_at('0', -1)}, {axis}_min)"
+        last = f"least({key_at(str(size - 1), 1)}, {axis}_max)"
+        each = f"transform(sequence(0, {size - 1}), i -> array({key_at('i', -1)}, {key_at('i', 1)}))"
+        return f"""cast(CASE
+            WHEN {last} < {first} THEN array()
+            WHEN {last} - {first} < {size} THEN sequence({first}, {last})
+            ELSE filter(array_distinct(flatten({each})), k -> k >= {axis}_min AND k <= {axis}_max)
+        END AS array<int>) AS {axis}s"""
+
+    bounds = (F.expr(f"{name[-3:]}(tile_{name[:3]}) AS {name}") for name in KEY_BOUNDS)
+    west, north, east, south = EDGE_OFFSETS_SQL.values()
+    cols, rows = along("col", west, east), along("row", north, south)
+    return (
+        spread(areas, "area_id")
+        .join(broadcast_if_small(keys.groupBy(LEVEL_KEY).agg(*bounds)), LEVEL_KEY)
+        .selectExpr(*areas.columns, cols, rows)
+        .selectExpr(*areas.columns, "cols", "explode_outer(rows) AS tile_row")
+        .selectExpr(*areas.columns, "tile_row", "explode_outer(cols) AS tile_col")
+        .join(keys, TILE_KEY, "left_semi")
+    )
+
+
 def _under_areas(keys: DataFrame, areas: DataFrame) -> DataFrame:
     boxes = areas.select("*", F.inline(F.array(extent_to_keys("extent", "zoom"))))
     boxes = boxes.where("col_min IS NOT NULL")
     return points_in_boxes(keys, boxes, LEVEL_KEY, "tile_col", "tile_row", KEY_BOUNDS)
 
 
-def _tile_extent() -> Column:
-    return key_to_extent("zoom", "tile_col", "tile_row")
-
-
-def _cells_inside(tile: Tile, place: dict, window: dict) -> tuple[int, int, int, int]:
-    """The box of the cells of a tile at ``place`` whose centres are inside ``window``."""
-    offsets = (np.arange(tile.cols) + 0.5) * ((place["xmax"] - place["xmin"]) / tile.cols)
-    west, east = np.searchsorted(place["xmin"] + offsets, [window["xmin"], window["xmax"]])
-    north, south = np.searchsorted(offsets - place["ymax"], [-window["ymax"], -window["ymin"]])
-    return int(west), int(north), int(east), int(south)
+def _cells_inside() -> Column:
+    """The box of each row's tile whose cell centres are inside the row's ``extent``."""
+    edges = []
+    for (name, offset), key in zip(EDGE_OFFSETS_SQL.items(), ["tile_col", "tile_row"] * 2):
+        cells = f"({offset} / {TILE_SPAN_SQL} - {key}) * tile.cols"
+        edges.append(f"least(greatest(ceil({cells} - 0.5D), 0), tile.cols) AS {name}")
+    return F.expr(f"struct({', '.join(edges)})")

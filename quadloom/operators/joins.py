@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadloom.operators.tiles import pack_tiles
-from quadloom.session import spread
+from quadloom.session import spread, task_count
 
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 << 20
-WORK_ROWS_PER_COPY = 256
+ROWS_PER_COPY = 256
 
 
 def collect_if_small(df: DataFrame) -> pa.Table | None:
@@ -37,31 +37,49 @@ def broadcast_rows(df: DataFrame, table: pa.Table) -> DataFrame:
     return F.broadcast(df.sparkSession.createDataFrame(table, df.schema.toNullable()))
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows whose keys may be hot to a table without cells: by broadcast, or else salted."""
+    table = collect_if_small(lookup)
+    if table is None:
+        return salted_join(rows, lookup, keys, how)
+    return rows.join(broadcast_rows(lookup, table), list(keys), how)
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which no task gets much more than its share of ``rows``.
+
+    The rows of a hot key are salted over as many copies of its partners as they need. ``rows``
+    is read three times.
+    """
+    hot = _hot_keys(rows, keys)
+    partners = _replicate(other.join(hot, list(keys), "left")).hint("merge")
+    return _salt(rows, hot, keys).join(partners, [*keys, "salt"], how).drop("salt")
+
+
 def attach_tiles(
-    work: DataFrame, tiles: DataFrame, keys: Sequence[str], keep_unmatched: bool = False
+    work: DataFrame, tiles: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join light ``work`` rows to the tile that each needs, spread evenly over tasks.
+    """A ``salted_join`` of light ``work`` rows to the tile that each needs.
 
-    A tile in high demand is copied once per ``WORK_ROWS_PER_COPY`` rows, and its rows are salted
-    over the copies. Only tiles in demand reach the result, packed and without repeats. ``work``
-    is read twice, so pass a table that is cheap to scan.
+    Tiles are shuffled once, packed and without repeats, and if few are in demand, only those.
+    ``work`` is read several times, so pass a table that is cheap to scan.
     """
-    keys = list(keys)
-    counted = work.groupBy(keys).agg(F.ceil(F.count("*") / WORK_ROWS_PER_COPY).alias("copies"))
-    demand = broadcast_if_small(counted)
-    if demand is counted:
-        tiles = pack_tiles(tiles)
-    copies = (
-        pack_tiles(tiles.join(demand, keys))
-        .withColumn("salt", F.expr("explode(sequence(0, copies - 1))"))
-        .drop("copies")
-        .dropDuplicates([*keys, "salt"])
-    )
-    how = "left" if keep_unmatched else "inner"
-    scatter = F.xxhash64(*work.columns)
-    salt = F.coalesce(F.pmod(scatter, "copies"), scatter)
-    salted = spread(work.join(demand, keys, how).withColumn("salt", salt), *keys, "salt")
-    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("copies", "salt")
+    payload = [F.first(name).alias(name) for name in tiles.columns if name not in keys]
+    copies = _copies_needed(work, keys, ROWS_PER_COPY)
+    table = collect_if_small(copies)
+    if table is None:
+        copies = _hot_keys(work, keys)
+        tiles = tiles.join(copies, list(keys), "left")
+    else:
+        copies = broadcast_rows(copies, table)
+        tiles = tiles.join(copies, list(keys))
+    # Grouping in the order of the join's keys lets it drop repeats within the join's own shuffle.
+    partners = _replicate(pack_tiles(tiles)).groupBy(*keys, "salt").agg(*payload).hint("merge")
+    return _salt(work, copies, keys).join(partners, [*keys, "salt"], how).drop("salt")
 
 
 def points_in_boxes(
@@ -92,7 +110,7 @@ def overlapping_extents(boxes: DataFrame, on: Sequence[str], identity: str) -> D
 
     The result has ``on``, and the structs ``a`` and ``b`` with ``identity`` and ``extent``, the
     smaller identity in ``a``. A pair meets in the grid of its larger box, and only in the bucket
-    that holds the south-west corner of the shared area. ``boxes`` is read three times.
+    that holds the south-west corner of the shared area. ``boxes`` is read several times.
     """
     box = ["extent.xmin", "extent.xmax", "extent.ymin", "extent.ymax"]
     bucket = [*on, "side", "bucket_x", "bucket_y"]
@@ -105,7 +123,7 @@ def overlapping_extents(boxes: DataFrame, on: Sequence[str], identity: str) -> D
     )
     west, south = "greatest(a.extent.xmin, b.extent.xmin)", "greatest(a.extent.ymin, b.extent.ymin)"
     return (
-        filed.join(probes, bucket)
+        salted_join(probes, filed, bucket)
         .where(f"own_side < side OR a.{identity} < b.{identity}")
         .where(f"{west} < least(a.extent.xmax, b.extent.xmax) AND floor({west} / side) = bucket_x")
         .where(f"{south} < least(a.extent.ymax, b.extent.ymax) AND floor({south} / side) = bucket_y")
@@ -113,6 +131,31 @@ def overlapping_extents(boxes: DataFrame, on: Sequence[str], identity: str) -> D
     )
 
 
+def _copies_needed(rows: DataFrame, keys: Sequence[str], rows_per_copy: int) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_copy}) AS copies"))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with over half a task's share of the rows, so fewer than two per task."""
+    half_share = rows.count() // (2 * task_count(rows.sparkSession))
+    copies = _copies_needed(rows, keys, max(ROWS_PER_COPY, half_share))
+    return broadcast_if_small(copies.where("copies > 1"))
+
+
+def _salt(rows: DataFrame, copies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    scatter = F.xxhash64(*rows.columns)
+    # Rows with a null key match nothing, so they may go anywhere.
+    keyless = F.expr(" OR ".join(f"{name} IS NULL" for name in keys))
+    salt = F.when(keyless, scatter).otherwise(F.pmod(scatter, F.expr("coalesce(copies, 1)")))
+    salted = rows.join(copies, list(keys), "left").withColumn("salt", salt).drop("copies")
+    return spread(salted, *keys, "salt")
+
+
+def _replicate(partners: DataFrame) -> DataFrame:
+    salts = "explode(sequence(0, coalesce(copies, 1) - 1)) AS salt"
+    return partners.selectExpr("* EXCEPT (copies)", salts)
+
+
 def _with_bucket_side(boxes: DataFrame, box: Sequence[str]) -> DataFrame:
     """Add ``side``, the smallest power of four that is at least as long as the box."""
     x0, x1, y0, y1 = box

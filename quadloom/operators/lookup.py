@@ -30,7 +30,7 @@ def tiles_at(tiles: DataFrame, keys: DataFrame) -> DataFrame:
 
 def lookup_tiles(tiles: DataFrame, requests: DataFrame) -> DataFrame:
     """Each row of ``requests`` with the ``tile`` at its key, null where there is none."""
-    return attach_tiles(requests, tiles.select(*TILE_KEY, "tile"), TILE_KEY, keep_unmatched=True)
+    return attach_tiles(requests, tiles.select(*TILE_KEY, "tile"), TILE_KEY, "left")
 
 
 def stored_keys(tiles: DataFrame) -> DataFrame:

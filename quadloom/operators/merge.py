@@ -11,12 +11,12 @@ from pyspark.sql.types import StructType
 
 from quadloom.batches import Row, columns_of, declare, map_groups, map_partitions
 from quadloom.raster.fragment import Fragment, blend
-from quadloom.schema import ORIGIN, PACKED_TILE
+from quadloom.schema import EXTENT, ORIGIN, PACKED_TILE
 from quadloom.session import task_count
 
 Cut = Callable[[Row], Iterable[tuple[tuple, Fragment]]]
 
-_PLACE = "struct<crs:string,xmin:double,ymin:double,xmax:double,ymax:double>"
+_PLACE = f"struct<crs:string,source_cols:bigint,source_rows:bigint,extent:{EXTENT}>"
 _FRAGMENT_COLUMNS = f"tile {PACKED_TILE}, origin {ORIGIN}, place {_PLACE}"
 _COMBINER_BYTES = 96 << 20
 _PILE_BYTES = 4 << 20

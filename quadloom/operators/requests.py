@@ -10,7 +10,8 @@ from quadloom.operators.joins import broadcast_if_small
 from quadloom.schema import KEY_BOUNDS, LEVEL_KEY, MAX_ZOOM, TILE_KEY
 
 # The server's two routes. A tile's path gives zoom, row and column, and anything may follow.
-_TILE_ROUTE = "^/tms/([0-9]+/[0-9]+/[0-9]+)"
+_NUMBER = "0*[0-9]{1,10}"
+_TILE_ROUTE = f"^/tms/({_NUMBER}/{_NUMBER}/{_NUMBER})(?![0-9])"
 _LAYOUT_ROUTE = "/tilelayout"
 
 
@@ -20,12 +21,13 @@ def parse_requests(log: DataFrame) -> DataFrame:
     The status is ``valid``, ``bad_zoom``, ``layout`` or ``unmatched``. Numbers that do not fit
     an INT do not match. This works on batch and streaming tables alike.
     """
-    numbers = f"try_cast(split(regexp_extract(path, '{_TILE_ROUTE}'), '/') AS array<int>)"
-    matched = " AND ".join(f"get(numbers, {index}) IS NOT NULL" for index in range(3))
+    found = f"nullif(regexp_extract(path, '{_TILE_ROUTE}'), '')"
+    numbers = f"cast(split({found}, '/') AS array<bigint>)"
+    matched = f"array_max(numbers) < {2**31}"
     status = f"""CASE WHEN {matched} THEN if(numbers[0] <= {MAX_ZOOM}, 'valid', 'bad_zoom')
                       WHEN path = '{_LAYOUT_ROUTE}' THEN 'layout' ELSE 'unmatched' END AS status"""
     key = (
-        f"if({matched}, numbers[{index}], NULL) AS {name}"
+        f"if({matched}, int(numbers[{index}]), NULL) AS {name}"
         for index, name in enumerate(["zoom", "tile_row", "tile_col"])
     )
     # Behind a generator the pattern runs once per row, instead of once per later filter term.

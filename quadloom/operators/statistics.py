@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby
@@ -10,13 +11,13 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadloom.batches import Row, columns_of, is_packed, map_partitions, tile_udf
+from quadloom.batches import Row, columns_of, declare, map_groups, map_partitions, tile_udf
 from quadloom.functions.summaries import band_moments, pooled_statistics
 from quadloom.operators.joins import broadcast_if_small
-from quadloom.operators.tiles import first_bands, is_value, unpack_tiles
+from quadloom.operators.tiles import distinct_tiles, first_bands
 from quadloom.raster.tile import Tile
 from quadloom.schema import CHUNK_KEY, LEVEL_KEY, TILE_KEY
-from quadloom.session import materialize
+from quadloom.session import materialize, task_count
 
 _BUCKETS = "bucket array<bigint>, cells array<bigint>, low array<double>, high array<double>"
 _POOL_CELLS = 1 << 22
@@ -110,24 +111,38 @@ def level_quantiles(tiles: DataFrame, stops: int) -> DataFrame:
     return reduce(DataFrame.union, settled).groupBy(LEVEL_KEY).agg(F.expr(breaks).alias("breaks"))
 
 
-def approximate_quantiles(chunks: DataFrame, stops: int, accuracy: int = 1000) -> DataFrame:
+def approximate_quantiles(chunks: DataFrame, stops: int, error: float = 0.002) -> DataFrame:
     """Per layer and ``stop``, a ``break_value`` near the stop/``stops`` quantile of band 0.
 
-    One pass gives values whose rank is off by at most 1/``accuracy`` of the ``n`` values. The
-    last stop is exactly the largest value.
+    One pass gives values whose rank is off by at most ``error`` times the ``n`` values; the last
+    stop is exactly the largest. Values are thinned to a fixed number of weighted ones, four times
+    over: per pool, per task, per group of tasks and per layer. Each thinning costs a quarter of
+    the error at most.
     """
-    chunks = first_bands(chunks.select(*CHUNK_KEY, "layer", "tile")).dropDuplicates(CHUNK_KEY)
-    if is_packed(chunks):
-        chunks = unpack_tiles(chunks)
-    cells = chunks.selectExpr("*", "explode(tile.bands[0]) AS cell").where(is_value(chunks, "cell"))
-    shares = [stop / stops for stop in range(1, stops + 1)]
-    layers = cells.groupBy("layer").agg(
-        F.count("*").alias("n"),
-        F.max("cell").alias("largest"),
-        F.percentile_approx("cell", shares, accuracy).alias("breaks"),
-    )
-    return layers.selectExpr("*", "posexplode(breaks) AS (i, estimate)").selectExpr(
-        "layer", "i + 1 AS stop", "n", f"if(i + 1 = {stops}, largest, estimate) AS break_value"
+    size = math.ceil(4 / error / stops) * stops
+
+    def merge(key: Row, summaries: Iterator[Row]) -> Iterator[Row]:
+        values, weights = map(np.concatenate, zip(*((it["values"], it["weights"]) for it in summaries)))
+        order = values.argsort()
+        yield key | _thin(values[order], weights[order].cumsum(), size)
+
+    def summarize(rows: Iterator[Row]) -> Iterator[Row]:
+        pools = pool_values(rows, ["layer"], _band_values)
+        for layer, group in groupby(pools, lambda pool: pool[0]["layer"]):
+            thinned = (_thin(np.sort(pool), np.arange(1, len(pool) + 1), size) for _, pool in group)
+            yield from merge({"layer": layer}, thinned)
+
+    key = ["layer", *CHUNK_KEY]
+    distinct = distinct_tiles(first_bands(chunks.select(*key, "tile")), key)
+    schema = declare("layer string, values array<double>, weights array<bigint>")
+    groups = math.isqrt(task_count(chunks.sparkSession))
+    per_task = map_partitions(distinct.sortWithinPartitions("layer"), summarize, schema)
+    salted = per_task.withColumn("salt", F.expr(f"pmod(xxhash64(values, weights), {groups})"))
+    layers = map_groups(map_groups(salted, ["layer", "salt"], merge, schema), ["layer"], merge, schema)
+    return layers.selectExpr(
+        "*", "aggregate(weights, 0L, (n, weight) -> n + weight) AS n"
+    ).selectExpr("*", f"explode(sequence(1, {stops})) AS stop").selectExpr(
+        "layer", "stop", "n", f"values[stop * {size // stops} - 1] AS break_value"
     )
 
 
@@ -147,12 +162,21 @@ def pool_values(
             yield row, np.concatenate(parts)
 
 
-def _count_intervals(rows: Iterator[Row]) -> Iterator[Row]:
-    def band_values(tile: Tile) -> np.ndarray:
-        # Adding zero turns negative zero into zero, whose bits differ.
-        return tile.cells[0][~np.isnan(tile.cells[0])] + 0.0
+def _band_values(tile: Tile) -> np.ndarray:
+    # Adding zero turns negative zero into zero, whose bits differ.
+    return tile.cells[0][~np.isnan(tile.cells[0])] + 0.0
+
 
-    for row, values in pool_values(rows, LEVEL_KEY, band_values):
+def _thin(values: np.ndarray, ranks: np.ndarray, size: int) -> Row:
+    """The sorted values at ``size`` evenly spaced ranks, each weighted by those since the last."""
+    step, rest = divmod(int(ranks[-1]), size)
+    places = np.arange(size + 1)
+    wanted = places * step - (places * -rest) // size
+    return {"values": values[ranks.searchsorted(wanted[1:])], "weights": np.diff(wanted)}
+
+
+def _count_intervals(rows: Iterator[Row]) -> Iterator[Row]:
+    for row, values in pool_values(rows, LEVEL_KEY, _band_values):
         values.sort()
         for interval in row["intervals"]:
             start, end = interval["start"], interval["end"]

@@ -6,17 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadloom.batches import Row, declare
-from quadloom.functions.grid import Operand, as_column, extent_to_keys, key_count
+from quadloom.functions.grid import (
+    EDGE_OFFSETS_SQL,
+    TILE_SPAN_SQL,
+    Operand,
+    as_column,
+    extent_to_keys,
+    key_count,
+)
 from quadloom.operators.borders import pad_chunks
 from quadloom.operators.joins import attach_tiles, broadcast_if_small, points_in_boxes
 from quadloom.operators.merge import mosaic
 from quadloom.operators.metadata import chunk_footprints
-from quadloom.operators.tiles import pack_tiles
+from quadloom.operators.tiles import first_bands, is_proper_extent, pack_tiles, sound_chunks
 from quadloom.raster.fragment import Fragment
 from quadloom.raster.projections import WebMercator
 from quadloom.raster.sampling import Grid, Patch
 from quadloom.schema import (
     CHUNK_KEY,
+    EDGE_TOLERANCE,
     KEY_BOUNDS,
     LEVEL_KEY,
     RESAMPLE_METHODS,
@@ -35,24 +43,17 @@ def tile_to_layout(
     zoom: Operand,
     tile_size: Operand = TILE_SIZE,
     method: str = "nearest",
-    footprints: DataFrame | None = None,
+    all_bands: bool = True,
 ) -> DataFrame:
     """One tile per layer and key that a chunk covers at ``zoom``, even if it has no value.
 
-    Where sources overlap, the smallest ``source_id`` with a value wins. Chunks in any other CRS
-    than Web Mercator are left out; ``warp.reproject`` converts them. ``zoom`` and ``tile_size``
-    may be columns. A materialised ``chunk_footprints`` table saves one pass over the chunks.
+    Where sources overlap, the smallest ``source_id`` with a value wins. Chunks that are not sound
+    are left out, as are those in another CRS than Web Mercator; ``warp.reproject`` converts those.
+    ``zoom`` and ``tile_size`` may be columns. Without ``all_bands``, only band 0 is kept.
     """
     check_method(method)
     halo = int(method == "bilinear")
 
-    def with_layout(df: DataFrame) -> DataFrame:
-        return (
-            df.where(F.col("crs") == WEB_MERCATOR)
-            .withColumns({"zoom": as_column(zoom), "tile_size": as_column(tile_size)})
-            .withColumn("bounds", extent_to_keys("extent", "zoom"))
-        )
-
     def cut_covered(row: Row):
         if row["bounds"] is None:
             return
@@ -62,13 +63,19 @@ def tile_to_layout(
         across = col_max - col_min + 1
         for index in range(row["part"], across * (row_max - row_min + 1), row["parts"]):
             place = col_min + index % across, row_min + index // across
-            tile = patch.tile(grid, method, *place).rounded()
-            yield (row["layer"], row["zoom"], *place), Fragment(tile, [(row["source_id"],)])
-
-    tile_count = key_count("bounds")
-    probed = with_layout(chunks if footprints is None else footprints)
-    placed = with_layout(chunks)
-    parts = split_work(pad_chunks(placed, halo) if halo else placed, tile_count, probed)
+            tile = patch.tile(grid, method, *place)
+            fragment = Fragment(tile.rounded() if halo else tile, [(row["source_id"],)])
+            yield (row["layer"], row["zoom"], *place), fragment
+
+    placed = (
+        chunks.where(F.col("crs") == WEB_MERCATOR)
+        .withColumns({"zoom": as_column(zoom), "tile_size": as_column(tile_size)})
+        .withColumn("bounds", extent_to_keys("extent", "zoom"))
+    )
+    needed = "layer", "x_off", "y_off", "extent", "zoom", "tile_size", "bounds", "tile"
+    sound = sound_chunks(placed).select(*CHUNK_KEY, *needed)
+    sound = sound if all_bands else first_bands(sound)
+    parts = split_work(pad_chunks(sound, halo) if halo else sound, key_count("bounds"), placed)
     return mosaic(parts, cut_covered, declare(TILE_KEY_TYPES)).select(*TILE_KEY, "tile")
 
 
@@ -82,20 +89,25 @@ def cut_tiles(
 
     Keys are matched to chunks before any cell is touched, so the work follows the number of
     wanted tiles, not the size of their levels. A key that no Web Mercator chunk of its layer
-    covers gives no row. ``keys`` is read twice and should hold each key once.
+    covers gives no row. ``keys`` is read twice and should hold each key once. Passing the
+    materialised ``chunk_footprints`` saves one pass over the chunks.
     """
     if footprints is None:
         footprints = materialize(chunk_footprints(chunks))
+    bounds = F.inline(F.array(extent_to_keys("extent", "zoom")))
     boxes = (
-        footprints.where(F.col("crs") == WEB_MERCATOR)
+        spread(footprints.where(F.col("crs") == WEB_MERCATOR), *CHUNK_KEY)
         .join(broadcast_if_small(keys.select(LEVEL_KEY).distinct()), "layer")
-        .select(*LEVEL_KEY, *CHUNK_KEY, F.inline(F.array(extent_to_keys("extent", "zoom"))))
+        .select(*LEVEL_KEY, *CHUNK_KEY, bounds, _holds_centre(tile_size).alias("sampled"))
         .where("col_min IS NOT NULL")
     )
     matches = points_in_boxes(
         keys.select(TILE_KEY), boxes, LEVEL_KEY, "tile_col", "tile_row", KEY_BOUNDS
-    )
-    work = materialize(matches.select(*TILE_KEY, *CHUNK_KEY))
+    ).withColumn("chunk", F.struct(CHUNK_KEY))
+    # At coarse zooms most chunks fall between cell centres. One of those is enough to make the
+    # tile exist, so a tile over a whole layer does not read the whole layer's cells.
+    needed = matches.groupBy(*TILE_KEY, F.expr("if(sampled, chunk, NULL)"))
+    work = materialize(needed.agg(F.min("chunk").alias("chunk")).select(*TILE_KEY, "chunk.*"))
 
     def cut_wanted(row: Row):
         patch = Patch.of_chunk(row["tile"], row["extent"], WebMercator())
@@ -111,11 +123,12 @@ def split_work(chunks: DataFrame, tile_count: Column, probed: DataFrame) -> Data
     """Add ``part`` and ``parts``, repeating a chunk that yields many tiles over several tasks.
 
     Imagery far coarser than its target would otherwise leave a few tasks with most of the
-    output. The shuffle is added only if ``probed``, the same chunks with or without their cells,
-    has such a chunk. ``tile_count`` may be a rough guess: it never changes the result.
+    output. The shuffle is added only if ``probed``, the table that the chunks come from, has such
+    a chunk; no cell is read to find out unless that table is already screened. ``tile_count`` may
+    be a rough guess, as it never changes the result.
     """
     parts = F.greatest(F.ceil(tile_count / TILES_PER_PART), F.lit(1))
-    if (probed.agg(F.max(parts)).first()[0] or 1) == 1:
+    if (probed.where(is_proper_extent()).agg(F.max(parts)).first()[0] or 1) == 1:
         return chunks.selectExpr("*", "0 AS part", "1 AS parts")
     numbered = pack_tiles(chunks).dropDuplicates(CHUNK_KEY).withColumn("parts", parts)
     repeated = numbered.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
@@ -125,3 +138,13 @@ def split_work(chunks: DataFrame, tile_count: Column, probed: DataFrame) -> Data
 def check_method(method: str) -> None:
     if method not in RESAMPLE_METHODS:
         raise ValueError(f"the method must be one of {RESAMPLE_METHODS}, got {method!r}")
+
+
+def _holds_centre(tile_size: int) -> Column:
+    """False only if no cell centre of the row's ``zoom`` can lie in its footprint."""
+    west, north, east, south = EDGE_OFFSETS_SQL.values()
+    step, tests = f"({TILE_SPAN_SQL} / {tile_size})", []
+    for near, far, cells in ((west, east, "n_cols"), (north, south, "n_rows")):
+        slack = f"0.001D + {EDGE_TOLERANCE} * ({far} - {near}) / {cells} / {step}"
+        tests.append(f"ceil({near} / {step} - 0.5D - ({slack})) <= {far} / {step} - 0.5D + {slack}")
+    return F.expr(" AND ".join(tests))

@@ -1,11 +1,13 @@
 """Resampling and reprojecting whole source images, chunk by chunk and without seams.
 
 Every operator here returns a chunk table again, so its result can be buffered, tiled or warped
-further. Results do not depend on how the input was cut into chunks.
+further. Results do not depend on how the input was cut into chunks. Chunks that are not sound are
+left out, so the input need not be screened.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -14,18 +16,19 @@ from pyspark.sql import functions as F
 
 from quadloom.batches import Row, columns_of
 from quadloom.functions.crs import is_built_in_crs
-from quadloom.functions.grid import check_zoom_range, key_to_extent
+from quadloom.functions.grid import check_zoom_range
 from quadloom.operators.borders import pad_chunks
 from quadloom.operators.joins import broadcast_if_small
 from quadloom.operators.merge import mosaic
+from quadloom.operators.tiles import sound_chunks
 from quadloom.operators.tiling import check_method, split_work
-from quadloom.raster.fragment import Fragment
+from quadloom.raster.fragment import Fragment, Place
 from quadloom.raster.projections import BUILT_IN_CRS, Geographic, Projection, find_projection
 from quadloom.raster.sampling import Grid, Patch
 from quadloom.raster.tile import Tile
-from quadloom.schema import HALF_WORLD, TILE_KEY, TILE_SIZE
+from quadloom.schema import CHUNK_KEY, EDGE_TOLERANCE, HALF_WORLD, TILE_SIZE, WEB_MERCATOR
 
-_SOURCE = ["source_id", "layer"]
+_KEY = [*CHUNK_KEY, "layer"]
 
 # Up to this many cells a side, any chunk gives its image's corner to well within the tolerance
 # of a cell edge. In larger images the float error of the cell size adds up to more.
@@ -55,12 +58,11 @@ def resample_nearest(chunks: DataFrame, factor: int = 2, chunk_size: int = TILE_
                 piece = Tile(chunk_size, chunk_size, tile.cell_type, cells[:, ys[:, None], xs], x, y)
                 if piece.has_values():
                     west, north = xmin + chunk_col * span_x, ymax - chunk_row * span_y
-                    key = row["source_id"], row["layer"], chunk_col, chunk_row, new_cols, new_rows
-                    place = row["crs"], west, north - span_y, west + span_x, north
-                    yield key, Fragment(piece, place=place)
+                    edges = west, north - span_y, west + span_x, north
+                    key = row["source_id"], chunk_col, chunk_row, row["layer"]
+                    yield key, Fragment(piece, place=Place(row["crs"], new_cols, new_rows, edges))
 
-    added = "chunk_col int, chunk_row int, source_cols int, source_rows int"
-    return _as_chunks(mosaic(chunks, pick_cells, columns_of(chunks, _SOURCE, added)), chunk_size)
+    return _as_chunks(mosaic(sound_chunks(chunks), pick_cells, columns_of(chunks, _KEY)), chunk_size)
 
 
 def resample_bilinear(
@@ -79,17 +81,18 @@ def resample_bilinear(
         patch = Patch.of_chunk(row["tile"], row["extent"], None, halo=1)
         xmin, ymax = row["corner"].values()
         for size in sizes:
-            grid, span = Grid(None, xmin, ymax, size, chunk_size), size * chunk_size
+            grid = Grid(None, xmin, ymax, size, chunk_size)
+            cols = math.ceil(row["source_cols"] * patch.cell_width / size - EDGE_TOLERANCE)
+            rows = math.ceil(row["source_rows"] * patch.cell_height / size - EDGE_TOLERANCE)
             for col, line, tile in patch.tiles(grid, "bilinear", row["part"], row["parts"]):
-                west, north = xmin + col * span, ymax - line * span
-                place = row["crs"], west, north - span, west + span, north
-                key = row["source_id"], row["layer"], size, col, line
+                place = Place(row["crs"], cols, rows, grid.tile_extent(col, line))
+                key = row["source_id"], col, line, row["layer"], size
                 yield key, Fragment(tile.with_cells(tile.cells, "float64"), place=place)
 
     tile_count = _area() / (sizes[0] * chunk_size) ** 2
-    parts = split_work(pad_chunks(_with_image_corner(chunks), 1), tile_count, chunks)
-    added = "cell_size double, chunk_col int, chunk_row int"
-    return _as_chunks(mosaic(parts, interpolate, columns_of(chunks, _SOURCE, added)), chunk_size)
+    parts = split_work(pad_chunks(_with_image_corner(sound_chunks(chunks)), 1), tile_count, chunks)
+    keys = columns_of(chunks, _KEY, "cell_size double")
+    return _as_chunks(mosaic(parts, interpolate, keys), chunk_size)
 
 
 def reproject(
@@ -99,7 +102,7 @@ def reproject(
     tile_size: int = TILE_SIZE,
     projections: Mapping[str, Projection] | None = None,
 ) -> DataFrame:
-    """Warp each source onto the Web Mercator grid of ``zoom``: one row per source and tile.
+    """Warp each source onto the Web Mercator grid of ``zoom``, whose tiles become its chunks.
 
     Each cell centre is projected back into the source and sampled there, so a cell is
     interpolated once and tiling the result only moves values. Only tiles with a value are
@@ -116,17 +119,17 @@ def reproject(
         patch = Patch.of_chunk(row["tile"], row["extent"], projection, halo)
         for col, line, tile in patch.tiles(grid, method, row["part"], row["parts"]):
             tile = tile.with_cells(tile.cells, "float64" if halo else None)
-            yield (row["source_id"], row["layer"], zoom, col, line), Fragment(tile)
+            place = Place(WEB_MERCATOR, grid.size, grid.size, grid.tile_extent(col, line))
+            yield (row["source_id"], col, line, row["layer"]), Fragment(tile, place=place)
 
     chunks = chunks.where(is_built_in_crs("crs") | F.col("crs").isin(list(projections)))
     systems = {crs: find_projection(crs) for crs in BUILT_IN_CRS} | projections
     in_degrees = F.col("crs").isin([crs for crs in systems if systems[crs] == Geographic()])
     world = F.when(in_degrees, 360.0**2).otherwise((2 * HALF_WORLD) ** 2)
     tile_count = F.least(_area() / world, F.lit(1)) * 4.0**zoom
-    parts = split_work(pad_chunks(chunks, halo) if halo else chunks, tile_count, chunks)
-    warped = mosaic(parts, warp, columns_of(chunks, _SOURCE, "zoom int, tile_col int, tile_row int"))
-    extent = key_to_extent("zoom", "tile_col", "tile_row")
-    return warped.select("source_id", *TILE_KEY, extent.alias("extent"), "tile")
+    sound = sound_chunks(chunks).select(*_KEY, "x_off", "y_off", "crs", "extent", "tile")
+    parts = split_work(pad_chunks(sound, halo) if halo else sound, tile_count, chunks)
+    return _as_chunks(mosaic(parts, warp, columns_of(chunks, _KEY)), tile_size)
 
 
 def _area() -> Column:
@@ -166,8 +169,7 @@ def _picks(
 def _as_chunks(merged: DataFrame, chunk_size: int) -> DataFrame:
     return merged.selectExpr(
         "* EXCEPT (origin, place)",
-        f"chunk_col * {chunk_size} AS x_off",
-        f"chunk_row * {chunk_size} AS y_off",
-        "place.crs",
-        "struct(place.xmin, place.ymin, place.xmax, place.ymax) AS extent",
+        f"bigint(chunk_col) * {chunk_size} AS x_off",
+        f"bigint(chunk_row) * {chunk_size} AS y_off",
+        "place.*",
     )

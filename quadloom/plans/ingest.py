@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadloom import storage
-from quadloom.functions.cells import wrap_overflow
 from quadloom.functions.grid import check_zoom_range
 from quadloom.operators.coloring import render_tiles
 from quadloom.operators.joins import broadcast_if_small
 from quadloom.operators.pyramid import build_pyramid, coarsen, tier_floor
-from quadloom.operators.tiles import first_bands, without_blanks
+from quadloom.operators.tiles import without_blanks
 from quadloom.operators.tiling import tile_to_layout
 from quadloom.plans.file_mosaic import TARGET, mosaic_files, with_target
 from quadloom.plans.settings import DEFAULTS, IngestSettings, review_settings
@@ -42,7 +41,7 @@ def ingest(
     catalog = Catalog(spark, catalog_folder)
     with temporary_tables(spark):
         usable = usable_files(list_files(spark, input_folder, layer), _quarantine(catalog))
-        catalog.write(_wrapped(_all_levels(usable, settings)))
+        catalog.write(_all_levels(usable, settings), wrap=True)
     return catalog
 
 
@@ -62,7 +61,7 @@ def ingest_from_settings(settings: DataFrame, input_folder: str, catalog_folder:
         files = list_files(spark, input_folder).join(targets, "layer")
         base = materialize(mosaic_files(usable_files(files, _quarantine(catalog))))
         coarser = build_pyramid(base.where(F.col("layer").isin(*pyramids)), method=pyramids)
-        catalog.write(_wrapped(base.unionByName(without_blanks(coarser))))
+        catalog.write(base.unionByName(without_blanks(coarser)), wrap=True)
     return reviewed
 
 
@@ -91,7 +90,7 @@ def ingest_resumably(
         location = next_version(storage.child(catalog.folder, "stages"))
         unwrapped = write_and_read(without_blanks(tiles), location)
         progress = json.dumps({"run": run, "stage": location.rpartition("/")[2]})
-        catalog.write(_wrapped(unwrapped), notes={"ingest": progress})
+        catalog.write(unwrapped, notes={"ingest": progress}, wrap=True)
         return unwrapped
 
     if last:
@@ -127,7 +126,7 @@ def ingest_to_geotiffs(chunks: DataFrame, layers: GeoTiffLayers) -> DataFrame:
 
     Overviews hold unrounded means, whatever the chunks' cell type.
     """
-    tiles = tile_to_layout(first_bands(chunks), layers.max_zoom)
+    tiles = tile_to_layout(chunks, layers.max_zoom, all_bands=False)
     as_doubles = F.col("tile").withField("cell_type", F.lit("float64"))
     base = materialize(without_blanks(tiles).withColumn("tile", as_doubles))
     return layers.write(base.unionByName(build_pyramid(base, layers.min_zoom)))
@@ -140,9 +139,5 @@ def _all_levels(usable: DataFrame, settings: IngestSettings) -> DataFrame:
     return base.unionByName(without_blanks(build_pyramid(base, method=settings.resample)))
 
 
-def _wrapped(tiles: DataFrame) -> DataFrame:
-    return tiles.withColumn("tile", wrap_overflow("tile"))
-
-
 def _quarantine(catalog: Catalog) -> str:
     return storage.child(catalog.folder, "quarantine")

@@ -13,10 +13,10 @@ from quadloom.operators.pyramid import ancestor_keys, build_pyramid, child_keys
 from quadloom.operators.tiles import (
     band_count,
     distinct_tiles,
-    has_value,
     rejected,
     sound_tiles,
     tile_defect,
+    without_blanks,
 )
 from quadloom.operators.tiling import tile_to_layout
 from quadloom.operators.updates import rejected_updates, update_fragments, valid_updates
@@ -28,11 +28,11 @@ from quadloom.sources.outputs import publish
 _FIRST_RANK, _LAST_RANK = -(2**63), 2**63 - 1
 
 
-def store_layers(catalog: Catalog, tiles: DataFrame, attributes: DataFrame | None = None) -> None:
+def store_layers(catalog: Catalog, tiles: DataFrame) -> None:
     """Store an unscreened tile table: repeats once, damaged tiles listed in ``damaged_tiles``."""
     damaged = rejected(tiles, tile_defect(tiles), TILE_KEY)
     publish(damaged, storage.child(catalog.folder, "damaged_tiles"))
-    catalog.write(distinct_tiles(sound_tiles(tiles)), attributes)
+    catalog.write(distinct_tiles(sound_tiles(tiles)))
 
 
 def store_pyramid(catalog: Catalog, base: DataFrame, method: str = "bilinear") -> None:
@@ -87,16 +87,15 @@ def refresh_pyramid(
 def append_imagery(catalog: Catalog, chunks: DataFrame) -> DataFrame:
     """Merge chunks into each layer's finest stored level, new values replacing old ones.
 
-    Only Web Mercator chunks of the level's cell type and band count are used. Returns the keys
+    Only sound Web Mercator chunks of the level's cell type and band count are used. Returns the keys
     that received a value, with the ``change``: ``inserted`` or ``updated``.
     """
     shape = "max((zoom, metadata.tile_size, metadata.cell_type, metadata.band_count)) AS level"
     finest = level_metadata(catalog.attributes()).groupBy("layer").agg(F.expr(shape))
-    fitting = chunks.join(broadcast_if_small(finest), "layer").where(
-        F.expr("tile.cell_type = level.cell_type") & (band_count(chunks) == F.col("level.band_count"))
-    )
-    tiles = tile_to_layout(fitting, "level.zoom", "level.tile_size")
-    fresh = materialize(tiles.where(has_value(tiles))).withColumn("origin", _ranked(_FIRST_RANK))
+    fits = F.expr("tile.cell_type = level.cell_type") & (band_count(chunks) == F.col("level.band_count"))
+    matched = chunks.join(broadcast_if_small(finest), "layer").withColumn("tile", F.when(fits, F.col("tile")))
+    tiles = tile_to_layout(matched, "level.zoom", "level.tile_size")
+    fresh = materialize(without_blanks(tiles)).withColumn("origin", _ranked(_FIRST_RANK))
     stored = catalog.fetch(fresh).where("tile IS NOT NULL").withColumn("origin", _ranked(_LAST_RANK))
     catalog.amend(merge_fragments(fresh.unionByName(stored), TILE_KEY).drop("origin"))
     updated = stored.select(*TILE_KEY, F.lit("updated").alias("change"))

@@ -12,7 +12,7 @@ from quadloom.functions.color import render_for_web, render_jpeg
 from quadloom.functions.grid import extent_to_keys, within_bounds
 from quadloom.operators.attributes import level_headers
 from quadloom.operators.coloring import render_tiles
-from quadloom.operators.joins import broadcast_if_small
+from quadloom.operators.joins import broadcast_if_small, lookup_join
 from quadloom.operators.lookup import first_keys, most_requested, tiles_at
 from quadloom.operators.metadata import chunk_footprints, layer_extents
 from quadloom.operators.requests import key_demand, parse_requests, requested_keys, valid_requests
@@ -60,9 +60,9 @@ def distinct_requests(log: DataFrame) -> DataFrame:
 
 def answer_requests(requests: DataFrame, images: DataFrame) -> DataFrame:
     """Each request with the ``status`` ``invalid``, ``missing`` or ``ok``, and its image's facts."""
-    facts = broadcast_if_small(images.drop("content"))
+    answered = lookup_join(requests, images.drop("content"), TILE_KEY, "left")
     status = "CASE WHEN status <> 'valid' THEN 'invalid' WHEN width > 0 THEN 'ok' ELSE 'missing' END"
-    return requests.join(facts, TILE_KEY, "left").withColumn("status", F.expr(status))
+    return answered.withColumn("status", F.expr(status))
 
 
 def export_requested_tiles(chunks: DataFrame, keys: DataFrame, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ from quadloom.operators.tiles import checksum_bands, distinct_tiles, list_cells,
 from quadloom.operators.updates import count_updates, valid_updates
 from quadloom.plans import maintenance
 from quadloom.plans.serving import preview_level
-from quadloom.queries.inputs import load_chunks, load_tiles, output_folder
-from quadloom.schema import LEVEL_KEY, TILE_KEY, WEB_MERCATOR
+from quadloom.queries.inputs import load_tiles, output_folder
+from quadloom.schema import LEVEL_KEY, TILE_KEY
 from quadloom.session import materialize, temporary_tables
 from quadloom.sources.catalog import Catalog
 from quadloom.sources.tables import load_table
@@ -40,7 +40,7 @@ def catalog_read_preview(spark: SparkSession, tables: str, output: str | None =
     """Store tiles and attributes, reopen the catalog, and preview each layer at zoom 14."""
     folder = output_folder(spark, output, "catalog")
     declared = load_table(spark, tables, "catalog_attributes")
-    Catalog(spark, folder).write(distinct_tiles(load_tiles(spark, tables)), declared)
+    Catalog(spark, folder).restore(distinct_tiles(load_tiles(spark, tables)), declared)
     return preview_level(Catalog(spark, folder), 14, storage.child(folder, "previews")).selectExpr(
         *("layer", "header.key_type", "header.value_type", "concat_ws(',', names) AS attribute_names"),
         *("tiles", "tile_col", "tile_row", "path", "color_sum", "color_weighted AS weighted"),
@@ -126,7 +126,7 @@ def append_imagery_to_catalog(
 ) -> DataFrame:
     """Merge the chunks into a copy of the catalog, and report each layer's finest level."""
     catalog = copy_catalog(spark, tables, output)
-    changes = maintenance.append_imagery(catalog, load_chunks(spark, tables, WEB_MERCATOR))
+    changes = maintenance.append_imagery(catalog, load_table(spark, tables, "raster_chunks"))
     bands = checksum_bands(catalog.read_levels(catalog.finest_levels()), *TILE_KEY)
     marked = bands.join(changes, TILE_KEY, "left")
     return marked.selectExpr(*TILE_KEY, "band", "coalesce(change, 'kept') AS change", *_SUMS)

@@ -14,12 +14,11 @@ from quadloom.schema import CHUNK_KEY, TILE_KEY
 
 def set_nodata(spark: SparkSession, tables: str) -> DataFrame:
     """Treat the fill value 0 as missing, and count the cells ``masked`` by that."""
-    before = band_checksums("tile")["n"].alias("before")
-    masked = tiles.checksum_bands(
-        load_chunks(spark, tables), *CHUNK_KEY, before, tile=cells.set_nodata("tile", 0)
-    )
-    bands = masked.selectExpr(*CHUNK_KEY, "band", "before[band] - n AS masked", "n", "total", "weighted")
-    return bands.dropDuplicates([*CHUNK_KEY, "band"])
+    before, after = band_checksums("tile"), band_checksums(cells.set_nodata("tile", 0))
+    both = F.arrays_zip(before.alias("before"), after.alias("after"))
+    sums = "before.n - after.n AS masked", "after.n", "after.total", "after.weighted"
+    bands = load_chunks(spark, tables).select(*CHUNK_KEY, F.inline(both))
+    return bands.selectExpr(*CHUNK_KEY, "after.band", *sums).dropDuplicates([*CHUNK_KEY, "band"])
 
 
 def convert_cell_type(spark: SparkSession, tables: str) -> DataFrame:

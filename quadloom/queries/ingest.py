@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from quadloom.operators.tiles import checksum_bands
 from quadloom.plans import ingest as jobs
 from quadloom.plans.settings import IngestSettings
-from quadloom.queries.inputs import delivery_folder, load_chunks, output_folder
-from quadloom.schema import LEVEL_KEY, TILE_KEY, WEB_MERCATOR
+from quadloom.queries.inputs import delivery_folder, output_folder
+from quadloom.schema import LEVEL_KEY, TILE_KEY
 from quadloom.sources.catalog import Catalog
 from quadloom.sources.geotiff_layer import GeoTiffLayers
 from quadloom.sources.tables import load_table
@@ -67,6 +67,6 @@ def ingest_cloud_optimized_layer(
 ) -> DataFrame:
     """Store the chunks as GeoTIFFs of zooms 15 to 12, and read every tile back from them."""
     layers = GeoTiffLayers(output_folder(spark, output, "geotiff-layers"), min_zoom=12, max_zoom=15)
-    keys = jobs.ingest_to_geotiffs(load_chunks(spark, tables, WEB_MERCATOR), layers)
+    keys = jobs.ingest_to_geotiffs(load_table(spark, tables, "raster_chunks"), layers)
     tiles = checksum_bands(layers.read(keys), *TILE_KEY, "path")
     return tiles.select(*TILE_KEY, "n", "total", "weighted", "path")

@@ -5,12 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadloom.functions.summaries import band_checksums
 from quadloom.operators import lookup, requests
 from quadloom.operators.attributes import level_metadata
 from quadloom.operators.tiles import checksum_bands, first_bands
 from quadloom.plans import serving
-from quadloom.queries.inputs import load_chunks, load_log, load_palettes, load_tiles, output_folder
+from quadloom.queries.inputs import (
+    load_chunks,
+    load_log,
+    load_palettes,
+    load_tiles,
+    load_usable_files,
+    output_folder,
+)
 from quadloom.schema import TILE_KEY, WEB_MERCATOR
+from quadloom.session import materialize
+from quadloom.sources.geotiff import read_chunks, read_layer_palettes
 from quadloom.sources.outputs import publish
 from quadloom.sources.tables import load_table
 
@@ -41,6 +51,13 @@ def approx_tile_demand(spark: SparkSession, tables: str) -> DataFrame:
     return requests.estimate_demand(_valid_requests(spark, tables))
 
 
+def lookup_tiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Every requested key with its demand and the checksums of band 0, null if it is not stored."""
+    demand = materialize(requests.key_demand(_valid_requests(spark, tables)))
+    found = lookup.lookup_tiles(first_bands(load_tiles(spark, tables)), demand)
+    return found.select(*demand.columns, F.inline_outer(band_checksums("tile"))).drop("band")
+
+
 def serve_tiles_from_catalog(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Answer every request from the stored tiles. The PNG images are published in ``output``."""
     inputs = load_tiles(spark, tables), load_log(spark, tables), load_palettes(spark, tables)
@@ -52,9 +69,17 @@ def serve_tiles_on_demand(spark: SparkSession, tables: str, output: str | None =
     """Answer every request straight from the chunks. The images are published in ``output``."""
     chunks = load_chunks(spark, tables, WEB_MERCATOR)
     inputs = chunks, load_log(spark, tables), load_palettes(spark, tables)
-    answers = serving.serve_on_demand(*inputs, output_folder(spark, output, "images"))
-    sums = "n", "color_sum", "color_weighted AS weighted"
-    return answers.selectExpr("request_id", "status", "media_type", *sums)
+    return _report_cut_tiles(serving.serve_on_demand(*inputs, output_folder(spark, output, "images")))
+
+
+def serve_tiles_from_geotiffs(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Answer every request straight from the Web Mercator GeoTIFFs, in their own colour maps."""
+    folder = output_folder(spark, output, "images")
+    files = load_usable_files(spark, tables, folder).where(F.col("crs") == WEB_MERCATOR)
+    inputs = materialize(read_chunks(files, [0])), load_log(spark, tables), read_layer_palettes(files)
+    return _report_cut_tiles(serving.serve_on_demand(*inputs, folder))
 
 
 def export_tiles_jpeg(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -80,5 +105,10 @@ def serve_ancestor_tiles(spark: SparkSession, tables: str) -> DataFrame:
     return checksum_bands(enlarged, *TILE_KEY, "from_zoom", "requests").drop("band")
 
 
+def _report_cut_tiles(answers: DataFrame) -> DataFrame:
+    sums = "n", "color_sum", "color_weighted AS weighted"
+    return answers.selectExpr("request_id", "status", "media_type", *sums)
+
+
 def _valid_requests(spark: SparkSession, tables: str) -> DataFrame:
     return requests.valid_requests(load_log(spark, tables))

@@ -9,10 +9,10 @@ from quadloom.functions.crs import is_built_in_crs, is_standard_crs
 from quadloom.operators import borders, tiling, warp
 from quadloom.operators.merge import merge_tiles
 from quadloom.operators.metadata import chunk_footprints, covered_keys
-from quadloom.operators.tiles import checksum_bands, chunk_defect, first_bands, rejected
+from quadloom.operators.tiles import checksum_bands, chunk_defect, rejected
 from quadloom.operators.updates import count_updates, valid_updates
 from quadloom.queries.inputs import load_chunks, output_folder
-from quadloom.schema import CHUNK_KEY, TILE_KEY, WEB_MERCATOR
+from quadloom.schema import CHUNK_KEY, LON_LAT, TILE_KEY, WEB_MERCATOR
 from quadloom.session import materialize
 from quadloom.sources.outputs import publish
 from quadloom.sources.tables import load_table
@@ -31,9 +31,8 @@ def tile_to_layout(spark: SparkSession, tables: str, output: str | None = None)
     reason = F.coalesce(chunk_defect(unscreened), other_crs)
     screened = materialize(chunk_footprints(unscreened.withColumn("reason", reason)))
     publish(screened.where("reason IS NOT NULL"), output_folder(spark, output, "set-aside"))
-    footprints = screened.where("reason IS NULL")
-    tiles = tiling.tile_to_layout(first_bands(load_chunks(spark, tables)), 15, footprints=footprints)
-    covering = covered_keys(footprints, 15, 15).groupBy(TILE_KEY)
+    tiles = tiling.tile_to_layout(unscreened, zoom=15, all_bands=False)
+    covering = covered_keys(screened.where("reason IS NULL"), 15, 15).groupBy(TILE_KEY)
     sources = covering.agg(F.count_distinct("source_id").alias("sources"))
     return sources.join(checksum_bands(tiles, *TILE_KEY), TILE_KEY).drop("zoom", "band")
 
@@ -56,24 +55,23 @@ def buffer_chunks(spark: SparkSession, tables: str) -> DataFrame:
 
 def resample_nearest(spark: SparkSession, tables: str) -> DataFrame:
     """Halve every source image by nearest neighbour, in blocks of 256 cells a side."""
-    halved = warp.resample_nearest(load_chunks(spark, tables), factor=2)
+    halved = warp.resample_nearest(load_table(spark, tables, "raster_chunks"), factor=2)
     bands = checksum_bands(halved, *CHUNK_KEY, "source_cols", "source_rows").where("n > 0")
-    size = "source_cols AS new_cols", "source_rows AS new_rows"
+    size = "int(source_cols) AS new_cols", "int(source_rows) AS new_rows"
     return bands.selectExpr("source_id", "band", *_BLOCK, *size, *_SUMS)
 
 
 def resample_bilinear(spark: SparkSession, tables: str) -> DataFrame:
     """Interpolate the sources whose CRS is in metres to cells of 256 and of 8 metres."""
-    chunks = load_chunks(spark, tables).where(is_standard_crs("crs")).where("crs <> 'EPSG:4326'")
+    in_metres = is_standard_crs("crs") & (F.col("crs") != LON_LAT)
+    chunks = load_table(spark, tables, "raster_chunks").where(in_metres)
     bands = checksum_bands(warp.resample_bilinear(chunks, [256, 8]), *CHUNK_KEY, "cell_size")
     return bands.where("n > 0").selectExpr("source_id", "int(cell_size)", "band", *_BLOCK, *_SUMS)
 
 
 def reproject_to_mercator(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Warp the geographic and UTM sources onto zoom 15; those in no standard CRS go to ``output``."""
-    _set_aside_sources(spark, tables, ~is_standard_crs("crs"), output)
-    chunks = load_chunks(spark, tables).where(is_standard_crs("crs") & (F.col("crs") != WEB_MERCATOR))
-    return _warped_bands(chunks)
+    return _warp_known(spark, tables, is_standard_crs("crs"), output)
 
 
 def reproject_any_crs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -81,16 +79,14 @@ def reproject_any_crs(spark: SparkSession, tables: str, output: str | None = Non
 
     Sources already in Web Mercator are left alone, and those in any other CRS go to ``output``.
     """
-    _set_aside_sources(spark, tables, ~is_built_in_crs("crs"), output)
-    return _warped_bands(load_chunks(spark, tables).where(F.col("crs") != WEB_MERCATOR))
+    return _warp_known(spark, tables, is_built_in_crs("crs"), output)
 
 
-def _warped_bands(chunks: DataFrame) -> DataFrame:
-    bands = checksum_bands(warp.reproject(chunks, zoom=15), "source_id", "tile_col", "tile_row")
-    return bands.where("n > 0").select("source_id", "band", "tile_col", "tile_row", *_SUMS)
-
-
-def _set_aside_sources(spark: SparkSession, tables: str, unknown: Column, output: str | None) -> None:
+def _warp_known(spark: SparkSession, tables: str, known: Column, output: str | None) -> DataFrame:
     chunks = load_table(spark, tables, "raster_chunks")
-    sources = rejected(chunks, F.when(unknown, "unknown_crs"), ["source_id", "layer", "crs"])
-    publish(sources, output_folder(spark, output, "set-aside"))
+    unknown = rejected(chunks, F.when(~known, "unknown_crs"), ["source_id", "layer", "crs"])
+    publish(unknown, output_folder(spark, output, "set-aside"))
+    warped = warp.reproject(chunks.where(known & (F.col("crs") != WEB_MERCATOR)), zoom=15)
+    bands = checksum_bands(warped, *CHUNK_KEY).where("n > 0")
+    key = "chunk_col AS tile_col", "chunk_row AS tile_row"
+    return bands.selectExpr("source_id", "band", *key, *_SUMS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,6 +14,13 @@ from quadloom.raster.tile import Tile
 Rank = tuple[int, ...]
 
 
+class Place(NamedTuple):
+    crs: str | None
+    source_cols: int
+    source_rows: int
+    extent: tuple[float, float, float, float]
+
+
 @dataclass(slots=True, eq=False)
 class Fragment:
     """Cells of one tile, each with the rank it competes under; the smallest rank wins.
@@ -20,15 +28,14 @@ class Fragment:
     ``ranks`` is sorted, and ``owners`` holds each cell's index into it, or is None if all cells
     have the first rank. Everything ranked after ``floor`` is hidden even where this fragment has
     no value, which is how a whole tile replaces an older one. With a floor and no ``tile``, a
-    fragment is a deletion. ``place``, a CRS and the four edges of an extent, travels along for
-    tiles whose key does not place them.
+    fragment is a deletion. ``place`` travels along for chunks, whose key does not place them.
     """
 
     tile: Tile | None
     ranks: Sequence[Rank] = ((0,),)
     owners: np.ndarray | None = None
     floor: Rank | None = None
-    place: tuple[str | None, float, float, float, float] | None = None
+    place: Place | None = None
 
     @property
     def weight(self) -> int:
@@ -52,8 +59,9 @@ class Fragment:
             owners = np.zeros(tile.cells.shape, np.int32)
             indexes = np.frombuffer(zlib.decompress(origin["owners"]), _index_type(ranks))
             owners[~np.isnan(tile.cells)] = indexes
-        floor = origin["floor"] and tuple(origin["floor"])
-        return cls(tile, ranks, owners, floor, place and tuple(place.values()))
+        floor = None if origin["floor"] is None else tuple(map(int, origin["floor"]))
+        located = place and Place(**place | {"extent": tuple(place["extent"].values())})
+        return cls(tile, ranks, owners, floor, located)
 
 
 def blend(fragments: Sequence[Fragment]) -> Fragment:

@@ -39,9 +39,15 @@ def palette_colors(band: np.ndarray, palette: Palette) -> tuple[np.ndarray, np.n
     """The packed colour of each cell, 0 unless listed, and whether the palette lists it."""
     values = np.append(np.asarray(palette[0], np.float64), np.nan)
     colors = np.append(np.asarray(palette[1], np.uint32), np.uint32(0))
-    entries = np.searchsorted(values[:-1], band)
-    listed = values[entries] == band
-    return colors[entries] * listed, listed
+    if 1 < len(values) and values[-2] - values[0] < band.size:
+        # Searching once for each value in the palette's range beats searching for each cell.
+        by_value = np.searchsorted(values[:-1], np.arange(values[0], values[-2] + 1))
+        offsets = np.fmin(np.fmax(band - values[0], 0), len(by_value) - 1)
+        entries = by_value.take(offsets.astype(np.intp))
+    else:
+        entries = np.searchsorted(values[:-1], band)
+    listed = values.take(entries) == band
+    return colors.take(entries) * listed, listed
 
 
 def display_pixels(cells: np.ndarray, palette: Palette | None) -> np.ndarray:

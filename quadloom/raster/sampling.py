@@ -5,11 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 
-from quadloom.raster.projections import Projection, WebMercator, transform
+from quadloom.raster.projections import Projection, WebMercator, transform, transform_grid
 from quadloom.raster.tile import Tile
 from quadloom.schema import EDGE_TOLERANCE, HALF_WORLD
 
@@ -36,6 +35,11 @@ class Grid:
         size = tile_size << zoom
         return cls(WebMercator(), -HALF_WORLD, HALF_WORLD, 2 * HALF_WORLD / size, tile_size, size)
 
+    def tile_extent(self, col: int, row: int) -> tuple[float, float, float, float]:
+        span = self.cell_size * self.tile_size
+        west, east = self.xmin + col * span, self.xmin + (col + 1) * span
+        return west, self.ymax - (row + 1) * span, east, self.ymax - row * span
+
 
 @dataclass
 class Patch:
@@ -96,74 +100,85 @@ class Patch:
         if box:
             west, north = max(west, box[0]), max(north, box[1])
             east, south = min(east, box[2]), min(south, box[3])
-        xs = grid.xmin + (np.arange(west, east) + 0.5) * grid.cell_size
-        ys = grid.ymax - (np.arange(north, south) + 0.5) * grid.cell_size
-        # Where x depends on the column alone and y on the row alone, both stay one-dimensional.
-        xs, ys = transform(xs[None, :], ys[:, None], grid.projection, self.projection)
+        xs = grid.xmin + np.arange(west + 0.5, east) * grid.cell_size
+        ys = grid.ymax - np.arange(north + 0.5, south) * grid.cell_size
+        xs, ys = transform_grid(xs, ys, grid.projection, self.projection)
         u = (xs - self.xmin) / self.cell_width - self.x
         v = (self.ymax - ys) / self.cell_height - self.y
-        in_cols = (u + EDGE_TOLERANCE >= 0) & (u + EDGE_TOLERANCE < self.cols)
-        in_rows = (v + EDGE_TOLERANCE >= 0) & (v + EDGE_TOLERANCE < self.rows)
-        if not (in_cols.any() and in_rows.any()):
-            return Tile.blank(size, size, self.cell_type, len(self.cells))
         sample = self._bilinear if method == "bilinear" else self._nearest
-        if u.shape[0] == v.shape[1] == 1:
-            west, north = west + int(in_cols.argmax()), north + int(in_rows.argmax())
-            cells = sample(u[in_cols][None, :], v[in_rows][:, None])
+        if u.ndim == 1:
+            x0, x1 = (u + EDGE_TOLERANCE).searchsorted((0, self.cols)).tolist()
+            y0, y1 = (v + EDGE_TOLERANCE).searchsorted((0, self.rows)).tolist()
+            if x0 == x1 or y0 == y1:
+                return Tile.blank(size, size, self.cell_type, len(self.cells))
+            cells, west, north = sample(u[x0:x1], v[y0:y1]), west + x0, north + y0
         else:
-            inside = in_cols & in_rows
-            cells = np.where(inside, sample(np.where(inside, u, 0), np.where(inside, v, 0)), np.nan)
+            inside = (u >= -EDGE_TOLERANCE) & (u + EDGE_TOLERANCE < self.cols)
+            inside &= (v >= -EDGE_TOLERANCE) & (v + EDGE_TOLERANCE < self.rows)
+            cells = sample(np.where(inside, u, 0), np.where(inside, v, 0))
+            cells[:, ~inside] = np.nan
         return Tile(size, size, self.cell_type, cells, west - col * size, north - row * size)
 
     def _reach(self, grid: Grid) -> Iterator[Box]:
         """Boxes of grid cells that together hold every centre lying in the patch."""
-        same = grid.projection == self.projection
-        steps = _OUTLINE_STEPS[[0, -1]] if same else _OUTLINE_STEPS
-        xs = self.xmin + (self.x + steps * self.cols) * self.cell_width
-        ys = self.ymax - (self.y + steps * self.rows) * self.cell_height
-        xs, ys = transform(xs[None, :], ys[:, None], self.projection, grid.projection)
-        us, vs = (xs - grid.xmin) / grid.cell_size, (grid.ymax - ys) / grid.cell_size
-        us, vs = us[np.isfinite(us)], vs[np.isfinite(vs)]
-        if not (us.size and vs.size):
-            return
-        west, north, east, south = us.min(), vs.min(), us.max(), vs.max()
-        # A projected edge can bulge between its samples, and can cross the antimeridian.
-        curved = xs.shape == ys.shape
-        margin = 1 + (max(east - west, south - north) / 100 if curved else 0)
-        for shift in (0, -grid.size, grid.size) if curved else (0,):
-            x0, x1 = max(west + shift - margin, 0), min(east + shift + margin, grid.size)
-            y0, y1 = max(north - margin, 0), min(south + margin, grid.size)
-            if x0 < x1 and y0 < y1:
-                yield math.floor(x0), math.floor(y0), math.ceil(x1), math.ceil(y1)
+        xmin, ymax = self.xmin + self.x * self.cell_width, self.ymax - self.y * self.cell_height
+        xmax, ymin = xmin + self.cols * self.cell_width, ymax - self.rows * self.cell_height
+        margin, shifts = 1.0, (0,)
+        if grid.projection != self.projection:
+            xs, ys = xmin + _OUTLINE_STEPS * (xmax - xmin), ymin + _OUTLINE_STEPS * (ymax - ymin)
+            xs, ys = transform(xs[None, :], ys[:, None], self.projection, grid.projection)
+            curved, xs, ys = xs.shape == ys.shape, xs[np.isfinite(xs)], ys[np.isfinite(ys)]
+            if not (xs.size and ys.size):
+                return
+            xmin, ymin, xmax, ymax = xs.min(), ys.min(), xs.max(), ys.max()
+            if curved:
+                # A projected edge can bulge between its samples, and can cross the antimeridian.
+                margin += max(xmax - xmin, ymax - ymin) / grid.cell_size / 100
+                shifts = 0, -grid.size, grid.size
+        north = max((grid.ymax - ymax) / grid.cell_size - margin, 0)
+        south = min((grid.ymax - ymin) / grid.cell_size + margin, grid.size)
+        for shift in shifts:
+            west = max((xmin - grid.xmin) / grid.cell_size + shift - margin, 0)
+            east = min((xmax - grid.xmin) / grid.cell_size + shift + margin, grid.size)
+            if west < east and north < south:
+                yield math.floor(west), math.floor(north), math.ceil(east), math.ceil(south)
+
+    # ``u`` and ``v`` are positions in own cells: one per column and one per row where the grids
+    # are aligned, else one each per target cell.
 
     def _nearest(self, u: np.ndarray, v: np.ndarray) -> np.ndarray:
         cols = (u + EDGE_TOLERANCE).astype(np.intp) + self.halo
         rows = (v + EDGE_TOLERANCE).astype(np.intp) + self.halo
-        return _gather(self.cells, rows, cols)
-
-    @cached_property
-    def _values_and_presence(self) -> np.ndarray:
-        present = ~np.isnan(self.cells)
-        return np.concatenate([np.where(present, self.cells, 0), present])
-
-    @cached_property
-    def _value_range(self) -> tuple[np.ndarray, np.ndarray]:
-        extremes = (np.fmin, np.fmax)
-        return tuple(extreme.reduce(self.cells, (1, 2), keepdims=True) for extreme in extremes)
+        if u.ndim == 1:
+            return self.cells.take(rows, axis=1).take(cols, axis=2)
+        return self.cells[:, rows, cols]
 
     def _bilinear(self, u: np.ndarray, v: np.ndarray) -> np.ndarray:
         west, north = np.floor(u - 0.5), np.floor(v - 0.5)
         east_share, south_share = u - 0.5 - west, v - 0.5 - north
         cols, rows = west.astype(np.intp) + self.halo, north.astype(np.intp) + self.halo
-        sums = 0
-        for row, row_share in ((rows, 1 - south_share), (rows + 1, south_share)):
-            for col, col_share in ((cols, 1 - east_share), (cols + 1, east_share)):
-                sums += _gather(self._values_and_presence, row, col) * (row_share * col_share)
-        values, weights = np.split(sums, 2)
+        x, y = cols.min(), rows.min()
+        cells = self.cells[:, y : rows.max() + 2, x : cols.max() + 2]
+        # Values and their presence are interpolated alike; their ratio leaves missing cells out.
+        present = ~np.isnan(cells)
+        both = np.concatenate([np.where(present, cells, 0), present])
+        if u.ndim == 1:
+            sums = _mix(_mix(both, rows - y, south_share[:, None], 1), cols - x, east_share, 2)
+        else:
+            stride, flat = both.shape[2], both.reshape(len(both), -1)
+            starts = (rows - y) * stride + cols - x
+            sums = _mix(flat, starts, east_share, 1) * (1 - south_share)
+            sums += _mix(flat, starts + stride, east_share, 1) * south_share
+        values, weights = sums[: len(cells)], sums[len(cells) :]
         weights[weights < _LEAST_WEIGHT] = np.nan
         # Clipping removes the last bit of float error, so a constant image stays constant.
-        return np.clip(values / weights, *self._value_range)
+        values = np.maximum(values / weights, np.fmin.reduce(cells, (1, 2), keepdims=True))
+        return np.minimum(values, np.fmax.reduce(cells, (1, 2), keepdims=True), out=values)
 
 
-def _gather(cells: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
-    return cells.reshape(len(cells), -1).take(rows * cells.shape[2] + cols, axis=1)
+def _mix(cells: np.ndarray, first: np.ndarray, share_of_next: np.ndarray, axis: int) -> np.ndarray:
+    mixed, following = cells.take(first, axis), cells.take(first + 1, axis)
+    mixed *= 1 - share_of_next
+    following *= share_of_next
+    mixed += following
+    return mixed

@@ -14,9 +14,10 @@ from quadloom.schema import INTEGER_TYPES
 _HEADER = struct.Struct("<4i3s?")
 BLANK_BYTES = _HEADER.size
 
-_INTEGER_RANGES = [
-    (code, np.iinfo(code).min, np.iinfo(code).max)
-    for code in ("|u1", "|i1", "<u2", "<i2", "<u4", "<i4")
+_STORAGE_RANGES = [
+    (code, float(limits(code).min), float(limits(code).max))
+    for limits, codes in ((np.iinfo, "|u1 |i1 <u2 <i2 <u4 <i4"), (np.finfo, "<f4"))
+    for code in codes.split()
 ]
 
 
@@ -56,7 +57,7 @@ class Tile:
         return self.x, self.y, self.x + self.cells.shape[2], self.y + self.cells.shape[1]
 
     def has_values(self) -> bool:
-        return not np.isnan(self.cells).all()
+        return np.count_nonzero(np.isnan(self.cells)) < self.cells.size
 
     def with_cells(self, cells: np.ndarray, cell_type: str | None = None) -> Tile:
         """The same window with other cells."""
@@ -98,17 +99,14 @@ class Tile:
     def pack(self) -> dict:
         """The tile as a value of ``schema.PACKED_TILE``."""
         valid = ~np.isnan(self.cells)
-        x, y, mask = self.x, self.y, b""
-        if valid.all():
-            values = self.cells.ravel()
-        else:
-            values = self.cells[valid]
-            if values.size:
-                used = valid.any(axis=0)
-                xs, ys = np.flatnonzero(used.any(axis=0)), np.flatnonzero(used.any(axis=1))
-                valid = valid[:, ys[0] : ys[-1] + 1, xs[0] : xs[-1] + 1]
-                x, y, mask = x + xs[0], y + ys[0], np.packbits(valid).tobytes()
-        window = (x, y, valid.shape[2], valid.shape[1]) if values.size else (0, 0, 0, 0)
+        count, x, y = np.count_nonzero(valid), self.x, self.y
+        values = self.cells.ravel() if count == valid.size else self.cells[valid]
+        if 0 < count < valid.size // 2:
+            used = valid.any(axis=0)
+            (xs,), (ys,) = used.any(axis=0).nonzero(), used.any(axis=1).nonzero()
+            valid, x, y = valid[:, ys[0] : ys[-1] + 1, xs[0] : xs[-1] + 1], x + xs[0], y + ys[0]
+        mask = np.packbits(valid).tobytes() if 0 < count < valid.size else b""
+        window = (x, y, valid.shape[2], valid.shape[1]) if count else (0, 0, 0, 0)
         stored = _narrowest_exact(values)
         header = _HEADER.pack(*window, stored.dtype.str.encode(), bool(mask))
         return {
@@ -148,11 +146,11 @@ def mask_missing(samples: np.ndarray, nodata: float | None = None) -> np.ndarray
 def _narrowest_exact(values: np.ndarray) -> np.ndarray:
     if not values.size:
         return values.astype(np.uint8)
-    low, high = values.min(), values.max()
-    integers = [code for code, least, most in _INTEGER_RANGES if least <= low and high <= most]
-    with np.errstate(over="ignore"):
-        for code in (*integers[:1], "<f4"):
-            narrow = values.astype(code)
-            if (narrow == values).all():
-                return narrow
+    low, high = float(values.min()), float(values.max())
+    codes = [code for code, least, most in _STORAGE_RANGES if least <= low and high <= most]
+    integer_codes = codes[:-1] if low.is_integer() and high.is_integer() else []
+    for code in integer_codes[:1] + codes[-1:]:
+        narrow = values.astype(code)
+        if not np.count_nonzero(narrow != values):
+            return narrow
     return values.astype("<f8", copy=False)

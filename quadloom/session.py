@@ -25,7 +25,7 @@ _TILE_SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     # Cells compress so well that even a file of a few megabytes is worth several tasks.
-    "spark.sql.files.openCostInBytes": str(128 << 10),
+    "spark.sql.files.openCostInBytes": str(384 << 10),
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
@@ -50,14 +50,18 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings for wide rows and send this package to the executors, once."""
     if spark not in _prepared_sessions:
         cores = spark.sparkContext.defaultParallelism
-        partitions = cores if _is_local(spark) else max(200, 4 * cores)
-        set_defaults(spark, _TILE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)})
+        by_cores = {
+            "spark.sql.shuffle.partitions": cores if _is_local(spark) else max(200, 4 * cores),
+            "spark.sql.files.minPartitionNum": 3 * cores,
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        }
+        set_defaults(spark, _TILE_SETTINGS | by_cores)
         _supply_package(spark)
         _prepared_sessions.add(spark)
     return spark
 
 
-def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
+def set_defaults(spark: SparkSession, settings: dict[str, str | int]) -> None:
     """Apply those of the settings that the session has not set."""
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:

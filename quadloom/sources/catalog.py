@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadloom import storage
-from quadloom.functions.grid import key_to_extent, zorder_key
+from quadloom.functions.cells import wrap_overflow
+from quadloom.functions.grid import TILE_SPAN_SQL, zorder_key
 from quadloom.operators.joins import broadcast_if_small, broadcast_rows, collect_if_small
 from quadloom.operators.tiles import pack_tiles
 from quadloom.schema import (
+    HALF_WORLD,
     KEY_BOUNDS,
     LEVEL_KEY,
     ORIGIN,
@@ -36,7 +38,12 @@ from quadloom.sources.outputs import latest_version, next_version, publish
 _ROW = [*TILE_KEY, "zkey", "tile", "origin"]
 _TILE_COLUMNS = f"{TILE_KEY_TYPES}, zkey bigint, tile {PACKED_TILE}, origin {ORIGIN}, version bigint"
 _LEVEL_COLUMNS = "layer string, zoom int, folders array<string>, attributes map<string,string>"
-_SHAPE = "cell_type string, tile_size int, band_count int, " + " int, ".join(KEY_BOUNDS) + " int"
+_SHAPE = (
+    "cell_type string, tile_size int, band_count int, "
+    "col_min int, col_max int, row_min int, row_max int"
+)
+# Aggregate: a level's folder within the tile table, from the URL of one of its files.
+_FOLDER = "url_decode(replace(regexp_extract(min(file_path), '.*/(version=.*)/'), '+', '%2B'))"
 
 _ROW_GROUP_BYTES = 16 << 20
 _PUSHED_RANGES = 16
@@ -105,26 +112,23 @@ class Catalog:
         return _newest(rows.join(keys, keys.columns, "left_semi"))
 
     def write(
-        self,
-        tiles: DataFrame,
-        attributes: DataFrame | None = None,
-        notes: Mapping[str, str] | None = None,
+        self, tiles: DataFrame, notes: Mapping[str, str] | None = None, wrap: bool = False
     ) -> None:
         """Store tiles with distinct keys, replacing each level that they belong to.
 
-        Levels get a ``header`` and ``metadata`` attribute, and ``notes`` as further ones, unless
-        a whole table of ``attributes`` is given. Sorting reads ``tiles`` twice after its last
-        shuffle.
+        Levels get a ``header`` and a ``metadata`` attribute, and ``notes`` as further ones. With
+        ``wrap``, computed values are wrapped into their integer type on the way. Sorting reads
+        ``tiles`` twice after its last shuffle.
         """
-        written = self.write_tiles(tiles)
-        if attributes is None:
-            levels = _describe_levels(self._shapes(written), notes or {})
-        else:
-            entries = F.expr("map_from_entries(collect_list((name, value))) AS attributes")
-            declared = attributes.groupBy(LEVEL_KEY).agg(entries)
-            stored = self._shapes(written).select(*LEVEL_KEY, "folders")
-            levels = stored.join(declared, LEVEL_KEY, "full")
-        self._publish(levels)
+        self._commit(self.write_tiles(tiles, wrap), notes=notes)
+
+    def restore(self, tiles: DataFrame, attributes: DataFrame) -> None:
+        """Make the catalog hold exactly these tiles and this table of attributes."""
+        entries = F.expr("map_from_entries(collect_list((name, value))) AS attributes")
+        written = self._scan([self.write_tiles(tiles)]).groupBy(LEVEL_KEY)
+        stored = written.agg(F.expr(f"array({_FOLDER}) AS folders"))
+        declared = attributes.groupBy(LEVEL_KEY).agg(entries)
+        publish(stored.join(declared, LEVEL_KEY, "full"), self._level_table)
 
     def amend(self, changes: DataFrame) -> None:
         """Replace or add single tiles, and delete those whose ``tile`` is null.
@@ -132,17 +136,20 @@ class Catalog:
         Only the changes are written. The key bounds in the metadata widen to hold them, and
         shrink again only on ``compact``.
         """
-        changed = self._shapes(self.write_tiles(changes))
-        before = self._levels().join(changed, LEVEL_KEY, "left_semi")
-        shape = F.inline(F.array(F.from_json(F.expr("attributes['metadata']"), _SHAPE)))
-        self._publish(_describe_levels(before.select("*", shape).unionByName(changed), {}))
+        self._commit(self.write_tiles(changes), kept_folders="folders", keep_attributes=True)
 
     def compact(self) -> None:
         """Rewrite each amended level as one folder, so that reading it is a plain scan again."""
         amended = [level for level, names in self._tile_folders().items() if len(names) > 1]
         if amended:
-            shapes = self._shapes(self.write_tiles(self._current_rows(amended))).drop("attributes")
-            self._publish(_describe_levels(shapes.join(self._levels().drop("folders"), LEVEL_KEY), {}))
+            self._commit(self.write_tiles(self._current_rows(amended)), keep_attributes=True)
+
+    def fold_amendments(self, most: int = 16) -> None:
+        """Merge the amendments of each level that has more than ``most``, leaving the rest of it."""
+        crowded = [names[1:] for names in self._tile_folders().values() if len(names) > most + 1]
+        if crowded:
+            folded = _newest(self._scan([name for names in crowded for name in names]))
+            self._commit(self.write_tiles(folded), "slice(folders, 1, 1)", keep_attributes=True)
 
     def unused_folders(self) -> list[str]:
         """Versions of the tile table that no level refers to, for whoever clears up storage."""
@@ -150,14 +157,16 @@ class Catalog:
         unused = sorted(set(storage.list_names(self._tile_table)) - used)
         return [storage.child(self._tile_table, name) for name in unused]
 
-    def write_tiles(self, tiles: DataFrame) -> str:
+    def write_tiles(self, tiles: DataFrame, wrap: bool = False) -> str:
         """The first half of a write: add a version of the tile table, which nobody reads yet."""
         tiles = pack_tiles(tiles).withColumn("zkey", zorder_key("tile_col", "tile_row"))
         if "origin" not in tiles.columns:
             tiles = tiles.withColumn("origin", F.lit(None).cast(ORIGIN))
         order, version = [*LEVEL_KEY, "zkey"], next_version(self._tile_table)
-        ordered = tiles.select(_ROW).repartitionByRange(task_count(self.spark), *order)
-        writer = ordered.sortWithinPartitions(order).write.partitionBy(LEVEL_KEY)
+        ranges = tiles.select(_ROW).repartitionByRange(task_count(self.spark), *order)
+        if wrap:
+            ranges = ranges.withColumn("tile", wrap_overflow("tile"))
+        writer = ranges.sortWithinPartitions(order).write.partitionBy(LEVEL_KEY)
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(version, compression="zstd")
         return version.rpartition("/")[2]
 
@@ -194,10 +203,19 @@ class Catalog:
             rows = rows.where("latest IS NULL OR version = latest")
         return rows.select(_ROW)
 
-    def _shapes(self, version: str) -> DataFrame:
-        """What a version of the tile table holds per level, read from its key columns alone."""
-        folder = "regexp_extract(min(file_path), '([^/]+/[^/]+/[^/]+)/[^/]+$')"
-        described = self._scan([version]).selectExpr(
+    def _commit(
+        self,
+        version: str,
+        kept_folders: str | None = None,
+        keep_attributes: bool = False,
+        notes: Mapping[str, str] | None = None,
+    ) -> None:
+        """The second half of a write: point the levels in ``version`` at it, and describe them.
+
+        ``kept_folders`` is SQL for those of a level's earlier ``folders`` that stay in use.
+        Only the key and shape columns of the new files are read.
+        """
+        written = self._scan([version]).selectExpr(
             *LEVEL_KEY,
             "file_path",
             "tile.cell_type",
@@ -205,52 +223,43 @@ class Catalog:
             "tile.band_count",
             *(f"if(tile.cols IS NULL, NULL, tile_{name[:3]}) AS {name}" for name in KEY_BOUNDS),
         )
-        return described.groupBy(LEVEL_KEY).agg(
-            F.expr(f"array(url_decode(replace({folder}, '+', '%2B'))) AS folders"),
-            F.expr("cast(NULL AS map<string,string>) AS attributes"),
-            *_joint_shape(),
+        earlier = self._levels()
+        if kept_folders:
+            shape = f"inline(array(from_json(attributes['metadata'], '{_SHAPE}')))"
+            earlier = earlier.selectExpr("*", shape)
+        aggregates = (
+            f"{_FOLDER} AS folder",
+            "coalesce(first(folders, true), array()) AS folders",
+            "coalesce(first(attributes, true), map()) AS attributes",
+            "if(min(cell_type) <> max(cell_type), 'float64', min(cell_type)) AS cell_type",
+            *(f"max({name}) AS {name}" for name in ("tile_size", "band_count", "col_max", "row_max")),
+            *(f"min({name}) AS {name}" for name in ("col_min", "row_min")),
         )
-
-    def _publish(self, levels: DataFrame) -> None:
-        levels = levels.select(*LEVEL_KEY, "folders", "attributes")
-        if latest_version(self._level_table):
-            both = levels.withColumn("age", F.lit(0)).union(self._levels().withColumn("age", F.lit(1)))
-            newest = (F.min_by(name, "age").alias(name) for name in ("folders", "attributes"))
-            levels = both.groupBy(LEVEL_KEY).agg(*newest)
-        publish(levels, self._level_table)
-
-
-def _joint_shape() -> list[Column]:
-    """Aggregates that pool cell type, tile size, band count and key bounds."""
-    cell_type = "if(min(cell_type) <> max(cell_type), 'float64', min(cell_type)) AS cell_type"
-    sizes = (f"max({name}) AS {name}" for name in ("tile_size", "band_count"))
-    bounds = (f"{name[-3:]}({name}) AS {name}" for name in KEY_BOUNDS)
-    return [F.expr(aggregate) for aggregate in (cell_type, *sizes, *bounds)]
-
-
-def _describe_levels(shapes: DataFrame, notes: Mapping[str, str]) -> DataFrame:
-    """Rows of the level table with a fresh header and metadata, from one or more shapes each."""
-    version = "bigint(regexp_extract(folder, '[0-9]+', 0))"
-    folders = f"sort_array(transform(flatten(collect_list(folders)), folder -> ({version}, folder)))"
-    levels = shapes.groupBy(LEVEL_KEY).agg(
-        F.expr(f"{folders}.folder AS folders"),
-        F.expr("coalesce(first(attributes, true), map()) AS attributes"),
-        *_joint_shape(),
-    )
-    north_west = key_to_extent("zoom", "col_min", "row_min")
-    south_east = key_to_extent("zoom", "col_max", "row_max")
-    header = """to_json(struct('parquet' AS format, 'spatial' AS key_type,
-        if(band_count > 1, 'multiband_tile', 'tile') AS value_type, 'tiles/' || folders[0] AS path))"""
-    metadata = f"""to_json(struct('{WEB_MERCATOR}' AS crs, cell_type, tile_size, band_count,
-        struct(nw.xmin AS xmin, se.ymin AS ymin, se.xmax AS xmax, nw.ymax AS ymax) AS extent,
-        {', '.join(KEY_BOUNDS)}))"""
-    fresh = {"header": F.expr(header), "metadata": F.expr(metadata)}
-    fresh |= {name: F.lit(value) for name, value in notes.items()}
-    kept = F.map_filter("attributes", lambda name, _: ~name.isin(*fresh))
-    added = F.create_map(*(item for name, value in fresh.items() for item in (F.lit(name), value)))
-    return levels.withColumns({"nw": north_west, "se": south_east}).withColumn(
-        "attributes", F.map_concat(kept, added)
-    )
+        both = written.unionByName(earlier, allowMissingColumns=True)
+        levels = both.groupBy(LEVEL_KEY).agg(*map(F.expr, aggregates))
+        folders = f"if(folder IS NULL, folders, concat({kept_folders or 'array()'}, array(folder)))"
+        described = _describe_level(notes or {}, keep_attributes)
+        attributes = F.when(F.isnull("folder"), F.col("attributes")).otherwise(described)
+        current = levels.withColumn("folders", F.expr(folders)).withColumn("attributes", attributes)
+        publish(current.select(*LEVEL_KEY, "folders", "attributes"), self._level_table)
+
+
+def _describe_level(notes: Mapping[str, str], keep_attributes: bool) -> Column:
+    """A level's attributes with a fresh header and metadata."""
+    span = TILE_SPAN_SQL
+    extent = f"""struct(
+        col_min * {span} - {HALF_WORLD}D AS xmin, {HALF_WORLD}D - (row_max + 1L) * {span} AS ymin,
+        (col_max + 1L) * {span} - {HALF_WORLD}D AS xmax, {HALF_WORLD}D - row_min * {span} AS ymax)"""
+    metadata = f"""struct('{WEB_MERCATOR}' AS crs, cell_type, tile_size, band_count,
+        {extent} AS extent, col_min, col_max, row_min, row_max)"""
+    header = """struct('parquet' AS format, 'spatial' AS key_type,
+        if(band_count > 1, 'multiband_tile', 'tile') AS value_type, 'tiles/' || folders[0] AS path)"""
+    parts = [F.expr(f"map('header', to_json({header}), 'metadata', to_json({metadata}))")]
+    parts += [F.create_map(F.lit(name), F.lit(value)) for name, value in notes.items()]
+    if keep_attributes:
+        renewed = ["header", "metadata", *notes]
+        parts.append(F.map_filter("attributes", lambda name, _: ~name.isin(renewed)))
+    return F.map_concat(*parts)
 
 
 def _newest(rows: DataFrame) -> DataFrame:

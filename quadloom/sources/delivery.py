@@ -5,8 +5,8 @@ Where files overlap, the smallest ``file_id`` wins.
 
 A folder may describe itself in a Parquet table ``_manifest`` with ``file_id``, ``layer``,
 ``path`` and the file's relative ``name``. That fixes the precedence and spares listing millions
-of files. Without one, every non-empty file counts, its top folder is its layer, and its id is a
-hash of its path, so precedence is arbitrary but stable.
+of files. Without one, every non-empty file counts, its layer is its top folder or else its own
+name, and its id is a hash of its path, so precedence is arbitrary but stable.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadloom import storage
-from quadloom.session import prepare, qualify, temporary_tables
-from quadloom.sources.outputs import write_files
+from quadloom.session import prepare, qualify
+from quadloom.sources.outputs import writing_files
 
 _MANIFEST = "_manifest"
 _MANIFEST_COLUMNS = "file_id bigint, layer string, path string, name string"
@@ -38,12 +38,11 @@ def deliver_files(table: DataFrame, folder: str) -> str:
 
     Files are named by id, since paths may repeat, and join the manifest once all are written.
     """
-    spark = table.sparkSession
-    folder = qualify(spark, folder)
+    folder = qualify(table.sparkSession, folder)
     name = "concat(file_id div 10000, '/', file_id, '.tif')"
     named = table.selectExpr("file_id", "layer", "path AS given", f"{name} AS path", "content")
-    with temporary_tables(spark):
-        manifest = write_files(named, folder).toDF("file_id", "layer", "path", "name")
+    with writing_files(named, folder) as written:
+        manifest = written.toDF("file_id", "layer", "path", "name")
         manifest.write.mode("append").parquet(storage.child(folder, _MANIFEST))
     return folder
 
@@ -58,10 +57,10 @@ def _file_table(reader, folder: str, layer: str | None) -> DataFrame:
         listing = reader.format("binaryFile").schema(_LISTING_COLUMNS)
         entries = listing.option("recursiveFileLookup", "true").load(folder)
         depth = len([name for name in folder.split("/") if name])
-        path = f"regexp_replace(path, '^([^/]+/+){{{depth}}}', '')"
+        path = f"regexp_replace(path, '^([^/]+/+){{0,{depth}}}', '')"
         files = entries.selectExpr(
             f"xxhash64({path}) >>> 1 AS file_id",
-            f"substring_index({path}, '/', 1) AS layer",
+            f"regexp_replace({path}, '/.*|[.][^./]*$', '') AS layer",
             f"{path} AS path",
             "path AS location",
         )

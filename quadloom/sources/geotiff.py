@@ -10,7 +10,7 @@ import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadloom import storage
@@ -19,9 +19,11 @@ from quadloom.formats.compression import DECOMPRESSORS, UNCOMPRESSED
 from quadloom.formats.tiff import Malformed, NotTiff, Tag, TiffFile
 from quadloom.functions.crs import is_standard_crs
 from quadloom.functions.grid import Operand, as_column
+from quadloom.operators.joins import lookup_join
 from quadloom.raster.tile import Tile, mask_missing
 from quadloom.schema import EXTENT, PACKED_TILE, TILE_SIZE
 from quadloom.session import materialize, spread
+from quadloom.sources.delivery import list_files
 from quadloom.sources.outputs import publish
 
 WINDOW_SIDE = 2048
@@ -38,6 +40,17 @@ _HEADER_COLUMNS = """
 _RASTER_TYPE, _GEOGRAPHIC_CRS, _PROJECTED_CRS, _USER_DEFINED = 1025, 2048, 3072, 32767
 
 
+def read_geotiffs(
+    spark: SparkSession,
+    folder: str,
+    quarantine: str,
+    bands: Sequence[int] | None = None,
+    chunk_size: int = TILE_SIZE,
+) -> DataFrame:
+    """A folder of GeoTIFFs, or one file, as a chunk table; unusable files go to ``quarantine``."""
+    return read_chunks(usable_files(list_files(spark, folder), quarantine), bands, chunk_size)
+
+
 @contextmanager
 def open_tiff(location: str) -> Iterator[TiffFile]:
     with storage.open_file(location) as source:
@@ -113,12 +126,13 @@ def read_tags(files: DataFrame) -> DataFrame:
 
 def read_color_maps(files: DataFrame) -> DataFrame:
     """Every entry of the files' colour maps, as a ``value`` and its opaque colour ``rgba``."""
+    return _color_maps(files).selectExpr("file_id", "posexplode(colors) AS (value, rgba)")
 
-    def color_map(tiff: TiffFile):
-        yield {"colors": tiff.images[0].color_map()}
 
-    maps = _per_well_formed_file(files, color_map, "colors array<bigint>")
-    return maps.selectExpr("file_id", "layer", "posexplode(colors) AS (value, rgba)")
+def read_layer_palettes(files: DataFrame) -> DataFrame:
+    """A palette table: per layer, the colour map of its first file that has one."""
+    first = _color_maps(files).groupBy("layer").agg(F.min_by("colors", "file_id").alias("colors"))
+    return first.selectExpr("layer", "posexplode(colors) AS (value, rgba)")
 
 
 def choose_overview(factor: Operand) -> Column:
@@ -196,10 +210,10 @@ def find_copies(checked: DataFrame) -> DataFrame:
     likeness = ["n_bytes", "extent"]
     usable = checked.where("status = 'ok'").select("file_id", "location", *likeness)
     shared = usable.groupBy(likeness).count().where("count > 1")
-    suspects = spread(usable.join(shared, likeness, "left_semi"), "file_id")
+    suspects = spread(lookup_join(usable, shared, likeness), "file_id")
     digests = materialize(flat_map(suspects, hash_file, declare("file_id bigint, digest binary")))
     originals = digests.groupBy("digest").agg(F.min("file_id").alias("copy_of"))
-    copies = digests.join(originals, "digest").where("copy_of < file_id").drop("digest")
+    copies = lookup_join(digests, originals, ["digest"]).where("copy_of < file_id").drop("digest")
     return checked.join(copies, "file_id", "left")
 
 
@@ -307,6 +321,14 @@ def _blocks_decode(location: str, part: int, parts: int) -> bool:
     return True
 
 
+def _color_maps(files: DataFrame) -> DataFrame:
+    def color_map(tiff: TiffFile):
+        if (colors := tiff.images[0].color_map()) is not None:
+            yield {"colors": colors}
+
+    return _per_well_formed_file(files, color_map, "colors array<bigint>")
+
+
 def _per_well_formed_file(
     files: DataFrame, read: Callable[[TiffFile], Iterable[Row]], columns: str
 ) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,13 @@ def write_files(df: DataFrame, folder: str, keep_content: bool = False) -> DataF
     A file appears whole or not at all, and writing it again replaces it. Rows without content
     write nothing. Returns a table of the rows, which can be read again without writing again.
     """
+    with writing_files(df, folder, keep_content) as rows:
+        return materialize(rows)
+
+
+@contextmanager
+def writing_files(df: DataFrame, folder: str, keep_content: bool = False) -> Iterator[DataFrame]:
+    """The rows of ``df``, which write their files as an action inside the block computes them."""
     folder = qualify(df.sparkSession, folder)
     kept = [name for name in df.columns if keep_content or name != "content"]
     with storage.OwnFolder(folder, "_drafts") as drafts:
@@ -85,7 +93,7 @@ def write_files(df: DataFrame, folder: str, keep_content: bool = False) -> DataF
                 storage.write_file(inside(folder, row["path"]), row["content"], draft)
             yield row
 
-        return materialize(flat_map(df, write, columns_of(df, kept)))
+        yield flat_map(df, write, columns_of(df, kept))
 
 
 def inside(folder: str, path: str) -> str:

@@ -28,6 +28,7 @@ def follow_updates(updates: DataFrame, catalog: Catalog, folder: str) -> DataStr
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         append_batch(rejected_updates(batch), storage.child(folder, "rejected"), batch_id, ["update_id"])
         catalog.amend(merge_with_stored(catalog, update_fragments(valid_updates(batch))))
+        catalog.fold_amendments()
 
     return for_each_batch(updates, apply_batch, folder)
 
@@ -47,5 +48,6 @@ def follow_files(
         append_batch(unusable_files(checked), storage.child(folder, "rejected"), batch_id, ["file_id"])
         fragments = file_fragments(with_target(checked.where("status = 'ok'"), settings))
         catalog.amend(merge_with_stored(catalog, fragments.withColumn("tile", wrap_overflow("tile"))))
+        catalog.fold_amendments()
 
     return for_each_batch(files, ingest_batch, folder)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +41,13 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 def deliveries(table: DataFrame, arrival: str, count: int = 3) -> Iterator[DataFrame]:
     """All rows of a table in up to ``count`` parts of like size, in order of an id or a time."""
-    timed = table.schema[arrival].dataType.typeName().startswith("timestamp")
-    order = F.expr(f"coalesce(double({'timestamp' if timed else ''}({arrival})), 0)")
-    shares = [part / count for part in range(1, count)]
-    cuts = table.select(order.alias("arrival")).approxQuantile("arrival", shares, 0.01)
-    for after, until in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
-        yield table.where((order > after) & (order <= until))
+    order, kind = F.col(arrival), table.schema[arrival].dataType
+    quantiles = F.percentile_approx(order, [part / count for part in range(1, count)], 100)
+    cuts = table.agg(F.array_distinct(quantiles).cast("array<string>")).first()[0] or []
+    for cut in (F.lit(text).cast(kind) for text in cuts):
+        yield table.where(order <= cut)
+        table = table.where((order > cut) | order.isNull())
+    yield table
 
 
 def backfill(

@@ -9,7 +9,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from quadloom.raster.clustering import cluster_colors
 from quadloom.raster.fragment import Fragment, blend
 from quadloom.raster.labels import label_regions
-from quadloom.raster.projections import BUILT_IN_CRS, find_projection
+from quadloom.raster.projections import BUILT_IN_CRS, find_projection, transform, transform_grid
 from quadloom.raster.tile import Tile
 from tests.support import brute_force
 
@@ -88,6 +88,15 @@ def test_projections_hit_known_points(crs, lon, lat, x, y):
     assert find_projection(crs).forward(lon, lat) == pytest.approx((x, y), abs=0.01)
 
 
+@pytest.mark.parametrize("step", [0.001, 5, 300, 20_000])
+@pytest.mark.parametrize("crs", ["EPSG:32632", "EPSG:3035"])
+def test_projecting_a_grid_equals_projecting_its_points(crs, step):
+    xs, ys = 9e5 + step * np.arange(256), 1.2e7 - step * np.arange(200)
+    route = find_projection("EPSG:3857"), find_projection(crs)
+    exact = transform(*np.meshgrid(xs, ys), *route)
+    np.testing.assert_allclose(transform_grid(xs, ys, *route), exact, rtol=0, atol=1e-7)
+
+
 def test_every_projection_inverts():
     for crs in BUILT_IN_CRS:
         projection = find_projection(crs)

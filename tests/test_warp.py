@@ -89,9 +89,9 @@ def test_warped_cells_come_from_the_right_place(spark, crs, lon, lat):
     x, y = projection.forward(lon, lat)
     centres = np.meshgrid(x + 10 * np.arange(0.5, 30), y - 10 * np.arange(0.5, 30))
     chunks = chunked(spark, np.array(centres), 8, corner=(x, y), cell_size=10, crs=crs, cell_type="float64")
-    tiles, step = collect_tiles(warp.reproject(chunks, 15, projections=own)), 2 * brute_force.H / 2**23
+    tiles, step = collect_tiles(warp.reproject(chunks, 15, projections=own), CHUNK_KEY), 2 * brute_force.H / 2**23
     area = 0
-    for (_, _, col, row), cells in tiles.items():
+    for (_, col, row), cells in tiles.items():
         for (i, j), east in brute_force.plane_of(cells[0]).items():
             centre = (256 * col + i + 0.5) * step - brute_force.H, brute_force.H - (256 * row + j + 0.5) * step
             place = projection.forward(*brute_force.from_mercator("EPSG:4326", *centre))
@@ -106,7 +106,7 @@ def test_warped_cells_come_from_the_right_place(spark, crs, lon, lat):
     [
         (lambda chunks: warp.resample_nearest(chunks, 3, chunk_size=8), CHUNK_KEY),
         (lambda chunks: warp.resample_bilinear(chunks, 3.5, chunk_size=16), CHUNK_KEY),
-        (lambda chunks: warp.reproject(chunks, 16, "nearest"), ["tile_col", "tile_row"]),
+        (lambda chunks: warp.reproject(chunks, 16, "nearest"), CHUNK_KEY),
         (lambda chunks: tiling.tile_to_layout(chunks, 19, 32, "bilinear"), ["tile_col", "tile_row"]),
     ],
     ids=["shrink", "interpolate", "reproject", "tile"],
@@ -122,8 +122,10 @@ def test_chunk_size_and_splitting_do_not_matter(spark, monkeypatch, operate, key
 def test_a_constant_image_stays_constant(spark):
     placement = {"corner": (219598.0, 6394444.0), "crs": "EPSG:32720", "cell_type": "float64"}
     chunks = chunked(spark, np.full((1, 30, 30), 0.1), 7, **placement)
-    for result, keys in ((warp.reproject(chunks, 15), ["tile_col", "tile_row"]), (warp.resample_bilinear(chunks, 3), CHUNK_KEY)):
-        values = np.concatenate(list(collect_tiles(result, keys).values()))
+    warped = warp.reproject(chunks, 15)
+    chained = warp.resample_nearest(warp.reproject(warp.resample_bilinear(chunks, 3), 16))
+    for result in (warped, warp.resample_bilinear(warped, 3), chained):
+        values = np.concatenate(list(collect_tiles(result, CHUNK_KEY).values()))
         assert set(values[~np.isnan(values)]) == {0.1}
 
 
