@@ -28,7 +28,7 @@ from quadloom.session import create_session
 from quadloom.sources.catalog import Catalog, LevelNotStored
 from quadloom.sources.delivery import list_files, watch_files
 from quadloom.sources.geotiff import check_files, find_copies, read_headers, usable_files
-from quadloom.sources.outputs import publish, write_images
+from quadloom.sources.outputs import PNG_TILE_PATH, publish, write_images
 from quadloom.sources.tables import SCHEMAS
 from quadloom.streaming.catalog import follow_files
 from quadloom.streaming.feed import catch_up
@@ -54,7 +54,8 @@ def _inspect(spark: SparkSession, args: Arguments) -> DataFrame:
     """Describe every GeoTIFF of a folder from its header."""
     color_space = F.when(F.isnull("problem"), color_space_name("color_space")).alias("color_space")
     shape = "crs", "n_cols", "n_rows", "band_count", "cell_type", "extent"
-    return read_headers(list_files(spark, args.input)).select("path", "problem", color_space, *shape)
+    headers = read_headers(list_files(spark, args.input))
+    return headers.select("path", "problem", color_space, *shape)
 
 
 def _validate(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -86,7 +87,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _ingest_layers(spark: SparkSession, args: Arguments) -> DataFrame:
     """Ingest each layer by its row in a Parquet table of settings."""
-    return ingest_from_settings(_read(spark, "ingest_settings", args.settings), args.input, args.catalog)
+    settings = _read(spark, "ingest_settings", args.settings)
+    return ingest_from_settings(settings, args.input, args.catalog)
 
 
 def _ingest_png(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -98,7 +100,8 @@ def _ingest_png(spark: SparkSession, args: Arguments) -> DataFrame:
 def _ingest_new(spark: SparkSession, args: Arguments) -> DataFrame:
     """Mosaic the GeoTIFFs that arrived since the last call into a catalog's finest zoom."""
     catalog, files = Catalog(spark, args.catalog), watch_files(spark, args.input)
-    catch_up(follow_files(files, catalog, storage.child(catalog.folder, "arrivals"), _settings(args)))
+    progress = storage.child(catalog.folder, "arrivals")
+    catch_up(follow_files(files, catalog, progress, _settings(args)))
     return _levels(catalog)
 
 
@@ -134,13 +137,13 @@ def _tile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the stored tile at one key as a PNG."""
     level = Catalog(spark, args.catalog).read([args.layer], args.zoom)
     tile = lookup_tile(level, layer=args.layer, zoom=args.zoom, col=args.col, row=args.row)
-    template = "{layer}/{zoom}-{tile_col}-{tile_row}.png"
-    return write_images(render_tiles(tile), args.output, template).select("path", "width", "n")
+    return write_images(render_tiles(tile), args.output, PNG_TILE_PATH).select("path", "width", "n")
 
 
 def _serve(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer a Parquet log of tile requests from a catalog, and publish the PNG images."""
-    log, palettes = _read(spark, "tile_requests", args.log), _read(spark, "layer_palettes", *args.palettes)
+    log = _read(spark, "tile_requests", args.log)
+    palettes = _read(spark, "layer_palettes", *args.palettes)
     answers = serve_from_tiles(Catalog(spark, args.catalog).read(), log, palettes, args.output)
     return answers.select("request_id", "status", "layer", "zoom", "tile_col", "tile_row")
 

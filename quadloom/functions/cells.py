@@ -77,7 +77,7 @@ def convert_cell_type(tile: Column | str, cell_type: str, overflow: str = "wrap"
 
 
 def wrap_overflow(tile: Column | str) -> Column:
-    """Wrap computed values into the integer type that the tile declares; floats stay as they are."""
+    """Wrap computed values into the tile's own integer type; floats stay as they are."""
 
     def wrap(tile: Tile) -> Tile:
         return _converted(tile, tile.cell_type) if tile.cell_type in INTEGER_TYPES else tile

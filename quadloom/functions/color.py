@@ -25,12 +25,21 @@ IMAGE = (
 )
 
 # Names of the TIFF photometric interpretations 0 to 6.
-_COLOR_SPACES = ("WhiteIsZero", "BlackIsZero", "RGB", "Palette", "TransparencyMask", "CMYK", "YCbCr")
+_COLOR_SPACES = (
+    "WhiteIsZero",
+    "BlackIsZero",
+    "RGB",
+    "Palette",
+    "TransparencyMask",
+    "CMYK",
+    "YCbCr",
+)
 
 
 def color_space_name(code: Column | str) -> Column:
     """The name of a TIFF colour space code, or ``Other``."""
-    return F.coalesce(F.get(F.lit(list(_COLOR_SPACES)), as_column(code).try_cast("int")), F.lit("Other"))
+    known = F.get(F.lit(list(_COLOR_SPACES)), as_column(code).try_cast("int"))
+    return F.coalesce(known, F.lit("Other"))
 
 
 def color_tile(colors: np.ndarray) -> Tile:
@@ -100,14 +109,15 @@ def ramp_lookup(tile: Column | str, breaks: Column | str, colors: np.ndarray) ->
 
 
 def color_checksums(colors: Column | str) -> Column:
-    """A colour tile's ``color_sum``, that sum ``weighted`` by position, and ``transparent`` cells."""
+    """The ``color_sum``, that sum ``weighted`` by position, and the ``transparent`` cells."""
 
     def checksums(tile: Tile) -> tuple:
         pixels = px.unpack_colors(tile.dense()[0].astype(np.uint32))
         sums = px.pixel_checksums(pixels, tile.cols)
         return sums["color_sum"], float(sums["color_weighted"]), np.count_nonzero(pixels[3] == 0)
 
-    return tile_udf(checksums, "struct<color_sum:bigint,weighted:double,transparent:bigint>", colors)
+    result = "struct<color_sum:bigint,weighted:double,transparent:bigint>"
+    return tile_udf(checksums, result, colors)
 
 
 def render_png(tile: Column | str, palette: Column | str | None = None) -> Column:

@@ -86,9 +86,9 @@ def extent_to_keys(extent: Column | str, zoom: Operand) -> Column:
 
     col_min, col_max = key_range(extent["xmin"] + HALF_WORLD, extent["xmax"] + HALF_WORLD)
     row_min, row_max = key_range(HALF_WORLD - extent["ymax"], HALF_WORLD - extent["ymin"])
-    bounds = F.struct(col_min, col_max, row_min, row_max)
+    fields = "struct<col_min:int,col_max:int,row_min:int,row_max:int>"
     covers_any = extent.isNotNull() & span.isNotNull() & (col_min <= col_max) & (row_min <= row_max)
-    return F.when(covers_any, bounds.cast("struct<col_min:int,col_max:int,row_min:int,row_max:int>"))
+    return F.when(covers_any, F.struct(col_min, col_max, row_min, row_max).cast(fields))
 
 
 def key_count(bounds: Column | str) -> Column:

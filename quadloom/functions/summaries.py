@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quadloom.batches import tile_udf
 from quadloom.raster.tile import Tile
 
+CHECKSUMS = "struct<band:int,n:bigint,total:double,weighted:double>"
 MOMENTS = (
     "struct<band:int,n:bigint,n_missing:bigint,min_value:double,max_value:double,"
     "mean:double,scatter:double>"
@@ -32,7 +33,7 @@ def band_checksums(tile: Column | str) -> Column:
         counts, totals = map(np.count_nonzero, valid), by_row.sum(axis=1).tolist()
         return list(zip(range(tile.band_count), counts, totals, weighted.tolist()))
 
-    return tile_udf(checksums, "array<struct<band:int,n:bigint,total:double,weighted:double>>", tile)
+    return tile_udf(checksums, f"array<{CHECKSUMS}>", tile)
 
 
 def band_moments(tile: Column | str) -> Column:

@@ -138,7 +138,8 @@ def _under_centres(keys: DataFrame, areas: DataFrame, size: int) -> DataFrame:
         # A centre on a tile edge may belong to either side, so it asks for both.
         first = f"greatest({key_at('0', -1)}, {axis}_min)"
         last = f"least({key_at(str(size - 1), 1)}, {axis}_max)"
-        each = f"transform(sequence(0, {size - 1}), i -> array({key_at('i', -1)}, {key_at('i', 1)}))"
+        both_sides = f"array({key_at('i', -1)}, {key_at('i', 1)})"
+        each = f"transform(sequence(0, {size - 1}), i -> {both_sides})"
         return f"""cast(CASE
             WHEN {last} < {first} THEN array()
             WHEN {last} - {first} < {size} THEN sequence({first}, {last})

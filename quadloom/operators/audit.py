@@ -63,8 +63,8 @@ def audit_catalog(tiles: DataFrame, attributes: DataFrame) -> DataFrame:
     has_header = F.bool_or((F.col("name") == "header") & is_json_object("value"))
     declared = attributes.groupBy(LEVEL_KEY).agg(has_header.alias("has_header"))
     bounded = " AND ".join(f"metadata.{name} IS NOT NULL" for name in KEY_BOUNDS)
-    levels = held.join(declared.join(level_metadata(attributes), LEVEL_KEY, "left"), LEVEL_KEY, "full")
-    return levels.selectExpr(
+    declared = declared.join(level_metadata(attributes), LEVEL_KEY, "left")
+    return held.join(declared, LEVEL_KEY, "full").selectExpr(
         *LEVEL_KEY,
         *(f"coalesce({name}, 0) AS {name}" for name in ("tiles", "repeats", "damaged", "blank")),
         "coalesce(has_header, false) AS has_header",

@@ -25,7 +25,7 @@ def pad_chunks(
     finish: Callable[[Tile, np.ndarray], Row] | None = None,
     finished: str = f"tile {PACKED_TILE}",
 ) -> DataFrame:
-    """Grow every ``tile`` by ``width`` cells from the other chunks of its ``image``, in one shuffle.
+    """Grow every ``tile`` by ``width`` cells from the rest of its ``image``, in one shuffle.
 
     Chunks are placed by ``chunk_col``, ``chunk_row``, ``x_off`` and ``y_off``. Repeated chunks
     come out once, and other columns are unchanged. If given, ``finish`` gets each padded tile
@@ -123,7 +123,8 @@ def fill_gaps(tiles: DataFrame, steps: int = 8) -> DataFrame:
 def _strips(index: int, length: int, width: int) -> Iterator[tuple[int, bool, int, int]]:
     """Along one axis: each square that needs the chunk, whether it owns it, and which cells."""
     own, reach = index // _SQUARE, -(-width // length)
-    for square in range(max(index - reach, min(index, 0)) // _SQUARE, (index + reach) // _SQUARE + 1):
+    first = index - reach if index < 0 else max(index - reach, 0)
+    for square in range(first // _SQUARE, (index + reach) // _SQUARE + 1):
         start = length - width if square > own else 0
         yield square, square == own, start, width if square < own else length
 

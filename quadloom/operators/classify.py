@@ -24,7 +24,7 @@ _BORROWED_POINTS = 4
 
 
 def train_classifier(samples: DataFrame) -> DataFrame:
-    """Per ``label`` of the samples: ``n``, and the ``mean`` and ``covariance`` of their ``values``."""
+    """Per ``label``: its ``n`` samples, and the ``mean`` and ``covariance`` of their ``values``."""
     bands = [f"values[{band}]" for band in range(3)]
     means = ", ".join(f"avg({band})" for band in bands)
     covariances = ", ".join(f"covar_pop({a}, {b})" for a in bands for b in bands)
@@ -71,7 +71,8 @@ class Classifier:
             classes = self._classify(tile.cells.reshape(3, tile.cells[0].size))
             return tile.with_cells(classes.reshape(tile.cells[:1].shape), "int32")
 
-        return first_bands(chunks, 3).withColumn("tile", tile_udf(classify_cells, PACKED_TILE, "tile"))
+        classes = tile_udf(classify_cells, PACKED_TILE, "tile")
+        return first_bands(chunks, 3).withColumn("tile", classes)
 
     def _classify(self, colors: np.ndarray) -> np.ndarray:
         """The class of each column of ``colors``, NaN where a band is missing."""

@@ -22,8 +22,9 @@ WHITE, BLACK = 0xFFFFFFFF, 0x000000FF
 
 def with_palette(tiles: DataFrame, palettes: DataFrame, how: str = "left") -> DataFrame:
     """Add each layer's ``palette`` to its tiles, as the colour functions expect it."""
-    entries = palettes.groupBy("layer").agg(F.expr("sort_array(collect_set((value, rgba))) AS e"))
-    per_layer = entries.selectExpr("layer", "struct(e.value AS values, e.rgba AS colors) AS palette")
+    entries = "sort_array(collect_set((value, rgba)))"
+    palette = F.expr(f"struct({entries}.value AS values, {entries}.rgba AS colors) AS palette")
+    per_layer = palettes.groupBy("layer").agg(palette)
     return tiles.join(broadcast_if_small(per_layer), "layer", how)
 
 

@@ -32,7 +32,9 @@ def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
         if remaining <= local_edges:
             break
         labels = _join_lowest_neighbour(edges, seed=len(passes))
-    labels = _contract_districts(edges.withColumn("district", F.lit(0))) if remaining else passes.pop()
+    if remaining:
+        passes.append(_contract_districts(edges.withColumn("district", F.lit(0))))
+    labels = passes.pop()
     for finer in reversed(passes):
         merged = finer.join(labels.toDF("label", "merged"), "label", "left")
         labels = merged.selectExpr("node", "coalesce(merged, label) AS label")
@@ -58,4 +60,5 @@ def _join_lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     named = edges.join(labels.toDF("src", "a"), "src").join(labels.toDF("dst", "b"), "dst")
-    return named.where("a <> b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct()
+    apart = named.where("a <> b")
+    return apart.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct()

@@ -121,14 +121,13 @@ def overlapping_extents(boxes: DataFrame, on: Sequence[str], identity: str) -> D
     probes = _in_buckets(coarser.where("side >= own_side"), box).selectExpr(
         *bucket, "own_side", f"struct({identity}, extent) AS b"
     )
-    west, south = "greatest(a.extent.xmin, b.extent.xmin)", "greatest(a.extent.ymin, b.extent.ymin)"
-    return (
-        salted_join(probes, filed, bucket)
-        .where(f"own_side < side OR a.{identity} < b.{identity}")
-        .where(f"{west} < least(a.extent.xmax, b.extent.xmax) AND floor({west} / side) = bucket_x")
-        .where(f"{south} < least(a.extent.ymax, b.extent.ymax) AND floor({south} / side) = bucket_y")
-        .selectExpr(*on, "least(a, b) AS a", "greatest(a, b) AS b")
-    )
+    pairs = salted_join(probes, filed, bucket)
+    pairs = pairs.where(f"own_side < side OR a.{identity} < b.{identity}")
+    for axis in "xy":
+        start = f"greatest(a.extent.{axis}min, b.extent.{axis}min)"
+        end = f"least(a.extent.{axis}max, b.extent.{axis}max)"
+        pairs = pairs.where(f"{start} < {end} AND floor({start} / side) = bucket_{axis}")
+    return pairs.selectExpr(*on, "least(a, b) AS a", "greatest(a, b) AS b")
 
 
 def _copies_needed(rows: DataFrame, keys: Sequence[str], rows_per_copy: int) -> DataFrame:
@@ -136,9 +135,9 @@ def _copies_needed(rows: DataFrame, keys: Sequence[str], rows_per_copy: int) ->
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with over half a task's share of the rows, so fewer than two per task."""
-    half_share = rows.count() // (2 * task_count(rows.sparkSession))
-    copies = _copies_needed(rows, keys, max(ROWS_PER_COPY, half_share))
+    """The keys with over an eighth of a task's share of the rows, so fewer than eight per task."""
+    portion = rows.count() // (8 * task_count(rows.sparkSession))
+    copies = _copies_needed(rows, keys, max(ROWS_PER_COPY, portion))
     return broadcast_if_small(copies.where("copies > 1"))
 
 

@@ -57,7 +57,9 @@ def cut_fragments(df: DataFrame, cut: Cut, keys: StructType) -> DataFrame:
     return map_partitions(df, cut_and_combine, schema)
 
 
-def merge_fragments(fragments: DataFrame, keys: Sequence[str], salts: int | None = None) -> DataFrame:
+def merge_fragments(
+    fragments: DataFrame, keys: Sequence[str], salts: int | None = None
+) -> DataFrame:
     """Merge rows of ``cut_fragments``, or earlier results of this function, by key.
 
     Groups are streamed, so memory stays at a few tiles. With several ``salts``, a key's fragments

@@ -21,7 +21,7 @@ from quadloom.session import materialize, spread
 
 SUMMARY_COLORS = 8192
 
-_CHANNELS = {"red": "(rgb >> 16)", "green": "((rgb >> 8) & 255)", "blue": "(rgb & 255)"}
+_CHANNEL_SHIFTS = {"red": 16, "green": 8, "blue": 0}
 # Masks that drop the lowest 0 to 4 bits of each channel; the last leaves 4,096 cubes.
 _CUBE_MASKS = [(0xFF << bits & 0xFF) * 0x010101 for bits in range(5)]
 
@@ -44,18 +44,15 @@ def learn_palettes(tiles: DataFrame, size: int = 16) -> DataFrame:
 
     by_layer = spread(_summarize(counts), "layer").groupBy("layer")
     fitted = broadcast_if_small(by_layer.applyInArrow(fit, "layer string, palette array<bigint>"))
-
-    def score(entry: int) -> str:
-        steps = (f"({c} - {c.replace('rgb', f'get(palette, {entry})')})" for c in _CHANNELS.values())
-        return f"({' + '.join(f'{step} * {step}' for step in steps)}) * {size} + {entry}"
-
-    best = f"least(NULL, {', '.join(score(entry) for entry in range(size))})"
-    nearest = counts.join(fitted, "layer").selectExpr("layer", "palette", "cells", f"{best} AS best")
-    entries = nearest.selectExpr("*", f"int(best % {size}) AS entry", "palette[entry] AS rgb")
+    scores = ", ".join(f"{_distance(entry)} * {size} + {entry}" for entry in range(size))
+    nearest = counts.join(fitted, "layer").withColumn("best", F.expr(f"least(NULL, {scores})"))
+    entries = nearest.selectExpr(
+        "layer", "cells", "best", f"int(best % {size}) AS entry", "palette[entry] AS rgb"
+    )
     measured = entries.groupBy("layer", "entry", "rgb").agg(
         F.sum("cells").alias("cells"), F.expr(f"sum(cells * (best div {size})) AS squared_error")
     )
-    channels = (f"int({value}) AS {name}" for name, value in _CHANNELS.items())
+    channels = (f"int((rgb >> {bits}) & 255) AS {name}" for name, bits in _CHANNEL_SHIFTS.items())
     return measured.selectExpr("layer", "entry", *channels, "cells", "squared_error")
 
 
@@ -83,6 +80,15 @@ def color_counts(tiles: DataFrame) -> DataFrame:
     return by_color.agg(F.sum("cells").alias("cells"))
 
 
+def _distance(entry: int) -> str:
+    """SQL for the squared distance from ``rgb`` to an entry of ``palette``, null without one."""
+    steps = (
+        f"(((rgb >> {bits}) & 255) - ((get(palette, {entry}) >> {bits}) & 255))"
+        for bits in _CHANNEL_SHIFTS.values()
+    )
+    return "(" + " + ".join(f"{step} * {step}" for step in steps) + ")"
+
+
 def _summarize(counts: DataFrame) -> DataFrame:
     """At most twice ``SUMMARY_COLORS`` weighted colours per layer that stand for all its cells.
 
@@ -94,7 +100,7 @@ def _summarize(counts: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT rgb & mask) AS cubes"), F.sum("cells").alias("total")
     )
     fitting = occupied.where(f"cubes <= {SUMMARY_COLORS} OR mask = {_CUBE_MASKS[-1]}")
-    finest = fitting.groupBy("layer").agg(F.max("mask").alias("mask"), F.max("total").alias("total"))
+    finest = fitting.groupBy("layer", "total").agg(F.max("mask").alias("mask"))
     cube = F.expr(f"if(cells > total div {SUMMARY_COLORS}, ~rgb, rgb & mask) AS cube")
     pooled = counts.join(broadcast_if_small(finest), "layer").groupBy("layer", cube)
     return pooled.agg(F.expr("max((cells, rgb)).rgb AS rgb"), F.sum("cells").alias("cells"))

@@ -57,7 +57,7 @@ def build_pyramid(tiles: DataFrame, min_zoom: int = 0, method: Methods = "biline
 
 
 def coarsen(tiles: DataFrame, min_zoom: int = 0, method: Methods = "bilinear") -> DataFrame:
-    """One step of ``build_pyramid``: the ancestors of the tiles within the tier of their parents."""
+    """One step of ``build_pyramid``: the tiles' ancestors within the tier of their parents."""
     usual, by_layer = (method, {}) if isinstance(method, str) else ("bilinear", dict(method))
     for name in {usual, *by_layer.values()}:
         check_method(name)

@@ -66,10 +66,11 @@ def class_regions(tiles: DataFrame) -> DataFrame:
         }
 
     classes = first_bands(tiles.where(F.col("tile.cell_type").isin(*INTEGER_TYPES)))
-    labelled = classes.select(*TILE_KEY, "tile.cols", tile_udf(label_tile, _PIECES, "tile").alias("p"))
+    labelled = tile_udf(label_tile, _PIECES, "tile").alias("pieces")
     pieces = (
-        labelled.dropDuplicates(TILE_KEY)
-        .select(*TILE_KEY, "cols", "p.*")
+        classes.select(*TILE_KEY, "tile.cols", labelled)
+        .dropDuplicates(TILE_KEY)
+        .select(*TILE_KEY, "cols", "pieces.*")
         .selectExpr(
             *TILE_KEY, "cols", "rim", "inline(arrays_zip(first, value, cells, rim_start, rim_size))"
         )
@@ -110,6 +111,6 @@ def _connect(pieces: DataFrame) -> DataFrame:
     seams = touches.groupBy(touches.columns[:-1])
     pairs = seams.agg(F.min("node").alias("src"), F.max("node").alias("dst")).where("src < dst")
     district = f"layer, zoom, seam_col div {_DISTRICT_TILES}, seam_row div {_DISTRICT_TILES}"
-    labels = connected_components(pairs.selectExpr(f"xxhash64({district}) AS district", "src", "dst"))
-    connected = pieces.drop("rim").join(labels, "node", "left")
+    edges = pairs.selectExpr(f"xxhash64({district}) AS district", "src", "dst")
+    connected = pieces.drop("rim").join(connected_components(edges), "node", "left")
     return connected.selectExpr("* EXCEPT (node, label)", "coalesce(label, node) AS shape")

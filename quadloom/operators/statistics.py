@@ -122,7 +122,8 @@ def approximate_quantiles(chunks: DataFrame, stops: int, error: float = 0.002) -
     size = math.ceil(4 / error / stops) * stops
 
     def merge(key: Row, summaries: Iterator[Row]) -> Iterator[Row]:
-        values, weights = map(np.concatenate, zip(*((it["values"], it["weights"]) for it in summaries)))
+        parts = [(summary["values"], summary["weights"]) for summary in summaries]
+        values, weights = map(np.concatenate, zip(*parts))
         order = values.argsort()
         yield key | _thin(values[order], weights[order].cumsum(), size)
 
@@ -138,11 +139,12 @@ def approximate_quantiles(chunks: DataFrame, stops: int, error: float = 0.002) -
     groups = math.isqrt(task_count(chunks.sparkSession))
     per_task = map_partitions(distinct.sortWithinPartitions("layer"), summarize, schema)
     salted = per_task.withColumn("salt", F.expr(f"pmod(xxhash64(values, weights), {groups})"))
-    layers = map_groups(map_groups(salted, ["layer", "salt"], merge, schema), ["layer"], merge, schema)
-    return layers.selectExpr(
-        "*", "aggregate(weights, 0L, (n, weight) -> n + weight) AS n"
-    ).selectExpr("*", f"explode(sequence(1, {stops})) AS stop").selectExpr(
-        "layer", "stop", "n", f"values[stop * {size // stops} - 1] AS break_value"
+    per_group = map_groups(salted, ["layer", "salt"], merge, schema)
+    return (
+        map_groups(per_group, ["layer"], merge, schema)
+        .selectExpr("*", "aggregate(weights, 0L, (n, weight) -> n + weight) AS n")
+        .selectExpr("*", f"explode(sequence(1, {stops})) AS stop")
+        .selectExpr("layer", "stop", "n", f"values[stop * {size // stops} - 1] AS break_value")
     )
 
 

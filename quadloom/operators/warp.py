@@ -55,14 +55,16 @@ def resample_nearest(chunks: DataFrame, factor: int = 2, chunk_size: int = TILE_
         cells = tile.dense()
         for chunk_row, y, ys in _picks(row["y_off"], tile.rows, rows, new_rows, chunk_size):
             for chunk_col, x, xs in _picks(row["x_off"], tile.cols, cols, new_cols, chunk_size):
-                piece = Tile(chunk_size, chunk_size, tile.cell_type, cells[:, ys[:, None], xs], x, y)
+                picked = cells.take(ys, axis=1).take(xs, axis=2)
+                piece = Tile(chunk_size, chunk_size, tile.cell_type, picked, x, y)
                 if piece.has_values():
                     west, north = xmin + chunk_col * span_x, ymax - chunk_row * span_y
                     edges = west, north - span_y, west + span_x, north
                     key = row["source_id"], chunk_col, chunk_row, row["layer"]
                     yield key, Fragment(piece, place=Place(row["crs"], new_cols, new_rows, edges))
 
-    return _as_chunks(mosaic(sound_chunks(chunks), pick_cells, columns_of(chunks, _KEY)), chunk_size)
+    merged = mosaic(sound_chunks(chunks), pick_cells, columns_of(chunks, _KEY))
+    return _as_chunks(merged, chunk_size)
 
 
 def resample_bilinear(

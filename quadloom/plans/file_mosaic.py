@@ -71,7 +71,8 @@ def file_fragments(targeted: DataFrame) -> DataFrame:
         "*", f"greatest(floor({tile_count} / {TILES_PER_PART}), 1) AS parts"
     )
     parts = windows.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-    return cut_fragments(spread(parts, "file_id", "box", "part"), sample_window, declare(TILE_KEY_TYPES))
+    work = spread(parts, "file_id", "box", "part")
+    return cut_fragments(work, sample_window, declare(TILE_KEY_TYPES))
 
 
 def _native_shapes(usable: DataFrame, settings: IngestSettings) -> DataFrame:

@@ -22,7 +22,7 @@ from quadloom.sources.catalog import Catalog
 from quadloom.sources.delivery import list_files
 from quadloom.sources.geotiff import usable_files
 from quadloom.sources.geotiff_layer import GeoTiffLayers
-from quadloom.sources.outputs import next_version, write_images
+from quadloom.sources.outputs import PNG_TILE_PATH, next_version, write_images
 
 
 def ingest(
@@ -84,7 +84,7 @@ def ingest_resumably(
     check_zoom_range(min_zoom, settings.max_zoom)
     catalog = Catalog(spark, catalog_folder)
     last = ingest_progress(catalog).agg(F.expr("min((zoom, run, stage))")).first()[0]
-    run = last.run + 1 if last else 1
+    run, zoom = (last.run + 1, last.zoom) if last else (1, settings.max_zoom)
 
     def finish_stage(tiles: DataFrame) -> DataFrame:
         location = next_version(storage.child(catalog.folder, "stages"))
@@ -95,11 +95,11 @@ def ingest_resumably(
 
     if last:
         reader = spark.read.schema(f"{TILE_KEY_TYPES}, tile {PACKED_TILE}")
-        zoom, stage = last.zoom, reader.parquet(storage.child(catalog.folder, "stages", last.stage))
+        stage = reader.parquet(storage.child(catalog.folder, "stages", last.stage))
     else:
         with temporary_tables(spark):
             usable = usable_files(list_files(spark, input_folder), _quarantine(catalog))
-            zoom, stage = settings.max_zoom, finish_stage(mosaic_files(with_target(usable, settings)))
+            stage = finish_stage(mosaic_files(with_target(usable, settings)))
     while settings.pyramid and zoom > min_zoom:
         stage = finish_stage(coarsen(stage.where(f"zoom = {zoom}"), min_zoom, settings.resample))
         zoom = tier_floor(zoom, settings.tile_size)
@@ -109,7 +109,8 @@ def ingest_resumably(
 def ingest_progress(catalog: Catalog) -> DataFrame:
     """The levels that ``ingest_resumably`` has finished, each with its ``run`` and ``stage``."""
     notes = catalog.attributes().where("name = 'ingest'")
-    return notes.selectExpr("layer", "zoom", "inline(array(from_json(value, 'run int, stage string')))")
+    parsed = notes.withColumn("note", F.from_json("value", "run int, stage string"))
+    return parsed.select("layer", "zoom", "note.*")
 
 
 def ingest_to_png_folder(
@@ -118,7 +119,7 @@ def ingest_to_png_folder(
     """``ingest`` straight into ``<layer>/<zoom>-<column>-<row>.png``; one row per file written."""
     quarantine = storage.child(output_folder, "_quarantine")
     levels = _all_levels(usable_files(list_files(spark, input_folder), quarantine), settings)
-    return write_images(render_tiles(levels), output_folder, "{layer}/{zoom}-{tile_col}-{tile_row}.png")
+    return write_images(render_tiles(levels), output_folder, PNG_TILE_PATH)
 
 
 def ingest_to_geotiffs(chunks: DataFrame, layers: GeoTiffLayers) -> DataFrame:

@@ -48,7 +48,8 @@ def merge_with_stored(catalog: Catalog, fragments: DataFrame) -> DataFrame:
     A tile that was stored without an ``origin`` yields to every fragment.
     """
     fragments = materialize(fragments)
-    stored = catalog.fetch(fragments).withColumn("origin", F.coalesce("origin", _ranked(_LAST_RANK)))
+    origin = F.coalesce("origin", _ranked(_LAST_RANK))
+    stored = catalog.fetch(fragments).withColumn("origin", origin)
     return merge_fragments(fragments.unionByName(stored, allowMissingColumns=True), TILE_KEY)
 
 
@@ -87,17 +88,19 @@ def refresh_pyramid(
 def append_imagery(catalog: Catalog, chunks: DataFrame) -> DataFrame:
     """Merge chunks into each layer's finest stored level, new values replacing old ones.
 
-    Only sound Web Mercator chunks of the level's cell type and band count are used. Returns the keys
-    that received a value, with the ``change``: ``inserted`` or ``updated``.
+    Only sound Web Mercator chunks of the level's cell type and band count are used. Returns the
+    keys that received a value, with the ``change``: ``inserted`` or ``updated``.
     """
     shape = "max((zoom, metadata.tile_size, metadata.cell_type, metadata.band_count)) AS level"
     finest = level_metadata(catalog.attributes()).groupBy("layer").agg(F.expr(shape))
-    fits = F.expr("tile.cell_type = level.cell_type") & (band_count(chunks) == F.col("level.band_count"))
-    matched = chunks.join(broadcast_if_small(finest), "layer").withColumn("tile", F.when(fits, F.col("tile")))
-    tiles = tile_to_layout(matched, "level.zoom", "level.tile_size")
-    fresh = materialize(without_blanks(tiles)).withColumn("origin", _ranked(_FIRST_RANK))
-    stored = catalog.fetch(fresh).where("tile IS NOT NULL").withColumn("origin", _ranked(_LAST_RANK))
-    catalog.amend(merge_fragments(fresh.unionByName(stored), TILE_KEY).drop("origin"))
+    same_bands = band_count(chunks) == F.col("level.band_count")
+    fitting = F.when(F.expr("tile.cell_type = level.cell_type") & same_bands, F.col("tile"))
+    matched = chunks.join(broadcast_if_small(finest), "layer").withColumn("tile", fitting)
+    fresh = materialize(without_blanks(tile_to_layout(matched, "level.zoom", "level.tile_size")))
+    stored = catalog.fetch(fresh).where("tile IS NOT NULL")
+    above = fresh.withColumn("origin", _ranked(_FIRST_RANK))
+    below = stored.withColumn("origin", _ranked(_LAST_RANK))
+    catalog.amend(merge_fragments(above.unionByName(below), TILE_KEY).drop("origin"))
     updated = stored.select(*TILE_KEY, F.lit("updated").alias("change"))
     return fresh.select(TILE_KEY).join(updated, TILE_KEY, "left").fillna({"change": "inserted"})
 

@@ -1,4 +1,4 @@
-"""Answering tile requests in bulk. A tile is cut and rendered once, however often it is asked for."""
+"""Answering tile requests in bulk. Each tile is made once, however often it is asked for."""
 
 from __future__ import annotations
 
@@ -21,10 +21,12 @@ from quadloom.operators.tiling import cut_tiles
 from quadloom.schema import LEVEL_KEY, TILE_KEY
 from quadloom.session import materialize
 from quadloom.sources.catalog import Catalog
-from quadloom.sources.outputs import publish, write_images
+from quadloom.sources.outputs import PNG_TILE_PATH, publish, write_images
 
 
-def serve_from_tiles(tiles: DataFrame, log: DataFrame, palettes: DataFrame, folder: str) -> DataFrame:
+def serve_from_tiles(
+    tiles: DataFrame, log: DataFrame, palettes: DataFrame, folder: str
+) -> DataFrame:
     """Answer a request log from stored tiles; see ``answer_requests`` for the result.
 
     The PNG images are published in ``folder`` under the layer and key that the answers carry.
@@ -34,7 +36,9 @@ def serve_from_tiles(tiles: DataFrame, log: DataFrame, palettes: DataFrame, fold
     return answer_requests(distinct_requests(log), images)
 
 
-def serve_on_demand(chunks: DataFrame, log: DataFrame, palettes: DataFrame, folder: str) -> DataFrame:
+def serve_on_demand(
+    chunks: DataFrame, log: DataFrame, palettes: DataFrame, folder: str
+) -> DataFrame:
     """Answer a request log from band 0 of untiled imagery, as PNG with a palette and else JPEG.
 
     Like ``serve_from_tiles``, but a key outside its layer's extent is ``out_of_bounds``.
@@ -59,9 +63,9 @@ def distinct_requests(log: DataFrame) -> DataFrame:
 
 
 def answer_requests(requests: DataFrame, images: DataFrame) -> DataFrame:
-    """Each request with the ``status`` ``invalid``, ``missing`` or ``ok``, and its image's facts."""
+    """Each request as ``invalid``, ``missing`` or ``ok``, with its image less the ``content``."""
     answered = lookup_join(requests, images.drop("content"), TILE_KEY, "left")
-    status = "CASE WHEN status <> 'valid' THEN 'invalid' WHEN width > 0 THEN 'ok' ELSE 'missing' END"
+    status = "if(status <> 'valid', 'invalid', if(width IS NULL, 'missing', 'ok'))"
     return answered.withColumn("status", F.expr(status))
 
 
@@ -85,7 +89,7 @@ def prerender_hot_tiles(
     hot = most_requested(key_demand(valid_requests(log)), tiles, count)
     chosen = tiles.select(*TILE_KEY, "tile").join(broadcast_if_small(hot), TILE_KEY)
     images = render_tiles(chosen, palettes).dropDuplicates(TILE_KEY)
-    return write_images(images, folder, "{layer}/{zoom}-{tile_col}-{tile_row}.png")
+    return write_images(images, folder, PNG_TILE_PATH)
 
 
 def preview_level(

@@ -11,7 +11,13 @@ from quadloom.operators.coloring import render_tiles
 from quadloom.operators.joins import broadcast_if_small
 from quadloom.operators.tiles import checksum_bands
 from quadloom.plans import land_cover
-from quadloom.queries.inputs import load_chunks, load_palettes, load_tiles, output_folder
+from quadloom.queries.inputs import (
+    load_areas,
+    load_chunks,
+    load_palettes,
+    load_tiles,
+    output_folder,
+)
 from quadloom.schema import TILE_KEY
 from quadloom.sources.tables import load_table
 
@@ -35,25 +41,25 @@ def approx_ramp_breaks(spark: SparkSession, tables: str) -> DataFrame:
 
 def extent_to_keys(spark: SparkSession, tables: str) -> DataFrame:
     """The range of tiles under each ordered map window."""
-    keyed = areas.area_keys(load_table(spark, tables, "query_areas"))
+    keyed = areas.area_keys(load_areas(spark, tables))
     return keyed.select("area_id", "status", "bounds.*", "n_keys")
 
 
 def query_layer_by_extent(spark: SparkSession, tables: str) -> DataFrame:
     """The stored tiles under each map window, cropped to it and reported by band 0."""
-    cropped = areas.crop_to_areas(load_tiles(spark, tables), load_table(spark, tables, "query_areas"))
+    cropped = areas.crop_to_areas(load_tiles(spark, tables), load_areas(spark, tables))
     bands = checksum_bands(cropped, "area_id", "tile_col", "tile_row", "inside")
     return bands.where("band = 0").drop("band")
 
 
 def area_statistics(spark: SparkSession, tables: str) -> DataFrame:
     """Statistics of the stored band-0 values inside each map window."""
-    return areas.area_statistics(load_tiles(spark, tables), load_table(spark, tables, "query_areas"))
+    return areas.area_statistics(load_tiles(spark, tables), load_areas(spark, tables))
 
 
 def render_area_images(spark: SparkSession, tables: str) -> DataFrame:
     """Each map window as one PNG of 256 by 256 pixels."""
-    stitched = areas.stitch_areas(load_tiles(spark, tables), load_table(spark, tables, "query_areas"))
+    stitched = areas.stitch_areas(load_tiles(spark, tables), load_areas(spark, tables))
     images = render_tiles(stitched, load_palettes(spark, tables))
     sums = "transparent", "color_sum", "color_weighted AS weighted"
     return images.selectExpr("area_id", *sums, "content")

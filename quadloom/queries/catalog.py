@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quadloom import storage
 from quadloom.operators import attributes, audit, lookup, pyramid
@@ -42,7 +41,8 @@ def catalog_read_preview(spark: SparkSession, tables: str, output: str | None =
     declared = load_table(spark, tables, "catalog_attributes")
     Catalog(spark, folder).restore(distinct_tiles(load_tiles(spark, tables)), declared)
     return preview_level(Catalog(spark, folder), 14, storage.child(folder, "previews")).selectExpr(
-        *("layer", "header.key_type", "header.value_type", "concat_ws(',', names) AS attribute_names"),
+        *("layer", "header.key_type", "header.value_type"),
+        "concat_ws(',', names) AS attribute_names",
         *("tiles", "tile_col", "tile_row", "path", "color_sum", "color_weighted AS weighted"),
     )
 
@@ -91,8 +91,8 @@ def layer_attribute_list(spark: SparkSession, tables: str) -> DataFrame:
 
 def audit_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """Where each level's attributes and its tiles disagree."""
-    tiles, declared = (load_table(spark, tables, name) for name in ("layer_tiles", "catalog_attributes"))
-    return audit.audit_catalog(tiles, declared)
+    declared = load_table(spark, tables, "catalog_attributes")
+    return audit.audit_catalog(load_table(spark, tables, "layer_tiles"), declared)
 
 
 def build_pyramid(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -106,7 +106,8 @@ def build_pyramid(spark: SparkSession, tables: str, output: str | None = None) -
 
 def upsert_tile_updates(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Apply the change feed to a copy of the catalog, and report every tile that remains."""
-    catalog, updates = copy_catalog(spark, tables, output), load_table(spark, tables, "tile_updates")
+    catalog = copy_catalog(spark, tables, output)
+    updates = load_table(spark, tables, "tile_updates")
     maintenance.apply_updates(catalog, updates)
     bands = checksum_bands(catalog.read(), *TILE_KEY)
     counted = bands.join(count_updates(valid_updates(updates)), TILE_KEY, "left")

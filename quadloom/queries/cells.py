@@ -47,9 +47,10 @@ def convert_cell_type(spark: SparkSession, tables: str) -> DataFrame:
 def map_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Calibrate every stored value v to 0.5 v + 10."""
     calibrated = cells.map_cells("tile", lambda values: 0.5 * values + 10)
-    both = F.arrays_zip(band_checksums(calibrated).alias("sums"), band_moments(calibrated).alias("of"))
+    sums, moments = band_checksums(calibrated), band_moments(calibrated)
+    both = F.arrays_zip(sums.alias("sums"), moments.alias("moments"))
     bands = load_tiles(spark, tables).select(*TILE_KEY, F.inline(both))
-    report = bands.select(*TILE_KEY, "sums.*", "of.min_value", "of.max_value")
+    report = bands.select(*TILE_KEY, "sums.*", "moments.min_value", "moments.max_value")
     return report.dropDuplicates([*TILE_KEY, "band"])
 
 

@@ -14,7 +14,8 @@ from quadloom.sources.tables import load_table
 
 def chunk_extents(spark: SparkSession, tables: str) -> DataFrame:
     """Each source's chunks, numbered in reading order, with their extents and sizes."""
-    numbered = metadata.number_chunks(load_chunks(spark, tables).select(*CHUNK_KEY, "extent", "tile"))
+    chunks = load_chunks(spark, tables).select(*CHUNK_KEY, "extent", "tile")
+    numbered = metadata.number_chunks(chunks)
     return numbered.select(*CHUNK_KEY, "ordinal", "extent.*", "n_cols", "n_rows")
 
 
@@ -31,7 +32,9 @@ def zoom_key_bounds(spark: SparkSession, tables: str) -> DataFrame:
     return metadata.zoom_key_bounds(load_chunks(spark, tables))
 
 
-def layout_report(spark: SparkSession, tables: str, min_zoom: int = 15, max_zoom: int = 18) -> DataFrame:
+def layout_report(
+    spark: SparkSession, tables: str, min_zoom: int = 15, max_zoom: int = 18
+) -> DataFrame:
     """Each layer's tile rows and columns over a range of zooms, as HTML list items."""
     return metadata.layout_report(load_chunks(spark, tables), min_zoom, max_zoom)
 

@@ -15,7 +15,9 @@ from quadloom.sources.geotiff_layer import GeoTiffLayers
 from quadloom.sources.tables import load_table
 
 
-def ingest_pyramid_catalog(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def ingest_pyramid_catalog(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Ingest the GeoTIFFs as int8 pyramids of zooms 15 to 0, and report every stored tile."""
     folders = delivery_folder(spark, tables), output_folder(spark, output, "catalog")
     return checksum_bands(jobs.ingest(spark, *folders).read(), *TILE_KEY).drop("band")
@@ -25,7 +27,9 @@ def ingest_multiband_native_zoom(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Ingest all bands, unnarrowed, at each layer's own zoom, and report the bands with values."""
-    settings = IngestSettings(nodata=None, pyramid=False, max_zoom=None, cell_type=None, all_bands=True)
+    settings = IngestSettings(
+        nodata=None, pyramid=False, max_zoom=None, cell_type=None, all_bands=True
+    )
     folders = delivery_folder(spark, tables), output_folder(spark, output, "catalog")
     return checksum_bands(jobs.ingest(spark, *folders, settings).read(), *TILE_KEY).where("n > 0")
 
@@ -35,10 +39,11 @@ def ingest_from_settings(spark: SparkSession, tables: str, output: str | None =
 
     A layer that is ``rejected`` or ``empty`` gets one row with zoom -1.
     """
-    settings, folder = load_table(spark, tables, "ingest_settings"), output_folder(spark, output, "catalog")
+    settings = load_table(spark, tables, "ingest_settings")
+    folder = output_folder(spark, output, "catalog")
     reviewed = jobs.ingest_from_settings(settings, delivery_folder(spark, tables), folder)
     levels = reviewed.join(level_totals(Catalog(spark, folder)), "layer", "left")
-    status = "CASE WHEN tiles > 0 THEN 'stored' WHEN valid THEN 'empty' ELSE 'rejected' END AS status"
+    status = "if(tiles > 0, 'stored', if(valid, 'empty', 'rejected')) AS status"
     report = levels.selectExpr("layer", "coalesce(zoom, -1) AS zoom", status, "tiles", "n", "total")
     return report.fillna(0)
 
@@ -52,7 +57,9 @@ def resumed_ingest_report(catalog: Catalog) -> DataFrame:
 def level_totals(catalog: Catalog) -> DataFrame:
     """Per stored level: its ``tiles``, and the number ``n`` and ``total`` of its band-0 values."""
     levels = checksum_bands(catalog.read(), *LEVEL_KEY).where("band = 0").groupBy(LEVEL_KEY)
-    return levels.agg(F.count("*").alias("tiles"), F.sum("n").alias("n"), F.sum("total").alias("total"))
+    return levels.agg(
+        F.count("*").alias("tiles"), F.sum("n").alias("n"), F.sum("total").alias("total")
+    )
 
 
 def ingest_to_png_folder(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

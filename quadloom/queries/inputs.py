@@ -32,9 +32,14 @@ def load_log(spark: SparkSession, tables: str) -> DataFrame:
     return load_table(spark, tables, "tile_requests")
 
 
+def load_areas(spark: SparkSession, tables: str) -> DataFrame:
+    return load_table(spark, tables, "query_areas")
+
+
 def delivery_folder(spark: SparkSession, tables: str) -> str:
     """A new folder with the files of ``geotiff_files``, so that they can be read by byte range."""
-    return deliver_files(load_table(spark, tables, "geotiff_files"), scratch_folder(spark, "delivery"))
+    files = load_table(spark, tables, "geotiff_files")
+    return deliver_files(files, scratch_folder(spark, "delivery"))
 
 
 def load_files(spark: SparkSession, tables: str) -> DataFrame:

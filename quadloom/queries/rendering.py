@@ -41,7 +41,8 @@ def render_png(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored tile as a PNG image."""
     images = coloring.render_tiles(load_tiles(spark, tables), load_palettes(spark, tables))
     sums = "transparent", "color_sum", "color_weighted AS weighted"
-    return images.selectExpr(*TILE_KEY, "media_type", "width", *sums, "content").dropDuplicates(TILE_KEY)
+    report = images.selectExpr(*TILE_KEY, "media_type", "width", *sums, "content")
+    return report.dropDuplicates(TILE_KEY)
 
 
 def render_jpeg(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,7 +50,8 @@ def render_jpeg(spark: SparkSession, tables: str) -> DataFrame:
     tiles, palettes = load_tiles(spark, tables), load_palettes(spark, tables)
     images = coloring.render_tiles(tiles, palettes, color.render_jpeg)
     sums = "red_sum", "green_sum", "blue_sum", "rgb_weighted AS weighted"
-    return images.selectExpr(*TILE_KEY, "media_type", "width", *sums, "content").dropDuplicates(TILE_KEY)
+    report = images.selectExpr(*TILE_KEY, "media_type", "width", *sums, "content")
+    return report.dropDuplicates(TILE_KEY)
 
 
 def learn_palette(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

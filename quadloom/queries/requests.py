@@ -29,7 +29,8 @@ def parse_tile_requests(spark: SparkSession, tables: str, output: str | None = N
     """Each request's status and key. Those that match no route are published in ``output``."""
     parsed = requests.parse_requests(load_log(spark, tables))
     refused = parsed.where(F.col("status").isin("bad_zoom", "unmatched"))
-    publish(refused.select("request_id", "path", "status").distinct(), output_folder(spark, output, "rejected"))
+    folder = output_folder(spark, output, "rejected")
+    publish(refused.select("request_id", "path", "status").distinct(), folder)
     return parsed.select("request_id", "layer", "status", "zoom", "tile_row", "tile_col").distinct()
 
 
@@ -58,18 +59,23 @@ def lookup_tiles(spark: SparkSession, tables: str) -> DataFrame:
     return found.select(*demand.columns, F.inline_outer(band_checksums("tile"))).drop("band")
 
 
-def serve_tiles_from_catalog(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def serve_tiles_from_catalog(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Answer every request from the stored tiles. The PNG images are published in ``output``."""
     inputs = load_tiles(spark, tables), load_log(spark, tables), load_palettes(spark, tables)
     answers = serving.serve_from_tiles(*inputs, output_folder(spark, output, "images"))
-    return answers.selectExpr("request_id", "status", "width", "color_sum", "color_weighted AS weighted")
+    return answers.selectExpr(
+        "request_id", "status", "width", "color_sum", "color_weighted AS weighted"
+    )
 
 
 def serve_tiles_on_demand(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Answer every request straight from the chunks. The images are published in ``output``."""
     chunks = load_chunks(spark, tables, WEB_MERCATOR)
     inputs = chunks, load_log(spark, tables), load_palettes(spark, tables)
-    return _report_cut_tiles(serving.serve_on_demand(*inputs, output_folder(spark, output, "images")))
+    folder = output_folder(spark, output, "images")
+    return _report_cut_tiles(serving.serve_on_demand(*inputs, folder))
 
 
 def serve_tiles_from_geotiffs(
@@ -78,7 +84,8 @@ def serve_tiles_from_geotiffs(
     """Answer every request straight from the Web Mercator GeoTIFFs, in their own colour maps."""
     folder = output_folder(spark, output, "images")
     files = load_usable_files(spark, tables, folder).where(F.col("crs") == WEB_MERCATOR)
-    inputs = materialize(read_chunks(files, [0])), load_log(spark, tables), read_layer_palettes(files)
+    chunks = materialize(read_chunks(files, bands=[0]))
+    inputs = chunks, load_log(spark, tables), read_layer_palettes(files)
     return _report_cut_tiles(serving.serve_on_demand(*inputs, folder))
 
 
@@ -86,7 +93,8 @@ def export_tiles_jpeg(spark: SparkSession, tables: str, output: str | None = Non
     """Cut every requested tile from the chunks and write it as a grey JPEG."""
     chunks = load_chunks(spark, tables, WEB_MERCATOR)
     keys = requests.requested_keys(_valid_requests(spark, tables))
-    written = serving.export_requested_tiles(chunks, keys, output_folder(spark, output, "jpeg-tiles"))
+    folder = output_folder(spark, output, "jpeg-tiles")
+    written = serving.export_requested_tiles(chunks, keys, folder)
     grey = "red_sum AS grey_sum", "rgb_weighted div 3 AS weighted"
     return written.selectExpr(*TILE_KEY, "path", *grey, "content")
 

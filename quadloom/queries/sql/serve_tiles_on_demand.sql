@@ -42,7 +42,8 @@ colored AS (
     LEFT JOIN (SELECT layer, value AS v, rgba FROM layer_palettes) USING (layer, v)
 ),
 images AS (
-    SELECT layer, zoom, tile_col, tile_row, if(has_palette, 'image/png', 'image/jpeg') AS media_type,
+    SELECT layer, zoom, tile_col, tile_row,
+           if(has_palette, 'image/png', 'image/jpeg') AS media_type,
            count(v) AS n, sum(color)::BIGINT AS color_sum,
            coalesce(sum(color * pos), 0)::DOUBLE AS weighted
     FROM colored

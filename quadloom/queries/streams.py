@@ -31,8 +31,11 @@ def stream_ingest_files(spark: SparkSession, tables: str, output: str | None = N
 def stream_tile_updates(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Follow the change feed into a copy of the catalog, and report the updated tiles."""
     catalog = copy_catalog(spark, tables, output)
-    updates = load_table(spark, tables, "tile_updates")
-    backfill(updates, "update_id", catalog.folder, lambda feed: follow_updates(feed, catalog, catalog.folder))
+
+    def job(feed: DataFrame):
+        return follow_updates(feed, catalog, catalog.folder)
+
+    backfill(load_table(spark, tables, "tile_updates"), "update_id", catalog.folder, job)
     updated = catalog.read(origins=True).where("origin IS NOT NULL")
     bands = checksum_bands(updated, *TILE_KEY, last_update_id().alias("last_update_id"))
     return bands.select(*TILE_KEY, "band", "last_update_id", "n", "total", "weighted")
@@ -50,7 +53,9 @@ def stream_layer_bounds(spark: SparkSession, tables: str, output: str | None = N
     return bounds.select(*LEVEL_KEY, "extent.*", *KEY_BOUNDS, "last_decoded_at")
 
 
-def stream_complete_sources(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_complete_sources(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """The sources announced as complete while their chunks arrived."""
     folder = output_folder(spark, output, "source-stream")
 
@@ -73,7 +78,9 @@ def stream_serve_requests(spark: SparkSession, tables: str, output: str | None =
     return requests.read_answers(spark, folder).select("request_id", "status", "color_sum")
 
 
-def stream_request_traffic(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_request_traffic(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Requests and misses per hour and level, counted from the live log."""
     folder, tiles = output_folder(spark, output, "traffic-stream"), load_tiles(spark, tables)
 

@@ -70,7 +70,10 @@ def resample_bilinear(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reproject_to_mercator(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Warp the geographic and UTM sources onto zoom 15; those in no standard CRS go to ``output``."""
+    """Warp the geographic and UTM sources onto zoom 15.
+
+    Sources in no standard CRS are listed in ``output``.
+    """
     return _warp_known(spark, tables, is_standard_crs("crs"), output)
 
 

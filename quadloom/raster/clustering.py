@@ -24,7 +24,7 @@ def cluster_colors(colors: np.ndarray, weights: np.ndarray, count: int) -> np.nd
 
 
 def _distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
-    squares = np.einsum("ij,ij->i", centres, centres)[:, None] + np.einsum("ij,ij->i", points, points)
+    squares = np.square(centres).sum(axis=1, keepdims=True) + np.einsum("ij,ij->i", points, points)
     return squares - 2 * centres @ points.T
 
 
@@ -43,7 +43,7 @@ def _seed(
 
 
 def _refine(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's steps on whole colours. A centre left without points moves to the worst-served one."""
+    """Lloyd's steps on whole colours. A centre without points moves to the worst-served one."""
     steps = 0
     while True:
         centres = centres[np.lexsort(centres.T[::-1])]

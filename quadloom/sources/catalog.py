@@ -36,7 +36,7 @@ from quadloom.session import prepare, qualify, task_count
 from quadloom.sources.outputs import latest_version, next_version, publish
 
 _ROW = [*TILE_KEY, "zkey", "tile", "origin"]
-_TILE_COLUMNS = f"{TILE_KEY_TYPES}, zkey bigint, tile {PACKED_TILE}, origin {ORIGIN}, version bigint"
+_TILE_COLUMNS = f"{TILE_KEY_TYPES}, zkey bigint, tile {PACKED_TILE}, origin {ORIGIN}, version int"
 _LEVEL_COLUMNS = "layer string, zoom int, folders array<string>, attributes map<string,string>"
 _SHAPE = (
     "cell_type string, tile_size int, band_count int, "
@@ -145,7 +145,7 @@ class Catalog:
             self._commit(self.write_tiles(self._current_rows(amended)), keep_attributes=True)
 
     def fold_amendments(self, most: int = 16) -> None:
-        """Merge the amendments of each level that has more than ``most``, leaving the rest of it."""
+        """Merge a level's amendments into one when it has over ``most``; other tiles stay put."""
         crowded = [names[1:] for names in self._tile_folders().values() if len(names) > most + 1]
         if crowded:
             folded = _newest(self._scan([name for names in crowded for name in names]))
@@ -232,7 +232,8 @@ class Catalog:
             "coalesce(first(folders, true), array()) AS folders",
             "coalesce(first(attributes, true), map()) AS attributes",
             "if(min(cell_type) <> max(cell_type), 'float64', min(cell_type)) AS cell_type",
-            *(f"max({name}) AS {name}" for name in ("tile_size", "band_count", "col_max", "row_max")),
+            *(f"max({name}) AS {name}" for name in ("tile_size", "band_count")),
+            *(f"max({name}) AS {name}" for name in ("col_max", "row_max")),
             *(f"min({name}) AS {name}" for name in ("col_min", "row_min")),
         )
         both = written.unionByName(earlier, allowMissingColumns=True)
@@ -246,14 +247,18 @@ class Catalog:
 
 def _describe_level(notes: Mapping[str, str], keep_attributes: bool) -> Column:
     """A level's attributes with a fresh header and metadata."""
-    span = TILE_SPAN_SQL
     extent = f"""struct(
-        col_min * {span} - {HALF_WORLD}D AS xmin, {HALF_WORLD}D - (row_max + 1L) * {span} AS ymin,
-        (col_max + 1L) * {span} - {HALF_WORLD}D AS xmax, {HALF_WORLD}D - row_min * {span} AS ymax)"""
-    metadata = f"""struct('{WEB_MERCATOR}' AS crs, cell_type, tile_size, band_count,
+        col_min * {TILE_SPAN_SQL} - {HALF_WORLD}D AS xmin,
+        {HALF_WORLD}D - (row_max + 1L) * {TILE_SPAN_SQL} AS ymin,
+        (col_max + 1L) * {TILE_SPAN_SQL} - {HALF_WORLD}D AS xmax,
+        {HALF_WORLD}D - row_min * {TILE_SPAN_SQL} AS ymax)"""
+    metadata = f"""struct(
+        '{WEB_MERCATOR}' AS crs, cell_type, tile_size, band_count,
         {extent} AS extent, col_min, col_max, row_min, row_max)"""
-    header = """struct('parquet' AS format, 'spatial' AS key_type,
-        if(band_count > 1, 'multiband_tile', 'tile') AS value_type, 'tiles/' || folders[0] AS path)"""
+    header = """struct(
+        'parquet' AS format, 'spatial' AS key_type,
+        if(band_count > 1, 'multiband_tile', 'tile') AS value_type,
+        'tiles/' || folders[0] AS path)"""
     parts = [F.expr(f"map('header', to_json({header}), 'metadata', to_json({metadata}))")]
     parts += [F.create_map(F.lit(name), F.lit(value)) for name, value in notes.items()]
     if keep_attributes:

@@ -138,11 +138,14 @@ def read_layer_palettes(files: DataFrame) -> DataFrame:
 def choose_overview(factor: Operand) -> Column:
     """Among a header's ``images``, the smallest that is fine enough to shrink by ``factor``."""
     cols, rows = (reduced_size(side, factor) for side in ("n_cols", "n_rows"))
-    fine_enough = F.filter("images", lambda it: (it["n_cols"] >= cols) & (it["n_rows"] >= rows))
-    by_size = F.transform(
-        fine_enough, lambda it: F.struct(it["n_cols"].cast("long") * it["n_rows"], it.alias("image"))
-    )
-    return F.array_min(by_size)["image"]
+
+    def fine_enough(image: Column) -> Column:
+        return (image["n_cols"] >= cols) & (image["n_rows"] >= rows)
+
+    def by_size(image: Column) -> Column:
+        return F.struct(image["n_cols"].cast("long") * image["n_rows"], image.alias("image"))
+
+    return F.array_min(F.transform(F.filter("images", fine_enough), by_size))["image"]
 
 
 def reduced_size(side: str, factor: Operand) -> Column:
@@ -184,7 +187,8 @@ def check_files(files: DataFrame) -> DataFrame:
 
 def unusable_files(checked: DataFrame) -> DataFrame:
     """The checked files that are not ``ok``, with that ``reason``."""
-    return checked.where("status <> 'ok'").selectExpr("file_id", "layer", "path", "status AS reason")
+    unusable = checked.where("status <> 'ok'")
+    return unusable.selectExpr("file_id", "layer", "path", "status AS reason")
 
 
 def usable_files(files: DataFrame, quarantine: str) -> DataFrame:

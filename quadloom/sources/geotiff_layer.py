@@ -47,7 +47,7 @@ class GeoTiffLayers:
         return F.expr(f"concat(url_encode(layer), '/{self.min_zoom}-', {col}, '-', {row}, '.tif')")
 
     def write(self, tiles: DataFrame) -> DataFrame:
-        """Store a pyramid's tiles that have a value. Returns their keys, published as ``_index``."""
+        """Store a pyramid's tiles with values. Returns their keys, published as ``_index``."""
 
         def encode(file: Row, rows: Iterator[Row]) -> Iterator[Row]:
             images, keys = [{} for _ in range(self.max_zoom - self.min_zoom + 1)], []
@@ -60,7 +60,8 @@ class GeoTiffLayers:
             grid = Grid.for_zoom(self.max_zoom, size)
             span = grid.cell_size * (size << (len(images) - 1))
             corner = grid.xmin + col * span, grid.ymax - line * span
-            yield file | {"keys": keys, "content": encode_tiff(images, size, *corner, grid.cell_size)}
+            content = encode_tiff(images, size, *corner, grid.cell_size)
+            yield file | {"keys": keys, "content": content}
 
         placed = self._in_range(without_blanks(tiles).select(*TILE_KEY, "tile"))
         schema = declare(f"path string, keys array<struct<{TILE_KEY_TYPES}>>, content binary")
@@ -83,7 +84,8 @@ class GeoTiffLayers:
                     image = tiff.images[self.max_zoom - row["zoom"]]
                     size = image.block_cols
                     x, y = row["tile_col"] * size % image.cols, row["tile_row"] * size % image.rows
-                    tile = Tile.of(tiff.read_window(image, [0], x, y, x + size, y + size), "float64")
+                    cells = tiff.read_window(image, [0], x, y, x + size, y + size)
+                    tile = Tile.of(cells, "float64")
                     if tile.has_values():
                         yield row | {"tile": tile}
 

@@ -15,6 +15,8 @@ from quadloom import storage
 from quadloom.batches import Row, columns_of, flat_map
 from quadloom.session import materialize, qualify, write_and_read
 
+PNG_TILE_PATH = "{layer}/{zoom}-{tile_col}-{tile_row}.png"
+
 
 def publish(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as the next ``version=<n>`` of a table, and return a scan of that version."""

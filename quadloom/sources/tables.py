@@ -38,4 +38,5 @@ SCHEMAS = {
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan ``<folder>/<name>.parquet``, which may be one file or a folder of them."""
-    return prepare(spark).read.schema(SCHEMAS[name]).parquet(storage.child(folder, f"{name}.parquet"))
+    location = storage.child(folder, f"{name}.parquet")
+    return prepare(spark).read.schema(SCHEMAS[name]).parquet(location)

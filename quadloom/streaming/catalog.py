@@ -24,9 +24,10 @@ from quadloom.streaming.feed import for_each_batch
 
 def follow_updates(updates: DataFrame, catalog: Catalog, folder: str) -> DataStreamWriter:
     """Apply a stream of puts, patches and deletes; invalid ones go to ``<folder>/rejected``."""
+    rejected = storage.child(folder, "rejected")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        append_batch(rejected_updates(batch), storage.child(folder, "rejected"), batch_id, ["update_id"])
+        append_batch(rejected_updates(batch), rejected, batch_id, ["update_id"])
         catalog.amend(merge_with_stored(catalog, update_fragments(valid_updates(batch))))
         catalog.fold_amendments()
 
@@ -42,12 +43,14 @@ def follow_files(
     """
     if settings.max_zoom is None or settings.cell_type is None or settings.all_bands:
         raise ValueError("a stream cannot take its zoom, cell type or bands from files yet to come")
+    rejected = storage.child(folder, "rejected")
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         checked = check_files(batch)
-        append_batch(unusable_files(checked), storage.child(folder, "rejected"), batch_id, ["file_id"])
+        append_batch(unusable_files(checked), rejected, batch_id, ["file_id"])
         fragments = file_fragments(with_target(checked.where("status = 'ok'"), settings))
-        catalog.amend(merge_with_stored(catalog, fragments.withColumn("tile", wrap_overflow("tile"))))
+        wrapped = fragments.withColumn("tile", wrap_overflow("tile"))
+        catalog.amend(merge_with_stored(catalog, wrapped))
         catalog.fold_amendments()
 
     return for_each_batch(files, ingest_batch, folder)

@@ -26,7 +26,9 @@ def follow_layer_bounds(
     """After each batch, publish every layer's extent and key bounds. State is one row per layer."""
     check_zoom_range(min_zoom, max_zoom)
     layers = chunks.where(F.col("crs") == WEB_MERCATOR).groupBy("layer")
-    extents = layers.agg(joint_extent().alias("extent"), F.max("decoded_at").alias("last_decoded_at"))
+    extents = layers.agg(
+        joint_extent().alias("extent"), F.max("decoded_at").alias("last_decoded_at")
+    )
 
     def publish_bounds(batch: DataFrame, _: int) -> None:
         publish(with_key_bounds(batch, min_zoom, max_zoom), storage.child(folder, "bounds"))

@@ -41,7 +41,8 @@ def serve_requests(
 
         requests = materialize(batch)
         keys = requested_keys(requests.where("status = 'valid'"))
-        fresh = tiles_at(tiles.select(*TILE_KEY, "tile"), keys.join(rendered(), TILE_KEY, "left_anti"))
+        new_keys = keys.join(rendered(), TILE_KEY, "left_anti")
+        fresh = tiles_at(tiles.select(*TILE_KEY, "tile"), new_keys)
         images = render_tiles(fresh, palettes).dropDuplicates(TILE_KEY)
         append_batch(images, image_folder, batch_id, TILE_KEY)
         answers = answer_requests(requests, rendered().join(keys, TILE_KEY, "left_semi"))

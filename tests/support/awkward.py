@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All content, corrupted bytes included, is made up for tests."""
+"""Small tables of awkward rows. All content, corrupted bytes included, is made up for tests."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from functools import cache
 import numpy as np
 
 from tests.support.brute_force import H, to_lon_lat
-from tests.support.rows import START, chunk_rows, extent_of, tile_of, tile_row
+from tests.support.rows import START, chunk_rows, extent_of, tile_row
 from tests.support.tiff_builder import Tiff
 
 
@@ -112,14 +112,18 @@ def _tiles(random) -> list[dict]:
     for layer in LAYERS:
         for up in (0, 2, layer.zoom - 14, layer.zoom - 15):
             for j, i in np.ndindex(*((5, 6) if up == 0 else (2, 3))):
-                key = layer.name, layer.zoom - up, (layer.col >> abs(up)) + i, (layer.row >> abs(up)) + j
+                key = layer.name, layer.zoom - up, (
+                    layer.col >> abs(up)
+                ) + i, (layer.row >> abs(up)) + j
                 if up >= 0 and max(key[2:]) < 2 ** key[1] and random.random() < 0.7:
                     missing = random.choice([0, 0.1, 0.6, 1], p=[0.3, 0.4, 0.15, 0.15])
                     cells = _cells(random, layer, layer.size, layer.size, missing)
                     rows.append(tile_row(*key, cells, layer.cell_type))
     rows.append(tile_row("blank", 2, 1, 1, np.full((2, 2), np.nan)))
     rows.append(tile_row("world", 0, 0, 0, [[1, 2], [3, None]]))
-    rows.append(tile_row("basemap_rgb", 15, 18310, 11204, _cells(random, LAYERS[1], 4, 4), "float32"))
+    rows.append(
+        tile_row("basemap_rgb", 15, 18310, 11204, _cells(random, LAYERS[1], 4, 4), "float32")
+    )
     damaged = enumerate(DAMAGED_TILES)
     return rows + [tile_row("classes", 14 + i, 5, 5, None) | {"tile": tile} for i, tile in damaged]
 
@@ -149,7 +153,9 @@ def _chunks(random) -> list[dict]:
         nodata = random.choice([None, 0.0, math.nan])
         columns = {"source_id": int(source_id) * 2**40 - 5, "layer": layer.name, "nodata": nodata}
         side = int(random.choice([3, 7, 13]))
-        for chunk in chunk_rows(cells, side, corner, cell_size, layer.cell_type, crs=crs, **columns):
+        for chunk in chunk_rows(
+            cells, side, corner, cell_size, layer.cell_type, crs=crs, **columns
+        ):
             fate = random.random()
             if fate < 0.04:
                 chunk["tile"] = random.choice(DAMAGED_TILES)
@@ -167,13 +173,19 @@ def _updates(random) -> list[dict]:
         layer = LAYERS[random.choice([0, 0, 1, 3, 5])]
         up = int(random.choice([0, layer.zoom - 15]))
         last = 2 ** (layer.zoom - up) - 1
-        place = (min((axis >> up) + int(random.integers(4)), last) for axis in (layer.col, layer.row))
-        kind = random.choice(["put", "patch", "delete", "PUT", None], p=[0.2, 0.56, 0.2, 0.02, 0.02])
+        place = (
+            min((axis >> up) + int(random.integers(4)), last) for axis in (layer.col, layer.row)
+        )
+        kind = random.choice(
+            ["put", "patch", "delete", "PUT", None], p=[0.2, 0.56, 0.2, 0.02, 0.02]
+        )
         cells = _cells(random, layer, layer.size, layer.size, random.choice([0.3, 0.8, 1]))
         row = tile_row(layer.name, layer.zoom - up, *place, cells, layer.cell_type)
         if random.random() < (0.7 if kind == "delete" else 0.08):
             row["tile"] = random.choice(DAMAGED_TILES)
-        issued_at = START + timedelta(days=int(random.integers(3)), microseconds=int(random.integers(2)))
+        issued_at = START + timedelta(
+            days=int(random.integers(3)), microseconds=int(random.integers(2))
+        )
         rows.append(row | {"update_id": update_id, "kind": kind, "issued_at": issued_at})
     emptying = {"update_id": 999, "kind": "delete", "issued_at": START}
     return [*rows, tile_row("basemap_rgb", 15, 18310, 11204, None) | emptying]
@@ -189,15 +201,29 @@ def _requests(random) -> list[dict]:
             for axis in (layer.col, layer.row)
         )
         name = random.choice([layer.name, layer.name.upper() + " ", None], p=[0.9, 0.05, 0.05])
-        asked.append((name, f"/tms/{zoom:03}/{row}/{col}{random.choice(['', '.png', '/7', chr(10)])}"))
+        asked.append(
+            (name, f"/tms/{zoom:03}/{row}/{col}{random.choice(['', '.png', '/7', chr(10)])}")
+        )
     odd_paths = [None, "", "/tilelayout", "/tilelayout/", "/tms/1/1", "/tms/-1/0/0", "/tms/１/0/0"]
-    odd_paths += ["/tms/31/0/0", "/tms/2147483647/0/0", "/tms/30/2147483647/2147483647", "/TMS/0/0/0"]
-    odd_paths += ["/tms/0/0/2147483648", f"/tms/{'0' * 50}/0/0", "\n/tms/0/0/0", "/tms/30/5/1073741823"]
+    odd_paths += [
+        "/tms/31/0/0",
+        "/tms/2147483647/0/0",
+        "/tms/30/2147483647/2147483647",
+        "/TMS/0/0/0",
+    ]
+    odd_paths += [
+        "/tms/0/0/2147483648",
+        f"/tms/{'0' * 50}/0/0",
+        "\n/tms/0/0/0",
+        "/tms/30/5/1073741823",
+    ]
     asked += [(name, path) for name in ("world", "beyond") for path in odd_paths]
     return [
         {
             "request_id": index,
-            "requested_at": None if index % 37 == 0 else START + timedelta(hours=random.uniform(0, 30)),
+            "requested_at": None if index % 37 == 0 else START + timedelta(
+                hours=random.uniform(0, 30)
+            ),
             "viewer_id": None if layer == "codes" else int(random.integers(40)),
             "layer": layer,
             "path": path,
@@ -210,7 +236,10 @@ def _areas(random) -> list[dict]:
     areas = []
     for layer in LAYERS:
         (x, y), span = layer.corner, layer.span
-        extents = [extent_of(x + span, y - 3 * span, x + 2 * span, y), extent_of(-3e7, -3e7, 3e7, 3e7)]
+        extents = [
+            extent_of(x + span, y - 3 * span, x + 2 * span, y),
+            extent_of(-3e7, -3e7, 3e7, 3e7),
+        ]
         for most in (0.02, 2, 2, 6, 6):
             west, north = x + random.uniform(-1, 3) * span, y - random.uniform(-1, 2) * span
             width, height = random.uniform(0.5, 1, 2) * most * span
@@ -220,7 +249,10 @@ def _areas(random) -> list[dict]:
     areas += [("classes", 20, extent) for extent in IMPROPER_EXTENTS]
     areas += [("classes", zoom, fine) for zoom in (None, -1, 31, 7)] + [(None, 20, fine)]
     areas += [("classes", zoom, extent_of(-1e300, -1e300, 1e300, 1e300)) for zoom in (20, 30)]
-    areas += [("world", 0, extent_of(3e7, 0, 4e7, 1)), ("world", 0, extent_of(-1e300, 0, -1e299, 1))]
+    areas += [
+        ("world", 0, extent_of(3e7, 0, 4e7, 1)),
+        ("world", 0, extent_of(-1e300, 0, -1e299, 1)),
+    ]
     names = ("area_id", "layer", "zoom", "extent")
     return [dict(zip(names, (index, *area))) for index, area in enumerate(areas)]
 
@@ -231,7 +263,9 @@ def _points(random, chunks: list[dict]) -> list[dict]:
         known = chunk["crs"] in ("EPSG:3857", "EPSG:4326", "EPSG:32720", "EPSG:32660", "EPSG:32601")
         if known and chunk["extent"] not in IMPROPER_EXTENTS:
             xmin, ymin, xmax, ymax = chunk["extent"].values()
-            lon, lat = to_lon_lat(chunk["crs"], random.uniform(xmin, xmax), random.uniform(ymin, ymax))
+            lon, lat = to_lon_lat(
+                chunk["crs"], random.uniform(xmin, xmax), random.uniform(ymin, ymax)
+            )
             placed.append((chunk["layer"], (lon + 180) % 360 - 180, lat))
     labels = [None, "water", "crop"]
     return [
@@ -247,7 +281,9 @@ def _attributes() -> list[dict]:
     unreadable = [None, "", "null", "[{}]", '"{}"', header[:-3], header + " x", header + "]"]
     unreadable += [f"{header},{header}", header + "}", "{'path': 'x'}", header + ',"a":1']
     rows = [("unreadable", zoom, "header", text) for zoom, text in enumerate(unreadable)]
-    rows += [("classes", 14, name, header) for name in ("header", "Header", "éa", "z", "\U0001f5fa", "ｚ")]
+    rows += [
+        ("classes", 14, name, header) for name in ("header", "Header", "éa", "z", "\U0001f5fa", "ｚ")
+    ]
     rows += [("classes", zoom, "metadata", metadata) for zoom in (14, 20, 25)]
     rows += [("007", 19, "metadata", metadata[:-1]), ("007", 14, "header", " {} ")]
     rows += [("codes", 18, "metadata", '{"col_min": 0, "col_max": 9999, "row_min": 0}')]
@@ -256,7 +292,13 @@ def _attributes() -> list[dict]:
 
 SETTINGS = [
     {"layer": "grey"},
-    {"layer": "a b+ç=1%", "resample": " Nearest ", "tile_size": 24, "cell_type": "UINT8", "nodata": 7},
+    {
+        "layer": "a b+ç=1%",
+        "resample": " Nearest ",
+        "tile_size": 24,
+        "cell_type": "UINT8",
+        "nodata": 7,
+    },
     {"layer": "mixed", "tile_size": 64, "max_zoom": 14, "cell_type": "float32", "nodata": math.nan},
     {"layer": "", "pyramid": False, "max_zoom": 16, "cell_type": "int16", "tile_size": 1024},
     {"layer": "broken"},
@@ -306,13 +348,26 @@ def delivery() -> list[Delivered]:
     usable = [
         ("grey", grey),
         ("grey", Tiff(noise((1, 20, 20)), -7 * step, 9 * step, step, step, compression=5, tile=16)),
-        ("grey", Tiff(noise((1, 3, 300)), -700.4, 12.3, 4.0, 7.0, color_map=color_map, color_space=3)),
+        (
+            "grey",
+            Tiff(noise((1, 3, 300)), -700.4, 12.3, 4.0, 7.0, color_map=color_map, color_space=3),
+        ),
         ("grey", Tiff(np.full((1, 1, 1), 200, "uint8"), 500.1, 500.1, 13, 13, xml="<a><Item")),
         ("grey", Tiff(np.zeros((1, 4, 4), "uint8"), 9000.5, 9000.5, nodata=0, color_space=8)),
         ("a b+ç=1%", grey),
         (
             "a b+ç=1%",
-            Tiff(noise((3, 23, 27)), 116.4, 39.9, 5e-5, 4e-5, 4326, 9, overviews=overviews, planar=True),
+            Tiff(
+                noise((3, 23, 27)),
+                116.4,
+                39.9,
+                5e-5,
+                4e-5,
+                4326,
+                9,
+                overviews=overviews,
+                planar=True,
+            ),
         ),
         (
             "mixed",
@@ -320,10 +375,24 @@ def delivery() -> list[Delivered]:
         ),
         (
             "mixed",
-            Tiff(noise((4, 18, 25), "int16", -99, 999), 219630, 6394430, 6, 6, 32720, big=True, order=">"),
+            Tiff(
+                noise((4, 18, 25), "int16", -99, 999),
+                219630,
+                6394430,
+                6,
+                6,
+                32720,
+                big=True,
+                order=">",
+            ),
         ),
         ("", Tiff(noise((1, 9, 14), "int32", 0, 1e5), placement="inner tie", cell_centres=True)),
-        ("edge", Tiff(noise((1, 12, 30), "uint16", 0, 6e4), 833900, 1000, 6, 6, 32660, compression=32773)),
+        (
+            "edge",
+            Tiff(
+                noise((1, 12, 30), "uint16", 0, 6e4), 833900, 1000, 6, 6, 32660, compression=32773
+            ),
+        ),
         ("edge", Tiff(noise((1, 12, 12), "int8", -128, 128), H - 30.2, H + 20.6)),
     ]
     whole = grey.encode()
@@ -338,7 +407,9 @@ def delivery() -> list[Delivered]:
         ("bad_pixels", replace(grey, garbled_image=0)),
         ("bad_pixels", replace(grey, garbled_image=1, overviews=[noise((1, 8, 8))], compression=5)),
     ]
-    unreadable = [("not_tiff", content) for content in (None, b"", whole[:7], b"<html>no image</html>")]
+    unreadable = [
+        ("not_tiff", content) for content in (None, b"", whole[:7], b"<html>no image</html>")
+    ]
     unreadable += [("malformed", content) for content in (whole[:8], whole[:-9], b"II*\0\0\0\0\0")]
     files = [("broken", status, tiff.encode(), tiff) for status, tiff in flawed[:7]]
     files += [("grey", status, tiff.encode(), tiff) for status, tiff in flawed[7:]]

@@ -118,7 +118,9 @@ class Tiff:
         if self.xml is not None:
             tags[42112] = 2, f"{self.xml}\0".encode()
         if self.color_map:
-            tags[320] = 3, [256 * level + 77 for channel in zip(*self.color_map) for level in channel]
+            tags[320] = 3, [
+                256 * level + 77 for channel in zip(*self.color_map) for level in channel
+            ]
         return tags
 
     def _blocks(self, samples: np.ndarray):

@@ -36,22 +36,40 @@ def attribute(catalog, level, name):
 
 
 def update(update_id, kind, key, cells=None, hours=0):
-    return tile_row(*key, cells) | {"update_id": update_id, "kind": kind, "issued_at": START + timedelta(hours=hours)}
+    return tile_row(*key, cells) | {
+        "update_id": update_id,
+        "kind": kind,
+        "issued_at": START + timedelta(hours=hours),
+    }
 
 
 def test_a_write_replaces_only_its_own_levels(spark, catalog):
-    catalog.write(filled(spark, ("a/*{,}", 2, 0, 0, 1), ("a/*{,}", 2, 1, 0, 2), ("a/*{,}", 1, 0, 0, 3), ("b", 2, 0, 0, 4)))
+    catalog.write(
+        filled(
+            spark,
+            ("a/*{,}", 2, 0, 0, 1),
+            ("a/*{,}", 2, 1, 0, 2),
+            ("a/*{,}", 1, 0, 0, 3),
+            ("b", 2, 0, 0, 4),
+        )
+    )
     earlier = catalog.read()
     catalog.write(filled(spark, ("a/*{,}", 2, 3, 2, 5)), notes={"why": '{"test": true}'})
     reopened = Catalog(spark, catalog.folder)
-    assert values(reopened.read()) == {("a/*{,}", 2, 3, 2): 5, ("a/*{,}", 1, 0, 0): 3, ("b", 2, 0, 0): 4}
+    assert values(reopened.read()) == {
+        ("a/*{,}", 2, 3, 2): 5,
+        ("a/*{,}", 1, 0, 0): 3,
+        ("b", 2, 0, 0): 4,
+    }
     assert earlier.count() == 4
     assert attribute(reopened, ("a/*{,}", 2), "metadata") == {
         "crs": "EPSG:3857",
         "cell_type": "uint8",
         "tile_size": 2,
         "band_count": 1,
-        "extent": pytest.approx({"xmin": HALF_WORLD / 2, "ymin": -HALF_WORLD / 2, "xmax": HALF_WORLD, "ymax": 0}),
+        "extent": pytest.approx(
+            {"xmin": HALF_WORLD / 2, "ymin": -HALF_WORLD / 2, "xmax": HALF_WORLD, "ymax": 0}
+        ),
         "col_min": 3,
         "col_max": 3,
         "row_min": 2,
@@ -73,28 +91,42 @@ def test_a_level_is_in_z_order_across_its_files(spark, catalog, tmp_path):
     catalog.write(filled(spark, *(("a", 4, col, row, 1) for col in range(16) for row in range(16))))
     files = sorted(tmp_path.glob("*/tiles/**/*.parquet"))
     assert len(files) > 1
-    assert [key for file in files for key in pq.read_table(file)["zkey"].to_pylist()] == list(range(256))
+    assert [
+        key for file in files for key in pq.read_table(file)["zkey"].to_pylist()
+    ] == list(range(256))
 
 
 def test_amendments_write_only_changes_and_compact_away(spark, catalog):
-    catalog.write(filled(spark, ("a", 2, 0, 0, 1), ("a", 2, 1, 0, 2), ("a", 2, 1, 1, 3)), {"why": "{}"})
+    catalog.write(
+        filled(spark, ("a", 2, 0, 0, 1), ("a", 2, 1, 0, 2), ("a", 2, 1, 1, 3)), {"why": "{}"}
+    )
     catalog.amend(filled(spark, ("a", 2, 0, 0, 7), ("a", 2, 3, 3, 8), ("b", 0, 0, 0, 9)))
     catalog.amend(filled(spark, ("a", 2, 0, 0, None), ("a", 2, 1, 0, 6)))
     expected = {("a", 2, 1, 0): 6, ("a", 2, 1, 1): 3, ("a", 2, 3, 3): 8, ("b", 0, 0, 0): 9}
     assert spark.read.parquet(f"{catalog.folder}/tiles").count() == 8
     keys = spark.createDataFrame([("a", 2, 1, 0), ("a", 2, 2, 2), ("c", 0, 0, 0)], TILE_KEY_TYPES)
-    for tidy, col_min, unused in ((lambda: None, 0, 0), (lambda: catalog.fold_amendments(1), 0, 1), (catalog.compact, 1, 3)):
+    for tidy, col_min, unused in (
+        (lambda: None, 0, 0),
+        (lambda: catalog.fold_amendments(1), 0, 1),
+        (catalog.compact, 1, 3),
+    ):
         tidy()
         assert values(catalog.read()) == expected
         assert values(catalog.fetch(keys)) == {("a", 2, 1, 0): 6}
         metadata = attribute(catalog, ("a", 2), "metadata")
-        assert (metadata["col_min"], metadata["col_max"], len(catalog.unused_folders())) == (col_min, 3, unused)
+        assert (
+            metadata["col_min"],
+            metadata["col_max"],
+            len(catalog.unused_folders()),
+        ) == (col_min, 3, unused)
         assert attribute(catalog, ("a", 2), "why") == {}
 
 
 def test_a_feed_may_come_late_twice_or_in_parts(spark, catalog, tmp_path):
     first, second = ("a", 1, 0, 0), ("a", 1, 1, 0)
-    maintenance.store_layers(catalog, filled(spark, (*first, 1), (*first, 1), (*second, 1), ("a", 1, 1, 1, None)))
+    maintenance.store_layers(
+        catalog, filled(spark, (*first, 1), (*first, 1), (*second, 1), ("a", 1, 1, 1, None))
+    )
     punctual = [
         update(1, "patch", first, [[5, None], [None, None]], hours=5),
         update(2, "delete", second, hours=5),
@@ -110,8 +142,12 @@ def test_a_feed_may_come_late_twice_or_in_parts(spark, catalog, tmp_path):
         maintenance.apply_updates(catalog, table(spark, "tile_updates", feed))
         expected = [[5, 1], [1, 1]] if feed is punctual else [[5, 3], [2, None]]
         assert_same_tiles(collect_tiles(catalog.read()), {first: expected})
-    assert read_published(spark, f"{catalog.folder}/rejected_updates").first().reason == "unknown_kind"
-    assert read_published(spark, f"{catalog.folder}/damaged_tiles").collect() == [("a", 1, 1, 1, "no_size")]
+    assert read_published(
+        spark, f"{catalog.folder}/rejected_updates"
+    ).first().reason == "unknown_kind"
+    assert read_published(
+        spark, f"{catalog.folder}/damaged_tiles"
+    ).collect() == [("a", 1, 1, 1, "no_size")]
 
 
 def test_a_refreshed_pyramid_equals_a_rebuilt_one(spark, catalog):
@@ -121,7 +157,9 @@ def test_a_refreshed_pyramid_equals_a_rebuilt_one(spark, catalog):
         return np.where(random.random((4, 4)) < 0.3, np.nan, random.integers(0, 256, (4, 4)))
 
     places = [(0, 0), (1, 0), (2, 1), (5, 6), (9, 9), (17, 3), (31, 31)]
-    maintenance.store_pyramid(catalog, table(spark, "layer_tiles", [tile_row("a", 5, *at, cells()) for at in places]))
+    maintenance.store_pyramid(
+        catalog, table(spark, "layer_tiles", [tile_row("a", 5, *at, cells()) for at in places])
+    )
     feed = [
         update(1, "patch", ("a", 5, 0, 0), cells()),
         update(2, "put", ("a", 5, 4, 20), cells()),
@@ -132,7 +170,9 @@ def test_a_refreshed_pyramid_equals_a_rebuilt_one(spark, catalog):
     rebuilt = collect_tiles(build_pyramid(catalog.read(zoom=5)))
     assert ("a", 1, 1, 1) not in rebuilt
     assert_same_tiles(collect_tiles(catalog.read().where("zoom < 5")), rebuilt)
-    assert spark.read.parquet(f"{catalog.folder}/tiles/version=2").count() == 3 + stale.count() == 16
+    assert spark.read.parquet(
+        f"{catalog.folder}/tiles/version=2"
+    ).count() == 3 + stale.count() == 16
 
 
 def test_a_pyramid_needs_an_even_tile_size(spark):
@@ -143,7 +183,9 @@ def test_a_pyramid_needs_an_even_tile_size(spark):
 def test_appending_twice_changes_no_cell_and_widens_the_bounds(spark, catalog):
     catalog.write(filled(spark, ("plain", 1, 0, 0, 1), ("plain", 0, 0, 0, 2)))
     place = {"corner": (-HALF_WORLD / 2, HALF_WORLD), "cell_size": HALF_WORLD / 2}
-    chunks = table(spark, "raster_chunks", chunk_rows(np.array([[[7, 8], [np.nan, 9]]]), 2, **place))
+    chunks = table(
+        spark, "raster_chunks", chunk_rows(np.array([[[7, 8], [np.nan, 9]]]), 2, **place)
+    )
     expected = {
         ("plain", 1, 0, 0): [[1, 7], [1, 1]],
         ("plain", 1, 1, 0): [[8, None], [9, None]],

@@ -62,7 +62,9 @@ def test_the_jdk_reads_the_test_files_alike(spark, code, predictor):
     np.testing.assert_array_equal(decode_image(spark, stored.encode()), samples)
 
 
-@pytest.mark.parametrize("data", [b"a", b"a" * 90_000, noise(40_000).tobytes(), b"abcabd" * 9000], ids=len)
+@pytest.mark.parametrize(
+    "data", [b"a", b"a" * 90_000, noise(40_000).tobytes(), b"abcabd" * 9000], ids=len
+)
 def test_long_streams_decompress(data):
     assert compression.expand_lzw(lzw(data), len(data)) == data
     assert compression.expand_packbits(packbits(data), len(data)) == data

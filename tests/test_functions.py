@@ -24,7 +24,9 @@ def applied(spark, column, values, cell_type="float64"):
 
 def test_zorder_interleaves_column_and_row_bits(spark):
     keys = [(1, 0), (0, 1), (3, 5), (26978, 12416), (2**30 - 1, 2**30 - 1)]
-    assert evaluate(spark, *(grid.zorder_key(*key) for key in keys)) == (1, 2, 39, 507614212, 2**60 - 1)
+    assert evaluate(
+        spark, *(grid.zorder_key(*key) for key in keys)
+    ) == (1, 2, 39, 507614212, 2**60 - 1)
 
 
 def test_zoom_choice(spark):
@@ -34,11 +36,15 @@ def test_zoom_choice(spark):
 
 def test_every_tile_covers_just_its_own_key(spark):
     keys = spark.range(31_000).selectExpr(
-        "int(id % 31) AS zoom", "pmod(hash(id), 1 << zoom) AS col", "pmod(hash(-id), 1 << zoom) AS row"
+        "int(id % 31) AS zoom",
+        "pmod(hash(id), 1 << zoom) AS col",
+        "pmod(hash(-id), 1 << zoom) AS row",
     )
     bounds = grid.extent_to_keys(grid.key_to_extent("zoom", "col", "row"), "zoom")
     exact = (grid.key_count("bounds") == 1) & grid.within_bounds("bounds", "col", "row")
-    assert keys.select("*", F.explode(F.array(bounds)).alias("bounds")).where(exact).count() == 31_000
+    assert keys.select(
+        "*", F.explode(F.array(bounds)).alias("bounds")
+    ).where(exact).count() == 31_000
 
 
 @pytest.mark.parametrize("zooms", [(16, 15), (-1, 3), (0, 31)])
@@ -65,13 +71,17 @@ def test_conversion_truncates_and_then_wraps_or_clamps(spark, cell_type, overflo
 
 
 def test_nodata_never_applies_to_computed_values(spark):
-    chunks = sound_chunks(table(spark, "raster_chunks", chunk_rows(np.array([[[0, 256, 5]]]), 4, nodata=0)))
+    chunks = sound_chunks(
+        table(spark, "raster_chunks", chunk_rows(np.array([[[0, 256, 5]]]), 4, nodata=0))
+    )
     wrapped = chunks.withColumn("tile", cells.convert_cell_type("tile", "uint8"))
     assert_same_tiles(collect_tiles(sound_chunks(wrapped), CHUNK_KEY), {(1, 0, 0): [None, 0, 5]})
 
 
 def test_cell_functions_chain_and_never_see_missing_cells(spark):
-    counted = cells.map_cells(cells.set_nodata("tile", 0), lambda values: values + len(values), "int8")
+    counted = cells.map_cells(
+        cells.set_nodata("tile", 0), lambda values: values + len(values), "int8"
+    )
     assert applied(spark, counted, [-0.0, 1.5, None, np.inf, 126]) == [None, 3, None, None, -128]
 
 
@@ -80,7 +90,9 @@ def test_colours_pack_and_reorder_without_a_sign(spark):
     rgba = color.rgb_composite("tile")
     assert applied(spark, rgba, bands) == [0xC8643200, 0x00FF00FF, 0]
     assert applied(spark, color.rgba_to_argb(rgba), bands) == [0x00C86432, 0xFF00FF00, 0]
-    assert applied(spark, color.rgb_composite(cells.select_bands("tile", [2, 1, 0])), bands)[0] == 0x3264C8FF
+    assert applied(
+        spark, color.rgb_composite(cells.select_bands("tile", [2, 1, 0])), bands
+    )[0] == 0x3264C8FF
 
 
 def test_colour_space_names(spark):
@@ -89,7 +101,10 @@ def test_colour_space_names(spark):
 
 
 def test_both_tile_forms_behave_alike(spark):
-    rows = [tile_row("plain", 1, 0, 0, [[1.5, None], [np.inf, -2]]), tile_row("plain", 1, 1, 0, [None])]
+    rows = [
+        tile_row("plain", 1, 0, 0, [[1.5, None], [np.inf, -2]]),
+        tile_row("plain", 1, 1, 0, [None]),
+    ]
     rows += [tile_row("damaged", 1, 0, 0, None) | {"tile": tile} for tile in DAMAGED_TILES]
     tiles = table(spark, "layer_tiles", rows).coalesce(1)
     for form in (sound_tiles(tiles), sound_tiles(pack_tiles(tiles))):

@@ -5,16 +5,19 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from quadloom.plans import pictures
 from quadloom.queries import geotiffs as queries
+from quadloom.queries.requests import serve_tiles_from_geotiffs
+from quadloom.queries.statements import load_statement
 from quadloom.schema import CHUNK_KEY
 from quadloom.sources import geotiff
 from quadloom.sources.delivery import list_files
 from quadloom.sources.outputs import read_published
 from tests.support import brute_force
 from tests.support.awkward import delivery, usable_delivery
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, assert_same_tables, run_sql
 from tests.support.java_images import decode_image
-from tests.support.rows import assert_same_tiles, collect_tiles
+from tests.support.rows import assert_same_tiles, chunk_rows, collect_tiles, write_tables
 from tests.support.tiff_builder import Tiff
 
 
@@ -25,7 +28,9 @@ def well_formed():
 def smallest_image(tiff, factor):
     rows, cols = (max(1, side // factor) for side in tiff.samples.shape[1:])
     images = enumerate([tiff.samples, *tiff.overviews])
-    fitting = [(it[0].size, i, it) for i, it in images if it.shape[1] >= rows and it.shape[2] >= cols]
+    fitting = [
+        (it[0].size, i, it) for i, it in images if it.shape[1] >= rows and it.shape[2] >= cols
+    ]
     return min(fitting)[1], rows, cols
 
 
@@ -58,7 +63,8 @@ def test_inspection_describes_every_file(spark, awkward):
     expected = [(file.file_id, False, *[None] * 15) for file in delivery() if not file.tiff]
     for file_id, tiff in well_formed():
         (bands, rows, cols), width, height = tiff.samples.shape, tiff.cell_width, tiff.cell_height
-        place = tiff.xmin, tiff.ymax - rows * height, tiff.xmin + cols * width, tiff.ymax, width, height
+        place = tiff.xmin, tiff.ymax - rows * height, tiff.xmin + cols * width, tiff.ymax
+        place += width, height
         if tiff.placement in (None, "rotated") or height < 0:
             place = [None] * 6
         name = {1: "BlackIsZero", 3: "Palette", 8: "Other"}[tiff.color_space]
@@ -103,7 +109,10 @@ def test_chunks_hold_the_cells_and_edges_of_their_file(spark, awkward):
             cells = tiff.cells()[:, :, x : x + 256]
             (bands, rows, cols), key = cells.shape, (file.file_id, x // 256, 0)
             sums = [brute_force.tile_sums(brute_force.plane_of(band), 999) for band in cells]
-            sums = [(*it.get((0, 0), (0, 0.0))[:2], brute_force.weighted_sum(band)) for it, band in zip(sums, cells)]
+            sums = [
+                (*it.get((0, 0), (0, 0.0))[:2], brute_force.weighted_sum(band))
+                for it, band in zip(sums, cells)
+            ]
             west, east = (float(tiff.xmin + at * tiff.cell_width) for at in (x, x + cols))
             edges = west, float(tiff.ymax - rows * tiff.cell_height), east, float(tiff.ymax)
             single.append((*key, tiff.crs, *edges, cols, rows, tiff.samples.dtype.name, *sums[0]))
@@ -112,7 +121,9 @@ def test_chunks_hold_the_cells_and_edges_of_their_file(spark, awkward):
     assert_same_rows(queries.read_geotiff_multiband(spark, awkward).collect(), multiband)
 
 
-@pytest.mark.parametrize("layout", [{"tile": 16}, {"strip_rows": 5}, {"strip_rows": 999, "compression": 1}])
+@pytest.mark.parametrize(
+    "layout", [{"tile": 16}, {"strip_rows": 5}, {"strip_rows": 999, "compression": 1}]
+)
 def test_a_large_file_is_checked_and_read_in_parts(spark, tmp_path, monkeypatch, layout):
     monkeypatch.setattr(geotiff, "WINDOW_SIDE", 20)
     monkeypatch.setattr(geotiff, "CELLS_PER_CHECK", 1000)
@@ -120,25 +131,36 @@ def test_a_large_file_is_checked_and_read_in_parts(spark, tmp_path, monkeypatch,
     stored = {"compression": 8} | layout
     (tmp_path / "my layer").mkdir()
     (tmp_path / "my layer" / "good ü%20.tif").write_bytes(Tiff(samples, **stored).encode())
-    (tmp_path / "my layer" / "bad.tif").write_bytes(Tiff(samples, compression=8, garbled_image=0).encode())
+    (tmp_path / "my layer" / "bad.tif").write_bytes(
+        Tiff(samples, compression=8, garbled_image=0).encode()
+    )
     checked = geotiff.check_files(list_files(spark, tmp_path))
     assert_same_rows(
         checked.select("layer", "path", "status").collect(),
-        [("my layer", "my layer/good ü%20.tif", "ok"), ("my layer", "my layer/bad.tif", "bad_pixels")],
+        [
+            ("my layer", "my layer/good ü%20.tif", "ok"),
+            ("my layer", "my layer/bad.tif", "bad_pixels"),
+        ],
     )
     usable = checked.where("status = 'ok'")
     assert geotiff.with_windows(usable, 12).count() >= 4
     chunks = collect_tiles(geotiff.read_chunks(usable, [1], chunk_size=12), CHUNK_KEY[1:])
-    expected = {(i, j): samples[1, 12 * j :, 12 * i :][:12, :12] for i in range(5) for j in range(6)}
+    expected = {
+        (i, j): samples[1, 12 * j :, 12 * i :][:12, :12] for i in range(5) for j in range(6)
+    }
     assert_same_tiles(chunks, expected)
 
 
 def test_true_colour_thumbnails(spark, awkward, tmp_path):
-    rows = {row.file_id: row for row in queries.geotiff_thumbnails(spark, awkward, tmp_path).collect()}
+    rows = {
+        row.file_id: row for row in queries.geotiff_thumbnails(spark, awkward, tmp_path).collect()
+    }
     files = [file for file in usable_delivery() if len(file.tiff.samples) >= 3]
     assert len(rows) == len(files) == len(list(tmp_path.glob("*.jpg")))
     for file in files:
-        rgb, row = brute_force.channels_of(brute_force.colors_of(half_size(file.tiff)))[:3], rows[file.file_id]
+        rgb, row = brute_force.channels_of(
+            brute_force.colors_of(half_size(file.tiff))
+        )[:3], rows[file.file_id]
         sums = *rgb.sum(axis=(1, 2)), brute_force.weighted_sum(rgb.sum(axis=0))
         assert row[1:-1] == (rgb.shape[2], rgb.shape[1], *sums)
         assert Path(tmp_path, f"{file.file_id}.jpg").read_bytes() == row.content
@@ -155,7 +177,9 @@ def test_palette_thumbnails(spark, awkward):
         colors, row = brute_force.colors_of(half_size(file.tiff), palette), rows[file.file_id]
         assert row[1:-2] == (*colors.shape[::-1], bool(palette), colors.sum())
         assert row.weighted == pytest.approx(brute_force.weighted_sum(colors), rel=1e-12)
-        np.testing.assert_array_equal(decode_image(spark, row.content), brute_force.channels_of(colors))
+        np.testing.assert_array_equal(
+            decode_image(spark, row.content), brute_force.channels_of(colors)
+        )
 
 
 def test_band_images_survive_a_rerun(spark, awkward, tmp_path):
@@ -169,3 +193,42 @@ def test_band_images_survive_a_rerun(spark, awkward, tmp_path):
             assert row[3:-1] == (*grey.shape[::-1], grey.sum(), brute_force.weighted_sum(grey))
             assert np.abs(decode_image(spark, row.content) - grey).mean() <= 8
     assert not rows
+
+
+def test_a_large_picture_is_put_together_from_strips(spark, tmp_path):
+    grey = np.add.outer(np.arange(2100) // 9, np.arange(2050) // 99).astype("uint8")
+    (tmp_path / "large.tif").write_bytes(Tiff(grey[None], strip_rows=100).encode())
+    usable = geotiff.check_files(list_files(spark, tmp_path / "large.tif"))
+    (lossy,) = pictures.band_images(usable, str(tmp_path)).collect()
+    (exact,) = pictures.palette_thumbnails(usable, str(tmp_path), factor=1).collect()
+    assert b"\xff\xd0" in lossy.content and lossy.rgb_weighted == 3 * brute_force.weighted_sum(grey)
+    assert np.abs(decode_image(spark, lossy.content) - grey).max() <= 8
+    np.testing.assert_array_equal(decode_image(spark, exact.content)[0], grey)
+
+
+def test_requests_are_served_from_files_as_from_their_chunks(spark, tmp_path):
+    cells = np.random.default_rng(0).integers(0, 9, (1, 20, 300))
+    color_map = [(value, 7, 255 - value) for value in range(256)]
+    files = [
+        ("plain", Tiff(cells.astype("uint8"), 1000.3, 2000.7, nodata=0)),
+        ("mapped", Tiff(cells.astype("uint8"), 1000.3, 2000.7, color_map=color_map)),
+        ("mapped", Tiff(cells.astype("uint8"), 1100.3, 2050.7, color_map=color_map[::-1])),
+    ]
+    rows = {"geotiff_files": [], "raster_chunks": []}
+    for index, (layer, tiff) in enumerate(files):
+        rows["geotiff_files"].append({"file_id": index, "layer": layer, "content": tiff.encode()})
+        columns = {"source_id": index, "layer": layer, "nodata": tiff.nodata}
+        rows["raster_chunks"] += chunk_rows(cells, 64, (tiff.xmin, tiff.ymax), **columns)
+    paths = ["/tms/15/16382/16385", "/tms/12/2047/2048", "/tms/0/0/0", "/tms/15/1/1", "/"]
+    asked = enumerate((layer, path) for layer in ("plain", "mapped") for path in paths)
+    rows["tile_requests"] = [
+        {"request_id": i, "layer": layer, "path": path} for i, (layer, path) in asked
+    ]
+    rows["layer_palettes"] = [
+        {"layer": "mapped", "value": color[0], "rgba": int.from_bytes(bytes([*color, 255]))}
+        for color in color_map
+    ]
+    tables = write_tables(tmp_path, **rows)
+    served = serve_tiles_from_geotiffs(spark, tables).toArrow()
+    assert set(served["media_type"].to_pylist()) == {None, "image/png", "image/jpeg"}
+    assert_same_tables(served, run_sql(load_statement("serve_tiles_on_demand"), tables))

@@ -33,7 +33,9 @@ def warped_file(tiff, band, zoom, size=256, method="bilinear", nodata=None):
     cells = tiff.cells()[band]
     plane = brute_force.plane_of(np.where(cells == nodata, np.nan, cells))
     place = tiff.crs, tiff.xmin, tiff.ymax, tiff.cell_width, tiff.cell_height
-    return brute_force.Source(plane, set(np.ndindex(cells.T.shape)), *place).warp(zoom, size, method)
+    return brute_force.Source(
+        plane, set(np.ndindex(cells.T.shape)), *place
+    ).warp(zoom, size, method)
 
 
 def expected_levels(layer, settings=IngestSettings()):
@@ -68,7 +70,9 @@ def file_times(folder):
 
 def test_pyramid_catalog_and_its_rerun(spark, awkward, default_tiles, tmp_path):
     queries.ingest_pyramid_catalog(spark, awkward, tmp_path)
-    assert_same_rows(queries.ingest_pyramid_catalog(spark, awkward, tmp_path).collect(), default_tiles)
+    assert_same_rows(
+        queries.ingest_pyramid_catalog(spark, awkward, tmp_path).collect(), default_tiles
+    )
     set_aside = read_published(spark, tmp_path / "quarantine").count()
     assert set_aside == len(delivery()) - len(usable_delivery())
 
@@ -76,7 +80,9 @@ def test_pyramid_catalog_and_its_rerun(spark, awkward, default_tiles, tmp_path):
 def test_windows_and_parts_leave_no_seams(spark, awkward, default_tiles, tmp_path, monkeypatch):
     monkeypatch.setattr(geotiff, "WINDOW_SIDE", 5)
     monkeypatch.setattr(file_mosaic, "TILES_PER_PART", 0.001)
-    catalog = ingest(spark, delivery_folder(spark, awkward), tmp_path, IngestSettings(pyramid=False))
+    catalog = ingest(
+        spark, delivery_folder(spark, awkward), tmp_path, IngestSettings(pyramid=False)
+    )
     assert_same_rows(stored_rows(catalog), [row for row in default_tiles if row[1] == 15])
 
 
@@ -128,7 +134,9 @@ def test_all_bands_at_the_native_zoom(spark, awkward, tmp_path):
     for layer in LAYERS:
         tiffs = [file.tiff for file in usable_delivery() if file.layer == layer]
         sizes = [
-            brute_force.mercator_cell_size(it.crs, it.xmin, it.xmin + cols * it.cell_width, it.ymax, cols)
+            brute_force.mercator_cell_size(
+                it.crs, it.xmin, it.xmin + cols * it.cell_width, it.ymax, cols
+            )
             for it in tiffs
             for cols in it.samples.shape[2:]
         ]
@@ -137,10 +145,14 @@ def test_all_bands_at_the_native_zoom(spark, awkward, tmp_path):
             plane = {}
             for tiff in (tiff for tiff in tiffs if band < len(tiff.samples)):
                 warped = warped_file(tiff, band, zoom)
-                plane = (warped if tiff.samples.dtype.kind == "f" else brute_force.rounded(warped)) | plane
+                plane = (
+                    warped if tiff.samples.dtype.kind == "f" else brute_force.rounded(warped)
+                ) | plane
             sums = brute_force.tile_sums(plane)
             expected += [(layer, zoom, *key, band, *sums[key]) for key in sums]
-    assert_same_rows(queries.ingest_multiband_native_zoom(spark, awkward, tmp_path).collect(), expected)
+    assert_same_rows(
+        queries.ingest_multiband_native_zoom(spark, awkward, tmp_path).collect(), expected
+    )
     (level,) = read_published(spark, tmp_path / "levels").where("layer = 'mixed'").collect()
     metadata = json.loads(level.attributes["metadata"])
     assert (metadata["cell_type"], metadata["band_count"]) == ("float64", 4)
@@ -170,7 +182,9 @@ def test_cloud_optimised_files_hold_the_mosaic_and_its_means(spark, awkward, tmp
         planes.setdefault(layer, {}).update(brute_force.plane_of(cells[0], 256 * col, 256 * row))
     for layer, plane in planes.items():
         for zoom in (15, 14, 13, 12):
-            expected += [(layer, zoom, *key, *sums) for key, sums in brute_force.tile_sums(plane).items()]
+            expected += [
+                (layer, zoom, *key, *sums) for key, sums in brute_force.tile_sums(plane).items()
+            ]
             plane = brute_force.halved(plane)
     rows = queries.ingest_cloud_optimized_layer(spark, awkward, tmp_path).collect()
     assert_same_rows([row[:-1] for row in rows], expected)
@@ -180,10 +194,18 @@ def test_cloud_optimised_files_hold_the_mosaic_and_its_means(spark, awkward, tmp
     for file in files:
         col, row = map(int, file.path.removesuffix(".tif").split("-")[-2:])
         corner = brute_force.H * (col / 2048 - 1), brute_force.H * (1 - row / 2048)
-        assert (file.status, [image.n_cols for image in file.images]) == ("ok", [2048, 1024, 512, 256])
+        assert (
+            file.status,
+            [image.n_cols for image in file.images],
+        ) == ("ok", [2048, 1024, 512, 256])
         assert (file.extent.xmin, file.extent.ymax) == pytest.approx(corner, abs=1e-6)
 
-    absent = [("classes", 15, 1, 1), ("classes", 15, 16391, 16391), ("classes", 3, 4, 4), ("?", 12, 0, 0)]
+    absent = [
+        ("classes", 15, 1, 1),
+        ("classes", 15, 16391, 16391),
+        ("classes", 3, 4, 4),
+        ("?", 12, 0, 0),
+    ]
     keys = spark.createDataFrame([rows[0][:4], *absent], TILE_KEY_TYPES)
     assert GeoTiffLayers(str(tmp_path), 12, 15).read(keys).count() == 1
 

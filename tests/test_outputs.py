@@ -19,7 +19,9 @@ def test_a_failed_write_leaves_no_drafts_and_spares_other_files(spark, tmp_path)
     (tmp_path / "taken").mkdir()
     (tmp_path / "taken" / "mine.txt").write_text("kept")
     with pytest.raises(Exception, match="taken"):
-        write_files(spark.createDataFrame([("taken", b"1")], "path string, content binary"), tmp_path)
+        write_files(
+            spark.createDataFrame([("taken", b"1")], "path string, content binary"), tmp_path
+        )
     assert sorted(path.name for path in tmp_path.rglob("*")) == ["mine.txt", "taken"]
 
 

@@ -14,12 +14,16 @@ from quadloom.raster.tile import Tile
 from tests.support import brute_force
 
 ANY_CELL = st.one_of(
-    st.just(np.nan), st.integers(-(2**33), 2**33), st.integers(-1, 256), st.floats(allow_infinity=False)
+    st.just(np.nan), st.integers(-(2**33), 2**33), st.integers(-1, 256), st.floats(
+        allow_infinity=False
+    )
 )
 FEW_VALUES = st.sampled_from([np.nan, 1.0, 2.0])
 
 
-@given(arrays(float, array_shapes(min_dims=3, max_dims=3, min_side=1, max_side=5), elements=ANY_CELL))
+@given(
+    arrays(float, array_shapes(min_dims=3, max_dims=3, min_side=1, max_side=5), elements=ANY_CELL)
+)
 def test_packing_loses_nothing(cells):
     tile = Tile(9, 8, "float64", cells, 2, 3)
     np.testing.assert_array_equal(Tile.unpack(**tile.pack()).dense(), tile.dense())
@@ -34,7 +38,10 @@ def test_packed_size_follows_the_content():
 
 @given(
     st.lists(
-        st.tuples(st.sampled_from(["put", "patch", "delete"]), arrays(float, (2, 2, 3), elements=FEW_VALUES)),
+        st.tuples(
+            st.sampled_from(["put", "patch", "delete"]),
+            arrays(float, (2, 2, 3), elements=FEW_VALUES),
+        ),
         min_size=1,
         max_size=8,
     ),
@@ -100,7 +107,9 @@ def test_projecting_a_grid_equals_projecting_its_points(crs, step):
 def test_every_projection_inverts():
     for crs in BUILT_IN_CRS:
         projection = find_projection(crs)
-        lon, lat = np.meshgrid(getattr(projection, "meridian", 0) + np.arange(-9, 9), np.arange(-60, 70, 9))
+        lon, lat = np.meshgrid(
+            getattr(projection, "meridian", 0) + np.arange(-9, 9), np.arange(-60, 70, 9)
+        )
         back = projection.inverse(*projection.forward(lon, lat))
         np.testing.assert_allclose(back, (lon, lat), atol=1e-9, err_msg=crs)
 

@@ -64,19 +64,27 @@ def test_area_images(spark, tables):
         step, shares = 2 * brute_force.H / (size << zoom), [(i + 0.5) / 256 for i in range(256)]
         east = [xmin + share * (xmax - xmin) + brute_force.H for share in shares]
         south = [brute_force.H - ymax + share * (ymax - ymin) for share in shares]
-        xs, ys = ([divmod(math.floor(at / step + 1e-6), size) for at in axis] for axis in (east, south))
+        xs, ys = (
+            [divmod(math.floor(at / step + 1e-6), size) for at in axis] for axis in (east, south)
+        )
         blank = np.zeros((size, size), int)
-        colors = [[tiles.get((layer, zoom, col, line), blank)[y, x] for col, x in xs] for line, y in ys]
+        colors = [
+            [tiles.get((layer, zoom, col, line), blank)[y, x] for col, x in xs] for line, y in ys
+        ]
         check_png(spark, row, np.array(colors))
 
 
 def test_exported_tiles_are_those_served_on_demand(spark, awkward, tmp_path):
     served = run_sql(load_statement("serve_tiles_on_demand"), awkward).to_pylist()
     parsed = run_sql(load_statement("parse_tile_requests"), awkward).to_pylist()
-    keys = {it["request_id"]: (it["layer"], it["zoom"], it["tile_col"], it["tile_row"]) for it in parsed}
+    keys = {
+        it["request_id"]: (it["layer"], it["zoom"], it["tile_col"], it["tile_row"]) for it in parsed
+    }
     answers = {keys[it["request_id"]]: it for it in served if it["status"] != "invalid"}
     rows = requests.export_tiles_jpeg(spark, awkward, tmp_path).collect()
-    assert sorted(row[:4] for row in rows) == sorted(key for key in answers if answers[key]["n"] is not None)
+    assert sorted(row[:4] for row in rows) == sorted(
+        key for key in answers if answers[key]["n"] is not None
+    )
     uncovered = read_published(spark, tmp_path / "_not_covered").count()
     assert uncovered + len(rows) == sum(key[0] is not None for key in answers)
     for row in rows:
@@ -88,9 +96,13 @@ def test_exported_tiles_are_those_served_on_demand(spark, awkward, tmp_path):
             assert answer["color_sum"] == row.grey_sum * 0x01010100 + 255 * answer["n"]
 
 
-@pytest.mark.parametrize("serve", [requests.serve_tiles_from_catalog, requests.serve_tiles_on_demand])
+@pytest.mark.parametrize(
+    "serve", [requests.serve_tiles_from_catalog, requests.serve_tiles_on_demand]
+)
 def test_every_answered_request_finds_its_image(spark, awkward, tmp_path, serve):
-    answers = serve(spark, awkward, tmp_path).where("status = 'ok'").select("request_id", "color_sum")
+    answers = serve(spark, awkward, tmp_path).where("status = 'ok'").select(
+        "request_id", "color_sum"
+    )
     keyed = answers.join(requests.parse_tile_requests(spark, awkward), "request_id")
     images = {row[:4]: row for row in read_published(spark, tmp_path).collect()}
     for row in keyed.collect():
@@ -100,11 +112,15 @@ def test_every_answered_request_finds_its_image(spark, awkward, tmp_path, serve)
 
 
 def test_a_ramp_between_any_colours_renders(spark):
-    tiles = table(spark, "layer_tiles", [tile_row("plain", 0, 0, 0, [[5, 70], [None, 900]], "int16")])
+    tiles = table(
+        spark, "layer_tiles", [tile_row("plain", 0, 0, 0, [[5, 70], [None, 900]], "int16")]
+    )
     colored = apply_color_ramp(tiles, 0xFF0000FF, 0x0000FF01, stops=3)
     (image,) = render_tiles(colored.selectExpr("layer", "colors AS tile")).collect()
     expected = np.array([[0xFF0000FF, 0x80008080], [0, 0x0000FF01]])
-    np.testing.assert_array_equal(decode_image(spark, image.content), brute_force.channels_of(expected))
+    np.testing.assert_array_equal(
+        decode_image(spark, image.content), brute_force.channels_of(expected)
+    )
 
 
 def pooled_colors(tables):
@@ -114,7 +130,9 @@ def pooled_colors(tables):
             complete = cells[:3, ~np.isnan(cells[:3]).any(axis=0)]
             colors = np.clip(complete, 0, 255).astype(int).T.tolist()
             pooled.setdefault(key[0], Counter()).update(map(tuple, colors))
-    return {layer: (np.array(list(it)), np.array(list(it.values()))) for layer, it in pooled.items()}
+    return {
+        layer: (np.array(list(it)), np.array(list(it.values()))) for layer, it in pooled.items()
+    }
 
 
 def best_of_many_fits(colors, counts):
@@ -149,7 +167,10 @@ def test_learnt_palettes_fit_and_are_measured_exactly(spark, tables, tmp_path):
 
 def test_a_coarse_summary_still_gives_a_good_palette(spark, sample, monkeypatch):
     def total_error():
-        return sum(row.squared_error for row in palettes.learn_palettes(load_tiles(spark, sample)).collect())
+        return sum(
+            row.squared_error
+            for row in palettes.learn_palettes(load_tiles(spark, sample)).collect()
+        )
 
     fine = total_error()
     monkeypatch.setattr(palettes, "SUMMARY_COLORS", 1000)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quadloom.batches import columns_of
 from quadloom.operators import joins, merge
 from quadloom.operators.lookup import lookup_tile, stored_keys
-from quadloom.queries import analysis, catalog, cells, coverage, rendering, requests, tiling
+from quadloom.queries import analysis, catalog, cells, coverage, rendering, requests
 from quadloom.queries.statements import load_statement
 from quadloom.raster.fragment import Fragment
 from quadloom.raster.tile import Tile
@@ -25,7 +25,10 @@ def plan_of(df, capsys):
 
 
 def partition_sizes(df):
-    return [row["count"] for row in df.select(F.spark_partition_id().alias("id")).groupBy("id").count().collect()]
+    return [
+        row["count"]
+        for row in df.select(F.spark_partition_id().alias("id")).groupBy("id").count().collect()
+    ]
 
 
 @pytest.mark.parametrize(
@@ -41,7 +44,9 @@ def partition_sizes(df):
         catalog.read_layer_level,
     ],
 )
-def test_cell_work_takes_one_pass_through_python_and_shuffles_no_cells(spark, sample, capsys, query):
+def test_cell_work_takes_one_pass_through_python_and_shuffles_no_cells(
+    spark, sample, capsys, query
+):
     plan = plan_of(query(spark, sample), capsys)
     assert len(re.findall(r"\(\d+\) (ArrowEvalPython|MapInArrow|BatchEvalPython)", plan)) == 1
     shuffled = re.findall(r"\(\d+\) Exchange\nInput.*", plan)
@@ -62,7 +67,9 @@ def test_cell_work_takes_one_pass_through_python_and_shuffles_no_cells(spark, sa
     ],
 )
 def test_key_work_stays_in_the_jvm_and_spread_out(spark, sample, capsys, query):
-    assert not re.search("Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan_of(query(spark, sample), capsys))
+    assert not re.search(
+        "Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan_of(query(spark, sample), capsys)
+    )
 
 
 def test_a_lookup_is_pushed_down_and_keys_are_read_without_cells(spark, sample, capsys):
@@ -79,7 +86,9 @@ def test_a_hot_key_leaves_each_task_as_one_fragment(spark, monkeypatch, salts):
     def cut(row):
         cell = np.full((1, 1, 1), float(row["id"]))
         hot = row["id"] % 3 == 0
-        yield (-1 if hot else row["id"],), Fragment(Tile(4, 1, "int32", cell, row["id"] % 4), [(row["id"],)])
+        yield (-1 if hot else row["id"],), Fragment(
+            Tile(4, 1, "int32", cell, row["id"] % 4), [(row["id"],)]
+        )
 
     rows = spark.range(0, 30_000, numPartitions=3)
     fragments = merge.cut_fragments(rows, cut, columns_of(rows, ["id"])).where("id < 2")
@@ -123,4 +132,6 @@ def test_results_hold_when_nothing_fits_a_broadcast_or_a_task(spark, awkward, mo
     monkeypatch.setattr(joins, "ROWS_PER_COPY", 2)
     monkeypatch.setattr(merge, "_COMBINER_BYTES", 0)
     monkeypatch.setattr(merge, "_TASKS_PER_SALT", 2)
-    assert_same_tables(query(spark, awkward).toArrow(), run_sql(load_statement(query.__name__), awkward))
+    assert_same_tables(
+        query(spark, awkward).toArrow(), run_sql(load_statement(query.__name__), awkward)
+    )

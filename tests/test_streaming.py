@@ -14,7 +14,15 @@ from quadloom.sources.tables import SCHEMAS
 from quadloom.streaming import chunks, requests
 from quadloom.streaming.catalog import follow_files, follow_updates
 from quadloom.streaming.feed import catch_up, deliveries
-from tests.support.rows import START, arrow_table, assert_same_tiles, chunk_rows, collect_tiles, table, tile_row
+from tests.support.rows import (
+    START,
+    arrow_table,
+    assert_same_tiles,
+    chunk_rows,
+    collect_tiles,
+    table,
+    tile_row,
+)
 from tests.support.tiff_builder import Tiff
 
 
@@ -43,22 +51,35 @@ def replay_last_batch(folder, job):
 
 
 def request(request_id, path, hours=0):
-    return {"request_id": request_id, "layer": "a", "path": path, "requested_at": START + timedelta(hours=hours)}
+    return {
+        "request_id": request_id,
+        "layer": "a",
+        "path": path,
+        "requested_at": START + timedelta(hours=hours),
+    }
 
 
 @pytest.fixture
 def tiles(spark):
-    return table(spark, "layer_tiles", [tile_row("a", 1, col, 0, [[col, None], [None, None]]) for col in (0, 1)])
+    return table(
+        spark,
+        "layer_tiles",
+        [tile_row("a", 1, col, 0, [[col, None], [None, None]]) for col in (0, 1)],
+    )
 
 
 def test_each_request_is_answered_and_each_tile_rendered_once(spark, tmp_path, tiles):
     feed = Feed(spark, tmp_path, "tile_requests")
-    job = requests.serve_requests(feed.stream, tiles, table(spark, "layer_palettes", []), str(tmp_path))
+    job = requests.serve_requests(
+        feed.stream, tiles, table(spark, "layer_palettes", []), str(tmp_path)
+    )
     feed.deliver([request(1, "/tms/1/0/0"), request(2, "/")], job)
     later = [request(3, "/tms/1/0/0"), request(4, "/tms/1/0/1"), request(5, "/tms/1/1/1")]
     feed.deliver([request(1, "/tms/1/0/0"), *later, *later], job)
     replay_last_batch(tmp_path, job)
-    answers = requests.read_answers(spark, str(tmp_path)).select("request_id", "batch", "status", "color_sum")
+    answers = requests.read_answers(spark, str(tmp_path)).select(
+        "request_id", "batch", "status", "color_sum"
+    )
     assert sorted(answers.collect()) == [
         (1, 0, "ok", 0xFF),
         (2, 0, "invalid", None),
@@ -71,7 +92,9 @@ def test_each_request_is_answered_and_each_tile_rendered_once(spark, tmp_path, t
 
 
 @pytest.mark.parametrize("horizon, first_hour", [(None, (2, 1)), ("1 day", (1, 0))])
-def test_late_requests_count_in_their_own_hour_unless_a_horizon_is_set(spark, tmp_path, tiles, horizon, first_hour):
+def test_late_requests_count_in_their_own_hour_unless_a_horizon_is_set(
+    spark, tmp_path, tiles, horizon, first_hour
+):
     feed = Feed(spark, tmp_path, "tile_requests")
     job = requests.count_traffic(feed.stream, tiles, str(tmp_path), horizon)
     feed.deliver([request(1, "/tms/1/0/0"), request(2, "/tms/1/0/0", hours=900)], job)
@@ -90,7 +113,9 @@ def test_a_source_is_announced_once_in_the_batch_that_completes_it(spark, tmp_pa
     feed.deliver([first[1], *second], job)
     replay_last_batch(tmp_path, job)
     announced = chunks.read_complete_sources(spark, str(tmp_path))
-    assert sorted(announced.select("source_id", "batch", "chunks", "n").collect()) == [(1, 0, 2, 8), (2, 1, 2, 8)]
+    assert sorted(
+        announced.select("source_id", "batch", "chunks", "n").collect()
+    ) == [(1, 0, 2, 8), (2, 1, 2, 8)]
 
 
 def test_bounds_are_current_after_each_batch(spark, tmp_path):
@@ -104,7 +129,11 @@ def test_bounds_are_current_after_each_batch(spark, tmp_path):
 
 def test_a_replayed_batch_of_updates_changes_nothing(spark, tmp_path):
     def patch(update_id, cells, kind="patch"):
-        return tile_row("a", 0, 0, 0, cells) | {"update_id": update_id, "kind": kind, "issued_at": START}
+        return tile_row("a", 0, 0, 0, cells) | {
+            "update_id": update_id,
+            "kind": kind,
+            "issued_at": START,
+        }
 
     feed, catalog = Feed(spark, tmp_path, "tile_updates"), Catalog(spark, tmp_path)
     job = follow_updates(feed.stream, catalog, str(tmp_path))
@@ -120,7 +149,9 @@ def test_a_plain_folder_can_be_watched(spark, tmp_path):
     catalog, settings = Catalog(spark, tmp_path), IngestSettings(cell_type="uint8")
     job = follow_files(watch_files(spark, layer.parent), catalog, str(tmp_path), settings)
     for value in (10, 200):
-        (layer / f"{value}.tif").write_bytes(Tiff(np.full((1, 9, 9), value, "uint8"), xmin=value).encode())
+        (layer / f"{value}.tif").write_bytes(
+            Tiff(np.full((1, 9, 9), value, "uint8"), xmin=value).encode()
+        )
         catch_up(job)
     replay_last_batch(tmp_path, job)
     (cells,) = collect_tiles(catalog.read(["a"], 15)).values()

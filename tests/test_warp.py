@@ -14,7 +14,14 @@ from quadloom.schema import CHUNK_KEY, TILE_KEY_TYPES
 from quadloom.sources.outputs import read_published
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
-from tests.support.rows import assert_same_tiles, cells_of, chunk_rows, collect_tiles, read_rows, table
+from tests.support.rows import (
+    assert_same_tiles,
+    cells_of,
+    chunk_rows,
+    collect_tiles,
+    read_rows,
+    table,
+)
 
 WARPED = ("EPSG:4326", "EPSG:32720", "EPSG:32660", "EPSG:32601")
 
@@ -24,7 +31,9 @@ def sound_sources(tables, systems):
     sources = defaultdict(dict)
     for row in read_rows(tables, "raster_chunks"):
         row["cells"] = cells_of(row["tile"], row["nodata"])
-        xmin, ymin, xmax, ymax = edges = np.array([*(row["extent"] or {}).values()] or [None] * 4, float)
+        xmin, ymin, xmax, ymax = edges = np.array(
+            [*(row["extent"] or {}).values()] or [None] * 4, float
+        )
         proper = np.isfinite(edges).all() and xmin < xmax and ymin < ymax
         if proper and row["cells"] is not None and row["crs"] in systems:
             sources[row["source_id"]][row["chunk_row"], row["chunk_col"]] = row
@@ -58,7 +67,9 @@ def test_reprojection_matches_cell_by_cell_sampling(spark, awkward, tmp_path):
             sums = brute_force.tile_sums(source.warp(15, 256, "bilinear"))
             expected += [(source_id, band, *key, *sums[key]) for key in sums]
     assert {0, 2**15 - 1} <= {row[2] for row in expected}, "a source crosses the antimeridian"
-    assert_same_rows(queries.reproject_to_mercator(spark, awkward, tmp_path).collect(), expected, 1e-6)
+    assert_same_rows(
+        queries.reproject_to_mercator(spark, awkward, tmp_path).collect(), expected, 1e-6
+    )
     set_aside = {row.crs for row in read_published(spark, tmp_path).collect()}
     assert set_aside == {None, "EPSG:3035", "EPSG:32661", "EPSG:4326\n"}
 
@@ -73,7 +84,9 @@ def test_zoom_follows_the_projected_cell_size(spark, awkward):
 
 
 def test_any_built_in_crs_is_warped(spark, awkward, tmp_path):
-    warped = {row.source_id for row in queries.reproject_any_crs(spark, awkward, tmp_path).collect()}
+    warped = {
+        row.source_id for row in queries.reproject_any_crs(spark, awkward, tmp_path).collect()
+    }
     assert warped == set(sound_sources(awkward, (*WARPED, "EPSG:3035")))
     assert read_published(spark, tmp_path).count() == 3
 
@@ -88,12 +101,17 @@ def test_warped_cells_come_from_the_right_place(spark, crs, lon, lat):
     projection = own.get(crs) or find_projection(crs)
     x, y = projection.forward(lon, lat)
     centres = np.meshgrid(x + 10 * np.arange(0.5, 30), y - 10 * np.arange(0.5, 30))
-    chunks = chunked(spark, np.array(centres), 8, corner=(x, y), cell_size=10, crs=crs, cell_type="float64")
-    tiles, step = collect_tiles(warp.reproject(chunks, 15, projections=own), CHUNK_KEY), 2 * brute_force.H / 2**23
+    chunks = chunked(
+        spark, np.array(centres), 8, corner=(x, y), cell_size=10, crs=crs, cell_type="float64"
+    )
+    tiles, step = collect_tiles(
+        warp.reproject(chunks, 15, projections=own), CHUNK_KEY
+    ), 2 * brute_force.H / 2**23
     area = 0
     for (_, col, row), cells in tiles.items():
         for (i, j), east in brute_force.plane_of(cells[0]).items():
-            centre = (256 * col + i + 0.5) * step - brute_force.H, brute_force.H - (256 * row + j + 0.5) * step
+            across, down = (256 * col + i + 0.5) * step, (256 * row + j + 0.5) * step
+            centre = across - brute_force.H, brute_force.H - down
             place = projection.forward(*brute_force.from_mercator("EPSG:4326", *centre))
             inner = np.clip(place, (x + 5, y - 295), (x + 295, y - 5))
             assert abs(east - inner[0]) + abs(cells[1, j, i] - inner[1]) < 1e-4
@@ -107,7 +125,10 @@ def test_warped_cells_come_from_the_right_place(spark, crs, lon, lat):
         (lambda chunks: warp.resample_nearest(chunks, 3, chunk_size=8), CHUNK_KEY),
         (lambda chunks: warp.resample_bilinear(chunks, 3.5, chunk_size=16), CHUNK_KEY),
         (lambda chunks: warp.reproject(chunks, 16, "nearest"), CHUNK_KEY),
-        (lambda chunks: tiling.tile_to_layout(chunks, 19, 32, "bilinear"), ["tile_col", "tile_row"]),
+        (
+            lambda chunks: tiling.tile_to_layout(chunks, 19, 32, "bilinear"),
+            ["tile_col", "tile_row"],
+        ),
     ],
     ids=["shrink", "interpolate", "reproject", "tile"],
 )
@@ -137,7 +158,9 @@ def test_shrinking_keeps_the_extent_and_gives_chunks_again(spark):
 
 
 def test_a_border_may_be_wider_than_the_chunks(spark):
-    padded = collect_tiles(borders.buffer_chunks(chunked(spark, image(20, 19), 2), width=5), CHUNK_KEY)
+    padded = collect_tiles(
+        borders.buffer_chunks(chunked(spark, image(20, 19), 2), width=5), CHUNK_KEY
+    )
     framed = np.pad(image(20, 19), ((0, 0), (5, 5), (5, 5)), constant_values=np.nan)
     expected = {(1, i, j): framed[:, 2 * j :, 2 * i :][:, :12, :12] for i, j in np.ndindex(10, 10)}
     assert_same_tiles(padded, expected)
