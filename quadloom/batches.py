@@ -21,7 +21,7 @@ from quadloom.raster.tile import Tile, mask_missing
 from quadloom.session import prepare, spread
 
 Row = dict
-_OUTPUT_BATCH_BYTES = 4 << 20
+_OUTPUT_BATCH_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 1024
 _TILE_FIELDS = ("cols", "rows", "cell_type")
 
@@ -51,7 +51,7 @@ def map_partitions(
 ) -> DataFrame:
     """Stream each partition's rows, as dicts, through ``function``.
 
-    Output leaves in batches of a few megabytes, however much one input row expands. Entries that
+    Output leaves in batches of about a megabyte, however much one input row expands. Entries that
     ``schema`` lacks are ignored, and absent ones are null.
     """
     prepare(df.sparkSession)

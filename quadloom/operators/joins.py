@@ -15,6 +15,9 @@ BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_COPY = 256
 
+_PORTIONS_PER_TASK = 8
+_BUCKET = ("scale", "bucket_x", "bucket_y")
+
 
 def collect_if_small(df: DataFrame) -> pa.Table | None:
     """All rows of a table without cells, or None if they exceed the broadcast limits."""
@@ -53,7 +56,7 @@ def salted_join(
     """An inner or left join in which no task gets much more than its share of ``rows``.
 
     The rows of a hot key are salted over as many copies of its partners as they need. ``rows``
-    is read three times.
+    is read several times.
     """
     hot = _hot_keys(rows, keys)
     partners = _replicate(other.join(hot, list(keys), "left")).hint("merge")
@@ -92,16 +95,16 @@ def points_in_boxes(
     one bucket per grid in use. A box of any size therefore costs the same few rows. ``boxes`` is
     read twice.
     """
-    sized = _with_bucket_side(boxes, box)
-    sides = broadcast_if_small(sized.select(*on, "side").distinct())
-    probes = points.join(sides, list(on)).selectExpr(
-        "*", f"floor({x} / side) AS bucket_x", f"floor({y} / side) AS bucket_y"
+    sized = _with_scale(boxes, box)
+    scales = broadcast_if_small(sized.select(*on, "scale").distinct())
+    probes = points.join(scales, list(on)).selectExpr(
+        "*", f"{_bucket(x)} AS bucket_x", f"{_bucket(y)} AS bucket_y"
     )
     x0, x1, y0, y1 = box
     return (
-        probes.join(_in_buckets(sized, box), [*on, "side", "bucket_x", "bucket_y"])
+        probes.join(_in_buckets(sized, box), [*on, *_BUCKET])
         .where(f"{x} >= {x0} AND {x} <= {x1} AND {y} >= {y0} AND {y} <= {y1}")
-        .drop("side", "bucket_x", "bucket_y")
+        .drop(*_BUCKET)
     )
 
 
@@ -113,32 +116,39 @@ def overlapping_extents(boxes: DataFrame, on: Sequence[str], identity: str) -> D
     that holds the south-west corner of the shared area. ``boxes`` is read several times.
     """
     box = ["extent.xmin", "extent.xmax", "extent.ymin", "extent.ymax"]
-    bucket = [*on, "side", "bucket_x", "bucket_y"]
-    sized = _with_bucket_side(boxes, box)
-    sides = broadcast_if_small(sized.select(*on, "side").distinct())
-    filed = _in_buckets(sized, box).selectExpr(*bucket, f"struct({identity}, extent) AS a")
-    coarser = sized.withColumnRenamed("side", "own_side").join(sides, list(on))
-    probes = _in_buckets(coarser.where("side >= own_side"), box).selectExpr(
-        *bucket, "own_side", f"struct({identity}, extent) AS b"
-    )
-    pairs = salted_join(probes, filed, bucket)
-    pairs = pairs.where(f"own_side < side OR a.{identity} < b.{identity}")
+    bucket, row = [*on, *_BUCKET], f"struct({identity}, extent)"
+    sized = _with_scale(boxes, box)
+    scales = broadcast_if_small(sized.select(*on, "scale").distinct())
+    filed = _in_buckets(sized, box).selectExpr(*bucket, f"{row} AS a")
+    coarser = sized.withColumnRenamed("scale", "own_scale").join(scales, list(on))
+    probes = _in_buckets(coarser.where("scale >= own_scale"), box)
+    pairs = salted_join(probes.selectExpr(*bucket, "own_scale", f"{row} AS b"), filed, bucket)
+    pairs = pairs.where(f"own_scale < scale OR a.{identity} < b.{identity}")
     for axis in "xy":
         start = f"greatest(a.extent.{axis}min, b.extent.{axis}min)"
         end = f"least(a.extent.{axis}max, b.extent.{axis}max)"
-        pairs = pairs.where(f"{start} < {end} AND floor({start} / side) = bucket_{axis}")
+        pairs = pairs.where(f"{start} < {end} AND {_bucket(start)} = bucket_{axis}")
     return pairs.selectExpr(*on, "least(a, b) AS a", "greatest(a, b) AS b")
 
 
 def _copies_needed(rows: DataFrame, keys: Sequence[str], rows_per_copy: int) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_copy}) AS copies"))
+    most = _PORTIONS_PER_TASK * task_count(rows.sparkSession)
+    copies = f"least(ceil(count(*) / {rows_per_copy}), {most}) AS copies"
+    return rows.groupBy(*keys).agg(F.expr(copies))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with over an eighth of a task's share of the rows, so fewer than eight per task."""
-    portion = rows.count() // (8 * task_count(rows.sparkSession))
-    copies = _copies_needed(rows, keys, max(ROWS_PER_COPY, portion))
-    return broadcast_if_small(copies.where("copies > 1"))
+    """The keys that need several ``copies``, for broadcast.
+
+    If too many keys do, only those with a sizeable portion of a task's rows count as hot, and of
+    those there can be only a few per task.
+    """
+    hot = _copies_needed(rows, keys, ROWS_PER_COPY).where("copies > 1")
+    if (table := collect_if_small(hot)) is not None:
+        return broadcast_rows(hot, table)
+    portion = rows.count() // (_PORTIONS_PER_TASK * task_count(rows.sparkSession))
+    hottest = _copies_needed(rows, keys, max(ROWS_PER_COPY, portion)).where("copies > 1")
+    return broadcast_if_small(hottest)
 
 
 def _salt(rows: DataFrame, copies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -155,15 +165,18 @@ def _replicate(partners: DataFrame) -> DataFrame:
     return partners.selectExpr("* EXCEPT (copies)", salts)
 
 
-def _with_bucket_side(boxes: DataFrame, box: Sequence[str]) -> DataFrame:
-    """Add ``side``, the smallest power of four that is at least as long as the box."""
+def _with_scale(boxes: DataFrame, box: Sequence[str]) -> DataFrame:
+    """Add ``scale``, the smallest whole number such that the box is no longer than 4^scale."""
     x0, x1, y0, y1 = box
     length = f"greatest({x1} - {x0}, {y1} - {y0})"
-    return boxes.withColumn("side", F.expr(f"pow(4, coalesce(ceil(log2({length}) / 2), 0))"))
+    return boxes.withColumn("scale", F.expr(f"coalesce(ceil(log2({length}) / 2), 0)"))
+
+
+def _bucket(coordinate: str) -> str:
+    return f"floor({coordinate} / pow(4, scale))"
 
 
 def _in_buckets(boxes: DataFrame, box: Sequence[str]) -> DataFrame:
-    x0, x1, y0, y1 = box
-    return boxes.selectExpr(
-        "*", f"explode(sequence(floor({x0} / side), floor({x1} / side))) AS bucket_x"
-    ).selectExpr("*", f"explode(sequence(floor({y0} / side), floor({y1} / side))) AS bucket_y")
+    x0, x1, y0, y1 = map(_bucket, box)
+    columns = boxes.selectExpr("*", f"explode(sequence({x0}, {x1})) AS bucket_x")
+    return columns.selectExpr("*", f"explode(sequence({y0}, {y1})) AS bucket_y")

@@ -15,7 +15,7 @@ from quadloom.operators.pyramid import build_pyramid, coarsen, tier_floor
 from quadloom.operators.tiles import without_blanks
 from quadloom.operators.tiling import tile_to_layout
 from quadloom.plans.file_mosaic import TARGET, mosaic_files, with_target
-from quadloom.plans.settings import DEFAULTS, IngestSettings, review_settings
+from quadloom.plans.settings import DEFAULTS, IngestSettings, check_settings
 from quadloom.schema import PACKED_TILE, TILE_KEY_TYPES
 from quadloom.session import materialize, temporary_tables, write_and_read
 from quadloom.sources.catalog import Catalog
@@ -48,12 +48,12 @@ def ingest(
 def ingest_from_settings(settings: DataFrame, input_folder: str, catalog_folder: str) -> DataFrame:
     """``ingest`` each layer by its own row of ``settings``, all in one job.
 
-    Returns the ``review_settings`` of the table. Files of a layer whose settings are absent or
+    Returns the ``check_settings`` of the table. Files of a layer whose settings are absent or
     not valid are never opened.
     """
     spark = settings.sparkSession
-    catalog, reviewed = Catalog(spark, catalog_folder), review_settings(settings)
-    accepted = reviewed.where("valid")
+    catalog, checked = Catalog(spark, catalog_folder), check_settings(settings)
+    accepted = checked.where("valid")
     pyramids = dict(accepted.where("pyramid").select("layer", "resample").collect())
     target = f"cast((nodata, resample, tile_size, max_zoom, cell_type, 1) AS {TARGET}) AS target"
     targets = broadcast_if_small(accepted.selectExpr("layer", target, "cell_type AS rounded_as"))
@@ -62,7 +62,7 @@ def ingest_from_settings(settings: DataFrame, input_folder: str, catalog_folder:
         base = materialize(mosaic_files(usable_files(files, _quarantine(catalog))))
         coarser = build_pyramid(base.where(F.col("layer").isin(*pyramids)), method=pyramids)
         catalog.write(base.unionByName(without_blanks(coarser)), wrap=True)
-    return reviewed
+    return checked
 
 
 def ingest_resumably(

@@ -50,7 +50,7 @@ class IngestSettings:
 DEFAULTS = IngestSettings()
 
 
-def review_settings(table: DataFrame) -> DataFrame:
+def check_settings(table: DataFrame) -> DataFrame:
     """Fill the gaps of a hand-written settings table with the defaults, and add ``valid``."""
     tidied = table.withColumns({name: F.lower(F.trim(name)) for name in ("resample", "cell_type")})
     names = ("nodata", "resample", "tile_size", "pyramid", "max_zoom", "cell_type")

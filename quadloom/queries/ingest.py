@@ -41,8 +41,8 @@ def ingest_from_settings(spark: SparkSession, tables: str, output: str | None =
     """
     settings = load_table(spark, tables, "ingest_settings")
     folder = output_folder(spark, output, "catalog")
-    reviewed = jobs.ingest_from_settings(settings, delivery_folder(spark, tables), folder)
-    levels = reviewed.join(level_totals(Catalog(spark, folder)), "layer", "left")
+    checked = jobs.ingest_from_settings(settings, delivery_folder(spark, tables), folder)
+    levels = checked.join(level_totals(Catalog(spark, folder)), "layer", "left")
     status = "if(tiles > 0, 'stored', if(valid, 'empty', 'rejected')) AS status"
     report = levels.selectExpr("layer", "coalesce(zoom, -1) AS zoom", status, "tiles", "n", "total")
     return report.fillna(0)

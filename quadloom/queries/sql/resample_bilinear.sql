@@ -31,7 +31,9 @@ interpolated AS (
     SELECT source_id, cell_size, band, i, j, sum(weight * v) / sum(weight) AS mixed
     FROM neighbours
     JOIN (
-        SELECT source_id, band, x_off + x AS image_x, y_off + y AS image_y, v FROM chunk_cells
+        SELECT source_id, band, x_off + x AS image_x, y_off + y AS image_y, v
+        FROM chunk_cells
+        SEMI JOIN sized USING (source_id, chunk_col, chunk_row)
     ) USING (source_id, image_x, image_y)
     WHERE v IS NOT NULL
     GROUP BY ALL

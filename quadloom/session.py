@@ -22,8 +22,10 @@ from quadloom import storage
 _TILE_SETTINGS = {
     # A 256-cell band is 512 KiB as doubles; the default batch of 4,096 rows would be gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "32",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    # Small batches keep a Python worker's answer within its socket buffer, so it never stops
+    # reading for long.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(768 << 10),
     # Cells compress so well that even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": str(384 << 10),
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -41,7 +43,10 @@ def create_session(master: str | None = None, settings: dict | None = None) -> S
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
+    if (master or "").startswith("local") and os.name == "posix":
+        defaults["spark.python.unix.domain.socket.enabled"] = "true"
     builder = SparkSession.builder.appName("quadloom").config(map=defaults | (settings or {}))
     return prepare((builder.master(master) if master else builder).getOrCreate())
 
@@ -69,8 +74,14 @@ def set_defaults(spark: SparkSession, settings: dict[str, str | int]) -> None:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage of pixel work gets: the session's shuffle partitions."""
-    return int(prepare(spark).conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks a stage of pixel work gets: the session's shuffle partitions.
+
+    These stages stream their rows, so on a single machine more than two per core only cost time.
+    """
+    partitions = int(prepare(spark).conf.get("spark.sql.shuffle.partitions"))
+    if _is_local(spark):
+        return min(partitions, 2 * spark.sparkContext.defaultParallelism)
+    return partitions
 
 
 def spread(df: DataFrame, *keys: str | Column) -> DataFrame:

@@ -17,10 +17,11 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # A zone with daylight saving, since no result may depend on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = create_session("local[*]", settings)
+    session = create_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -31,6 +32,12 @@ def sample(spark) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def tiny(spark) -> str:
+    """The sample tables at a scale that plain Python can check cell by cell."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def awkward(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
@@ -41,6 +48,6 @@ def empty(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(params=["tiny", "awkward"])
 def tables(request) -> str:
     return request.getfixturevalue(request.param)

@@ -3,7 +3,9 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
+from quadloom.batches import flat_map
 from quadloom.session import materialize, temporary_tables
 from quadloom.sources.outputs import publish, read_published, write_files
 
@@ -25,6 +27,19 @@ def test_a_failed_write_leaves_no_drafts_and_spares_other_files(spark, tmp_path)
     assert sorted(path.name for path in tmp_path.rglob("*")) == ["mine.txt", "taken"]
 
 
+def test_tasks_that_die_half_way_leave_each_file_once_and_whole(spark, tmp_path):
+    def die_at_first_attempt(row):
+        if row["id"] % 20 == 15 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up loss of the executor")
+        yield row
+
+    content = "binary(repeat(chr(id), 1 << 20)) AS content"
+    rows = spark.range(0, 40, numPartitions=2).selectExpr("id", "string(id) AS path", content)
+    assert write_files(flat_map(rows, die_at_first_attempt, rows.schema), tmp_path).count() == 40
+    written = {int(path.name): path.read_bytes() for path in tmp_path.iterdir()}
+    assert written == {number: bytes([number]) * (1 << 20) for number in range(40)}
+
+
 def test_readers_see_the_newest_finished_version(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_published(spark, tmp_path)
