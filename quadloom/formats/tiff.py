@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import struct
+from collections.abc import Callable
 from enum import IntEnum
 from xml.etree import ElementTree
 
@@ -55,7 +56,9 @@ FIELD_TYPES = {
     9: "i4", 10: "2i4", 11: "f4", 12: "f8", 13: "u4", 16: "u8", 17: "i8", 18: "u8",
 }
 _SAMPLE_KINDS = {1: "uint", 2: "int", 3: "float"}
+_BLOCK_TABLES = (Tag.STRIP_OFFSETS, Tag.STRIP_SIZES, Tag.TILE_OFFSETS, Tag.TILE_SIZES)
 _HEAD_BYTES = 16384
+_PAGE_ENTRIES = 2048
 
 
 class NotTiff(ValueError):
@@ -66,10 +69,29 @@ class Malformed(ValueError):
     """A directory, tag value or pixel block is absent or lies outside the file."""
 
 
+class _PagedTable:
+    """The offsets or sizes of very many blocks, read a page at a time as they are needed."""
+
+    def __init__(self, read: Callable[[int, int], bytes], offset: int, dtype: np.dtype, count: int):
+        self._read, self._offset, self._dtype, self._count = read, offset, dtype, count
+        self._pages: dict[int, np.ndarray] = {}
+
+    def __len__(self) -> int:
+        return self._count
+
+    def __getitem__(self, index: int) -> int:
+        first, width = index - index % _PAGE_ENTRIES, self._dtype.itemsize
+        if first not in self._pages:
+            length = min(_PAGE_ENTRIES, self._count - first) * width
+            data = self._read(self._offset + first * width, length)
+            self._pages[first] = np.frombuffer(data, self._dtype)
+        return self._pages[first][index - first]
+
+
 class Image:
     """One directory of a file: the full image or an overview."""
 
-    def __init__(self, tags: dict[int, np.ndarray]):
+    def __init__(self, tags: dict[int, np.ndarray], paged: dict[int, _PagedTable]):
         self.tags = tags
         self.cols, self.rows = self.number(Tag.COLS, 0), self.number(Tag.ROWS, 0)
         self.band_count = self.number(Tag.BAND_COUNT, 1)
@@ -85,7 +107,7 @@ class Image:
             self.block_cols = self.cols
             self.block_rows = min(self.number(Tag.ROWS_PER_STRIP, self.rows), self.rows)
             places = Tag.STRIP_OFFSETS, Tag.STRIP_SIZES
-        self.offsets, self.sizes = (self.integers(tag) for tag in places)
+        self.offsets, self.sizes = (paged.get(tag) or self.integers(tag) for tag in places)
         sides = (self.cols, self.rows, self.band_count, self.block_cols, self.block_rows)
         if not all(0 < side < 2**31 for side in sides):
             raise Malformed("a directory gives no image size")
@@ -155,14 +177,20 @@ class Image:
 
 
 class TiffFile:
-    """An open file with its directories parsed. Pixels are read only when asked for."""
+    """An open file with its directories parsed. Pixels are read only when asked for.
+
+    A file that has been ``checked`` before is not searched again for blocks that lie outside it,
+    so opening it costs the same however large it is. ``read_ahead`` is the least number of bytes
+    to fetch at once, which saves requests when many neighbouring blocks are wanted.
+    """
 
-    def __init__(self, source: pa.NativeFile):
+    def __init__(self, source: pa.NativeFile, checked: bool = False, read_ahead: int = 0):
         self._source, self.size = source, source.size()
-        self._head = source.read_at(min(self.size, _HEAD_BYTES), 0)
-        if self.size < 8 or self._head[:4] not in _SIGNATURES:
+        self._checked, self._read_ahead = checked, read_ahead
+        self._buffer_start, self._buffer = 0, source.read_at(min(self.size, _HEAD_BYTES), 0)
+        if self.size < 8 or self._buffer[:4] not in _SIGNATURES:
             raise NotTiff("no TIFF signature")
-        self._order, self.big = _SIGNATURES[self._head[:4]]
+        self._order, self.big = _SIGNATURES[self._buffer[:4]]
         self._word = "Q" if self.big else "I"
         self.images: list[Image] = []
         offset, seen = self._unpack(self._word, 8 if self.big else 4), set()
@@ -177,9 +205,11 @@ class TiffFile:
     def _read(self, offset: int, length: int) -> bytes:
         if offset + length > self.size:
             raise Malformed("the file is cut off")
-        if offset + length <= len(self._head):
-            return self._head[offset : offset + length]
-        return self._source.read_at(length, offset)
+        if length and not 0 <= offset - self._buffer_start <= len(self._buffer) - length:
+            fetched = min(max(length, self._read_ahead), self.size - offset)
+            self._buffer_start, self._buffer = offset, self._source.read_at(fetched, offset)
+        start = offset - self._buffer_start
+        return self._buffer[start : start + length]
 
     def _unpack(self, code: str, offset: int) -> int:
         layout = struct.Struct(self._order + code)
@@ -191,17 +221,22 @@ class TiffFile:
         entry = struct.Struct(f"{self._order}HH{self._word}{word.size}s")
         length = entry.size * self._unpack("Q" if self.big else "H", offset)
         offset += 8 if self.big else 2
-        tags = {}
+        tags, paged = {}, {}
         for tag, field_type, count, value in entry.iter_unpack(self._read(offset, length)):
-            if field_type in FIELD_TYPES:
-                dtype = np.dtype(self._order + FIELD_TYPES[field_type])
-                size = count * dtype.itemsize
-                data = value[:size] if size <= word.size else self._read(*word.unpack(value), size)
+            if field_type not in FIELD_TYPES:
+                continue
+            dtype = np.dtype(self._order + FIELD_TYPES[field_type])
+            size, (place,) = count * dtype.itemsize, word.unpack(value)
+            if self._checked and tag in _BLOCK_TABLES and count > _PAGE_ENTRIES:
+                paged[tag] = _PagedTable(self._read, place, dtype, count)
+            else:
+                data = value[:size] if size <= word.size else self._read(place, size)
                 tags[tag] = np.frombuffer(data, dtype.base)
-        image = Image(tags)
-        room = self.size - image.offsets
-        if ((image.offsets < 0) | (image.sizes < 0) | (image.sizes > room)).any():
-            raise Malformed("a pixel block lies outside the file")
+        image = Image(tags, paged)
+        if not self._checked:
+            room = self.size - image.offsets
+            if ((image.offsets < 0) | (image.sizes < 0) | (image.sizes > room)).any():
+                raise Malformed("a pixel block lies outside the file")
         self.images.append(image)
         return self._unpack(self._word, offset + length)
 
@@ -233,22 +268,22 @@ class TiffFile:
         self, image: Image, bands: list[int], west: int, north: int, east: int, south: int
     ) -> np.ndarray:
         """Samples of a box inside the image, as bands, rows and columns."""
+        box = west, north, east, south
+        if image.planar:
+            return np.concatenate([self._read_plane(image, band, [0], *box) for band in bands])
+        return self._read_plane(image, 0, bands, *box)
+
+    def _read_plane(self, image: Image, plane: int, bands: list[int], *box: int) -> np.ndarray:
+        (west, north, east, south), width, height = box, image.block_cols, image.block_rows
         window = np.empty((len(bands), south - north, east - west), image.cell_type)
-        width, height = image.block_cols, image.block_rows
         for top in range(north // height * height, south, height):
+            first_block = (plane * image.blocks_down + top // height) * image.blocks_across
+            y0, y1 = max(north, top), min(south, top + height)
             for left in range(west // width * width, east, width):
-                index = top // height * image.blocks_across + left // width
                 x0, x1 = max(west, left), min(east, left + width)
-                y0, y1 = max(north, top), min(south, top + height)
-                if image.planar:
-                    step = image.blocks_across * image.blocks_down
-                    indexes = [band * step + index for band in bands]
-                    planes = [self.read_block(image, i, y0 - top, y1 - top) for i in indexes]
-                    block = np.concatenate(planes, axis=2)[:, x0 - left : x1 - left]
-                else:
-                    block = self.read_block(image, index, y0 - top, y1 - top)
-                    block = block[:, x0 - left : x1 - left, bands]
-                window[:, y0 - north : y1 - north, x0 - west : x1 - west] = block.transpose(2, 0, 1)
+                block = self.read_block(image, first_block + left // width, y0 - top, y1 - top)
+                wanted = block[:, x0 - left : x1 - left, bands].transpose(2, 0, 1)
+                window[:, y0 - north : y1 - north, x0 - west : x1 - west] = wanted
         return window
 
 

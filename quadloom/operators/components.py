@@ -42,13 +42,13 @@ def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
 
 
 def _contract_districts(edges: DataFrame) -> DataFrame:
-    def contract(district: pa.Table) -> pa.Table:
+    def label_nodes(district: pa.Table) -> pa.Table:
         ends = np.concatenate([district["src"].to_numpy(), district["dst"].to_numpy()])
         nodes, indexes = np.unique(ends, return_inverse=True)
         roots = smallest_linked(len(nodes), *np.split(indexes, 2))
         return pa.table({"node": nodes, "label": nodes[roots]})
 
-    return edges.groupBy("district").applyInArrow(contract, "node bigint, label bigint")
+    return edges.groupBy("district").applyInArrow(label_nodes, "node bigint, label bigint")
 
 
 def _join_lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:

@@ -9,7 +9,6 @@ The levels that one shuffle makes are called a tier.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,7 +22,7 @@ from quadloom.operators.tiles import pack_tiles
 from quadloom.operators.tiling import check_method
 from quadloom.raster.fragment import Fragment
 from quadloom.raster.tile import Tile
-from quadloom.schema import MAX_ZOOM, PACKED_TILE, TILE_KEY, TILE_KEY_TYPES
+from quadloom.schema import MAX_ZOOM, TILE_KEY, TILE_KEY_TYPES
 from quadloom.session import materialize
 
 # One resampling method for all layers, or one per layer.
@@ -44,16 +43,14 @@ def build_pyramid(tiles: DataFrame, min_zoom: int = 0, method: Methods = "biline
     """
     check_zoom_range(min_zoom, MAX_ZOOM)
     tiles = tiles.select(*TILE_KEY, "tile").where(f"zoom > {min_zoom}")
-    by_tier = tiles.groupBy(F.expr(_PARENT_TIER)).agg(F.collect_set("zoom"))
-    zooms_of_tier = dict(by_tier.collect())
-    tiers = [tiles.sparkSession.createDataFrame([], f"{TILE_KEY_TYPES}, tile {PACKED_TILE}")]
+    zooms_of_tier = dict(tiles.groupBy(F.expr(_PARENT_TIER)).agg(F.collect_set("zoom")).collect())
+    pyramid = latest = pack_tiles(tiles).where("false")
     for tier in range(max(zooms_of_tier, default=-1), -1, -1):
-        inputs = [tiers[-1]] if len(tiers) > 1 else []
-        if tier in zooms_of_tier:
-            inputs.append(pack_tiles(tiles.where(F.col("zoom").isin(zooms_of_tier[tier]))))
-        children = reduce(DataFrame.unionByName, inputs).where(f"{_PARENT_TIER} = {tier}")
-        tiers.append(materialize(coarsen(children, min_zoom, method)))
-    return reduce(DataFrame.unionByName, tiers[1:] or tiers)
+        given = pack_tiles(tiles.where(F.col("zoom").isin(zooms_of_tier.get(tier, []))))
+        children = given.union(latest).where(f"zoom > {min_zoom} AND {_PARENT_TIER} = {tier}")
+        latest = materialize(coarsen(children, min_zoom, method))
+        pyramid = pyramid.union(latest)
+    return pyramid
 
 
 def coarsen(tiles: DataFrame, min_zoom: int = 0, method: Methods = "bilinear") -> DataFrame:

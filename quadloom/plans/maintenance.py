@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadloom import storage
-from quadloom.operators.attributes import level_metadata
 from quadloom.operators.joins import broadcast_if_small
 from quadloom.operators.merge import merge_fragments
 from quadloom.operators.pyramid import ancestor_keys, build_pyramid, child_keys
@@ -91,8 +90,8 @@ def append_imagery(catalog: Catalog, chunks: DataFrame) -> DataFrame:
     Only sound Web Mercator chunks of the level's cell type and band count are used. Returns the
     keys that received a value, with the ``change``: ``inserted`` or ``updated``.
     """
-    shape = "max((zoom, metadata.tile_size, metadata.cell_type, metadata.band_count)) AS level"
-    finest = level_metadata(catalog.attributes()).groupBy("layer").agg(F.expr(shape))
+    shape = "struct(zoom, tile.cols AS tile_size, tile.cell_type, tile.band_count) AS level"
+    finest = catalog.read_levels(catalog.finest_levels()).selectExpr("layer", shape).distinct()
     same_bands = band_count(chunks) == F.col("level.band_count")
     fitting = F.when(F.expr("tile.cell_type = level.cell_type") & same_bands, F.col("tile"))
     matched = chunks.join(broadcast_if_small(finest), "layer").withColumn("tile", fitting)

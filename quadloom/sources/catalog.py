@@ -46,7 +46,7 @@ _SHAPE = (
 _FOLDER = "url_decode(replace(regexp_extract(min(file_path), '.*/(version=.*)/'), '+', '%2B'))"
 
 _ROW_GROUP_BYTES = 16 << 20
-_PUSHED_RANGES = 16
+_PUSHED_RANGES = 32
 
 
 class LevelNotStored(LookupError):
@@ -68,8 +68,9 @@ class Catalog:
         return sorted(self._tile_folders())
 
     def finest_levels(self) -> list[tuple[str, int]]:
-        """Each layer with its highest zoom."""
-        return list(dict(self.levels()).items())
+        """Each layer with the highest zoom at which tiles were stored."""
+        stored = sorted(level for level, names in self._tile_folders().items() if names)
+        return list(dict(stored).items())
 
     def attributes(self) -> DataFrame:
         """One row per level and attribute ``name``, with its JSON ``value``."""
@@ -85,9 +86,9 @@ class Catalog:
         """
         levels = [level for level in self.levels() if zoom in (None, level[1])]
         if layers is not None:
-            for layer in sorted(set(layers) - {name for name, _ in levels}):
-                where = "" if zoom is None else f" at zoom {zoom}"
-                raise LevelNotStored(f"layer {layer!r} is not stored{where} in {self.folder}")
+            if absent := set(layers) - {name for name, _ in levels}:
+                where = f"in {self.folder}" if zoom is None else f"at zoom {zoom} in {self.folder}"
+                raise LevelNotStored(f"layer {min(absent)!r} is not stored {where}")
             levels = [level for level in levels if level[0] in layers]
         return self.read_levels(levels, origins)
 
@@ -104,12 +105,12 @@ class Catalog:
         keys = keys.select(*TILE_KEY, zorder_key("tile_col", "tile_row").alias("zkey")).distinct()
         few, folders = collect_if_small(keys), self._tile_folders()
         if few is None:
-            rows = self._scan([name for names in folders.values() for name in names])
+            levels, nearby = map(tuple, keys.select(LEVEL_KEY).distinct().collect()), "true"
         else:
             levels = set(zip(few["layer"].to_pylist(), few["zoom"].to_pylist()))
-            rows = self._scan([name for level in levels for name in folders.get(level, [])])
-            rows, keys = rows.where(_around(few["zkey"])), broadcast_rows(keys, few)
-        return _newest(rows.join(keys, keys.columns, "left_semi"))
+            keys, nearby = broadcast_rows(keys, few), _around(few["zkey"])
+        rows = self._scan([name for level in levels for name in folders.get(level, [])])
+        return _newest(rows.where(nearby).join(keys, keys.columns, "left_semi"))
 
     def write(
         self, tiles: DataFrame, notes: Mapping[str, str] | None = None, wrap: bool = False
@@ -231,7 +232,7 @@ class Catalog:
             f"{_FOLDER} AS folder",
             "coalesce(first(folders, true), array()) AS folders",
             "coalesce(first(attributes, true), map()) AS attributes",
-            "if(min(cell_type) <> max(cell_type), 'float64', min(cell_type)) AS cell_type",
+            "coalesce(min(nvl2(file_path, cell_type, NULL)), min(cell_type)) AS cell_type",
             *(f"max({name}) AS {name}" for name in ("tile_size", "band_count")),
             *(f"max({name}) AS {name}" for name in ("col_max", "row_max")),
             *(f"min({name}) AS {name}" for name in ("col_min", "row_min")),

@@ -52,9 +52,10 @@ def read_geotiffs(
 
 
 @contextmanager
-def open_tiff(location: str) -> Iterator[TiffFile]:
+def open_tiff(location: str, read_ahead: int = 1 << 19) -> Iterator[TiffFile]:
+    """Open a file that is known to be well-formed, to read its pixels."""
     with storage.open_file(location) as source:
-        yield TiffFile(source)
+        yield TiffFile(source, checked=True, read_ahead=read_ahead)
 
 
 def read_headers(files: DataFrame) -> DataFrame:
@@ -338,8 +339,8 @@ def _per_well_formed_file(
 ) -> DataFrame:
     def read_file(row: Row):
         try:
-            with open_tiff(row["location"]) as tiff:
-                yield from (row | found for found in read(tiff))
+            with storage.open_file(row["location"]) as source:
+                yield from (row | found for found in read(TiffFile(source)))
         except (FileNotFoundError, NotTiff, Malformed):
             return
 

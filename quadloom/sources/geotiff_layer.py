@@ -79,7 +79,7 @@ class GeoTiffLayers:
             location = inside(folder, file["path"])
             if not storage.exists(location):
                 return
-            with open_tiff(location) as tiff:
+            with open_tiff(location, read_ahead=0) as tiff:
                 for row in rows:
                     image = tiff.images[self.max_zoom - row["zoom"]]
                     size = image.block_cols

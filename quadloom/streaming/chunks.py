@@ -12,7 +12,7 @@ from quadloom.operators.metadata import with_key_bounds
 from quadloom.operators.tiles import checksum_bands, first_bands
 from quadloom.schema import CHUNK_KEY, WEB_MERCATOR
 from quadloom.sources.outputs import append_batch, publish, read_batches, read_published
-from quadloom.streaming.feed import for_each_batch
+from quadloom.streaming.feed import for_each_batch, thin_copies
 
 _ANNOUNCEMENT = (
     "source_id bigint, layer string, chunks bigint, first_decoded_at timestamp_ntz, "
@@ -54,8 +54,8 @@ def announce_complete_sources(chunks: DataFrame, folder: str) -> DataStreamWrite
         F.expr("bigint(tile.cols) * tile.rows AS cells"),
         F.expr("bigint(source_cols) * source_rows AS image_cells"),
     )
-    sources = per_chunk.dropDuplicates(CHUNK_KEY).groupBy("source_id", "layer")
-    progress = sources.agg(
+    distinct = thin_copies(per_chunk, CHUNK_KEY).dropDuplicates(CHUNK_KEY)
+    progress = distinct.groupBy("source_id", "layer").agg(
         F.count("*").alias("chunks"),
         F.min("decoded_at").alias("first_decoded_at"),
         F.max("decoded_at").alias("last_decoded_at"),

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quadloom import storage
-from quadloom.session import set_defaults, temporary_tables
+from quadloom.session import prepare, set_defaults, temporary_tables
 
 # State grows with the number of requests or chunks ever seen, so it belongs on disk.
 _STATE_SETTINGS = {
@@ -34,6 +36,24 @@ def for_each_batch(
     return writer.option("checkpointLocation", storage.child(folder, "checkpoint"))
 
 
+def thin_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the rows that repeat the ``keys``, integers that are never null, of a nearby row.
+
+    Streaming de-duplication has no step before its shuffle, so without this every copy of a
+    much-repeated row would travel to the same task.
+    """
+    prepare(stream.sparkSession)
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            identities = np.array([batch[name].to_numpy() for name in keys])
+            order = np.lexsort(identities)
+            repeats = (identities[:, order[1:]] == identities[:, order[:-1]]).all(axis=0)
+            yield batch.take(np.delete(np.arange(len(batch)), order[1:][repeats]))
+
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Resume a job from its checkpoint, process everything that has arrived, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -20,7 +20,7 @@ from quadloom.plans.serving import answer_requests
 from quadloom.schema import LEVEL_KEY, TILE_KEY, TILE_KEY_TYPES
 from quadloom.session import materialize
 from quadloom.sources.outputs import append_batch, read_batches
-from quadloom.streaming.feed import for_each_batch
+from quadloom.streaming.feed import for_each_batch, thin_copies
 
 _IMAGE_FACTS = f"{TILE_KEY_TYPES}, width int, color_sum bigint"
 _HOUR_KEY = ["hour_start", *LEVEL_KEY]
@@ -87,6 +87,7 @@ def read_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _each_once(requests: DataFrame, horizon: str | None) -> DataFrame:
+    requests = thin_copies(requests.drop("path", "viewer_id"), ["request_id"])
     if horizon is None:
         return requests.dropDuplicates(["request_id"])
     timed = requests.withColumn("event_time", F.expr("timestamp(requested_at)"))

@@ -11,9 +11,11 @@ def decode_image(spark: SparkSession, content: bytes) -> np.ndarray:
     jvm = spark.sparkContext._jvm
     image = jvm.javax.imageio.ImageIO.read(jvm.java.io.ByteArrayInputStream(bytes(content)))
     raster, width, height = image.getRaster(), image.getWidth(), image.getHeight()
-    size = width * height * image.getSampleModel().getNumBands()
-    samples = spark.sparkContext._gateway.new_array(jvm.double, size)
-    image.getSampleModel().getPixels(0, 0, width, height, samples, raster.getDataBuffer())
-    buffer = jvm.java.nio.ByteBuffer.allocate(8 * size)
-    buffer.asDoubleBuffer().put(samples)
-    return np.frombuffer(buffer.array(), ">f8").reshape(height, width, -1).transpose(2, 0, 1)
+    samples = raster.getDataElements(0, 0, width, height, None)
+    if isinstance(samples, (bytes, bytearray)):
+        values = np.frombuffer(samples, np.uint8).astype(np.int64)
+    else:
+        buffer = jvm.java.nio.ByteBuffer.allocate(8 * len(samples))
+        buffer.asDoubleBuffer().put(samples)
+        values = np.frombuffer(buffer.array(), ">f8")
+    return values.reshape(height, width, -1).transpose(2, 0, 1)

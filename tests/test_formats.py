@@ -1,5 +1,6 @@
 """TIFF decoding against an independent writer, and all encoders against the JDK's decoders."""
 
+import io
 import struct
 import zlib
 
@@ -97,6 +98,23 @@ def test_garbled_directories_raise_only_the_two_declared_errors(big, changes):
     assert image.nodata() is None or isinstance(image.nodata(), float)
 
 
+def test_a_window_of_a_file_with_many_blocks_reads_little_of_it():
+    class Counting(io.BytesIO):
+        fetched = 0
+
+        def read(self, size=-1):
+            self.fetched += size
+            return super().read(size)
+
+    samples = noise((1, 60_000, 3))
+    source = Counting(Tiff(samples, strip_rows=1, big=True).encode())
+    tiff = TiffFile(pa.PythonFile(source, "r"), checked=True, read_ahead=256)
+    for north in (2040, 59_980):
+        window = tiff.read_window(tiff.images[0], [0], 0, north, 3, north + 20)
+        np.testing.assert_array_equal(window, samples[:, north : north + 20])
+    assert 0 < source.fetched < tiff.size / 10
+
+
 def test_directories_that_form_a_loop_are_malformed():
     content = Tiff(noise((1, 3, 3))).encode()
     with pytest.raises(Malformed, match="loop"):
