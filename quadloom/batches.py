@@ -6,6 +6,7 @@ task packed. Python loops over tiles only; cells are always handled as arrays.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from itertools import chain, groupby
@@ -37,7 +38,7 @@ def tile_udf(function: Callable, return_type: str, *columns: str | Column) -> Co
     arrow_type = to_arrow_type(spark_type)
 
     def evaluate(*arrays):
-        _keep_freed_memory()
+        _settle_worker()
         rows = zip(*map(_python_values, arrays))
         results = (None if values[0] is None else function(*values) for values in rows)
         return pa.array([_arrow_value(result) for result in results], arrow_type)
@@ -59,7 +60,7 @@ def map_partitions(
     names = schema.names
 
     def evaluate(batches):
-        _keep_freed_memory()
+        _settle_worker()
         pending, size = [], 0
         for row in function(chain.from_iterable(map(_python_rows, batches))):
             pending.append({name: _arrow_value(row.get(name)) for name in names})
@@ -121,11 +122,12 @@ def is_packed(df: DataFrame, column: str = "tile") -> bool:
 
 
 @cache
-def _keep_freed_memory() -> None:
-    """Free one large block, after which glibc reuses tile-sized arrays instead of remapping them.
-
-    Without this, page faults take up to half the time of interpolating or encoding a tile.
-    """
+def _settle_worker() -> None:
+    """Two one-time steps that spare a reused Python worker needless memory management."""
+    # Spark collects garbage after every task; skipping the loaded modules saves some 40 ms each.
+    gc.freeze()
+    # After freeing one large block, glibc reuses tile-sized arrays instead of remapping them.
+    # Page faults otherwise take up to half the time of interpolating or encoding a tile.
     np.empty(30 << 20, np.uint8)
 
 
