@@ -73,7 +73,7 @@ def sample_points(spark: SparkSession, tables: str) -> DataFrame:
     return located.join(samples, "point_id", "left").selectExpr(
         "point_id",
         "if(source_id IS NOT NULL, 'ok', if(located, 'no_value', 'unlocated')) AS status",
-        *("source_id", "x", "y"),
+        "source_id", "x", "y",
         *(f"get(values, {band}) AS band_{band}" for band in range(4)),
     )
 

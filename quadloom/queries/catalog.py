@@ -41,9 +41,9 @@ def catalog_read_preview(spark: SparkSession, tables: str, output: str | None =
     declared = load_table(spark, tables, "catalog_attributes")
     Catalog(spark, folder).restore(distinct_tiles(load_tiles(spark, tables)), declared)
     return preview_level(Catalog(spark, folder), 14, storage.child(folder, "previews")).selectExpr(
-        *("layer", "header.key_type", "header.value_type"),
+        "layer", "header.key_type", "header.value_type",
         "concat_ws(',', names) AS attribute_names",
-        *("tiles", "tile_col", "tile_row", "path", "color_sum", "color_weighted AS weighted"),
+        "tiles", "tile_col", "tile_row", "path", "color_sum", "color_weighted AS weighted",
     )
 
 

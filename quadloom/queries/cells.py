@@ -38,8 +38,8 @@ def convert_cell_type(spark: SparkSession, tables: str) -> DataFrame:
         .selectExpr("*", "inline(outcomes)")
         .selectExpr("*", "inline(bands)")
         .selectExpr(
-            *(*CHUNK_KEY, "band", "overflow", "misfits[band] AS out_of_range"),
-            *("n", "bigint(total) AS total", "bigint(weighted) AS weighted"),
+            *CHUNK_KEY, "band", "overflow", "misfits[band] AS out_of_range",
+            "n", "bigint(total) AS total", "bigint(weighted) AS weighted",
         )
     )
 

@@ -22,8 +22,8 @@ def chunk_extents(spark: SparkSession, tables: str) -> DataFrame:
 def layer_metadata(spark: SparkSession, tables: str) -> DataFrame:
     """Extent, finest cell size and zoom-15 key bounds per layer, CRS and cell type."""
     return metadata.layer_metadata(load_chunks(spark, tables), zoom=15).select(
-        *("layer", "crs", "cell_type", "sources", "chunks"),
-        *("extent.*", "cell_width", "cell_height", "bounds.*"),
+        "layer", "crs", "cell_type", "sources", "chunks",
+        "extent.*", "cell_width", "cell_height", "bounds.*",
     )
 
 

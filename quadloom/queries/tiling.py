@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadloom.functions.crs import is_built_in_crs, is_standard_crs
@@ -74,22 +74,29 @@ def reproject_to_mercator(spark: SparkSession, tables: str, output: str | None =
 
     Sources in no standard CRS are listed in ``output``.
     """
-    return _warp_known(spark, tables, is_standard_crs("crs"), output)
-
-
-def reproject_any_crs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Warp the sources in any built-in CRS, national and equal-area grids too, onto zoom 15.
-
-    Sources already in Web Mercator are left alone, and those in any other CRS go to ``output``.
-    """
-    return _warp_known(spark, tables, is_built_in_crs("crs"), output)
-
-
-def _warp_known(spark: SparkSession, tables: str, known: Column, output: str | None) -> DataFrame:
-    chunks = load_table(spark, tables, "raster_chunks")
+    chunks, known = load_table(spark, tables, "raster_chunks"), is_standard_crs("crs")
     unknown = rejected(chunks, F.when(~known, "unknown_crs"), ["source_id", "layer", "crs"])
     publish(unknown, output_folder(spark, output, "set-aside"))
     warped = warp.reproject(chunks.where(known & (F.col("crs") != WEB_MERCATOR)), zoom=15)
     bands = checksum_bands(warped, *CHUNK_KEY).where("n > 0")
     key = "chunk_col AS tile_col", "chunk_row AS tile_row"
     return bands.selectExpr("source_id", "band", *key, *_SUMS)
+
+
+def reproject_any_crs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Warp the sources in no standard CRS onto zoom 15, and publish them as chunks in ``output``.
+
+    Each gets a row with its number of warped ``chunks`` and of values. Its ``status`` is
+    ``warped``, ``unknown_crs`` if the CRS is not built in, or ``no_cells`` if nothing of it lands
+    on the map.
+    """
+    chunks = load_table(spark, tables, "raster_chunks").where(~is_standard_crs("crs"))
+    warped = publish(warp.reproject(chunks, zoom=15), output_folder(spark, output, "warped"))
+    bands = checksum_bands(warped, "source_id")
+    totals = bands.groupBy("source_id").agg(
+        F.expr("count_if(band = 0) AS chunks"), F.sum("n").alias("n"), F.sum("total").alias("total")
+    )
+    sources = chunks.groupBy("source_id", "layer").agg(F.max("crs").alias("crs"))
+    status = F.when(F.col("n") > 0, "warped").when(is_built_in_crs("crs"), "no_cells")
+    report = sources.join(totals, "source_id", "left").fillna(0)
+    return report.withColumn("status", status.otherwise("unknown_crs"))

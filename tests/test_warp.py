@@ -83,12 +83,13 @@ def test_zoom_follows_the_projected_cell_size(spark, awkward):
     assert_same_rows(coverage.zoom_for_resolution(spark, awkward).collect(), expected)
 
 
-def test_any_built_in_crs_is_warped(spark, awkward, tmp_path):
-    warped = {
-        row.source_id for row in queries.reproject_any_crs(spark, awkward, tmp_path).collect()
-    }
-    assert warped == set(sound_sources(awkward, (*WARPED, "EPSG:3035")))
-    assert read_published(spark, tmp_path).count() == 3
+def test_sources_in_other_systems_become_chunks_that_can_be_tiled(spark, awkward, tmp_path):
+    report = {row.crs: row for row in queries.reproject_any_crs(spark, awkward, tmp_path).collect()}
+    unknown = dict.fromkeys([None, "EPSG:32661", "EPSG:4326\n"], "unknown_crs")
+    assert {crs: row.status for crs, row in report.items()} == unknown | {"EPSG:3035": "warped"}
+    tiles = collect_tiles(tiling.tile_to_layout(read_published(spark, tmp_path), 15))
+    assert ("classes", 15, 16839, 11113) in tiles, "the tile at 5 degrees east, 50 north"
+    assert sum(np.isfinite(cells).sum() for cells in tiles.values()) == report["EPSG:3035"].n
 
 
 @pytest.mark.parametrize(
