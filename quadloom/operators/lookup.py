@@ -34,6 +34,7 @@ def lookup_tiles(tiles: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def stored_keys(tiles: DataFrame) -> DataFrame:
+    """Each layer and key of a tile table, once."""
     return tiles.select(TILE_KEY).distinct()
 
 

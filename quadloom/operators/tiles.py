@@ -77,6 +77,7 @@ def rejected(df: DataFrame, reason: Column, columns: Sequence[str]) -> DataFrame
 
 
 def band_count(df: DataFrame) -> Column:
+    """The number of bands of each row's tile, in either form."""
     return F.col("tile.band_count") if is_packed(df) else F.size("tile.bands")
 
 
@@ -95,6 +96,7 @@ def has_value(df: DataFrame) -> Column:
 
 
 def without_blanks(df: DataFrame) -> DataFrame:
+    """The rows whose tile has a value."""
     return df.where(has_value(df))
 
 

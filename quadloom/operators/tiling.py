@@ -136,6 +136,7 @@ def split_work(chunks: DataFrame, tile_count: Column, probed: DataFrame) -> Data
 
 
 def check_method(method: str) -> None:
+    """Raise ``ValueError`` for an unknown resampling method."""
     if method not in RESAMPLE_METHODS:
         raise ValueError(f"the method must be one of {RESAMPLE_METHODS}, got {method!r}")
 

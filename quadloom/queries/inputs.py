@@ -13,14 +13,17 @@ from quadloom.sources.tables import load_table
 
 
 def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """The given folder, or else a new one in the shared scratch space."""
     return scratch_folder(spark, name) if output is None else qualify(spark, output)
 
 
 def load_chunks(spark: SparkSession, tables: str, crs: str | None = None) -> DataFrame:
+    """The sound chunks, only those in ``crs`` if it is given. Repeats remain."""
     return sound_chunks(load_table(spark, tables, "raster_chunks").drop("decoded_at"), crs)
 
 
 def load_tiles(spark: SparkSession, tables: str) -> DataFrame:
+    """The sound stored tiles. Repeats remain."""
     return sound_tiles(load_table(spark, tables, "layer_tiles"))
 
 
@@ -47,4 +50,5 @@ def load_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def load_usable_files(spark: SparkSession, tables: str, folder: str) -> DataFrame:
+    """The usable GeoTIFFs; the others are listed in ``<folder>/_quarantine``."""
     return usable_files(load_files(spark, tables), storage.child(folder, "_quarantine"))

@@ -14,6 +14,7 @@ _FOLDER = files(__package__) / "sql"
 
 
 def statement_names() -> list[str]:
+    """The queries that have a statement."""
     return sorted(_read_folder(_FOLDER))
 
 

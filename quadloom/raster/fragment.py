@@ -15,6 +15,8 @@ Rank = tuple[int, ...]
 
 
 class Place(NamedTuple):
+    """Where a computed chunk lies, and the size of the image that it belongs to."""
+
     crs: str | None
     source_cols: int
     source_rows: int

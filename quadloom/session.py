@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -22,8 +23,7 @@ from quadloom import storage
 _TILE_SETTINGS = {
     # A 256-cell band is 512 KiB as doubles; the default batch of 4,096 rows would be gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "32",
-    # Small batches keep a Python worker's answer within its socket buffer, so it never stops
-    # reading for long.
+    # Small Arrow batches let the JVM and Python work at once, and bound what a batch expands to.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(768 << 10),
     # Cells compress so well that even a file of a few megabytes is worth several tasks.
@@ -162,5 +162,5 @@ def _supply_package(spark: SparkSession) -> None:
             archive.write(module, module.relative_to(package.parent))
     location = scratch_folder(spark, package.name) + ".zip"
     storage.write_file(location, content.getvalue())
-    spark.sparkContext.addPyFile(location)
+    spark.sparkContext.addPyFile(quote(location, safe="/:@"))
     _supplied_contexts.add(spark.sparkContext)

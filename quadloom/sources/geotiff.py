@@ -150,6 +150,7 @@ def choose_overview(factor: Operand) -> Column:
 
 
 def reduced_size(side: str, factor: Operand) -> Column:
+    """An image's ``side`` divided by ``factor``, at least one cell."""
     return F.greatest(F.call_function("div", side, as_column(factor)), F.lit(1)).cast("int")
 
 

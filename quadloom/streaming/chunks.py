@@ -37,6 +37,7 @@ def follow_layer_bounds(
 
 
 def read_layer_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """The bounds as of the last batch of ``follow_layer_bounds``."""
     return read_published(spark, storage.child(folder, "bounds"))
 
 
@@ -72,4 +73,5 @@ def announce_complete_sources(chunks: DataFrame, folder: str) -> DataStreamWrite
 
 
 def read_complete_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The sources announced so far, each with the ``batch`` that completed it."""
     return read_batches(spark, storage.child(folder, "complete"), _ANNOUNCEMENT)

@@ -53,6 +53,7 @@ def serve_requests(
 
 
 def read_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers of ``serve_requests`` so far; an ``ok`` one has its image under the same key."""
     columns = f"request_id bigint, status string, {_IMAGE_FACTS}"
     return read_batches(spark, storage.child(folder, "answers"), columns)
 
@@ -81,6 +82,7 @@ def count_traffic(
 
 
 def read_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """The current hourly counts of ``count_traffic``."""
     columns = "hour_start timestamp_ntz, layer string, zoom int, requests bigint, misses bigint"
     hours = read_batches(spark, storage.child(folder, "traffic"), columns).groupBy(_HOUR_KEY)
     return hours.agg(F.sum("requests").alias("requests"), F.sum("misses").alias("misses"))

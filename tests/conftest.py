@@ -15,7 +15,7 @@ from tests.support.rows import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared scratch")),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # A zone with daylight saving, since no result may depend on the session's.

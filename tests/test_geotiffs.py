@@ -144,7 +144,8 @@ def test_a_large_file_is_checked_and_read_in_parts(spark, tmp_path, monkeypatch,
     )
     usable = checked.where("status = 'ok'")
     assert geotiff.with_windows(usable, 12).count() >= 4
-    chunks = collect_tiles(geotiff.read_chunks(usable, [1], chunk_size=12), CHUNK_KEY[1:])
+    read = geotiff.read_geotiffs(spark, tmp_path, tmp_path / "_bad", bands=[1], chunk_size=12)
+    chunks = collect_tiles(read, CHUNK_KEY[1:])
     expected = {
         (i, j): samples[1, 12 * j :, 12 * i :][:12, :12] for i in range(5) for j in range(6)
     }

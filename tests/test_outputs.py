@@ -1,6 +1,7 @@
 """Writing files and tables, and the shared scratch space."""
 
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -52,7 +53,7 @@ def test_readers_see_the_newest_finished_version(spark, tmp_path):
 
 def test_intermediate_tables_lie_in_the_shared_folder_and_temporary_ones_go(spark):
     def first_file(df):
-        return Path(df.inputFiles()[0].removeprefix("file://"))
+        return Path(unquote(urlparse(df.inputFiles()[0]).path))
 
     with temporary_tables(spark):
         temporary = first_file(materialize(spark.range(3)))
