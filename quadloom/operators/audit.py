@@ -14,16 +14,17 @@ from quadloom.schema import CHUNK_KEY, KEY_BOUNDS, LEVEL_KEY, TILE_KEY
 
 
 def screen_chunks(chunks: DataFrame) -> DataFrame:
-    """One light row per distinct chunk, with its ``copies`` and the ``reason`` it is not sound."""
-    described = chunks.select(
-        *CHUNK_KEY,
-        "layer",
-        "crs",
-        F.expr("bigint(tile.cols) * tile.rows AS cells"),
-        F.expr("bigint(source_cols) * source_rows AS image_cells"),
-        chunk_defect(chunks).alias("reason"),
+    """Each chunk once, with its ``copies`` and the ``reason`` it is not sound.
+
+    Only the chunks with a reason keep their ``tile``; of the others, the number of ``cells`` stays.
+    """
+    described = chunks.withColumn("reason", chunk_defect(chunks)).selectExpr(
+        "* EXCEPT (tile)",
+        "if(reason IS NULL, bigint(tile.cols) * tile.rows, 0) AS cells",
+        "if(reason IS NULL, NULL, tile) AS tile",
     )
-    return described.groupBy(described.columns).agg(F.count("*").alias("copies"))
+    shared = (F.first(name).alias(name) for name in described.columns if name not in CHUNK_KEY)
+    return described.groupBy(CHUNK_KEY).agg(*shared, F.count("*").alias("copies"))
 
 
 def audit_sources(screened: DataFrame) -> DataFrame:
@@ -32,8 +33,8 @@ def audit_sources(screened: DataFrame) -> DataFrame:
         F.expr("count(*) AS chunks"),
         F.expr("sum(copies - 1) AS repeats"),
         F.expr("count(reason) AS not_sound"),
-        F.expr("sum(if(reason IS NULL, cells, 0)) AS cells_present"),
-        F.expr("max(image_cells) AS cells_expected"),
+        F.expr("sum(cells) AS cells_present"),
+        F.expr("max(bigint(source_cols) * source_rows) AS cells_expected"),
         F.bool_or(F.col("reason").isNull() & is_standard_crs("crs")).alias("placed"),
     )
     status = """CASE WHEN not_sound = chunks THEN 'unusable' WHEN NOT placed THEN 'unknown_crs'

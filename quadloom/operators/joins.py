@@ -92,8 +92,8 @@ def points_in_boxes(
 
     ``box`` names the columns with a box's least x, greatest x, least y and greatest y. Each box
     is filed under the few buckets it touches in a grid as coarse as itself, and each point probes
-    one bucket per grid in use. A box of any size therefore costs the same few rows. ``boxes`` is
-    read twice.
+    one bucket per grid in use. A box of any size therefore costs the same few rows. Both sides are
+    shuffled afresh, so adaptive execution splits a crowded bucket. ``boxes`` is read twice.
     """
     sized = _with_scale(boxes, box)
     scales = broadcast_if_small(sized.select(*on, "scale").distinct())

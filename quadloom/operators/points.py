@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadloom.batches import Row, columns_of, flat_map
+from quadloom.batches import tile_udf
 from quadloom.functions.crs import is_standard_crs, project_point
 from quadloom.operators.joins import attach_tiles, broadcast_if_small, points_in_boxes
 from quadloom.operators.metadata import chunk_footprints
 from quadloom.operators.tiles import band_count
+from quadloom.raster.tile import Tile
 from quadloom.schema import CHUNK_KEY, EDGE_TOLERANCE, LON_LAT
 from quadloom.session import materialize
 
@@ -29,19 +31,16 @@ def sample_points(chunks: DataFrame, points: DataFrame, bands_needed: int = 1) -
     chunks = chunks.where(is_standard_crs("crs") & (band_count(chunks) >= bands_needed))
     hits = materialize(_cells_under(materialize(chunk_footprints(chunks)), points))
 
-    def read_cells(row: Row):
-        tile = row["tile"]
-        columns = tile.dense().reshape(tile.band_count, -1)[:, row["cells"]]
-        yield row | {"bands": list(columns)}
+    def read_cells(tile: Tile, cells: np.ndarray) -> list[tuple]:
+        found = tile.dense().reshape(tile.band_count, -1)[:, cells].T
+        return list(zip(cells.tolist(), np.where(np.isnan(found), None, found).tolist()))
 
     # Each distinct cell is read once, so a chunk's list is bounded however many points it has.
     wanted = hits.groupBy(CHUNK_KEY).agg(F.sort_array(F.collect_set("cell")).alias("cells"))
-    attached = attach_tiles(wanted, chunks.select(*CHUNK_KEY, "tile"), CHUNK_KEY)
-    schema = columns_of(wanted, wanted.columns, "bands array<array<double>>")
+    found = tile_udf(read_cells, "array<struct<cell:bigint,values:array<double>>>", "tile", "cells")
     cells = (
-        flat_map(attached, read_cells, schema)
-        .selectExpr(*CHUNK_KEY, "bands", "posexplode(cells) AS (i, cell)")
-        .selectExpr(*CHUNK_KEY, "cell", "transform(bands, band -> nanvl(band[i], NULL)) AS values")
+        attach_tiles(wanted, chunks.select(*CHUNK_KEY, "tile"), CHUNK_KEY)
+        .select(*CHUNK_KEY, F.inline(found))
         .where(" AND ".join(f"values[{band}] IS NOT NULL" for band in range(bands_needed)))
     )
     first = F.expr("min(struct(source_id, x, y, values)) AS first")

@@ -1,8 +1,8 @@
 """Screening and reshaping tables that have a ``tile`` column.
 
-Other operators expect their input to have passed ``sound_chunks`` or ``sound_tiles``. They do
-not expect repeated rows to be gone: most remove those only after the cells have been reduced, or
-in a shuffle they need anyway.
+Unless they say otherwise, operators expect their input to have passed ``sound_chunks`` or
+``sound_tiles``. They do not expect repeated rows to be gone. Those that combine rows drop repeats
+after the cells have been reduced, or in a shuffle they need anyway; row-wise ones pass them on.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quadloom.batches import columns_of, flat_map, is_packed
 from quadloom.functions.cells import pack, select_bands
@@ -71,9 +72,9 @@ def sound_chunks(chunks: DataFrame, crs: str | None = None) -> DataFrame:
     return chunks.drop("nodata")
 
 
-def rejected(df: DataFrame, reason: Column, columns: Sequence[str]) -> DataFrame:
-    """The distinct ``columns`` of the rows that have a ``reason`` to be set aside, with it."""
-    return df.select(*columns, reason.alias("reason")).where("reason IS NOT NULL").distinct()
+def rejected(df: DataFrame, reason: Column, keys: Sequence[str]) -> DataFrame:
+    """The rows that have a ``reason`` to be set aside, with it, once per value of ``keys``."""
+    return df.withColumn("reason", reason).where("reason IS NOT NULL").dropDuplicates(list(keys))
 
 
 def band_count(df: DataFrame) -> Column:
@@ -83,8 +84,10 @@ def band_count(df: DataFrame) -> Column:
 
 def is_value(df: DataFrame, cell: str) -> str:
     """SQL for whether ``cell``, taken from a tile of ``df`` in array form, is not missing."""
-    declares_nodata = "nodata" in df.schema["tile"].dataType.names
-    return f"abs({cell}) < double('inf')" + f" AND NOT {cell} <=> tile.nodata" * declares_nodata
+    finite = f"abs({cell}) < double('inf')"
+    if "nodata" in df.schema["tile"].dataType.names:
+        return f"{finite} AND NOT {cell} <=> tile.nodata"
+    return finite
 
 
 def has_value(df: DataFrame) -> Column:
@@ -161,10 +164,10 @@ def distinct_tiles(df: DataFrame, keys: Sequence[str] = TILE_KEY) -> DataFrame:
     return pack_tiles(df).dropDuplicates(list(keys))
 
 
-def checksum_bands(df: DataFrame, *columns: str | Column, tile: Column | str = "tile") -> DataFrame:
+def checksum_bands(df: DataFrame, *columns: str | Column) -> DataFrame:
     """One row per band with ``columns`` and the ``band_checksums`` in place of the cells."""
-    return df.select(*columns, F.inline(band_checksums(tile)))
+    return df.select(*columns, F.inline(band_checksums("tile")))
 
 
-def _replacing_tile(df: DataFrame, replacement: str):
+def _replacing_tile(df: DataFrame, replacement: str) -> StructType:
     return columns_of(df, [name for name in df.columns if name != "tile"], replacement)

@@ -29,8 +29,8 @@ def valid_updates(updates: DataFrame) -> DataFrame:
 
 
 def rejected_updates(updates: DataFrame) -> DataFrame:
-    """Each update that is not valid, once, without its cells and with the ``reason``."""
-    return rejected(updates, update_defect(updates), ["update_id", *TILE_KEY, "kind", "issued_at"])
+    """Each update that is not valid, once, with the ``reason``."""
+    return rejected(updates, update_defect(updates), ["update_id"])
 
 
 def count_updates(updates: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ _FIRST_RANK, _LAST_RANK = -(2**63), 2**63 - 1
 
 
 def store_layers(catalog: Catalog, tiles: DataFrame) -> None:
-    """Store an unscreened tile table: repeats once, damaged tiles listed in ``damaged_tiles``."""
+    """Store an unscreened tile table: repeats once, damaged rows aside in ``damaged_tiles``."""
     damaged = rejected(tiles, tile_defect(tiles), TILE_KEY)
     publish(damaged, storage.child(catalog.folder, "damaged_tiles"))
     catalog.write(distinct_tiles(sound_tiles(tiles)))
@@ -53,13 +53,13 @@ def merge_with_stored(catalog: Catalog, fragments: DataFrame) -> DataFrame:
 
 
 def apply_updates(catalog: Catalog, updates: DataFrame) -> None:
-    """Apply a feed of puts, patches and deletes; invalid ones are listed in ``rejected_updates``.
+    """Apply a feed of puts, patches and deletes; invalid ones go to ``rejected_updates``.
 
     Applying a feed again, or in several parts in any order, leaves the same cells.
     """
-    publish(rejected_updates(updates), storage.child(catalog.folder, "rejected_updates"))
+    updates = _screen_updates(catalog, updates)
     with temporary_tables(catalog.spark):
-        catalog.amend(merge_with_stored(catalog, update_fragments(valid_updates(updates))))
+        catalog.amend(merge_with_stored(catalog, update_fragments(updates)))
 
 
 def refresh_pyramid(
@@ -70,7 +70,7 @@ def refresh_pyramid(
     Those are rebuilt from the changed tiles and from the untouched tiles next to them at every
     level. One left without children is removed. Returns the keys above the updated ones.
     """
-    updates = valid_updates(updates.where(F.col("zoom") == zoom))
+    updates = _screen_updates(catalog, updates.where(F.col("zoom") == zoom))
     stale = materialize(ancestor_keys(updates))
     with temporary_tables(catalog.spark):
         changed = materialize(merge_with_stored(catalog, update_fragments(updates)).drop("place"))
@@ -104,5 +104,10 @@ def append_imagery(catalog: Catalog, chunks: DataFrame) -> DataFrame:
     return fresh.select(TILE_KEY).join(updated, TILE_KEY, "left").fillna({"change": "inserted"})
 
 
+def _screen_updates(catalog: Catalog, updates: DataFrame) -> DataFrame:
+    publish(rejected_updates(updates), storage.child(catalog.folder, "rejected_updates"))
+    return valid_updates(updates)
+
+
 def _ranked(rank: int) -> Column:
     return F.expr(f"cast((array(array({rank}L)), NULL, NULL) AS {ORIGIN})")

@@ -9,7 +9,7 @@ from quadloom.functions.crs import is_built_in_crs, is_standard_crs
 from quadloom.operators import borders, tiling, warp
 from quadloom.operators.merge import merge_tiles
 from quadloom.operators.metadata import chunk_footprints, covered_keys
-from quadloom.operators.tiles import checksum_bands, chunk_defect, rejected
+from quadloom.operators.tiles import checksum_bands, chunk_defect
 from quadloom.operators.updates import count_updates, valid_updates
 from quadloom.queries.inputs import load_chunks, output_folder
 from quadloom.schema import CHUNK_KEY, LON_LAT, TILE_KEY, WEB_MERCATOR
@@ -75,8 +75,10 @@ def reproject_to_mercator(spark: SparkSession, tables: str, output: str | None =
     Sources in no standard CRS are listed in ``output``.
     """
     chunks, known = load_table(spark, tables, "raster_chunks"), is_standard_crs("crs")
-    unknown = rejected(chunks, F.when(~known, "unknown_crs"), ["source_id", "layer", "crs"])
-    publish(unknown, output_folder(spark, output, "set-aside"))
+    unknown = chunks.where(~known).selectExpr(
+        "source_id", "layer", "crs", "'unknown_crs' AS reason"
+    )
+    publish(unknown.distinct(), output_folder(spark, output, "set-aside"))
     warped = warp.reproject(chunks.where(known & (F.col("crs") != WEB_MERCATOR)), zoom=15)
     bands = checksum_bands(warped, *CHUNK_KEY).where("n > 0")
     key = "chunk_col AS tile_col", "chunk_row AS tile_row"

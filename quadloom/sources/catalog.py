@@ -132,7 +132,7 @@ class Catalog:
         publish(stored.join(declared, LEVEL_KEY, "full"), self._level_table)
 
     def amend(self, changes: DataFrame) -> None:
-        """Replace or add single tiles, and delete those whose ``tile`` is null.
+        """Replace or add tiles with distinct keys, and delete those whose ``tile`` is null.
 
         Only the changes are written. The key bounds in the metadata widen to hold them, and
         shrink again only on ``compact``.

@@ -145,9 +145,8 @@ def test_a_feed_may_come_late_twice_or_in_parts(spark, catalog, tmp_path):
     assert read_published(
         spark, f"{catalog.folder}/rejected_updates"
     ).first().reason == "unknown_kind"
-    assert read_published(
-        spark, f"{catalog.folder}/damaged_tiles"
-    ).collect() == [("a", 1, 1, 1, "no_size")]
+    damaged = read_published(spark, f"{catalog.folder}/damaged_tiles")
+    assert damaged.collect() == [("a", 1, 1, 1, None, "no_size")]
 
 
 def test_a_refreshed_pyramid_equals_a_rebuilt_one(spark, catalog):

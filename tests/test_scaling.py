@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from quadloom.batches import columns_of
 from quadloom.operators import joins, merge
 from quadloom.operators.lookup import lookup_tile, stored_keys
+from quadloom.operators.points import sample_points
+from quadloom.operators.tiles import sound_chunks
 from quadloom.queries import analysis, catalog, cells, coverage, rendering, requests
 from quadloom.queries.statements import load_statement
 from quadloom.raster.fragment import Fragment
@@ -16,7 +18,7 @@ from quadloom.raster.tile import Tile
 from quadloom.schema import TILE_KEY
 from quadloom.session import materialize
 from tests.support.compare import assert_same_tables, run_sql
-from tests.support.rows import assert_same_tiles, collect_tiles, table, tile_row
+from tests.support.rows import assert_same_tiles, chunk_rows, collect_tiles, table, tile_row
 
 
 def plan_of(df, capsys):
@@ -135,3 +137,12 @@ def test_results_hold_when_nothing_fits_a_broadcast_or_a_task(spark, awkward, mo
     assert_same_tables(
         query(spark, awkward).toArrow(), run_sql(load_statement(query.__name__), awkward)
     )
+
+
+def test_points_on_every_cell_of_one_chunk(spark):
+    image = np.arange(3 * 256 * 256.0).reshape(3, 256, 256)
+    rows = chunk_rows(image, 256, (0, 64), 0.25, "int32", crs="EPSG:4326")
+    place = "(id % 256 + 0.5D) / 4 AS lon", "64 - (id div 256 + 0.5D) / 4 AS lat"
+    points = spark.range(256 * 256).selectExpr("id AS point_id", "'plain' AS layer", *place)
+    samples = sample_points(sound_chunks(table(spark, "raster_chunks", rows)), points)
+    assert samples.where("values[0] = point_id AND point_id = y * 256 + x").count() == 256 * 256
