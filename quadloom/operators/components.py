@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadloom.raster.labels import smallest_linked
-from quadloom.session import materialize, prepare
+from quadloom.session import materialize, spread
 
 LOCAL_EDGES = 1_000_000
 
@@ -21,9 +21,9 @@ def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
     a constant share per pass, whatever its shape, through randomised contraction (Boegeholz,
     Brand and Todor, 2020), until at most ``local_edges`` are left for one task to finish.
     """
-    prepare(edges.sparkSession)
     edges = materialize(edges.select("district", "src", "dst").distinct())
-    labels = _contract_districts(edges).groupBy("node").agg(F.min("label").alias("label"))
+    per_district = _contract_districts(spread(edges, "district"))
+    labels = per_district.groupBy("node").agg(F.min("label").alias("label"))
     passes = []
     while True:
         passes.append(materialize(labels))

@@ -142,9 +142,8 @@ def test_a_feed_may_come_late_twice_or_in_parts(spark, catalog, tmp_path):
         maintenance.apply_updates(catalog, table(spark, "tile_updates", feed))
         expected = [[5, 1], [1, 1]] if feed is punctual else [[5, 3], [2, None]]
         assert_same_tiles(collect_tiles(catalog.read()), {first: expected})
-    assert read_published(
-        spark, f"{catalog.folder}/rejected_updates"
-    ).first().reason == "unknown_kind"
+    rejected = read_published(spark, f"{catalog.folder}/rejected_updates")
+    assert rejected.first().reason == "unknown_kind"
     damaged = read_published(spark, f"{catalog.folder}/damaged_tiles")
     assert damaged.collect() == [("a", 1, 1, 1, None, "no_size")]
 
@@ -169,9 +168,8 @@ def test_a_refreshed_pyramid_equals_a_rebuilt_one(spark, catalog):
     rebuilt = collect_tiles(build_pyramid(catalog.read(zoom=5)))
     assert ("a", 1, 1, 1) not in rebuilt
     assert_same_tiles(collect_tiles(catalog.read().where("zoom < 5")), rebuilt)
-    assert spark.read.parquet(
-        f"{catalog.folder}/tiles/version=2"
-    ).count() == 3 + stale.count() == 16
+    rewritten = spark.read.parquet(f"{catalog.folder}/tiles/version=2")
+    assert rewritten.count() == 3 + stale.count() == 16
 
 
 def test_a_pyramid_needs_an_even_tile_size(spark):

@@ -24,9 +24,8 @@ def applied(spark, column, values, cell_type="float64"):
 
 def test_zorder_interleaves_column_and_row_bits(spark):
     keys = [(1, 0), (0, 1), (3, 5), (26978, 12416), (2**30 - 1, 2**30 - 1)]
-    assert evaluate(
-        spark, *(grid.zorder_key(*key) for key in keys)
-    ) == (1, 2, 39, 507614212, 2**60 - 1)
+    interleaved = evaluate(spark, *(grid.zorder_key(*key) for key in keys))
+    assert interleaved == (1, 2, 39, 507614212, 2**60 - 1)
 
 
 def test_zoom_choice(spark):
@@ -42,9 +41,8 @@ def test_every_tile_covers_just_its_own_key(spark):
     )
     bounds = grid.extent_to_keys(grid.key_to_extent("zoom", "col", "row"), "zoom")
     exact = (grid.key_count("bounds") == 1) & grid.within_bounds("bounds", "col", "row")
-    assert keys.select(
-        "*", F.explode(F.array(bounds)).alias("bounds")
-    ).where(exact).count() == 31_000
+    bounded = keys.select("*", F.explode(F.array(bounds)).alias("bounds"))
+    assert bounded.where(exact).count() == 31_000
 
 
 @pytest.mark.parametrize("zooms", [(16, 15), (-1, 3), (0, 31)])
@@ -90,9 +88,10 @@ def test_colours_pack_and_reorder_without_a_sign(spark):
     rgba = color.rgb_composite("tile")
     assert applied(spark, rgba, bands) == [0xC8643200, 0x00FF00FF, 0]
     assert applied(spark, color.rgba_to_argb(rgba), bands) == [0x00C86432, 0xFF00FF00, 0]
-    assert applied(
+    reversed_bands = applied(
         spark, color.rgb_composite(cells.select_bands("tile", [2, 1, 0])), bands
-    )[0] == 0x3264C8FF
+    )
+    assert reversed_bands[0] == 0x3264C8FF
 
 
 def test_colour_space_names(spark):

@@ -159,9 +159,8 @@ def test_true_colour_thumbnails(spark, awkward, tmp_path):
     files = [file for file in usable_delivery() if len(file.tiff.samples) >= 3]
     assert len(rows) == len(files) == len(list(tmp_path.glob("*.jpg")))
     for file in files:
-        rgb, row = brute_force.channels_of(
-            brute_force.colors_of(half_size(file.tiff))
-        )[:3], rows[file.file_id]
+        rgba = brute_force.channels_of(brute_force.colors_of(half_size(file.tiff)))
+        rgb, row = rgba[:3], rows[file.file_id]
         sums = *rgb.sum(axis=(1, 2)), brute_force.weighted_sum(rgb.sum(axis=0))
         assert row[1:-1] == (rgb.shape[2], rgb.shape[1], *sums)
         assert Path(tmp_path, f"{file.file_id}.jpg").read_bytes() == row.content

@@ -33,9 +33,8 @@ def warped_file(tiff, band, zoom, size=256, method="bilinear", nodata=None):
     cells = tiff.cells()[band]
     plane = brute_force.plane_of(np.where(cells == nodata, np.nan, cells))
     place = tiff.crs, tiff.xmin, tiff.ymax, tiff.cell_width, tiff.cell_height
-    return brute_force.Source(
-        plane, set(np.ndindex(cells.T.shape)), *place
-    ).warp(zoom, size, method)
+    source = brute_force.Source(plane, set(np.ndindex(cells.T.shape)), *place)
+    return source.warp(zoom, size, method)
 
 
 def expected_levels(layer, settings=IngestSettings()):

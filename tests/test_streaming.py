@@ -113,9 +113,8 @@ def test_a_source_is_announced_once_in_the_batch_that_completes_it(spark, tmp_pa
     feed.deliver([first[1], *second], job)
     replay_last_batch(tmp_path, job)
     announced = chunks.read_complete_sources(spark, str(tmp_path))
-    assert sorted(
-        announced.select("source_id", "batch", "chunks", "n").collect()
-    ) == [(1, 0, 2, 8), (2, 1, 2, 8)]
+    rows = sorted(announced.select("source_id", "batch", "chunks", "n").collect())
+    assert rows == [(1, 0, 2, 8), (2, 1, 2, 8)]
 
 
 def test_bounds_are_current_after_each_batch(spark, tmp_path):
