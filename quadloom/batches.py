@@ -38,7 +38,7 @@ def tile_udf(function: Callable, return_type: str, *columns: str | Column) -> Co
     arrow_type = to_arrow_type(spark_type)
 
     def evaluate(*arrays):
-        _settle_worker()
+        settle_worker()
         rows = zip(*map(_python_values, arrays))
         results = (None if values[0] is None else function(*values) for values in rows)
         return pa.array([_arrow_value(result) for result in results], arrow_type)
@@ -60,7 +60,7 @@ def map_partitions(
     names = schema.names
 
     def evaluate(batches):
-        _settle_worker()
+        settle_worker()
         pending, size = [], 0
         for row in function(chain.from_iterable(map(_python_rows, batches))):
             pending.append({name: _arrow_value(row.get(name)) for name in names})
@@ -122,7 +122,7 @@ def is_packed(df: DataFrame, column: str = "tile") -> bool:
 
 
 @cache
-def _settle_worker() -> None:
+def settle_worker() -> None:
     """Two one-time steps that spare a reused Python worker needless memory management."""
     # Spark collects garbage after every task; skipping the loaded modules saves some 40 ms each.
     gc.freeze()

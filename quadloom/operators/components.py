@@ -1,4 +1,4 @@
-"""Connected components of a graph whose edges are mostly local."""
+"""Connected components of a graph of any size."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadloom.operators.joins import salted_join
 from quadloom.raster.labels import smallest_linked
 from quadloom.session import materialize, spread
 
@@ -14,29 +15,25 @@ LOCAL_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
-    """A ``label`` for each ``node`` with an edge, equal exactly within a component.
+    """A ``label`` for each ``node`` with an edge: one of the nodes of its component.
 
-    ``edges`` has the BIGINT nodes ``src`` and ``dst`` and a ``district`` that groups a bounded
-    number of nearby edges. Each district is first contracted on its own. What remains shrinks by
-    a constant share per pass, whatever its shape, through randomised contraction (Boegeholz,
-    Brand and Todor, 2020), until at most ``local_edges`` are left for one task to finish.
+    ``edges`` has the BIGINT nodes ``src`` and ``dst``, and may have a ``district`` that groups a
+    bounded number of nearby edges. Each district is first contracted on its own. What remains
+    shrinks by a constant share per pass, whatever its shape, through randomised contraction
+    (Boegeholz, Brand and Todor, 2020), until at most ``local_edges`` are left for one task to
+    finish. Joins are salted, so hubs and the label of a giant component are spread over tasks.
     """
-    edges = materialize(edges.select("district", "src", "dst").distinct())
-    per_district = _contract_districts(spread(edges, "district"))
-    labels = per_district.groupBy("node").agg(F.min("label").alias("label"))
-    passes = []
-    while True:
-        passes.append(materialize(labels))
-        edges = materialize(_relabel(edges, passes[-1]))
-        remaining = edges.count()
-        if remaining <= local_edges:
-            break
-        labels = _join_lowest_neighbour(edges, seed=len(passes))
-    if remaining:
-        passes.append(_contract_districts(edges.withColumn("district", F.lit(0))))
-    labels = passes.pop()
+    edges, passes = materialize(edges.distinct()), []
+    if "district" in edges.columns:
+        per_district = _contract_districts(spread(edges, "district"))
+        passes.append(materialize(per_district.groupBy("node").agg(F.min("label").alias("label"))))
+        edges = _relabel(edges, passes[-1])
+    while edges.count() > local_edges:
+        passes.append(materialize(_join_lowest_neighbour(edges, seed=len(passes))))
+        edges = _relabel(edges, passes[-1])
+    labels = _contract_districts(edges.coalesce(1).withColumn("district", F.lit(0)))
     for finer in reversed(passes):
-        merged = finer.join(labels.toDF("label", "merged"), "label", "left")
+        merged = salted_join(finer, labels.toDF("label", "merged"), ["label"], "left")
         labels = merged.selectExpr("node", "coalesce(merged, label) AS label")
     return labels
 
@@ -59,6 +56,10 @@ def _join_lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    named = edges.join(labels.toDF("src", "a"), "src").join(labels.toDF("dst", "b"), "dst")
+    """The distinct edges between different labels."""
+    named = edges.select("src", "dst")
+    for end, label in (("src", "a"), ("dst", "b")):
+        degrees = edges.groupBy(end).count()
+        named = salted_join(named, labels.toDF(end, label), [end], counts=degrees)
     apart = named.where("a <> b")
-    return apart.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct()
+    return materialize(apart.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct())

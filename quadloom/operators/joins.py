@@ -7,6 +7,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from quadloom.operators.tiles import pack_tiles
 from quadloom.session import spread, task_count
@@ -20,9 +21,15 @@ _BUCKET = ("scale", "bucket_x", "bucket_y")
 
 
 def collect_if_small(df: DataFrame) -> pa.Table | None:
-    """All rows of a table without cells, or None if they exceed the broadcast limits."""
-    table = df.limit(BROADCAST_ROWS + 1).toArrow()
-    return table if table.num_rows <= BROADCAST_ROWS and table.nbytes <= BROADCAST_BYTES else None
+    """All rows of a table without cells, or None if they exceed the broadcast limits.
+
+    Rows and bytes are measured on an executor, which hands over nothing of a table too large.
+    """
+    size = _bytes_of("row", df.schema)
+    fits = f"count(*) OVER () <= {BROADCAST_ROWS} AND sum({size}) OVER () <= {BROADCAST_BYTES}"
+    rows = df.selectExpr("struct(*) AS row").limit(BROADCAST_ROWS + 1)
+    (handed_over,) = rows.selectExpr(f"if({fits}, row, NULL)").toArrow()
+    return None if handed_over.null_count else pa.table(handed_over.flatten(), df.columns)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -51,14 +58,18 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join in which no task gets much more than its share of ``rows``.
 
     The rows of a hot key are salted over as many copies of its partners as they need. ``rows``
-    is read several times.
+    is read twice, unless ``counts`` already has the ``count`` of its rows for all frequent keys.
     """
-    hot = _hot_keys(rows, keys)
+    hot = _hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys)
     partners = _replicate(other.join(hot, list(keys), "left")).hint("merge")
     return _salt(rows, hot, keys).join(partners, [*keys, "salt"], how).drop("salt")
 
@@ -75,7 +86,7 @@ def attach_tiles(
     copies = _copies_needed(work, keys, ROWS_PER_COPY)
     table = collect_if_small(copies)
     if table is None:
-        copies = _hot_keys(work, keys)
+        copies = _hot_keys(work.groupBy(*keys).count(), keys)
         tiles = tiles.join(copies, list(keys), "left")
     else:
         copies = broadcast_rows(copies, table)
@@ -137,18 +148,28 @@ def _copies_needed(rows: DataFrame, keys: Sequence[str], rows_per_copy: int) ->
     return rows.groupBy(*keys).agg(F.expr(copies))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that need several ``copies``, for broadcast.
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose ``count`` calls for several ``copies``, for broadcast.
 
-    If too many keys do, only those with a sizeable portion of a task's rows count as hot, and of
-    those there can be only a few per task.
+    Such a key has a sizeable portion of a task's rows, so there can be only a few per task.
     """
-    hot = _copies_needed(rows, keys, ROWS_PER_COPY).where("copies > 1")
-    if (table := collect_if_small(hot)) is not None:
-        return broadcast_rows(hot, table)
-    portion = rows.count() // (_PORTIONS_PER_TASK * task_count(rows.sparkSession))
-    hottest = _copies_needed(rows, keys, max(ROWS_PER_COPY, portion)).where("copies > 1")
-    return broadcast_if_small(hottest)
+    portions = _PORTIONS_PER_TASK * task_count(counts.sparkSession)
+    portion = F.greatest(counts.select(F.sum("count")).scalar() / portions, F.lit(ROWS_PER_COPY))
+    copies = F.ceil(F.col("count") / portion).alias("copies")
+    hot = counts.select(*keys, copies).where("copies > 1")
+    return broadcast_rows(hot, hot.toArrow())
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for about the bytes that ``value`` takes in a row."""
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        each = _bytes_of("item", kind.elementType)
+        return f"8 + coalesce(aggregate({value}, 0L, (total, item) -> total + {each}), 0)"
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    return "8L"
 
 
 def _salt(rows: DataFrame, copies: DataFrame, keys: Sequence[str]) -> DataFrame:
