@@ -23,13 +23,16 @@ _BUCKET = ("scale", "bucket_x", "bucket_y")
 def collect_if_small(df: DataFrame) -> pa.Table | None:
     """All rows of a table without cells, or None if they exceed the broadcast limits.
 
-    Rows and bytes are measured on an executor, which hands over nothing of a table too large.
+    Executors measure each row. Narrow rows cannot add up to the limit and come with their sizes;
+    wider ones are fetched only once those sizes have shown that they fit.
     """
     size = _bytes_of("row", df.schema)
-    fits = f"count(*) OVER () <= {BROADCAST_ROWS} AND sum({size}) OVER () <= {BROADCAST_BYTES}"
-    rows = df.selectExpr("struct(*) AS row").limit(BROADCAST_ROWS + 1)
-    (handed_over,) = rows.selectExpr(f"if({fits}, row, NULL)").toArrow()
-    return None if handed_over.null_count else pa.table(handed_over.flatten(), df.columns)
+    narrow = f"if({size} <= {BROADCAST_BYTES // (BROADCAST_ROWS + 1)}, row, NULL) AS row"
+    whole = df.select(F.struct("*").cast(df.schema.toNullable()).alias("row"))
+    sizes, rows = whole.selectExpr(f"{size} AS size", narrow).limit(BROADCAST_ROWS + 1).toArrow()
+    if len(rows) > BROADCAST_ROWS or sizes.to_numpy().sum() > BROADCAST_BYTES:
+        return None
+    return df.toArrow() if rows.null_count else pa.table(rows.flatten(), df.columns)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
