@@ -15,14 +15,16 @@ class FitSettings:
 
     The penalties are weighed against the summed log loss. They act on each weight's size and on
     the length of each feature's factors, so features without evidence end at exactly zero.
+    ``dropout`` hides a share of features in each step, so that co-occurring ones all get credit.
     """
 
     rank: int = 8
     steps: int = 2000
     weight_rate: float = 1.0
-    factor_rate: float = 0.1
-    weight_penalty: float = 0.5
-    factor_penalty: float = 4.0
+    factor_rate: float = 0.5
+    weight_penalty: float = 0.1
+    factor_penalty: float = 2.0
+    dropout: float = 0.2
     seed: int = 0
 
 
@@ -36,19 +38,29 @@ class FactorizationMachine:
 
     def probabilities(self, present: np.ndarray) -> np.ndarray:
         """One for each row of a 0/1 matrix with a column per feature."""
-        return self._evaluate(present)[0]
+        return self._evaluate(*np.nonzero(present), len(present))[0]
 
-    def _evaluate(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pooled = present @ self.factors
+    def _evaluate(
+        self, rows: np.ndarray, features: np.ndarray, n_rows: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's probability and sum of factors, whose square holds all its pairs."""
+        pooled = _sum_by(rows, self.factors[features], n_rows)
         own = self.weights - np.square(self.factors).sum(axis=1) / 2
-        log_odds = self.bias + present @ own + np.square(pooled).sum(axis=1) / 2
-        return (1 + np.tanh(log_odds / 2)) / 2, pooled
+        log_odds = self.bias + np.bincount(rows, own[features], n_rows)
+        return (1 + np.tanh(log_odds / 2 + np.square(pooled).sum(axis=1) / 4)) / 2, pooled
 
     @classmethod
     def fit(
-        cls, present: np.ndarray, labels: np.ndarray, settings: FitSettings = FitSettings()
+        cls,
+        present: np.ndarray,
+        labels: np.ndarray,
+        settings: FitSettings = FitSettings(),
+        doubt: np.ndarray | float = 1.0,
     ) -> FactorizationMachine:
-        """Without features or without both labels, the model is the smoothed share of label 1."""
+        """Fit boolean rows to boolean labels; ``doubt`` multiplies the penalty of each weight.
+
+        Without features or without both labels, the model is the smoothed share of true labels.
+        """
         (rows, features), positives = present.shape, labels.sum()
         prior = float(np.log((positives + 1) / (rows - positives + 1)))
         if not features or positives in (0, rows):
@@ -56,7 +68,9 @@ class FactorizationMachine:
         random = np.random.default_rng(settings.seed)
         bias = _Parameters(np.full((1, 1), prior), settings.weight_rate, 0)
         weights = _Parameters(
-            np.zeros((features, 1)), settings.weight_rate, settings.weight_penalty / rows
+            np.zeros((features, 1)),
+            settings.weight_rate,
+            np.reshape(doubt, (-1, 1)) * settings.weight_penalty / rows,
         )
         factors = _Parameters(
             random.normal(0, 0.03, (features, settings.rank)),
@@ -65,24 +79,26 @@ class FactorizationMachine:
         )
         for _ in range(settings.steps):
             picks = random.choice(rows, min(rows, _BATCH_ROWS), replace=False)
-            batch = present[picks].astype(np.float32)
+            owners, found = np.divmod(np.flatnonzero(present[picks]), features)
+            shown = random.random(len(found)) >= settings.dropout
+            owners, found = owners[shown], found[shown]
             model = cls(bias.values[0, 0], weights.values[:, 0], factors.values)
-            probabilities, pooled = model._evaluate(batch)
+            probabilities, pooled = model._evaluate(owners, found, len(picks))
             errors = (probabilities - labels[picks])[:, None] / len(picks)
-            per_feature = batch.T @ errors
+            per_feature = _sum_by(found, errors[owners], features)
+            with_partners = _sum_by(found, (errors * pooled)[owners], features)
             bias.descend(errors.sum(keepdims=True))
             weights.descend(per_feature)
-            factors.descend(batch.T @ (errors * pooled) - per_feature * factors.values)
-        fitted = weights.values[:, 0].astype(float), factors.values.astype(float)
-        return cls(float(bias.values[0, 0]), *fitted)
+            factors.descend(with_partners - per_feature * factors.values)
+        return cls(float(bias.values[0, 0]), weights.values[:, 0], factors.values)
 
 
 class _Parameters:
     """Rows of parameters, each row with its own step size and shrunk towards zero as a whole."""
 
-    def __init__(self, values: np.ndarray, rate: float, penalty: float):
-        self.values = values.astype(np.float32)
-        self._squares = np.full((len(values), 1), 1e-6, np.float32)
+    def __init__(self, values: np.ndarray, rate: float, penalty: np.ndarray | float):
+        self.values = values
+        self._squares = np.full((len(values), 1), 1e-6)
         self._rate, self._penalty = rate, penalty
 
     def descend(self, gradient: np.ndarray) -> None:
@@ -91,3 +107,11 @@ class _Parameters:
         moved = self.values - step * gradient
         length = np.sqrt(np.square(moved).sum(axis=1, keepdims=True)) + 1e-12
         self.values = moved * np.maximum(0, 1 - step * self._penalty / length)
+
+
+def _sum_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The sum of the rows of ``values`` in each of ``count`` groups."""
+    sums = np.zeros((count, values.shape[1]))
+    for column in range(values.shape[1]):
+        sums[:, column] = np.bincount(groups, values[:, column], count)
+    return sums

@@ -21,7 +21,7 @@ from quadloom.session import materialize, temporary_tables
 
 THRESHOLD = 0.7
 _HASH_BITS = 31
-_STEM_CHARS = 4
+_STEM_CHARS = range(3, 8)
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class ToxicityModel:
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_examples: int = 20_000,
+    max_examples: int = 10_000,
     max_terms: int = 1024,
     settings: FitSettings = FitSettings(),
 ) -> ToxicityModel:
@@ -58,13 +58,13 @@ def train_toxicity_model(
     hashed = text_udf(_hashed_terms, "array<int>", "text").alias("terms")
     with temporary_tables(docs.sparkSession):
         examples = materialize(examples.select("doc_id", "label", hashed))
-        terms = _telling_terms(examples, max_terms)
+        terms, doubt = _telling_terms(examples, max_terms)
         listed = F.from_json(F.lit(str(terms.tolist())), "array<int>")
         table = examples.withColumn("terms", F.array_intersect("terms", listed)).toArrow()
     table = table.sort_by("doc_id")
     present = _presence(table["terms"].combine_chunks(), terms)
     toxic = table["label"].to_numpy().astype(bool)
-    return ToxicityModel(terms, FactorizationMachine.fit(present, toxic, settings))
+    return ToxicityModel(terms, FactorizationMachine.fit(present, toxic, settings, doubt))
 
 
 def score_toxicity(
@@ -81,12 +81,23 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _hashed_terms(texts: pa.Array) -> pa.ListArray:
-    """Each text's distinct hashes of terms and of their stems, which inflected forms share."""
+    """Each text's distinct hashes of terms and of their beginnings, which inflected forms share.
+
+    Hashes are even. What occurs more than once in a text also gives it the next odd number.
+    """
     terms = split_terms(texts)
-    stems = pc.utf8_slice_codeunits(terms.vocabulary, 0, _STEM_CHARS).dictionary_encode()
-    stem_hashes = ~hash_strings(stems.dictionary)[stems.indices.to_numpy()]
-    hashes = np.stack([hash_strings(terms.vocabulary), stem_hashes]) >> (64 - _HASH_BITS)
-    pairs = np.sort(terms.owners() << _HASH_BITS | hashes.astype(np.int64)[:, terms.codes], None)
+    owners, lengths = terms.owners() << _HASH_BITS, pc.utf8_length(terms.vocabulary).to_numpy()
+
+    def occurrences(hashes: np.ndarray, longer_than: int) -> np.ndarray:
+        short_hashes = (hashes >> (65 - _HASH_BITS) << 1).astype(np.int64)
+        return (owners | short_hashes[terms.codes])[(lengths > longer_than)[terms.codes]]
+
+    found = [occurrences(hash_strings(terms.vocabulary), 0)]
+    for chars in _STEM_CHARS:
+        stems = pc.utf8_slice_codeunits(terms.vocabulary, 0, chars).dictionary_encode()
+        found.append(occurrences(~hash_strings(stems.dictionary)[stems.indices.to_numpy()], chars))
+    pairs = np.sort(np.concatenate(found))
+    pairs += np.diff(pairs, prepend=-1) == 0
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) << _HASH_BITS)
     values = pairs & ((1 << _HASH_BITS) - 1)
@@ -102,20 +113,29 @@ def _presence(hashed: pa.ListArray, terms: np.ndarray) -> np.ndarray:
     return present
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms of two or more toxic texts, by the log-likelihood ratio of their toxic share."""
+def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of two or more toxic texts with the most evidence, and the doubt about each.
+
+    Evidence is the log-likelihood ratio of a term's share of toxic texts. Chance gives the best of
+    n terms about ln n, so doubt is 1 there and falls with the square of the evidence.
+    """
     base = examples.agg(F.avg(F.col("label").cast("int"))).first()[0]
     if base in (None, 0, 1):
-        return np.zeros(0, np.int32)
-    toxic, clean = F.col("toxic"), F.col("clean")
-    share = toxic / (toxic + clean)
-    ratio = toxic * F.ln(share / base) + F.zeroifnull(clean * F.ln((1 - share) / (1 - base)))
-    best = (
+        return np.zeros(0, np.int32), np.zeros(0)
+    counts = materialize(
         examples.select("label", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
-        .where((toxic >= 2) & (share > base))
-        .orderBy(ratio.desc(), "term")
+    )
+    toxic, clean = F.col("toxic"), F.col("clean")
+    share = toxic / (toxic + clean)
+    evidence = toxic * F.ln(share / base) + F.zeroifnull(clean * F.ln((1 - share) / (1 - base)))
+    best = (
+        counts.where((toxic >= 2) & (share > base))
+        .select("term", F.greatest(evidence, F.lit(1e-3)).alias("evidence"))
+        .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
+        .toArrow()
     )
-    return np.array([row.term for row in best.collect()], np.int32)
+    doubt = np.square(np.log1p(counts.count()) / best["evidence"].to_numpy())
+    return best["term"].to_numpy(), doubt
