@@ -52,7 +52,7 @@ def crop_to_areas(tiles: DataFrame, areas: DataFrame) -> DataFrame:
     def crop(tile: Tile, box: dict) -> Tile:
         return tile.crop(**box)
 
-    pairs = _under_areas(stored_keys(tiles), areas.where(is_valid_area()))
+    pairs = _under_areas(materialize(stored_keys(tiles)), areas.where(is_valid_area()))
     work = materialize(pairs.select("area_id", *TILE_KEY, "extent"))
     attached = attach_tiles(work, tiles.select(*TILE_KEY, "tile"), TILE_KEY)
     return attached.withColumn("box", _cells_inside()).select(
@@ -66,9 +66,9 @@ def crop_to_areas(tiles: DataFrame, areas: DataFrame) -> DataFrame:
 def area_statistics(tiles: DataFrame, areas: DataFrame) -> DataFrame:
     """``pooled_statistics`` of the band-0 values inside each valid area.
 
-    Tiles wholly inside an area contribute moments that are computed once per tile, so cells are
-    read again only along an area's outline. Areas that ask for the same part of the world, such
-    as all those that span it, are worked out once.
+    Moments are pooled up the quadtree, and the inside of an area is covered by the fewest nodes.
+    Only the tiles on its outline are read again, so its cost follows its perimeter. Areas that ask
+    for the same part of the world, such as all those that span it, are worked out once.
     """
     window_key = [*LEVEL_KEY, "extent"]
     in_world = ", ".join(
@@ -77,19 +77,21 @@ def area_statistics(tiles: DataFrame, areas: DataFrame) -> DataFrame:
     )
     areas = areas.where(is_valid_area()).withColumn("extent", F.expr(f"struct({in_world})"))
     tiles = first_bands(tiles.select(*TILE_KEY, "tile"))
-    per_tile = tiles.select(*TILE_KEY, F.get(band_moments("tile"), 0).alias("moments"))
-    pairs = materialize(
-        _under_areas(per_tile.dropDuplicates(TILE_KEY), areas.select(window_key).distinct())
-    )
+    nodes = materialize(_quadtree_moments(tiles))
+    lines = "stack(2, true, tile_col, tile_row, false, tile_row, tile_col) AS (upright, line, at)"
+    strips = materialize(_strips(areas.select(window_key).distinct()))
+    on, box = [*LEVEL_KEY, "up", "upright", "line"], ["start", "stop", "0", "0"]
+    pairs = points_in_boxes(nodes.selectExpr("*", lines), strips, on, "at", "0", box, "points")
+    pairs = materialize(pairs.select(*TILE_KEY, "extent", "outline", "moments"))
 
     def moments_inside(tile: Tile, box: dict) -> tuple:
         return moments_of(tile.crop(**box))[0]
 
-    on_outline = F.expr("tile_col IN (col_min, col_max) OR tile_row IN (row_min, row_max)")
-    outline = attach_tiles(pairs.where(on_outline).select(*TILE_KEY, "extent"), tiles, TILE_KEY)
+    outline = attach_tiles(pairs.where("outline").select(*TILE_KEY, "extent"), tiles, TILE_KEY)
     cut = tile_udf(moments_inside, MOMENTS, "tile", _cells_inside())
-    parts = pairs.where(~on_outline).select(*window_key, "moments")
-    parts = parts.unionByName(outline.select(*window_key, cut.alias("moments")))
+    inner = pairs.where("NOT outline").select(*window_key, "moments")
+    outer = outline.select(*window_key, cut.alias("moments"))
+    parts = inner.unionByName(outer, allowMissingColumns=True)
     pooled = parts.select(*window_key, "moments.*").groupBy(window_key).agg(*pooled_statistics())
     answered = lookup_join(areas, materialize(pooled), window_key, "left")
     return answered.drop(*window_key).fillna({"n": 0})
@@ -127,6 +129,50 @@ def stitch_areas(tiles: DataFrame, areas: DataFrame, size: int = 256) -> DataFra
     return stitched.select("area_id", "layer", "tile")
 
 
+def _quadtree_moments(tiles: DataFrame) -> DataFrame:
+    """The ``moments`` of band 0 for each tile and for each square ``up`` zooms above any."""
+    per_tile = tiles.select(*TILE_KEY, F.inline(band_moments("tile"))).dropDuplicates(TILE_KEY)
+    square = (F.expr(f"{name} >> up AS {name}") for name in ("tile_col", "tile_row"))
+    moments = "struct(n, min_value, max_value, mean, n * stddev * stddev AS scatter) AS moments"
+    return (
+        per_tile.selectExpr("*", "explode(sequence(0, zoom)) AS up")
+        .groupBy(*LEVEL_KEY, "up", *square)
+        .agg(*pooled_statistics())
+        .selectExpr(*TILE_KEY, "up", moments)
+    )
+
+
+def _strips(windows: DataFrame) -> DataFrame:
+    """Cover each window's keys exactly once with straight runs of quadtree nodes.
+
+    A run lies on column ``line`` if it is ``upright``, else on that row, from ``start`` to
+    ``stop``. The ``outline`` is peeled off first. Then each level of the tree peels off those sides
+    of the rest that do not lie on the edges of the next coarser level.
+    """
+    bounded = windows.select("*", F.inline(F.array(extent_to_keys("extent", "zoom"))))
+    steps = bounded.selectExpr("*", "explode(sequence(-1, zoom)) AS step")
+    # Each ring is the nodes from west and north up to, but without, east and south.
+    rings = steps.selectExpr(
+        *windows.columns,
+        "step < 0 AS outline",
+        "greatest(step, 0) AS up",
+        "(col_min >> up) + int(NOT outline) AS west",
+        "(col_max >> up) + int(outline) AS east",
+        "(row_min >> up) + int(NOT outline) AS north",
+        "(row_max >> up) + int(outline) AS south",
+    ).where("west < east AND north < south")
+    peels = {side: f"(outline OR {side} % 2 = 1)" for side in ("west", "east", "north", "south")}
+    between = f"west + int({peels['west']}), east - 1 - int({peels['east']})"
+    sides = f"""stack(4,
+        {peels["west"]}, true, west, north, south - 1,
+        {peels["east"]} AND (east - 1 > west OR NOT outline), true, east - 1, north, south - 1,
+        {peels["north"]}, false, north, {between},
+        {peels["south"]} AND (south - 1 > north OR NOT outline), false, south - 1, {between}
+    ) AS (peeled, upright, line, start, stop)"""
+    runs = rings.selectExpr(*windows.columns, "outline", "up", sides)
+    return runs.where("peeled AND start <= stop").drop("peeled")
+
+
 def _under_centres(keys: DataFrame, areas: DataFrame, size: int) -> DataFrame:
     """Each area with those of the keys that lie under its ``size`` by ``size`` cell centres."""
 
@@ -162,7 +208,7 @@ def _under_centres(keys: DataFrame, areas: DataFrame, size: int) -> DataFrame:
 def _under_areas(keys: DataFrame, areas: DataFrame) -> DataFrame:
     boxes = areas.select("*", F.inline(F.array(extent_to_keys("extent", "zoom"))))
     boxes = boxes.where("col_min IS NOT NULL")
-    return points_in_boxes(keys, boxes, LEVEL_KEY, "tile_col", "tile_row", KEY_BOUNDS)
+    return points_in_boxes(keys, boxes, LEVEL_KEY, "tile_col", "tile_row", KEY_BOUNDS, "points")
 
 
 def _cells_inside() -> Column:

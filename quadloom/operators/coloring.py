@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadloom.functions.color import palette_lookup, ramp_colors, ramp_lookup, render_png
-from quadloom.operators.joins import broadcast_if_small
+from quadloom.operators.joins import broadcast_if_small, collect_if_small
 from quadloom.operators.statistics import level_quantiles
 from quadloom.operators.tiles import distinct_tiles, first_bands
 from quadloom.schema import LEVEL_KEY, TILE_KEY
@@ -24,8 +24,11 @@ def with_palette(tiles: DataFrame, palettes: DataFrame, how: str = "left") -> Da
     """Add each layer's ``palette`` to its tiles, as the colour functions expect it."""
     entries = "sort_array(collect_set((value, rgba)))"
     palette = F.expr(f"struct({entries}.value AS values, {entries}.rgba AS colors) AS palette")
-    per_layer = palettes.groupBy("layer").agg(palette)
-    return tiles.join(broadcast_if_small(per_layer), "layer", how)
+    palettes = palettes.select("layer", "value", "rgba")
+    if (few := collect_if_small(palettes)) is None:
+        return tiles.join(palettes.groupBy("layer").agg(palette), "layer", how)
+    gathered = tiles.sparkSession.createDataFrame(few, palettes.schema.toNullable()).coalesce(1)
+    return tiles.join(F.broadcast(gathered.groupBy("layer").agg(palette)), "layer", how)
 
 
 def apply_color_map(tiles: DataFrame, palettes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from quadloom.operators.tiles import pack_tiles
-from quadloom.session import spread, task_count
+from quadloom.session import materialize, spread, task_count
 
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_COPY = 256
 
 _PORTIONS_PER_TASK = 8
+_SHIFTS = (*range(10), 12, 16, 31)
+_SQUARES_PER_WORD = 4
+_PROBES = (0, 6, 12, 18)
 _BUCKET = ("scale", "bucket_x", "bucket_y")
 
 
@@ -51,12 +55,16 @@ def broadcast_rows(df: DataFrame, table: pa.Table) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be hot to a table without cells: by broadcast, or else salted."""
     table = collect_if_small(lookup)
     if table is None:
-        return salted_join(rows, lookup, keys, how)
+        return salted_join(rows, lookup, keys, how, counts)
     return rows.join(broadcast_rows(lookup, table), list(keys), how)
 
 
@@ -72,7 +80,8 @@ def salted_join(
     The rows of a hot key are salted over as many copies of its partners as they need. ``rows``
     is read twice, unless ``counts`` already has the ``count`` of its rows for all frequent keys.
     """
-    hot = _hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys)
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    hot = broadcast_rows(counts.selectExpr(*keys, "0L AS copies"), hot_keys(counts, keys))
     partners = _replicate(other.join(hot, list(keys), "left")).hint("merge")
     return _salt(rows, hot, keys).join(partners, [*keys, "salt"], how).drop("salt")
 
@@ -82,15 +91,18 @@ def attach_tiles(
 ) -> DataFrame:
     """A ``salted_join`` of light ``work`` rows to the tile that each needs.
 
-    Tiles are shuffled once, packed and without repeats, and if few are in demand, only those.
-    ``work`` is read several times, so pass a table that is cheap to scan.
+    ``keys`` ends with a column and a row. Only the tiles in demand, or near them, are shuffled:
+    once, packed and without repeats. ``work`` is read several times, so pass a stored table.
     """
     payload = [F.first(name).alias(name) for name in tiles.columns if name not in keys]
-    copies = _copies_needed(work, keys, ROWS_PER_COPY)
+    counts = work.groupBy(*keys).count()
+    most = _PORTIONS_PER_TASK * task_count(work.sparkSession)
+    copies = counts.selectExpr(*keys, f"least(ceil(count / {ROWS_PER_COPY}), {most}) AS copies")
     table = collect_if_small(copies)
     if table is None:
-        copies = _hot_keys(work.groupBy(*keys).count(), keys)
-        tiles = tiles.join(copies, list(keys), "left")
+        counts = materialize(counts)
+        copies = broadcast_rows(copies, hot_keys(counts, keys))
+        tiles = split_near(tiles, counts, keys)[0].join(copies, list(keys), "left")
     else:
         copies = broadcast_rows(copies, table)
         tiles = tiles.join(copies, list(keys))
@@ -99,24 +111,64 @@ def attach_tiles(
     return _salt(work, copies, keys).join(partners, [*keys, "salt"], how).drop("salt")
 
 
+def split_near(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows that may have one of the ``wanted`` keys, and all the others.
+
+    ``keys`` ends with a column and a row. However many are wanted, they fit a Bloom filter of one
+    word per broadcast row, because they are coarsened to ever larger squares until they do. Their
+    bounds also reach the scan. ``wanted`` is read twice.
+    """
+    *group, col, row = keys
+
+    def square(shift: int) -> str:
+        return f"xxhash64({', '.join(group)}, bigint({col}) >> {shift}, bigint({row}) >> {shift})"
+
+    squares, lowest, highest = wanted.agg(
+        F.array(*(F.expr(f"approx_count_distinct({square(shift)})") for shift in _SHIFTS)),
+        F.struct(*map(F.min, keys)),
+        F.struct(*map(F.max, keys)),
+    ).first()
+    room = max(_SQUARES_PER_WORD * BROADCAST_ROWS, squares[-1])
+    shift, count = next(choice for choice in zip(_SHIFTS, squares) if choice[1] <= room)
+    word = F.expr(f"({square(shift)} >>> 24) % {max(1, min(count, BROADCAST_ROWS))}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({square(shift)} >> {at} & 63))" for at in _PROBES))
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("filter_word"), "left")
+    near = F.col("filter_bits").bitwiseAND(bits) == bits
+    for name, low, high in zip(keys, lowest, highest):
+        near &= F.col(name).between(F.lit(low), F.lit(high))
+    sides = near, ~F.coalesce(near, F.lit(False))
+    return tuple(probed.where(side).drop(*words.columns) for side in sides)
+
+
 def points_in_boxes(
-    points: DataFrame, boxes: DataFrame, on: Sequence[str], x: str, y: str, box: Sequence[str]
+    points: DataFrame,
+    boxes: DataFrame,
+    on: Sequence[str],
+    x: str,
+    y: str,
+    box: Sequence[str],
+    crowded: Literal["points", "boxes"] = "boxes",
 ) -> DataFrame:
     """Join points to the boxes that hold them, edges included, and that agree in ``on``.
 
     ``box`` names the columns with a box's least x, greatest x, least y and greatest y. Each box
     is filed under the few buckets it touches in a grid as coarse as itself, and each point probes
-    one bucket per grid in use. A box of any size therefore costs the same few rows. Both sides are
-    shuffled afresh, so adaptive execution splits a crowded bucket. ``boxes`` is read twice.
+    one bucket per grid in use. A box of any size therefore costs the same few rows. The side that
+    can be ``crowded`` into one bucket stays where it is or is salted. Both are read several times.
     """
     sized = _with_scale(boxes, box)
     scales = broadcast_if_small(sized.select(*on, "scale").distinct())
     probes = points.join(scales, list(on)).selectExpr(
         "*", f"{_bucket(x)} AS bucket_x", f"{_bucket(y)} AS bucket_y"
     )
+    filed = _in_buckets(sized, box)
+    sides = (probes, filed) if crowded == "points" else (filed, probes)
     x0, x1, y0, y1 = box
     return (
-        probes.join(_in_buckets(sized, box), [*on, *_BUCKET])
+        lookup_join(*sides, [*on, *_BUCKET])
         .where(f"{x} >= {x0} AND {x} <= {x1} AND {y} >= {y0} AND {y} <= {y1}")
         .drop(*_BUCKET)
     )
@@ -145,22 +197,15 @@ def overlapping_extents(boxes: DataFrame, on: Sequence[str], identity: str) -> D
     return pairs.selectExpr(*on, "least(a, b) AS a", "greatest(a, b) AS b")
 
 
-def _copies_needed(rows: DataFrame, keys: Sequence[str], rows_per_copy: int) -> DataFrame:
-    most = _PORTIONS_PER_TASK * task_count(rows.sparkSession)
-    copies = f"least(ceil(count(*) / {rows_per_copy}), {most}) AS copies"
-    return rows.groupBy(*keys).agg(F.expr(copies))
-
-
-def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose ``count`` calls for several ``copies``, for broadcast.
+def hot_keys(counts: DataFrame, keys: Sequence[str]) -> pa.Table:
+    """The keys whose ``count`` calls for several ``copies``.
 
     Such a key has a sizeable portion of a task's rows, so there can be only a few per task.
     """
     portions = _PORTIONS_PER_TASK * task_count(counts.sparkSession)
     portion = F.greatest(counts.select(F.sum("count")).scalar() / portions, F.lit(ROWS_PER_COPY))
     copies = F.ceil(F.col("count") / portion).alias("copies")
-    hot = counts.select(*keys, copies).where("copies > 1")
-    return broadcast_rows(hot, hot.toArrow())
+    return counts.select(*keys, copies).where("copies > 1").toArrow()
 
 
 def _bytes_of(value: str, kind: DataType) -> str:

@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadloom.batches import tile_udf
 from quadloom.functions.grid import in_grid, zorder_key
-from quadloom.operators.joins import attach_tiles, broadcast_if_small
+from quadloom.operators.joins import (
+    attach_tiles,
+    broadcast_if_small,
+    broadcast_rows,
+    collect_if_small,
+    lookup_join,
+    split_near,
+)
+from quadloom.operators.tiles import pack_tiles
 from quadloom.raster.tile import Tile
 from quadloom.schema import LEVEL_KEY, PACKED_TILE, TILE_KEY
 from quadloom.session import materialize
 
+_PUSHED_RANGES = 32
+# Many keys are summed up by their runs of Z-order within the 4,096 blocks of each zoom.
+_BLOCK_BITS = 12
+
 
 def lookup_tile(tiles: DataFrame, *, layer: str, zoom: int, col: int, row: int) -> DataFrame:
     """The one tile at a key, or no row. The key is pushed down to the scan."""
@@ -24,8 +38,44 @@ def lookup_tile(tiles: DataFrame, *, layer: str, zoom: int, col: int, row: int)
 
 
 def tiles_at(tiles: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``tiles`` at any of the distinct ``keys``; with few keys, no tile is shuffled."""
-    return tiles.join(broadcast_if_small(keys.select(TILE_KEY)), TILE_KEY, "left_semi")
+    """The rows of ``tiles`` at any of the distinct ``keys``; see ``WantedKeys``."""
+    return WantedKeys(keys).pick(tiles)
+
+
+class WantedKeys:
+    """Distinct tile keys, measured once in order to pick their rows from a tile table.
+
+    Few keys are broadcast, and no tile is shuffled. With more, only the tiles near them are. A
+    table in Z-order is also filtered by ranges of its ``zkey``, so most row groups are never read.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._keys = keys.select(*TILE_KEY, zorder_key("tile_col", "tile_row").alias("zkey"))
+        self._few = collect_if_small(self._keys)
+        if self._few is None:
+            self._keys = materialize(self._keys)
+            block = F.expr(f"shiftright(zkey, greatest(2 * zoom - {_BLOCK_BITS}, 0)) AS block")
+            in_levels = self._keys.where(in_grid("zoom", "tile_col", "tile_row"))
+            blocks = in_levels.groupBy("zoom", block).agg(F.min("zkey"), F.max("zkey"))
+            self._runs = [row[2:] for row in blocks.collect()]
+        else:
+            self._runs = self._few["zkey"].drop_null().to_numpy().repeat(2)
+
+    def among(self, levels: Collection[tuple[str, int]]) -> set[tuple[str, int]]:
+        """Those of the levels in which a key is wanted."""
+        found = self._few
+        if found is None:
+            named = self._keys.where(F.col("layer").isin(*{layer for layer, _ in levels}))
+            found = named.select(LEVEL_KEY).distinct().toArrow()
+        return set(zip(*(found[name].to_pylist() for name in LEVEL_KEY))).intersection(levels)
+
+    def pick(self, tiles: DataFrame) -> DataFrame:
+        if "zkey" in tiles.columns:
+            tiles = tiles.where(_around(np.array(self._runs, np.int64).reshape(-1, 2)))
+        if self._few is not None:
+            return tiles.join(broadcast_rows(self._keys, self._few), TILE_KEY, "left_semi")
+        near, _ = split_near(tiles, self._keys, TILE_KEY)
+        return pack_tiles(near).join(self._keys.drop("zkey"), TILE_KEY)
 
 
 def lookup_tiles(tiles: DataFrame, requests: DataFrame) -> DataFrame:
@@ -63,12 +113,14 @@ def enlarge_ancestors(tiles: DataFrame, wanted: DataFrame) -> DataFrame:
     stored = materialize(stored_keys(tiles)).toDF("layer", "from_zoom", "from_col", "from_row")
     zooms = broadcast_if_small(stored.select("layer", "from_zoom").distinct())
     place = (f"tile_{axis} >> (zoom - from_zoom) AS from_{axis}" for axis in ("col", "row"))
-    nearest = (
+    above = (
         wanted.where(in_grid("zoom", "tile_col", "tile_row"))
         .join(zooms, "layer")
         .where("from_zoom <= zoom")
         .selectExpr("*", *place)
-        .join(stored, stored.columns, "left_semi")
+    )
+    nearest = (
+        lookup_join(above, stored, stored.columns)
         .groupBy(wanted.columns)
         .agg(*(F.max(name).alias(name) for name in ("from_zoom", "from_col", "from_row")))
         .where("from_zoom < zoom")
@@ -86,3 +138,15 @@ def enlarge_ancestors(tiles: DataFrame, wanted: DataFrame) -> DataFrame:
     return attach_tiles(materialize(nearest), ancestors, stored.columns).select(
         *wanted.columns, "from_zoom", enlarged.alias("tile")
     )
+
+
+def _around(runs: np.ndarray) -> str:
+    """A filter of a few ranges that hold all runs of first and last key, cut at the widest gaps."""
+    if not len(runs):
+        return "false"
+    firsts, lasts = np.sort(runs, axis=0).T
+    gaps = firsts[1:] - lasts[:-1]
+    cuts = np.sort(np.argsort(-gaps)[: _PUSHED_RANGES - 1])
+    cuts = cuts[gaps[cuts] > 1]
+    ranges = zip(firsts[[0, *cuts + 1]], lasts[[*cuts, -1]])
+    return " OR ".join(f"zkey BETWEEN {first} AND {last}" for first, last in ranges)

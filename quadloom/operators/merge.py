@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quadloom.batches import Row, columns_of, declare, map_groups, map_partitions
+from quadloom.operators.joins import broadcast_rows, hot_keys
 from quadloom.raster.fragment import Fragment, blend
 from quadloom.schema import EXTENT, ORIGIN, PACKED_TILE
-from quadloom.session import task_count
+from quadloom.session import materialize, task_count
 
 Cut = Callable[[Row], Iterable[tuple[tuple, Fragment]]]
 
@@ -23,13 +24,13 @@ _PILE_BYTES = 4 << 20
 _TASKS_PER_SALT = 256
 
 
-def mosaic(df: DataFrame, cut: Cut, keys: StructType) -> DataFrame:
+def mosaic(df: DataFrame, cut: Cut, keys: StructType, claims: DataFrame | None = None) -> DataFrame:
     """Cut each row into keyed fragments and merge them into one row per key.
 
     The result has the ``keys``, the ``tile`` and its ``origin`` and ``place``. See
     ``cut_fragments`` and ``merge_fragments``, the two halves of this.
     """
-    return merge_fragments(cut_fragments(df, cut, keys), keys.names)
+    return merge_fragments(cut_fragments(df, cut, keys), keys.names, claims)
 
 
 def cut_fragments(df: DataFrame, cut: Cut, keys: StructType) -> DataFrame:
@@ -58,13 +59,15 @@ def cut_fragments(df: DataFrame, cut: Cut, keys: StructType) -> DataFrame:
 
 
 def merge_fragments(
-    fragments: DataFrame, keys: Sequence[str], salts: int | None = None
+    fragments: DataFrame, keys: Sequence[str], claims: DataFrame | None = None
 ) -> DataFrame:
     """Merge rows of ``cut_fragments``, or earlier results of this function, by key.
 
-    Groups are streamed, so memory stays at a few tiles. With several ``salts``, a key's fragments
-    are first merged in that many groups. The default adds this step only on clusters so large
-    that even one fragment per task would overload the task that owns a hot key.
+    Groups are streamed, so memory stays at a few tiles, and fragments cross one shuffle. On a
+    large cluster even one fragment per task can overload the owner of a hot key. ``claims`` finds
+    such keys without cells: it has a row of keys for each fragment to expect. Only their fragments
+    are salted and merged in two steps. Fragments that cannot overlap need no claims, as a key has
+    no more of them than cells.
     """
 
     def merge_group(key: Row, rows: Iterator[Row]) -> Iterator[Row]:
@@ -74,11 +77,17 @@ def merge_fragments(
         yield key | pile.row()
 
     schema = columns_of(fragments, keys, _FRAGMENT_COLUMNS)
-    salts = salts or -(-task_count(fragments.sparkSession) // _TASKS_PER_SALT)
-    if salts > 1:
-        salted = fragments.withColumn("salt", F.expr(f"pmod(xxhash64(tile, origin), {salts})"))
-        fragments = map_groups(salted, [*keys, "salt"], merge_group, schema)
-    return map_groups(fragments, keys, merge_group, schema)
+    hot = _crowded_keys(claims, keys)
+    if hot is None:
+        return map_groups(fragments, keys, merge_group, schema)
+    salt = F.expr("pmod(xxhash64(tile, origin), copies)")
+    salted = fragments.join(hot, list(keys), "left").withColumn("salt", salt)
+    group = [*keys, "salt"]
+    merged = materialize(
+        map_groups(salted, group, merge_group, columns_of(salted, group, _FRAGMENT_COLUMNS))
+    )
+    finished = map_groups(merged.where("salt IS NOT NULL"), keys, merge_group, schema)
+    return merged.where("salt IS NULL").drop("salt").union(finished)
 
 
 def merge_tiles(fragments: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -92,7 +101,18 @@ def merge_tiles(fragments: DataFrame, keys: Sequence[str], order_by: Sequence[st
         yield tuple(row[name] for name in keys), Fragment(row["tile"], [rank])
 
     ranked = fragments.select(*keys, *order_by, "tile")
-    return mosaic(ranked, whole_tile, columns_of(fragments, keys)).select(*keys, "tile")
+    return mosaic(ranked, whole_tile, columns_of(ranked, keys), ranked).select(*keys, "tile")
+
+
+def _crowded_keys(claims: DataFrame | None, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that need several ``copies``, for broadcast; None if there are none."""
+    if claims is None or (tasks := task_count(claims.sparkSession)) <= _TASKS_PER_SALT:
+        return None
+    counts = claims.groupBy(*keys).count()
+    if not len(table := hot_keys(counts, keys)):
+        return None
+    hot = broadcast_rows(counts.withColumnRenamed("count", "copies"), table)
+    return hot.withColumn("copies", F.least("copies", F.lit(-(-tasks // _TASKS_PER_SALT))))
 
 
 class _Pile:

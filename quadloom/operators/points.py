@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quadloom.batches import tile_udf
 from quadloom.functions.crs import is_standard_crs, project_point
-from quadloom.operators.joins import attach_tiles, broadcast_if_small, points_in_boxes
+from quadloom.operators.joins import attach_tiles, broadcast_if_small, points_in_boxes, salted_join
 from quadloom.operators.metadata import chunk_footprints
 from quadloom.operators.tiles import band_count
 from quadloom.raster.tile import Tile
@@ -44,7 +44,7 @@ def sample_points(chunks: DataFrame, points: DataFrame, bands_needed: int = 1) -
         .where(" AND ".join(f"values[{band}] IS NOT NULL" for band in range(bands_needed)))
     )
     first = F.expr("min(struct(source_id, x, y, values)) AS first")
-    valued = hits.join(cells, [*CHUNK_KEY, "cell"])
+    valued = salted_join(hits, cells, [*CHUNK_KEY, "cell"])
     return valued.groupBy("point_id").agg(first).select("point_id", "first.*")
 
 
@@ -53,11 +53,11 @@ def _cells_under(footprints: DataFrame, points: DataFrame) -> DataFrame:
     systems = broadcast_if_small(footprints.select("layer", "crs").distinct())
     located = points.where(is_located()).select("point_id", "layer", "lon", "lat").distinct()
     at = project_point(F.col("lon"), F.col("lat"), F.lit(LON_LAT), F.col("crs"))
-    projected = located.join(systems, "layer").select("*", F.inline(F.array(at)))
+    projected = materialize(located.join(systems, "layer").select("*", F.inline(F.array(at))))
     width, height = "(extent.xmax - extent.xmin) / n_cols", "(extent.ymax - extent.ymin) / n_rows"
     box = [f"(extent.xmin - {width})", "extent.xmax", "extent.ymin", f"(extent.ymax + {height})"]
     return (
-        points_in_boxes(projected, footprints, ["layer", "crs"], "x", "y", box)
+        points_in_boxes(projected, footprints, ["layer", "crs"], "x", "y", box, "points")
         .selectExpr(
             "*",
             f"floor(try_divide(x - extent.xmin, {width}) + {EDGE_TOLERANCE}) AS col",

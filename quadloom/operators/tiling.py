@@ -15,7 +15,7 @@ from quadloom.functions.grid import (
     key_count,
 )
 from quadloom.operators.borders import pad_chunks
-from quadloom.operators.joins import attach_tiles, broadcast_if_small, points_in_boxes
+from quadloom.operators.joins import attach_tiles, points_in_boxes
 from quadloom.operators.merge import mosaic
 from quadloom.operators.metadata import chunk_footprints
 from quadloom.operators.tiles import first_bands, is_proper_extent, pack_tiles, sound_chunks
@@ -36,6 +36,7 @@ from quadloom.schema import (
 from quadloom.session import materialize, spread
 
 TILES_PER_PART = 256
+_CLAIMED_SIDE = 256
 
 
 def tile_to_layout(
@@ -76,7 +77,8 @@ def tile_to_layout(
     sound = sound_chunks(placed).select(*CHUNK_KEY, *needed)
     sound = sound if all_bands else first_bands(sound)
     parts = split_work(pad_chunks(sound, halo) if halo else sound, key_count("bounds"), placed)
-    return mosaic(parts, cut_covered, declare(TILE_KEY_TYPES)).select(*TILE_KEY, "tile")
+    claims = claimed_keys(placed.where(is_proper_extent()))
+    return mosaic(parts, cut_covered, declare(TILE_KEY_TYPES), claims).select(*TILE_KEY, "tile")
 
 
 def cut_tiles(
@@ -89,15 +91,36 @@ def cut_tiles(
 
     Keys are matched to chunks before any cell is touched, so the work follows the number of
     wanted tiles, not the size of their levels. A key that no Web Mercator chunk of its layer
-    covers gives no row. ``keys`` is read twice and should hold each key once. Passing the
-    materialised ``chunk_footprints`` saves one pass over the chunks.
+    covers gives no row. ``keys`` is read several times and should hold each key once. Passing
+    the ``stored_footprints`` saves one pass over the chunks.
     """
     if footprints is None:
-        footprints = materialize(chunk_footprints(chunks))
+        footprints = stored_footprints(chunks)
+    work = materialize(chunks_under(footprints, keys, tile_size))
+
+    def cut_wanted(row: Row):
+        patch = Patch.of_chunk(row["tile"], row["extent"], WebMercator())
+        grid = Grid.for_zoom(row["zoom"], tile_size)
+        tile = patch.tile(grid, "nearest", row["tile_col"], row["tile_row"])
+        yield tuple(row[name] for name in TILE_KEY), Fragment(tile, [(row["source_id"],)])
+
+    sources = attach_tiles(work, chunks.select(*CHUNK_KEY, "extent", "tile"), CHUNK_KEY)
+    return mosaic(sources, cut_wanted, declare(TILE_KEY_TYPES), work).select(*TILE_KEY, "tile")
+
+
+def stored_footprints(chunks: DataFrame) -> DataFrame:
+    """``chunk_footprints`` as a stored table with a part for every task."""
+    shapes = chunks.withColumn("tile", F.struct("tile.cols", "tile.rows", "tile.cell_type"))
+    return materialize(chunk_footprints(spread(shapes, *CHUNK_KEY)))
+
+
+def chunks_under(footprints: DataFrame, keys: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Each of the distinct ``keys`` with the Web Mercator chunks that cutting it needs."""
     bounds = F.inline(F.array(extent_to_keys("extent", "zoom")))
+    zooms = keys.agg(F.collect_set("zoom")).first()[0]
     boxes = (
-        spread(footprints.where(F.col("crs") == WEB_MERCATOR), *CHUNK_KEY)
-        .join(broadcast_if_small(keys.select(LEVEL_KEY).distinct()), "layer")
+        footprints.where(F.col("crs") == WEB_MERCATOR)
+        .withColumn("zoom", F.explode(F.lit(zooms).cast("array<int>")))
         .select(*LEVEL_KEY, *CHUNK_KEY, bounds, _holds_centre(tile_size).alias("sampled"))
         .where("col_min IS NOT NULL")
     )
@@ -107,16 +130,21 @@ def cut_tiles(
     # At coarse zooms most chunks fall between cell centres. One of those is enough to make the
     # tile exist, so a tile over a whole layer does not read the whole layer's cells.
     needed = matches.groupBy(*TILE_KEY, F.expr("if(sampled, chunk, NULL)"))
-    work = materialize(needed.agg(F.min("chunk").alias("chunk")).select(*TILE_KEY, "chunk.*"))
+    return needed.agg(F.min("chunk").alias("chunk")).select(*TILE_KEY, "chunk.*")
 
-    def cut_wanted(row: Row):
-        patch = Patch.of_chunk(row["tile"], row["extent"], WebMercator())
-        grid = Grid.for_zoom(row["zoom"], tile_size)
-        tile = patch.tile(grid, "nearest", row["tile_col"], row["tile_row"])
-        yield tuple(row[name] for name in TILE_KEY), Fragment(tile, [(row["source_id"],)])
 
-    sources = attach_tiles(work, chunks.select(*CHUNK_KEY, "extent", "tile"), CHUNK_KEY)
-    return mosaic(sources, cut_wanted, declare(TILE_KEY_TYPES)).select(*TILE_KEY, "tile")
+def claimed_keys(pieces: DataFrame) -> DataFrame:
+    """The keys that pieces with a level and key ``bounds`` will send fragments to.
+
+    This only serves to find hot keys, so a vast piece is represented by its north-west.
+    """
+
+    def along(axis: str) -> str:
+        first = f"bounds.{axis}_min"
+        last = f"least(bounds.{axis}_max, {first} + {_CLAIMED_SIDE})"
+        return f"explode(sequence({first}, {last})) AS tile_{axis}"
+
+    return pieces.selectExpr("*", along("col")).selectExpr(*LEVEL_KEY, "tile_col", along("row"))
 
 
 def split_work(chunks: DataFrame, tile_count: Column, probed: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from quadloom.operators.tiles import (
 from quadloom.operators.tiling import tile_to_layout
 from quadloom.operators.updates import rejected_updates, update_fragments, valid_updates
 from quadloom.schema import ORIGIN, TILE_KEY
-from quadloom.session import materialize, temporary_tables
+from quadloom.session import keep, materialize, temporary_tables
 from quadloom.sources.catalog import Catalog
 from quadloom.sources.outputs import publish
 
@@ -44,12 +44,18 @@ def store_pyramid(catalog: Catalog, base: DataFrame, method: str = "bilinear") -
 def merge_with_stored(catalog: Catalog, fragments: DataFrame) -> DataFrame:
     """What each key of the fragments becomes once they are merged with its stored tile.
 
-    A tile that was stored without an ``origin`` yields to every fragment.
+    A tile that was stored without an ``origin`` yields to every fragment. ``fragments`` is read
+    several times, so pass a stored table.
     """
-    fragments = materialize(fragments)
     origin = F.coalesce("origin", _ranked(_LAST_RANK))
     stored = catalog.fetch(fragments).withColumn("origin", origin)
-    return merge_fragments(fragments.unionByName(stored, allowMissingColumns=True), TILE_KEY)
+    both = fragments.unionByName(stored, allowMissingColumns=True)
+    return merge_fragments(both, TILE_KEY, claims=fragments)
+
+
+def updated_tiles(catalog: Catalog, updates: DataFrame) -> DataFrame:
+    """What each key of some valid updates becomes."""
+    return merge_with_stored(catalog, materialize(update_fragments(updates)))
 
 
 def apply_updates(catalog: Catalog, updates: DataFrame) -> None:
@@ -59,7 +65,7 @@ def apply_updates(catalog: Catalog, updates: DataFrame) -> None:
     """
     updates = _screen_updates(catalog, updates)
     with temporary_tables(catalog.spark):
-        catalog.amend(merge_with_stored(catalog, update_fragments(updates)))
+        catalog.amend(updated_tiles(catalog, updates))
 
 
 def refresh_pyramid(
@@ -73,7 +79,7 @@ def refresh_pyramid(
     updates = _screen_updates(catalog, updates.where(F.col("zoom") == zoom))
     stale = materialize(ancestor_keys(updates))
     with temporary_tables(catalog.spark):
-        changed = materialize(merge_with_stored(catalog, update_fragments(updates)).drop("place"))
+        changed = materialize(updated_tiles(catalog, updates).drop("place"))
         affected = stale.union(changed.select(TILE_KEY))
         untouched = catalog.fetch(child_keys(stale).join(affected, TILE_KEY, "left_anti"))
         sources = changed.unionByName(materialize(untouched)).where("tile.cols IS NOT NULL")
@@ -95,13 +101,16 @@ def append_imagery(catalog: Catalog, chunks: DataFrame) -> DataFrame:
     same_bands = band_count(chunks) == F.col("level.band_count")
     fitting = F.when(F.expr("tile.cell_type = level.cell_type") & same_bands, F.col("tile"))
     matched = chunks.join(broadcast_if_small(finest), "layer").withColumn("tile", fitting)
-    fresh = materialize(without_blanks(tile_to_layout(matched, "level.zoom", "level.tile_size")))
-    stored = catalog.fetch(fresh).where("tile IS NOT NULL")
-    above = fresh.withColumn("origin", _ranked(_FIRST_RANK))
-    below = stored.withColumn("origin", _ranked(_LAST_RANK))
-    catalog.amend(merge_fragments(above.unionByName(below), TILE_KEY).drop("origin"))
-    updated = stored.select(*TILE_KEY, F.lit("updated").alias("change"))
-    return fresh.select(TILE_KEY).join(updated, TILE_KEY, "left").fillna({"change": "inserted"})
+    with temporary_tables(catalog.spark):
+        tiles = tile_to_layout(matched, "level.zoom", "level.tile_size")
+        fresh = materialize(without_blanks(tiles))
+        stored = catalog.fetch(fresh).where("tile IS NOT NULL")
+        above = fresh.withColumn("origin", _ranked(_FIRST_RANK))
+        below = stored.withColumn("origin", _ranked(_LAST_RANK))
+        catalog.amend(merge_fragments(above.unionByName(below), TILE_KEY).drop("origin"))
+        updated = stored.select(*TILE_KEY, F.lit("updated").alias("change"))
+        changes = fresh.select(TILE_KEY).join(updated, TILE_KEY, "left")
+        return keep(changes.fillna({"change": "inserted"}))
 
 
 def _screen_updates(catalog: Catalog, updates: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from quadloom.operators.updates import count_updates, valid_updates
 from quadloom.plans import maintenance
 from quadloom.plans.serving import preview_level
 from quadloom.queries.inputs import load_tiles, output_folder
-from quadloom.schema import LEVEL_KEY, TILE_KEY
+from quadloom.schema import KEY_BOUNDS, LEVEL_KEY, TILE_KEY
 from quadloom.session import materialize, temporary_tables
 from quadloom.sources.catalog import Catalog
 from quadloom.sources.tables import load_table
+from quadloom.sources.windows import KeyRange
 
 _SUMS = ("n", "total", "weighted")
 
@@ -40,13 +41,30 @@ def catalog_read_preview(spark: SparkSession, tables: str, output: str | None =
     folder = output_folder(spark, output, "catalog")
     declared = load_table(spark, tables, "catalog_attributes")
     Catalog(spark, folder).restore(distinct_tiles(load_tiles(spark, tables)), declared)
-    return preview_level(Catalog(spark, folder), 14, storage.child(folder, "previews")).selectExpr(
+    catalog = Catalog(spark, folder)
+    layers = [layer for layer, _ in catalog.levels(zoom=14)]
+    return preview_level(catalog, 14, storage.child(folder, "previews"), layers).selectExpr(
         "layer", "header.key_type", "header.value_type",
         "concat_ws(',', names) AS attribute_names",
         "tiles", "tile_col", "tile_row", "path", "color_sum", "color_weighted AS weighted",
     )
 
 
+def read_catalog_window(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Store all tiles, reopen the catalog, and read back only the middle of each level.
+
+    The middle leaves out a quarter of the level's columns and rows on every side.
+    """
+    catalog = Catalog(spark, copy_catalog(spark, tables, output).folder)
+    windows = {}
+    for level, metadata in catalog.metadata().items():
+        west, east, north, south = (metadata[name] for name in KEY_BOUNDS)
+        cols, rows = (east - west + 1) // 4, (south - north + 1) // 4
+        windows[level] = KeyRange(west + cols, east - cols, north + rows, south - rows)
+    bands = checksum_bands(catalog.read_windows(windows), *TILE_KEY, "metadata.*")
+    return bands.select(*TILE_KEY, "band", *KEY_BOUNDS, *_SUMS)
+
+
 def read_layer_level(
     spark: SparkSession, tables: str, layers: list[str] | None = None, zoom: int = 14
 ) -> DataFrame:
@@ -99,8 +117,8 @@ def build_pyramid(spark: SparkSession, tables: str, output: str | None = None) -
     """Derive and store every zoom below each layer's finest level, and report those tiles."""
     catalog = Catalog(spark, output_folder(spark, output, "catalog"))
     with temporary_tables(spark):
-        tiles = materialize(pack_tiles(load_tiles(spark, tables)))
-        catalog.write(pyramid.build_pyramid(pyramid.finest_levels(tiles)))
+        finest = materialize(pack_tiles(pyramid.finest_levels(load_tiles(spark, tables))))
+        catalog.write(pyramid.build_pyramid(finest))
     return checksum_bands(catalog.read(), *TILE_KEY)
 
 

@@ -119,6 +119,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return write_and_read(df, storage.child(parent, f"table-{uuid.uuid4().hex}"))
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """``materialize`` a result that is to outlive the ``temporary_tables`` it was made from."""
+    return write_and_read(df, scratch_folder(df.sparkSession, "result"))
+
+
 def write_and_read(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to a new Parquet folder and return a scan of it."""
     df.write.parquet(folder)

@@ -12,15 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quadloom import storage
 from quadloom.functions.cells import wrap_overflow
 from quadloom.functions.grid import TILE_SPAN_SQL, zorder_key
-from quadloom.operators.joins import broadcast_if_small, broadcast_rows, collect_if_small
+from quadloom.operators.attributes import level_metadata
+from quadloom.operators.joins import broadcast_rows, collect_if_small, split_near
+from quadloom.operators.lookup import WantedKeys
 from quadloom.operators.tiles import pack_tiles
 from quadloom.schema import (
     HALF_WORLD,
@@ -34,6 +36,7 @@ from quadloom.schema import (
 )
 from quadloom.session import prepare, qualify, task_count
 from quadloom.sources.outputs import latest_version, next_version, publish
+from quadloom.sources.windows import Extent, KeyRange
 
 _ROW = [*TILE_KEY, "zkey", "tile", "origin"]
 _TILE_COLUMNS = f"{TILE_KEY_TYPES}, zkey bigint, tile {PACKED_TILE}, origin {ORIGIN}, version int"
@@ -46,7 +49,9 @@ _SHAPE = (
 _FOLDER = "url_decode(replace(regexp_extract(min(file_path), '.*/(version=.*)/'), '+', '%2B'))"
 
 _ROW_GROUP_BYTES = 16 << 20
-_PUSHED_RANGES = 32
+
+# A layer and a zoom.
+Level = tuple[str, int]
 
 
 class LevelNotStored(LookupError):
@@ -63,14 +68,19 @@ class Catalog:
         self._level_table = storage.child(self.folder, "levels")
         self._known: tuple[str | None, dict] = None, {}
 
-    def levels(self) -> list[tuple[str, int]]:
-        """The layer and zoom of every level."""
-        return sorted(self._tile_folders())
+    def levels(self, zoom: int | None = None) -> list[Level]:
+        """The layer and zoom of every level with tiles, or of those at one zoom."""
+        stored = (level for level, names in self._tile_folders().items() if names)
+        return sorted(level for level in stored if zoom in (None, level[1]))
 
-    def finest_levels(self) -> list[tuple[str, int]]:
+    def finest_levels(self) -> list[Level]:
         """Each layer with the highest zoom at which tiles were stored."""
-        stored = sorted(level for level, names in self._tile_folders().items() if names)
-        return list(dict(stored).items())
+        return list(dict(self.levels()).items())
+
+    def metadata(self) -> dict[Level, dict]:
+        """The ``metadata`` attribute of each level that has a readable one."""
+        rows = level_metadata(self.attributes()).where("metadata IS NOT NULL").collect()
+        return {(row.layer, row.zoom): row.metadata.asDict(recursive=True) for row in rows}
 
     def attributes(self) -> DataFrame:
         """One row per level and attribute ``name``, with its JSON ``value``."""
@@ -81,36 +91,61 @@ class Catalog:
     ) -> DataFrame:
         """The tiles of some layers, or of all, at one zoom or at all.
 
-        Only the folders of those levels are listed and scanned. Naming a layer that is not
-        stored at that zoom raises ``LevelNotStored``.
+        Only the folders of those levels are listed and scanned. ``LevelNotStored`` is raised for a
+        named layer without tiles at that zoom, whatever attributes it has, and for a zoom at which
+        a catalog with tiles has none.
         """
-        levels = [level for level in self.levels() if zoom in (None, level[1])]
+        levels = self.levels(zoom)
+        where = f"in {self.folder}" if zoom is None else f"at zoom {zoom} in {self.folder}"
         if layers is not None:
             if absent := set(layers) - {name for name, _ in levels}:
-                where = f"in {self.folder}" if zoom is None else f"at zoom {zoom} in {self.folder}"
                 raise LevelNotStored(f"layer {min(absent)!r} is not stored {where}")
             levels = [level for level in levels if level[0] in layers]
+        elif self.levels() and not levels:
+            raise LevelNotStored(f"no layer is stored {where}")
         return self.read_levels(levels, origins)
 
-    def read_levels(self, levels: Collection[tuple[str, int]], origins: bool = False) -> DataFrame:
+    def read_levels(self, levels: Collection[Level], origins: bool = False) -> DataFrame:
         """The tiles of the given stored levels, with their ``zkey`` and optionally ``origin``."""
+        if absent := set(levels).difference(self.levels()):
+            layer, zoom = min(absent)
+            raise LevelNotStored(f"layer {layer!r} is not stored at zoom {zoom} in {self.folder}")
         tiles = self._current_rows(levels).where("tile.cols IS NOT NULL")
         return tiles if origins else tiles.drop("origin")
 
+    def read_window(self, layer: str, zoom: int, window: KeyRange | Extent) -> DataFrame:
+        """The whole tiles of one level in a range of keys or under an extent."""
+        return self.read_windows({(layer, zoom): window})
+
+    def read_windows(self, windows: Mapping[Level, KeyRange | Extent]) -> DataFrame:
+        """The tiles in one window of each level, with its ``metadata`` narrowed to that window.
+
+        The key ranges reach the scan, and Z-order keeps the tiles of a row group together, so only
+        row groups that touch a window are read. A level without tiles raises ``LevelNotStored``.
+        """
+        tiles, declared = self.read_levels(windows), self.metadata()
+        tests, narrowed = [F.lit(False)], []
+        for (layer, zoom), window in windows.items():
+            keys = window.keys(zoom) if isinstance(window, Extent) else window
+            tests.append((F.col("layer") == layer) & F.expr(f"zoom = {zoom} AND {keys.sql()}"))
+            metadata = declared.get((layer, zoom), {})
+            keys = keys.within(*map(metadata.get, KEY_BOUNDS))
+            metadata |= keys._asdict() | {"extent": keys.extent(zoom)._asdict()}
+            narrowed.append({"layer": layer, "zoom": zoom, "metadata": metadata})
+        while len(tests) > 1:
+            tests = [*tests[2:], tests[0] | tests[1]]
+        described = level_metadata(self.attributes())
+        table = pa.Table.from_pylist(narrowed, to_arrow_schema(described.schema))
+        return tiles.where(tests[0]).join(broadcast_rows(described, table), LEVEL_KEY)
+
     def fetch(self, keys: DataFrame) -> DataFrame:
         """The stored rows at the given keys, with a null ``tile`` where one was deleted.
 
-        Few keys are turned into Z-order ranges, so that most row groups are never read.
+        Keys are turned into Z-order ranges, so that most row groups are never read.
         """
-        keys = keys.select(*TILE_KEY, zorder_key("tile_col", "tile_row").alias("zkey")).distinct()
-        few, folders = collect_if_small(keys), self._tile_folders()
-        if few is None:
-            levels, nearby = map(tuple, keys.select(LEVEL_KEY).distinct().collect()), "true"
-        else:
-            levels = set(zip(few["layer"].to_pylist(), few["zoom"].to_pylist()))
-            keys, nearby = broadcast_rows(keys, few), _around(few["zkey"])
-        rows = self._scan([name for level in levels for name in folders.get(level, [])])
-        return _newest(rows.where(nearby).join(keys, keys.columns, "left_semi"))
+        wanted, folders = WantedKeys(keys.select(TILE_KEY).distinct()), self._tile_folders()
+        rows = self._scan([name for level in wanted.among(folders) for name in folders[level]])
+        return _newest(wanted.pick(rows))
 
     def write(
         self, tiles: DataFrame, notes: Mapping[str, str] | None = None, wrap: bool = False
@@ -175,7 +210,7 @@ class Catalog:
         version = latest_version(self._level_table)
         return self.spark.read.schema(_LEVEL_COLUMNS).parquet(*filter(None, [version]))
 
-    def _tile_folders(self) -> dict[tuple[str, int], list[str]]:
+    def _tile_folders(self) -> dict[Level, list[str]]:
         """Each level's folders, oldest first. There are at most 31 levels per layer."""
         version = latest_version(self._level_table)
         if version != self._known[0]:
@@ -193,16 +228,20 @@ class Catalog:
             "coalesce(layer, '') AS layer", *_ROW[1:], "version", "_metadata.file_path"
         )
 
-    def _current_rows(self, levels: Collection[tuple[str, int]]) -> DataFrame:
+    def _current_rows(self, levels: Collection[Level]) -> DataFrame:
         """The levels' rows, less those that an amendment has replaced."""
         stored = self._tile_folders()
         rows = self._scan([name for level in levels for name in stored[level]])
         amendments = [name for level in levels for name in stored[level][1:]]
-        if amendments:
-            latest = self._scan(amendments).groupBy(TILE_KEY).agg(F.max("version").alias("latest"))
-            rows = rows.join(broadcast_if_small(latest), TILE_KEY, "left")
-            rows = rows.where("latest IS NULL OR version = latest")
-        return rows.select(_ROW)
+        if not amendments:
+            return rows.select(_ROW)
+        latest = self._scan(amendments).groupBy(TILE_KEY).agg(F.max("version").alias("latest"))
+        if (few := collect_if_small(latest)) is None:
+            rows, untouched = split_near(rows, latest, TILE_KEY)
+        else:
+            latest, untouched = broadcast_rows(latest, few), rows.where("false")
+        current = rows.join(latest, TILE_KEY, "left").where("latest IS NULL OR version = latest")
+        return current.select(_ROW).union(untouched.select(_ROW))
 
     def _commit(
         self,
@@ -271,11 +310,3 @@ def _describe_level(notes: Mapping[str, str], keep_attributes: bool) -> Column:
 def _newest(rows: DataFrame) -> DataFrame:
     newest = (F.max_by(name, "version").alias(name) for name in ("tile", "origin"))
     return rows.groupBy(TILE_KEY).agg(*newest)
-
-
-def _around(zkeys: pa.ChunkedArray) -> str:
-    """A filter of a few ranges that hold all the keys, split at the widest gaps between them."""
-    values = np.unique(zkeys.drop_null().to_numpy())
-    cuts = np.sort(np.argsort(np.diff(values))[::-1][: _PUSHED_RANGES - 1]) + 1
-    runs = [run for run in np.split(values, cuts) if run.size]
-    return " OR ".join(f"zkey BETWEEN {run[0]} AND {run[-1]}" for run in runs) or "false"

@@ -12,6 +12,7 @@ from quadloom.plans import maintenance
 from quadloom.schema import HALF_WORLD, TILE_KEY_TYPES
 from quadloom.sources.catalog import Catalog, LevelNotStored
 from quadloom.sources.outputs import read_published
+from quadloom.sources.windows import Extent, KeyRange
 from tests.support.rows import START, assert_same_tiles, chunk_rows, collect_tiles, table, tile_row
 
 
@@ -193,3 +194,27 @@ def test_appending_twice_changes_no_cell_and_widens_the_bounds(spark, catalog):
         assert [row.change for row in changes] == ["updated", second_tile]
         assert_same_tiles(collect_tiles(catalog.read()), expected)
         assert attribute(catalog, ("plain", 1), "metadata")["col_max"] == 1
+
+
+def test_a_level_with_only_attributes_is_not_stored(spark, catalog):
+    declared = [{"layer": "a", "zoom": zoom, "name": "header", "value": "{}"} for zoom in (0, 2)]
+    catalog.restore(filled(spark, ("a", 2, 0, 0, 1)), table(spark, "catalog_attributes", declared))
+    with pytest.raises(LevelNotStored, match="'a' is not stored at zoom 0"):
+        catalog.read(["a"], 0)
+    with pytest.raises(LevelNotStored, match="'a' is not stored at zoom 0"):
+        catalog.read_window("a", 0, KeyRange(0, 0, 0, 0))
+    with pytest.raises(LevelNotStored, match="at zoom 3"):
+        catalog.read(zoom=3)
+
+
+def test_a_window_is_pushed_into_the_scan_and_narrows_the_metadata(spark, catalog, capsys):
+    catalog.write(filled(spark, *(("a", 3, col, row, 1) for col, row in np.ndindex(6, 6))))
+    span = HALF_WORLD / 4
+    for window in (KeyRange(4, 7, 2, 3), Extent(0, 0, 9 * span, 2 * span)):
+        tiles = catalog.read_window("a", 3, window)
+        assert set(values(tiles)) == {("a", 3, col, row) for col in (4, 5) for row in (2, 3)}
+        metadata = tiles.first().metadata
+        assert metadata[-4:] == (4, 5, 2, 3)
+        assert metadata.extent == pytest.approx((0, 0, 2 * span, 2 * span))
+        tiles.explain("formatted")
+        assert "GreaterThanOrEqual(tile_col,4)" in capsys.readouterr().out

@@ -11,7 +11,7 @@ from quadloom.operators import joins, merge
 from quadloom.operators.lookup import lookup_tile, stored_keys
 from quadloom.operators.points import sample_points
 from quadloom.operators.tiles import sound_chunks
-from quadloom.queries import analysis, catalog, cells, coverage, rendering, requests
+from quadloom.queries import analysis, catalog, cells, coverage, rendering, requests, tiling
 from quadloom.queries.statements import load_statement
 from quadloom.raster.fragment import Fragment
 from quadloom.raster.tile import Tile
@@ -81,8 +81,9 @@ def test_a_lookup_is_pushed_down_and_keys_are_read_without_cells(spark, sample,
     assert "cells" not in plan_of(stored_keys(stored), capsys)
 
 
-@pytest.mark.parametrize("salts", [1, 4])
-def test_a_hot_key_leaves_each_task_as_one_fragment(spark, monkeypatch, salts):
+@pytest.mark.parametrize("tasks_per_salt", [8, 2])
+def test_a_hot_key_leaves_each_task_as_one_fragment(spark, monkeypatch, tasks_per_salt):
+    monkeypatch.setattr(merge, "_TASKS_PER_SALT", tasks_per_salt)
     monkeypatch.setattr(merge, "_COMBINER_BYTES", 6 << 20)
 
     def cut(row):
@@ -95,7 +96,8 @@ def test_a_hot_key_leaves_each_task_as_one_fragment(spark, monkeypatch, salts):
     rows = spark.range(0, 30_000, numPartitions=3)
     fragments = merge.cut_fragments(rows, cut, columns_of(rows, ["id"])).where("id < 2")
     assert fragments.where("id = -1").count() == 3
-    merged = collect_tiles(merge.merge_fragments(fragments, ["id"], salts), ["id"])
+    claims = rows.selectExpr("if(id % 3 = 0, -1, id) AS id")
+    merged = collect_tiles(merge.merge_fragments(fragments, ["id"], claims), ["id"])
     assert_same_tiles(merged, {(-1,): [0, 9, 6, 3], (1,): [None, 1, None, None]})
 
 
@@ -108,7 +110,8 @@ def test_work_on_a_hot_tile_or_without_a_key_is_spread(spark, monkeypatch, capsy
     attached = joins.attach_tiles(materialize(work), tiles, TILE_KEY, "left")
     assert attached.agg(F.count("*"), F.count("tile")).first() == (24_000, 12_000)
     assert max(partition_sizes(attached)) < 2 * 24_000 / 8
-    assert len(re.findall(r"\(\d+\) Exchange\n", plan_of(attached, capsys))) == 2
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput.*", plan_of(attached, capsys))
+    assert len([columns for columns in shuffled if "tile_col" in columns]) == 2
 
 
 def test_only_measured_small_tables_are_broadcast(spark, monkeypatch):
@@ -123,7 +126,11 @@ def test_only_measured_small_tables_are_broadcast(spark, monkeypatch):
     "query",
     [
         requests.serve_tiles_on_demand,
+        requests.serve_tiles_from_catalog,
         requests.serve_ancestor_tiles,
+        tiling.tile_to_layout,
+        tiling.resample_bilinear,
+        analysis.query_layer_by_extent,
         analysis.area_statistics,
         analysis.sample_points,
         catalog.upsert_tile_updates,
