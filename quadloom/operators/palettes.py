@@ -6,54 +6,53 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadloom.batches import Row, declare, map_partitions
-from quadloom.operators.joins import broadcast_if_small
+from quadloom.batches import Row, columns_of, declare, map_partitions
 from quadloom.operators.statistics import pool_values
 from quadloom.operators.tiles import distinct_tiles, first_bands
-from quadloom.raster.clustering import cluster_colors
+from quadloom.raster.clustering import cluster_colors, squared_distances
 from quadloom.raster.pixels import channel_levels
 from quadloom.raster.tile import Tile
 from quadloom.schema import TILE_KEY
-from quadloom.session import materialize, spread
+from quadloom.session import materialize, temporary_tables
 
-SUMMARY_COLORS = 8192
+_SEEDING_PASSES = 3
+_CANDIDATES_PER_ENTRY = 16
+_ENTRIES = (
+    "layer string, entry int, red int, green int, blue int, cells bigint, squared_error bigint"
+)
 
-_CHANNEL_SHIFTS = {"red": 16, "green": 8, "blue": 0}
-# Masks that drop the lowest 0 to 4 bits of each channel; the last leaves 4,096 cubes.
-_CUBE_MASKS = [(0xFF << bits & 0xFF) * 0x010101 for bits in range(5)]
+# Each layer's colours, as rows of red, green and blue.
+Colors = dict[str, np.ndarray]
 
 
 def learn_palettes(tiles: DataFrame, size: int = 16) -> DataFrame:
     """Up to ``size`` colours per layer with three or more bands, chosen by k-means.
 
     Each ``entry`` has its ``red``, ``green`` and ``blue``, the number of ``cells`` nearest to it
-    and their ``squared_error``. Cells are counted by colour in one pass. The colours are fitted
-    to a bounded summary of those counts, and then measured against the full counts.
+    and their ``squared_error``. Cells are counted by colour in one pass. Seeding and Lloyd's steps
+    are aggregations over all those counts, and a layer takes steps until its error stops falling.
     """
-    counts = materialize(color_counts(tiles))
-
-    def fit(summary: pa.Table) -> pa.Table:
-        summary = summary.sort_by("rgb")
-        colors = summary["rgb"].to_numpy()[:, None] >> [16, 8, 0] & 255
-        centres = cluster_colors(colors, summary["cells"].to_numpy(), size)
-        packed = centres @ [1 << 16, 1 << 8, 1]
-        return pa.table({"layer": summary["layer"][:1], "palette": [packed]})
-
-    by_layer = spread(_summarize(counts), "layer").groupBy("layer")
-    fitted = broadcast_if_small(by_layer.applyInArrow(fit, "layer string, palette array<bigint>"))
-    scores = ", ".join(f"{_distance(entry)} * {size} + {entry}" for entry in range(size))
-    nearest = counts.join(fitted, "layer").withColumn("best", F.expr(f"least(NULL, {scores})"))
-    entries = nearest.selectExpr(
-        "layer", "cells", "best", f"int(best % {size}) AS entry", "palette[entry] AS rgb"
-    )
-    measured = entries.groupBy("layer", "entry", "rgb").agg(
-        F.sum("cells").alias("cells"), F.expr(f"sum(cells * (best div {size})) AS squared_error")
-    )
-    channels = (f"int((rgb >> {bits}) & 255) AS {name}" for name, bits in _CHANNEL_SHIFTS.items())
-    return measured.selectExpr("layer", "entry", *channels, "cells", "squared_error")
+    settled, errors = [], {}
+    with temporary_tables(tiles.sparkSession):
+        counts = materialize(color_counts(tiles))
+        moving = _seed(counts, size)
+        while moving:
+            for layer, (cells, error, sums, worst) in _measure(counts, moving).items():
+                colors = moving.pop(layer)
+                moved = colors.copy()
+                if cells.all():
+                    moved = (2 * sums + cells[:, None]) // (2 * cells[:, None])
+                    if np.array_equal(moved, colors) or errors.get(layer) == error.sum():
+                        entries = np.column_stack([colors, cells, error]).tolist()
+                        settled += [(layer, entry, *row) for entry, row in enumerate(entries)]
+                        continue
+                else:
+                    moved[cells.argmin()] = worst[error.argmax()]
+                moving[layer], errors[layer] = moved[np.lexsort(moved.T[::-1])], error.sum()
+    return tiles.sparkSession.createDataFrame(settled, _ENTRIES)
 
 
 def as_palette_table(learned: DataFrame) -> DataFrame:
@@ -80,27 +79,62 @@ def color_counts(tiles: DataFrame) -> DataFrame:
     return by_color.agg(F.sum("cells").alias("cells"))
 
 
-def _distance(entry: int) -> str:
-    """SQL for the squared distance from ``rgb`` to an entry of ``palette``, null without one."""
-    steps = (
-        f"(((rgb >> {bits}) & 255) - ((get(palette, {entry}) >> {bits}) & 255))"
-        for bits in _CHANNEL_SHIFTS.values()
-    )
-    return "(" + " + ".join(f"{step} * {step}" for step in steps) + ")"
+def _seed(counts: DataFrame, size: int) -> Colors:
+    """Starting colours by k-means|| (Bahmani and others, 2012).
 
+    Each pass draws candidates in proportion to the error that the earlier ones leave. They are
+    then weighed by the cells nearest to them and clustered.
+    """
+    candidates: Colors = {}
+    for number in range(_SEEDING_PASSES):
+        uniform = f"((xxhash64({number}, rgb) >>> 11) + 1) / {2**53}"
+        luck = Window.partitionBy("layer").orderBy(F.expr(f"-ln({uniform}) / error"), "rgb")
+        ranked = _nearest(counts, candidates).where("error > 0")
+        drawn = ranked.withColumn("place", F.row_number().over(luck))
+        drawn = drawn.where(F.col("place") <= _CANDIDATES_PER_ENTRY * size)
+        for layer, packed in drawn.groupBy("layer").agg(F.collect_list("rgb")).collect():
+            both = [*candidates.get(layer, []), *_channels(packed)]
+            candidates[layer] = np.unique(both, axis=0)
+    weights = {layer: cells for layer, (cells, *_) in _measure(counts, candidates).items()}
+    return {layer: cluster_colors(candidates[layer], weights[layer], size) for layer in candidates}
+
+
+def _measure(counts: DataFrame, colors: Colors) -> dict[str, tuple[np.ndarray, ...]]:
+    """Per layer and colour: the nearest cells, their error and channel sums, the worst served."""
+    sums = (F.expr(f"sum(cells * ((rgb >> {bits}) & 255))") for bits in (16, 8, 0))
+    worst = F.expr("max_by(rgb, (error, rgb))")
+    nearest = _nearest(counts.where(F.col("layer").isin(*colors)), colors)
+    totals = nearest.groupBy("layer", "entry").agg(F.sum("cells"), F.sum("error"), *sums, worst)
+    found = {layer: np.zeros((len(entries), 6), np.int64) for layer, entries in colors.items()}
+    for layer, entry, *numbers in totals.collect():
+        found[layer][entry] = numbers
+    return {
+        layer: (rows[:, 0], rows[:, 1], rows[:, 2:5], _channels(rows[:, 5]))
+        for layer, rows in found.items()
+    }
+
+
+def _nearest(counts: DataFrame, colors: Colors) -> DataFrame:
+    """Add the nearest ``entry``, the first on a tie, and the cells' squared ``error``.
+
+    In a layer without colours every cell has an error of 1.
+    """
 
-def _summarize(counts: DataFrame) -> DataFrame:
-    """At most twice ``SUMMARY_COLORS`` weighted colours per layer that stand for all its cells.
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            layers, points = batch["layer"].dictionary_encode(), _channels(batch["rgb"])
+            entries, distances = np.zeros(len(batch), np.int64), np.ones(len(batch), np.int64)
+            for code, layer in enumerate(layers.dictionary.to_pylist()):
+                if layer in colors:
+                    own = layers.indices.to_numpy() == code
+                    squares = squared_distances(colors[layer], points[own])
+                    entries[own], distances[own] = squares.argmin(axis=0), squares.min(axis=0)
+            error = distances * batch["cells"].to_numpy()
+            yield pa.record_batch([*batch.columns, entries, error], schema.names)
 
-    Colours are pooled in the smallest cubes that keep to the limit, each under its most frequent
-    colour. A colour frequent enough to matter on its own stays apart.
-    """
-    cubes = counts.selectExpr("*", f"explode(array{tuple(_CUBE_MASKS)}) AS mask")
-    occupied = cubes.groupBy("layer", "mask").agg(
-        F.expr("count(DISTINCT rgb & mask) AS cubes"), F.sum("cells").alias("total")
-    )
-    fitting = occupied.where(f"cubes <= {SUMMARY_COLORS} OR mask = {_CUBE_MASKS[-1]}")
-    finest = fitting.groupBy("layer", "total").agg(F.max("mask").alias("mask"))
-    cube = F.expr(f"if(cells > total div {SUMMARY_COLORS}, ~rgb, rgb & mask) AS cube")
-    pooled = counts.join(broadcast_if_small(finest), "layer").groupBy("layer", cube)
-    return pooled.agg(F.expr("max((cells, rgb)).rgb AS rgb"), F.sum("cells").alias("cells"))
+    schema = columns_of(counts, counts.columns, "entry bigint, error bigint")
+    return counts.mapInArrow(assign, schema)
+
+
+def _channels(packed) -> np.ndarray:
+    return np.asarray(packed, np.int64)[:, None] >> [16, 8, 0] & 255

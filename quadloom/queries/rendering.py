@@ -10,7 +10,6 @@ from quadloom.operators.palettes import as_palette_table, learn_palettes
 from quadloom.operators.tiles import band_count
 from quadloom.queries.inputs import load_palettes, load_tiles, output_folder
 from quadloom.schema import TILE_KEY
-from quadloom.session import materialize
 from quadloom.sources.outputs import publish
 
 
@@ -56,7 +55,7 @@ def render_jpeg(spark: SparkSession, tables: str) -> DataFrame:
 
 def learn_palette(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Sixteen colours for each true-colour layer, published in ``output`` as a palette table."""
-    learned = materialize(learn_palettes(load_tiles(spark, tables), size=16))
+    learned = learn_palettes(load_tiles(spark, tables), size=16)
     publish(as_palette_table(learned), output_folder(spark, output, "palettes"))
     return learned
 

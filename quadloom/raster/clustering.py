@@ -1,10 +1,10 @@
-"""Weighted k-means over one layer's bounded summary of colours."""
+"""Weighted k-means over one layer's candidate colours."""
 
 from __future__ import annotations
 
 import numpy as np
 
-_STARTS, _CANDIDATES, _MOST_STEPS = 4, 6, 30
+_STARTS, _CANDIDATES = 4, 6
 
 
 def cluster_colors(colors: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
@@ -19,11 +19,12 @@ def cluster_colors(colors: np.ndarray, weights: np.ndarray, count: int) -> np.nd
     points, weights = colors.astype(np.float64), weights.astype(np.float64)
     random = np.random.default_rng(0)
     fits = [_refine(points, weights, _seed(points, weights, count, random)) for _ in range(_STARTS)]
-    best = min(fits, key=lambda centres: _distances(centres, points).min(axis=0) @ weights)
+    best = min(fits, key=lambda fit: squared_distances(fit, points).min(axis=0) @ weights)
     return best.astype(np.int64)
 
 
-def _distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+def squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """A row for each centre and a column for each point."""
     squares = np.square(centres).sum(axis=1, keepdims=True) + np.einsum("ij,ij->i", points, points)
     return squares - 2 * centres @ points.T
 
@@ -35,7 +36,7 @@ def _seed(
     for _ in range(count):
         loss = weights * nearest
         candidates = random.choice(len(points), _CANDIDATES, p=loss / loss.sum())
-        outcomes = np.minimum(nearest, _distances(points[candidates], points))
+        outcomes = np.minimum(nearest, squared_distances(points[candidates], points))
         best = (outcomes @ weights).argmin()
         chosen.append(candidates[best])
         nearest = outcomes[best]
@@ -44,10 +45,10 @@ def _seed(
 
 def _refine(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Lloyd's steps on whole colours. A centre without points moves to the worst-served one."""
-    steps = 0
+    error = np.inf
     while True:
         centres = centres[np.lexsort(centres.T[::-1])]
-        distances = _distances(centres, points)
+        distances = squared_distances(centres, points)
         nearest = distances.argmin(axis=0)
         mass = np.bincount(nearest, weights, len(centres))
         if not mass.all():
@@ -55,6 +56,7 @@ def _refine(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.
             continue
         sums = np.stack([np.bincount(nearest, weights * channel) for channel in points.T], axis=1)
         moved = np.floor(sums / mass[:, None] + 0.5)
-        if steps == _MOST_STEPS or np.array_equal(moved, centres):
+        before, error = error, distances.min(axis=0) @ weights
+        if error >= before:
             return centres
-        centres, steps = moved, steps + 1
+        centres = moved

@@ -2,21 +2,30 @@
 
 import math
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quadloom.operators import palettes
 from quadloom.operators.coloring import apply_color_ramp, render_tiles
 from quadloom.queries import analysis, rendering, requests
-from quadloom.queries.inputs import load_tiles
 from quadloom.queries.statements import load_statement
 from quadloom.sources.outputs import read_published
 from tests.support import brute_force
 from tests.support.compare import run_sql
 from tests.support.java_images import decode_image
-from tests.support.rows import layer_palettes, read_rows, stored_tiles, table, tile_row
+from tests.support.rows import (
+    chunk_rows,
+    layer_palettes,
+    read_rows,
+    stored_tiles,
+    table,
+    tile_row,
+    write_tables,
+)
 
 
 def expected_colors(tables):
@@ -96,6 +105,16 @@ def test_exported_tiles_are_those_served_on_demand(spark, awkward, tmp_path):
             assert answer["color_sum"] == row.grey_sum * 0x01010100 + 255 * answer["n"]
 
 
+def test_an_exported_tile_shows_its_cells_in_place(spark, tmp_path):
+    grey = np.add.outer(np.arange(256) // 2, np.arange(256) // 5)
+    chunks = chunk_rows(grey[None], 100, (0, 0), brute_force.H / 256)
+    log = [{"request_id": 1, "layer": "plain", "path": "/tms/1/1/1"}]
+    tables = write_tables(tmp_path, raster_chunks=chunks, tile_requests=log)
+    (row,) = requests.export_tiles_jpeg(spark, tables).collect()
+    assert (row.grey_sum, row.weighted) == (grey.sum(), brute_force.weighted_sum(grey))
+    assert np.abs(decode_image(spark, row.content) - grey).max() <= 8
+
+
 @pytest.mark.parametrize(
     "serve", [requests.serve_tiles_from_catalog, requests.serve_tiles_on_demand]
 )
@@ -165,16 +184,20 @@ def test_learnt_palettes_fit_and_are_measured_exactly(spark, tables, tmp_path):
     assert published == [(*row[:2], int.from_bytes(bytes([*row[2:5], 255]))) for row in rows]
 
 
-def test_a_coarse_summary_still_gives_a_good_palette(spark, sample, monkeypatch):
-    def total_error():
-        return sum(
-            row.squared_error
-            for row in palettes.learn_palettes(load_tiles(spark, sample)).collect()
-        )
-
-    fine = total_error()
-    monkeypatch.setattr(palettes, "SUMMARY_COLORS", 1000)
-    assert total_error() <= 1.3 * fine
+def test_clusters_of_many_colours_get_their_middle_not_their_commonest(spark):
+    corners = np.array(list(product((35, 99, 163, 227), (67, 195), (67, 195))))
+    clusters = (corners[:, None] + list(np.ndindex(10, 10, 10))).reshape(-1, 3)
+    noise = np.random.default_rng(0).integers(0, 256, (12_000, 3))
+    parts = [(clusters, 130), (corners, 5), (noise, 1)]
+    rows = [tile_row("many", 9, n, col, part.T[:, None]) for col, (part, n) in enumerate(parts)]
+    copies = F.expr("explode(sequence(1, tile_col))")
+    tiles = table(spark, "layer_tiles", rows).withColumn("tile_col", copies)
+    learnt = palettes.learn_palettes(tiles)
+    middles = sum(
+        n * np.square(part[:, None] - (corners + 4)).sum(axis=2).min(axis=1).sum()
+        for part, n in parts
+    )
+    assert sum(row.squared_error for row in learnt.collect()) <= middles
 
 
 def test_a_layer_with_few_colours_keeps_its_own(spark):
