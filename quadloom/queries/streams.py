@@ -69,7 +69,7 @@ def stream_complete_sources(
 def stream_serve_requests(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The one answer that each request of the live log got from the stored tiles."""
     folder = output_folder(spark, output, "answer-stream")
-    tiles, palettes = load_tiles(spark, tables), load_palettes(spark, tables)
+    tiles, palettes = copy_catalog(spark, tables).read(), load_palettes(spark, tables)
 
     def job(feed: DataFrame):
         return requests.serve_requests(feed, tiles, palettes, folder)

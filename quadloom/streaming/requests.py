@@ -1,8 +1,6 @@
 """Following the map server's live log: answering requests and counting traffic.
 
-Both jobs take each ``request_id`` once. By default they remember all ids, so nothing is ever too
-late. A ``horizon`` such as ``"3 days"`` bounds that state instead, at the price of dropping rows
-whose ``requested_at`` lags further behind.
+Both jobs take each ``request_id`` once. They remember all ids, so nothing is ever too late.
 """
 
 from __future__ import annotations
@@ -20,18 +18,19 @@ from quadloom.plans.serving import answer_requests
 from quadloom.schema import LEVEL_KEY, TILE_KEY, TILE_KEY_TYPES
 from quadloom.session import materialize
 from quadloom.sources.outputs import append_batch, read_batches
-from quadloom.streaming.feed import for_each_batch, thin_copies
+from quadloom.streaming.feed import for_each_batch
 
 _IMAGE_FACTS = f"{TILE_KEY_TYPES}, width int, color_sum bigint"
 _HOUR_KEY = ["hour_start", *LEVEL_KEY]
 
 
 def serve_requests(
-    log: DataFrame, tiles: DataFrame, palettes: DataFrame, folder: str, horizon: str | None = None
+    log: DataFrame, tiles: DataFrame, palettes: DataFrame, folder: str
 ) -> DataStreamWriter:
     """Append one answer per request to ``<folder>/answers``, and its PNG to ``<folder>/images``.
 
-    A tile is rendered only in the first batch that asks for it.
+    A tile is rendered only in the first batch that asks for it. Pass the tiles of a ``Catalog``,
+    so that a batch reads only the parts of it around its new keys.
     """
     image_folder = storage.child(folder, "images")
 
@@ -42,13 +41,13 @@ def serve_requests(
         requests = materialize(batch)
         keys = requested_keys(requests.where("status = 'valid'"))
         new_keys = keys.join(rendered(), TILE_KEY, "left_anti")
-        fresh = tiles_at(tiles.select(*TILE_KEY, "tile"), new_keys)
+        fresh = tiles_at(tiles, new_keys).select(*TILE_KEY, "tile")
         images = render_tiles(fresh, palettes).dropDuplicates(TILE_KEY)
         append_batch(images, image_folder, batch_id, TILE_KEY)
         answers = answer_requests(requests, rendered().join(keys, TILE_KEY, "left_semi"))
         append_batch(answers, storage.child(folder, "answers"), batch_id, ["request_id"])
 
-    requests = _each_once(parse_requests(log), horizon).select("request_id", "status", *TILE_KEY)
+    requests = _each_once(parse_requests(log)).select("request_id", "status", *TILE_KEY)
     return for_each_batch(requests, serve_batch, folder)
 
 
@@ -58,9 +57,7 @@ def read_answers(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, storage.child(folder, "answers"), columns)
 
 
-def count_traffic(
-    log: DataFrame, tiles: DataFrame, folder: str, horizon: str | None = None
-) -> DataStreamWriter:
+def count_traffic(log: DataFrame, tiles: DataFrame, folder: str) -> DataStreamWriter:
     """Count ``requests`` and ``misses`` per hour and level, late rows in their own hour.
 
     Each batch appends its own counts to ``<folder>/traffic``, and ``read_traffic`` adds them up.
@@ -77,7 +74,7 @@ def count_traffic(
 
     timed = valid_requests(log).where("layer IS NOT NULL AND requested_at IS NOT NULL")
     hour = "cast(date(requested_at) AS timestamp_ntz) + make_dt_interval(0, hour(requested_at))"
-    requests = _each_once(timed, horizon).selectExpr(f"{hour} AS hour_start", *TILE_KEY)
+    requests = _each_once(timed).selectExpr(f"{hour} AS hour_start", *TILE_KEY)
     return for_each_batch(requests, count_batch, folder)
 
 
@@ -88,9 +85,5 @@ def read_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return hours.agg(F.sum("requests").alias("requests"), F.sum("misses").alias("misses"))
 
 
-def _each_once(requests: DataFrame, horizon: str | None) -> DataFrame:
-    requests = thin_copies(requests.drop("path", "viewer_id"), ["request_id"])
-    if horizon is None:
-        return requests.dropDuplicates(["request_id"])
-    timed = requests.withColumn("event_time", F.expr("timestamp(requested_at)"))
-    return timed.withWatermark("event_time", horizon).dropDuplicates(["request_id", "event_time"])
+def _each_once(requests: DataFrame) -> DataFrame:
+    return requests.drop("path", "viewer_id").dropDuplicates(["request_id"])

@@ -91,17 +91,14 @@ def test_each_request_is_answered_and_each_tile_rendered_once(spark, tmp_path, t
     assert sorted(images.select("tile_col", "batch").collect()) == [(0, 0), (1, 1)]
 
 
-@pytest.mark.parametrize("horizon, first_hour", [(None, (2, 1)), ("1 day", (1, 0))])
-def test_late_requests_count_in_their_own_hour_unless_a_horizon_is_set(
-    spark, tmp_path, tiles, horizon, first_hour
-):
+def test_late_requests_count_in_their_own_hour(spark, tmp_path, tiles):
     feed = Feed(spark, tmp_path, "tile_requests")
-    job = requests.count_traffic(feed.stream, tiles, str(tmp_path), horizon)
+    job = requests.count_traffic(feed.stream, tiles, str(tmp_path))
     feed.deliver([request(1, "/tms/1/0/0"), request(2, "/tms/1/0/0", hours=900)], job)
     feed.deliver([request(1, "/tms/1/0/0"), request(3, "/tms/1/1/1")], job)
     replay_last_batch(tmp_path, job)
     hour = START.replace(minute=0)
-    expected = [(hour, "a", 1, *first_hour), (hour + timedelta(hours=900), "a", 1, 1, 0)]
+    expected = [(hour, "a", 1, 2, 1), (hour + timedelta(hours=900), "a", 1, 1, 0)]
     assert sorted(requests.read_traffic(spark, str(tmp_path)).collect()) == expected
 
 
