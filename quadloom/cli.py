@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quadloom import storage
 from quadloom.functions.color import color_space_name
+from quadloom.functions.crs import read_definitions
 from quadloom.operators.coloring import render_tiles
 from quadloom.operators.lookup import lookup_tile
 from quadloom.operators.metadata import layout_report
@@ -21,8 +22,9 @@ from quadloom.plans.ingest import (
     ingest_to_png_folder,
 )
 from quadloom.plans.maintenance import apply_updates, refresh_pyramid
-from quadloom.plans.serving import preview_level, serve_from_tiles
+from quadloom.plans.serving import preview_level, serve_from_files, serve_from_tiles
 from quadloom.plans.settings import DEFAULTS, IngestSettings
+from quadloom.raster.projections import BUILT_IN_CRS
 from quadloom.schema import CELL_TYPES, MAX_ZOOM, RESAMPLE_METHODS
 from quadloom.session import create_session
 from quadloom.sources.catalog import Catalog, LevelNotStored
@@ -30,6 +32,7 @@ from quadloom.sources.delivery import list_files, watch_files
 from quadloom.sources.geotiff import check_files, find_copies, read_headers, usable_files
 from quadloom.sources.outputs import PNG_TILE_PATH, publish, write_images
 from quadloom.sources.tables import SCHEMAS
+from quadloom.sources.windows import Extent, KeyRange
 from quadloom.streaming.catalog import follow_files
 from quadloom.streaming.feed import catch_up
 
@@ -82,7 +85,7 @@ def _thumbnails(spark: SparkSession, args: Arguments) -> DataFrame:
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Ingest a folder of GeoTIFFs into a catalog of tile pyramids."""
     job = ingest_resumably if args.resumable else ingest
-    return _levels(job(spark, args.input, args.catalog, _settings(args)))
+    return _levels(job(spark, args.input, args.catalog, _settings(spark, args)))
 
 
 def _ingest_layers(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -93,7 +96,7 @@ def _ingest_layers(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _ingest_png(spark: SparkSession, args: Arguments) -> DataFrame:
     """Ingest a folder of GeoTIFFs straight into a folder of PNG tiles."""
-    written = ingest_to_png_folder(spark, args.input, args.output, _settings(args))
+    written = ingest_to_png_folder(spark, args.input, args.output, _settings(spark, args))
     return written.groupBy("layer", "zoom").count().orderBy("layer", "zoom")
 
 
@@ -101,7 +104,7 @@ def _ingest_new(spark: SparkSession, args: Arguments) -> DataFrame:
     """Mosaic the GeoTIFFs that arrived since the last call into a catalog's finest zoom."""
     catalog, files = Catalog(spark, args.catalog), watch_files(spark, args.input)
     progress = storage.child(catalog.folder, "arrivals")
-    catch_up(follow_files(files, catalog, progress, _settings(args)))
+    catch_up(follow_files(files, catalog, progress, _settings(spark, args)))
     return _levels(catalog)
 
 
@@ -148,6 +151,20 @@ def _serve(spark: SparkSession, args: Arguments) -> DataFrame:
     return answers.select("request_id", "status", "layer", "zoom", "tile_col", "tile_row")
 
 
+def _serve_files(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Answer a Parquet log of tile requests straight from a folder of Web Mercator GeoTIFFs."""
+    log = _read(spark, "tile_requests", args.log)
+    answers = serve_from_files(list_files(spark, args.input), log, args.output)
+    return answers.select("request_id", "status", "layer", "zoom", "tile_col", "tile_row")
+
+
+def _window(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the stored tiles of one level in a range of keys, or under an extent, as PNGs."""
+    window = KeyRange(*args.keys) if args.keys else Extent(*args.extent)
+    tiles = Catalog(spark, args.catalog).read_window(args.layer, args.zoom, window)
+    return write_images(render_tiles(tiles), args.output, PNG_TILE_PATH).select("path", "n")
+
+
 def _read(spark: SparkSession, table: str, *paths: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(*paths)
 
@@ -157,8 +174,10 @@ def _levels(catalog: Catalog) -> DataFrame:
     return described.selectExpr("layer", "zoom", "value AS metadata").orderBy("layer", "zoom")
 
 
-def _settings(args: Arguments) -> IngestSettings:
-    return IngestSettings(**{name: getattr(args, name) for name in vars(DEFAULTS)})
+def _settings(spark: SparkSession, args: Arguments) -> IngestSettings:
+    given = {name: getattr(args, name) for name in vars(DEFAULTS)}
+    defined = read_definitions(_read(spark, "crs_definitions", *args.crs_definitions))
+    return IngestSettings(**given | {"projections": args.projections | defined})
 
 
 def _or_none(convert: Callable) -> Callable:
@@ -178,6 +197,9 @@ def _add_settings(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
     option("--cell-type", type=_or_none(str), help=f"one of {CELL_TYPES}, or 'none' to keep it")
     option("--all-bands", action="store_true")
     option("--threshold", type=float, help="for fitting the zoom to the files")
+    built_in = {"dest": "projections", "action": "store_const", "const": BUILT_IN_CRS}
+    option("--built-in-crs", **built_in, help="also accept the built-in national grids")
+    option("--crs-definitions", action="append", default=[], help="a Parquet table of more systems")
     command.set_defaults(**vars(DEFAULTS))
     return command
 
@@ -220,4 +242,11 @@ def _parser() -> argparse.ArgumentParser:
         tile.add_argument(name, type=int, required=True)
     serve = command("serve", _serve, "catalog", "log", "output")
     serve.add_argument("--palettes", action="append", default=[], help="a Parquet palette table")
+    command("serve-files", _serve_files, "input", "log", "output")
+    window = command("window", _window, "catalog", "output")
+    window.add_argument("--layer", required=True)
+    window.add_argument("--zoom", type=int, required=True)
+    place = window.add_mutually_exclusive_group(required=True)
+    place.add_argument("--keys", type=int, nargs=4, metavar=KeyRange._fields)
+    place.add_argument("--extent", type=float, nargs=4, metavar=Extent._fields)
     return parser

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Collection, Mapping
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadloom.functions.grid import as_column
-from quadloom.raster.projections import BUILT_IN_CRS, find_projection, transform
+from quadloom.raster.projections import BUILT_IN_CRS, FAMILIES, Definition, Projection, transform
 from quadloom.schema import WEB_MERCATOR
 from quadloom.session import prepare
 
@@ -23,15 +26,32 @@ def is_standard_crs(crs: Column | str) -> Column:
     return F.coalesce(as_column(crs).rlike(_STANDARD_CRS), F.lit(False))
 
 
-def is_built_in_crs(crs: Column | str) -> Column:
-    """Whether a CRS is standard or one of the built-in national and equal-area grids."""
-    names = F.split(F.lit(" ".join(BUILT_IN_CRS)), " ")
-    return F.coalesce(F.array_contains(names, as_column(crs)), F.lit(False))
+def is_crs_among(crs: Column | str, others: Collection[str]) -> Column:
+    """Whether a CRS is standard or one of the ``others``."""
+    names = F.from_json(F.lit(json.dumps(list(others))), "array<string>")
+    return is_standard_crs(crs) | F.coalesce(F.array_contains(names, as_column(crs)), F.lit(False))
+
+
+def read_definitions(table: DataFrame) -> dict[str, Definition]:
+    """The systems of a registry with a ``crs`` and the fields of ``Definition`` in each row.
+
+    Rows of an unknown family or with a gap define nothing, nor do those for a standard CRS.
+    """
+    known = table.dropna().where(F.col("family").isin(*FAMILIES) & ~is_standard_crs("crs"))
+    rows = (row.asDict() for row in known.collect())
+    return {row.pop("crs"): Definition(**row) for row in rows}
 
 
-def project_point(x: Column, y: Column, source_crs: Column, target_crs: Column) -> Column:
-    """A point's ``x`` and ``y`` in another CRS; NaN if either CRS is not built in."""
+def project_point(
+    x: Column,
+    y: Column,
+    source_crs: Column,
+    target_crs: Column,
+    projections: Mapping[str, Projection] | None = None,
+) -> Column:
+    """A point's ``x`` and ``y`` in another CRS; NaN for a CRS neither built in nor given."""
     prepare(SparkSession.active())
+    systems = BUILT_IN_CRS | dict(projections or {})
 
     def project(xs, ys, routes):
         xs, ys = xs.to_numpy(zero_copy_only=False), ys.to_numpy(zero_copy_only=False)
@@ -39,21 +59,26 @@ def project_point(x: Column, y: Column, source_crs: Column, target_crs: Column)
         route_of_point = routes.indices.to_numpy()
         projected = np.full((2, len(xs)), np.nan)
         for index, route in enumerate(routes.dictionary.to_pylist()):
-            projections = [find_projection(crs) for crs in route.split(">")]
-            if len(projections) == 2 and all(projections):
+            ends = [systems.get(crs) for crs in route.split(">")]
+            if len(ends) == 2 and all(ends):
                 taken = route_of_point == index
-                projected[:, taken] = transform(xs[taken], ys[taken], *projections)
+                projected[:, taken] = transform(xs[taken], ys[taken], *ends)
         return pa.StructArray.from_arrays(list(projected), ["x", "y"])
 
     route = F.concat_ws(">", source_crs, target_crs)
     return F.arrow_udf(project, "x double, y double")(x.cast("double"), y.cast("double"), route)
 
 
-def mercator_cell_size(crs: Column | str, extent: Column | str, cols: Column | str) -> Column:
+def mercator_cell_size(
+    crs: Column | str,
+    extent: Column | str,
+    cols: Column | str,
+    projections: Mapping[str, Projection] | None = None,
+) -> Column:
     """Web Mercator metres between an image's northern corners, per column."""
-    extent = as_column(extent)
+    extent, route = as_column(extent), (as_column(crs), F.lit(WEB_MERCATOR))
     west, east = (
-        project_point(extent[edge], extent["ymax"], as_column(crs), F.lit(WEB_MERCATOR))
+        project_point(extent[edge], extent["ymax"], *route, projections)
         for edge in ("xmin", "xmax")
     )
     return F.hypot(east["x"] - west["x"], east["y"] - west["y"]) / as_column(cols)

@@ -15,25 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadloom.batches import Row, columns_of
-from quadloom.functions.crs import is_built_in_crs
+from quadloom.functions.crs import is_crs_among
 from quadloom.functions.grid import check_zoom_range
 from quadloom.operators.borders import pad_chunks
-from quadloom.operators.joins import broadcast_if_small
+from quadloom.operators.joins import lookup_join
 from quadloom.operators.merge import mosaic
 from quadloom.operators.tiles import sound_chunks
 from quadloom.operators.tiling import check_method, split_work
 from quadloom.raster.fragment import Fragment, Place
-from quadloom.raster.projections import BUILT_IN_CRS, Geographic, Projection, find_projection
+from quadloom.raster.projections import BUILT_IN_CRS, Geographic, Projection
 from quadloom.raster.sampling import Grid, Patch
 from quadloom.raster.tile import Tile
 from quadloom.schema import CHUNK_KEY, EDGE_TOLERANCE, HALF_WORLD, TILE_SIZE, WEB_MERCATOR
 
 _KEY = [*CHUNK_KEY, "layer"]
 
-# Up to this many cells a side, any chunk gives its image's corner to well within the tolerance
-# of a cell edge. In larger images the float error of the cell size adds up to more.
-_SMALL_IMAGE = 2048
-
 
 def resample_nearest(chunks: DataFrame, factor: int = 2, chunk_size: int = TILE_SIZE) -> DataFrame:
     """Shrink each image to 1/``factor`` of its columns and rows, keeping its extent.
@@ -92,7 +88,10 @@ def resample_bilinear(
                 yield key, Fragment(tile.with_cells(tile.cells, "float64"), place=place)
 
     tile_count = _area() / (sizes[0] * chunk_size) ** 2
-    parts = split_work(pad_chunks(_with_image_corner(sound_chunks(chunks)), 1), tile_count, chunks)
+    sound = sound_chunks(chunks)
+    corners = _image_corners(sound)
+    placed = lookup_join(pad_chunks(sound, 1), corners.drop("count"), ["source_id"], counts=corners)
+    parts = split_work(placed, tile_count, chunks)
     keys = columns_of(chunks, _KEY, "cell_size double")
     return _as_chunks(mosaic(parts, interpolate, keys), chunk_size)
 
@@ -113,19 +112,17 @@ def reproject(
     """
     check_method(method)
     check_zoom_range(zoom, zoom)
-    projections = dict(projections or {})
+    systems = BUILT_IN_CRS | dict(projections or {})
     grid, halo = Grid.for_zoom(zoom, tile_size), int(method == "bilinear")
 
     def warp(row: Row):
-        projection = projections.get(row["crs"]) or find_projection(row["crs"])
-        patch = Patch.of_chunk(row["tile"], row["extent"], projection, halo)
+        patch = Patch.of_chunk(row["tile"], row["extent"], systems[row["crs"]], halo)
         for col, line, tile in patch.tiles(grid, method, row["part"], row["parts"]):
             tile = tile.with_cells(tile.cells, "float64" if halo else None)
             place = Place(WEB_MERCATOR, grid.size, grid.size, grid.tile_extent(col, line))
             yield (row["source_id"], col, line, row["layer"]), Fragment(tile, place=place)
 
-    chunks = chunks.where(is_built_in_crs("crs") | F.col("crs").isin(list(projections)))
-    systems = {crs: find_projection(crs) for crs in BUILT_IN_CRS} | projections
+    chunks = chunks.where(is_crs_among("crs", systems))
     in_degrees = F.col("crs").isin([crs for crs in systems if systems[crs] == Geographic()])
     world = F.when(in_degrees, 360.0**2).otherwise((2 * HALF_WORLD) ** 2)
     tile_count = F.least(_area() / world, F.lit(1)) * 4.0**zoom
@@ -138,16 +135,16 @@ def _area() -> Column:
     return F.expr("(extent.xmax - extent.xmin) * (extent.ymax - extent.ymin)")
 
 
-def _with_image_corner(chunks: DataFrame) -> DataFrame:
-    """Add the ``corner`` of the whole image; large images take it from their nearest chunk."""
+def _image_corners(chunks: DataFrame) -> DataFrame:
+    """Each source's ``count`` of chunks and its ``corner``, taken from the chunks nearest to it.
+
+    Far chunks would multiply their float error, and neighbours would disagree about the new grid.
+    """
     xmin = "extent.xmin - x_off * ((extent.xmax - extent.xmin) / tile.cols)"
     ymax = "extent.ymax + y_off * ((extent.ymax - extent.ymin) / tile.rows)"
     nearest = f"""struct(min(struct(x_off, {xmin} AS x)).x AS xmin,
                          min(struct(y_off, {ymax} AS y)).y AS ymax) AS corner"""
-    large = chunks.where(f"source_cols > {_SMALL_IMAGE} OR source_rows > {_SMALL_IMAGE}")
-    corners = broadcast_if_small(large.groupBy("source_id").agg(F.expr(nearest)))
-    own = F.expr(f"coalesce(corner, struct({xmin} AS xmin, {ymax} AS ymax))")
-    return chunks.join(corners, "source_id", "left").withColumn("corner", own)
+    return chunks.groupBy("source_id").agg(F.expr(nearest), F.count("*").alias("count"))
 
 
 def _picks(

@@ -2,11 +2,15 @@
 
 A task reads a window of a file together with a border of one cell, so interpolation needs no
 exchange between tasks. It samples straight onto the target grid, so reprojecting and tiling
-interpolate each cell only once.
+interpolate each cell only once. Files are not decoded beforehand to see whether they are whole.
+Instead the fragments are stored, and those of the few garbled files are left out of the merge.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +23,53 @@ from quadloom.operators.merge import cut_fragments, merge_fragments
 from quadloom.operators.tiling import TILES_PER_PART
 from quadloom.plans.settings import IngestSettings
 from quadloom.raster.fragment import Fragment
-from quadloom.raster.projections import find_projection
+from quadloom.raster.projections import BUILT_IN_CRS, Geographic, Projection
 from quadloom.raster.sampling import Grid, Patch
 from quadloom.raster.tile import Tile, mask_missing
-from quadloom.schema import HALF_WORLD, INTEGER_TYPES, LON_LAT, TILE_KEY, TILE_KEY_TYPES
-from quadloom.session import spread
-from quadloom.sources.geotiff import open_tiff, with_windows
+from quadloom.schema import HALF_WORLD, INTEGER_TYPES, TILE_KEY, TILE_KEY_TYPES
+from quadloom.session import materialize, spread
+from quadloom.sources import geotiff
+from quadloom.sources.outputs import publish
 
 TARGET = "struct<nodata:double,resample:string,tile_size:int,zoom:int,cell_type:string,bands:int>"
 
+# A file in one compressed strip is one window. It is widened to doubles so many cells at a time.
+_PATCH_CELLS = 1 << 23
+
+
+@dataclass(frozen=True)
+class CutFiles:
+    """Stored ``fragments`` ranked by ``file_id``, and the ``unusable`` files with their reasons."""
+
+    fragments: DataFrame
+    unusable: DataFrame
+
+    def mosaic(self, quarantine: str) -> DataFrame:
+        """Publish the unusable files, and return the tiles with a value, rounded but unwrapped."""
+        publish(self.unusable, quarantine)
+        return merge_fragments(self.fragments, TILE_KEY, self.fragments).select(*TILE_KEY, "tile")
+
+
+def cut_files(files: DataFrame, settings: IngestSettings | None) -> CutFiles:
+    """Cut a file table by ``settings`` or, without them, by the columns of ``with_target``.
+
+    Where the settings leave the shape of a layer to its files, those are checked beforehand, so
+    that a garbled one has no say in it.
+    """
+    projections = dict(settings.projections) if settings else {}
+    screened = geotiff.screen_files(files, projections)
+    if settings and (settings.all_bands or None in (settings.max_zoom, settings.cell_type)):
+        screened = geotiff.check_pixels(screened)
+    else:
+        screened = materialize(screened)
+    targeted = screened.where("status = 'ok'")
+    if settings:
+        targeted = with_target(targeted, settings)
+    cut = materialize(_cut_windows(targeted, BUILT_IN_CRS | projections))
+    garbled = broadcast_if_small(cut.where("zoom IS NULL").select("file_id"))
+    whole = cut.join(garbled, "file_id", "left_anti").drop("file_id")
+    return CutFiles(whole, geotiff.unusable_files(screened, garbled))
+
 
 def with_target(usable: DataFrame, settings: IngestSettings) -> DataFrame:
     """Add the ``target`` level that each file goes into, and the type it is ``rounded_as``.
@@ -48,36 +90,44 @@ def with_target(usable: DataFrame, settings: IngestSettings) -> DataFrame:
     return usable.withColumns({"target": target, "rounded_as": rounded_as}).drop(*chosen)
 
 
-def mosaic_files(targeted: DataFrame) -> DataFrame:
-    """The tiles with a value that the files make. Values are rounded but not yet wrapped."""
-    return merge_fragments(file_fragments(targeted), TILE_KEY).select(*TILE_KEY, "tile")
-
+def _cut_windows(targeted: DataFrame, systems: Mapping[str, Projection]) -> DataFrame:
+    """The files' shares of their target's tiles, and a row without a key for each garbled window.
 
-def file_fragments(targeted: DataFrame) -> DataFrame:
-    """The files' shares of their target's tiles, ranked by ``file_id``."""
+    Fragments carry their ``file_id`` if another task could still find the file garbled. All others
+    are merged within the task as usual.
+    """
 
     def sample_window(row: Row):
-        target = row["target"]
-        grid, patch = Grid.for_zoom(target["zoom"], target["tile_size"]), _read_patch(row)
-        for col, line, tile in patch.tiles(grid, target["resample"], row["part"], row["parts"]):
-            tile = tile.with_cells(tile.rounded().cells, target["cell_type"])
-            yield (row["layer"], target["zoom"], col, line), Fragment(tile, [(row["file_id"],)])
+        target, file_id = row["target"], row["file_id"]
+        grid = Grid.for_zoom(target["zoom"], target["tile_size"])
+        bands = list(range(min(row["band_count"], target["bands"])))
+        samples = geotiff.read_and_check(row, bands, _with_border(row), row["part"] == 0)
+        if samples is None:
+            yield (None, None, None, None, file_id), Fragment(Tile.blank(1, 1, row["cell_type"]))
+            return
+        unproven = file_id if row["windows"] * row["parts"] > 1 else None
+        for patch in _patches(row, samples, systems[row["crs"]]):
+            for *place, tile in patch.tiles(grid, target["resample"], row["part"], row["parts"]):
+                tile = tile.with_cells(tile.rounded().cells, target["cell_type"])
+                yield (row["layer"], target["zoom"], *place, unproven), Fragment(tile, [(file_id,)])
 
     # A window far coarser than its target is shared by several tasks.
-    world = f"if(crs = '{LON_LAT}', 360, {2 * HALF_WORLD}D)"
-    area = "(box.east - box.west) * cell_width * (box.south - box.north) * cell_height"
-    tile_count = f"least({area} / pow({world}, 2), 1) * pow(4, target.zoom)"
-    windows = with_windows(targeted).selectExpr(
-        "*", f"greatest(floor({tile_count} / {TILES_PER_PART}), 1) AS parts"
-    )
-    parts = windows.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+    in_degrees = F.col("crs").isin([crs for crs in systems if systems[crs] == Geographic()])
+    area = F.expr("(box.east - box.west) * cell_width * (box.south - box.north) * cell_height")
+    world = F.when(in_degrees, 360.0**2).otherwise((2 * HALF_WORLD) ** 2)
+    share = F.least(area / world, F.lit(1))
+    count = F.floor(share * F.pow(4, "target.zoom") / TILES_PER_PART)
+    windows = geotiff.with_windows(targeted).withColumn("parts", F.greatest(count, F.lit(1)))
+    patch_rows = f"greatest({_PATCH_CELLS} div (box.east - box.west), 1) AS patch_rows"
+    parts = windows.selectExpr("*", patch_rows, "explode(sequence(0, parts - 1)) AS part")
     work = spread(parts, "file_id", "box", "part")
-    return cut_fragments(work, sample_window, declare(TILE_KEY_TYPES))
+    return cut_fragments(work, sample_window, declare(f"{TILE_KEY_TYPES}, file_id bigint"))
 
 
 def _native_shapes(usable: DataFrame, settings: IngestSettings) -> DataFrame:
     """Per layer: the zoom of its finest file, a type that holds all its values, its most bands."""
-    measured = usable.withColumn("cell_size", mercator_cell_size("crs", "extent", "n_cols"))
+    cell_size = mercator_cell_size("crs", "extent", "n_cols", settings.projections)
+    measured = usable.withColumn("cell_size", cell_size)
     common_type = f"""CASE WHEN min(cell_type) = max(cell_type) THEN min(cell_type)
         WHEN bool_and(cell_type IN {INTEGER_TYPES}) THEN 'int32' ELSE 'float64' END"""
     layers = measured.groupBy("layer").agg(
@@ -89,31 +139,24 @@ def _native_shapes(usable: DataFrame, settings: IngestSettings) -> DataFrame:
     return layers.withColumn("zoom", zoom).drop("finest")
 
 
-def _read_patch(row: Row) -> Patch:
+def _with_border(row: Row) -> tuple[int, int, int, int]:
     west, north, east, south = row["box"].values()
-    cols, rows, target = row["n_cols"], row["n_rows"], row["target"]
-    x, y = max(west - 1, 0), max(north - 1, 0)
-    bands = list(range(min(row["band_count"], target["bands"])))
-    with open_tiff(row["location"]) as tiff:
-        samples = tiff.read_window(
-            tiff.images[0], bands, x, y, min(east + 1, cols), min(south + 1, rows)
-        )
-    cells = mask_missing(samples, row["nodata"])
-    if target["nodata"] is not None:
-        cells[cells == target["nodata"]] = np.nan
-    if len(bands) < target["bands"]:
-        absent = np.full((target["bands"] - len(bands), *cells.shape[1:]), np.nan)
-        cells = np.concatenate([cells, absent])
-    image = Tile(cols, rows, row["rounded_as"], cells, x, y)
-    return Patch(
-        image.read(west - 1, north - 1, east + 1, south + 1),
-        image.cell_type,
-        find_projection(row["crs"]),
-        row["extent"]["xmin"],
-        row["extent"]["ymax"],
-        row["cell_width"],
-        row["cell_height"],
-        halo=1,
-        x=west,
-        y=north,
-    )
+    far = min(east + 1, row["n_cols"]), min(south + 1, row["n_rows"])
+    return max(west - 1, 0), max(north - 1, 0), *far
+
+
+def _patches(row: Row, samples: np.ndarray, projection: Projection) -> Iterator[Patch]:
+    """A window's ``samples``, which include its border, as patches of whole rows."""
+    west, north, east, south = row["box"].values()
+    (x, y, *_), target = _with_border(row), row["target"]
+    place = row["extent"]["xmin"], row["extent"]["ymax"], row["cell_width"], row["cell_height"]
+    for top in range(north, south, row["patch_rows"]):
+        first, end = max(top - 1, y), min(top + row["patch_rows"], south) + 1
+        cells = mask_missing(samples[:, first - y : end - y], row["nodata"])
+        if target["nodata"] is not None:
+            cells = np.where(cells == target["nodata"], np.nan, cells)
+        if absent := target["bands"] - len(cells):
+            cells = np.concatenate([cells, np.full((absent, *cells.shape[1:]), np.nan)])
+        image = Tile(row["n_cols"], row["n_rows"], row["rounded_as"], cells, x, first)
+        padded = image.read(west - 1, top - 1, east + 1, end)
+        yield Patch(padded, image.cell_type, projection, *place, halo=1, x=west, y=top)

@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadloom import storage
+from quadloom.functions.crs import read_definitions
 from quadloom.functions.grid import check_zoom_range
 from quadloom.operators.coloring import render_tiles
 from quadloom.operators.joins import broadcast_if_small
 from quadloom.operators.pyramid import build_pyramid, coarsen, tier_floor
 from quadloom.operators.tiles import without_blanks
 from quadloom.operators.tiling import tile_to_layout
-from quadloom.plans.file_mosaic import TARGET, mosaic_files, with_target
+from quadloom.plans.file_mosaic import TARGET, cut_files
 from quadloom.plans.settings import DEFAULTS, IngestSettings, check_settings
 from quadloom.schema import PACKED_TILE, TILE_KEY_TYPES
-from quadloom.session import materialize, temporary_tables, write_and_read
+from quadloom.session import keep, materialize, temporary_tables, write_and_read
 from quadloom.sources.catalog import Catalog
 from quadloom.sources.delivery import list_files
-from quadloom.sources.geotiff import usable_files
 from quadloom.sources.geotiff_layer import GeoTiffLayers
 from quadloom.sources.outputs import PNG_TILE_PATH, next_version, write_images
 
@@ -40,11 +41,23 @@ def ingest(
     """
     catalog = Catalog(spark, catalog_folder)
     with temporary_tables(spark):
-        usable = usable_files(list_files(spark, input_folder, layer), _quarantine(catalog))
-        catalog.write(_all_levels(usable, settings), wrap=True)
+        files = list_files(spark, input_folder, layer)
+        catalog.write(_all_levels(files, settings, _quarantine(catalog)), wrap=True)
     return catalog
 
 
+def ingest_any_crs(
+    definitions: DataFrame,
+    input_folder: str,
+    catalog_folder: str,
+    settings: IngestSettings = DEFAULTS,
+) -> Catalog:
+    """``ingest``, also taking files in the coordinate systems of a table of ``definitions``."""
+    systems = {**settings.projections, **read_definitions(definitions)}
+    widened = replace(settings, projections=systems)
+    return ingest(definitions.sparkSession, input_folder, catalog_folder, widened)
+
+
 def ingest_from_settings(settings: DataFrame, input_folder: str, catalog_folder: str) -> DataFrame:
     """``ingest`` each layer by its own row of ``settings``, all in one job.
 
@@ -59,7 +72,7 @@ def ingest_from_settings(settings: DataFrame, input_folder: str, catalog_folder:
     targets = broadcast_if_small(accepted.selectExpr("layer", target, "cell_type AS rounded_as"))
     with temporary_tables(spark):
         files = list_files(spark, input_folder).join(targets, "layer")
-        base = materialize(mosaic_files(usable_files(files, _quarantine(catalog))))
+        base = materialize(cut_files(files, None).mosaic(_quarantine(catalog)))
         coarser = build_pyramid(base.where(F.col("layer").isin(*pyramids)), method=pyramids)
         catalog.write(base.unionByName(without_blanks(coarser)), wrap=True)
     return checked
@@ -98,8 +111,8 @@ def ingest_resumably(
         stage = reader.parquet(storage.child(catalog.folder, "stages", last.stage))
     else:
         with temporary_tables(spark):
-            usable = usable_files(list_files(spark, input_folder), _quarantine(catalog))
-            stage = finish_stage(mosaic_files(with_target(usable, settings)))
+            cut = cut_files(list_files(spark, input_folder), settings)
+            stage = finish_stage(cut.mosaic(_quarantine(catalog)))
     while settings.pyramid and zoom > min_zoom:
         stage = finish_stage(coarsen(stage.where(f"zoom = {zoom}"), min_zoom, settings.resample))
         zoom = tier_floor(zoom, settings.tile_size)
@@ -118,8 +131,9 @@ def ingest_to_png_folder(
 ) -> DataFrame:
     """``ingest`` straight into ``<layer>/<zoom>-<column>-<row>.png``; one row per file written."""
     quarantine = storage.child(output_folder, "_quarantine")
-    levels = _all_levels(usable_files(list_files(spark, input_folder), quarantine), settings)
-    return write_images(render_tiles(levels), output_folder, PNG_TILE_PATH)
+    with temporary_tables(spark):
+        levels = _all_levels(list_files(spark, input_folder), settings, quarantine)
+        return keep(write_images(render_tiles(levels), output_folder, PNG_TILE_PATH))
 
 
 def ingest_to_geotiffs(chunks: DataFrame, layers: GeoTiffLayers) -> DataFrame:
@@ -127,14 +141,15 @@ def ingest_to_geotiffs(chunks: DataFrame, layers: GeoTiffLayers) -> DataFrame:
 
     Overviews hold unrounded means, whatever the chunks' cell type.
     """
-    tiles = tile_to_layout(chunks, layers.max_zoom, all_bands=False)
     as_doubles = F.col("tile").withField("cell_type", F.lit("float64"))
-    base = materialize(without_blanks(tiles).withColumn("tile", as_doubles))
-    return layers.write(base.unionByName(build_pyramid(base, layers.min_zoom)))
+    with temporary_tables(chunks.sparkSession):
+        tiles = tile_to_layout(chunks, layers.max_zoom, all_bands=False)
+        base = materialize(without_blanks(tiles).withColumn("tile", as_doubles))
+        return keep(layers.write(base.unionByName(build_pyramid(base, layers.min_zoom))))
 
 
-def _all_levels(usable: DataFrame, settings: IngestSettings) -> DataFrame:
-    base = materialize(mosaic_files(with_target(usable, settings)))
+def _all_levels(files: DataFrame, settings: IngestSettings, quarantine: str) -> DataFrame:
+    base = materialize(cut_files(files, settings).mosaic(quarantine))
     if not settings.pyramid:
         return base
     return base.unionByName(without_blanks(build_pyramid(base, method=settings.resample)))

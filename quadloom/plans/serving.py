@@ -14,12 +14,13 @@ from quadloom.operators.attributes import level_headers
 from quadloom.operators.coloring import render_tiles
 from quadloom.operators.joins import broadcast_if_small, lookup_join
 from quadloom.operators.lookup import first_keys, most_requested, tiles_at
-from quadloom.operators.metadata import chunk_footprints, layer_extents
+from quadloom.operators.metadata import layer_extents
 from quadloom.operators.requests import key_demand, parse_requests, requested_keys, valid_requests
 from quadloom.operators.tiles import first_bands
-from quadloom.operators.tiling import cut_tiles
-from quadloom.schema import LEVEL_KEY, TILE_KEY
-from quadloom.session import materialize
+from quadloom.operators.tiling import chunks_under, cut_tiles, stored_footprints
+from quadloom.schema import LEVEL_KEY, TILE_KEY, WEB_MERCATOR
+from quadloom.session import materialize, temporary_tables
+from quadloom.sources import geotiff
 from quadloom.sources.catalog import Catalog
 from quadloom.sources.outputs import PNG_TILE_PATH, publish, write_images
 
@@ -31,9 +32,10 @@ def serve_from_tiles(
 
     The PNG images are published in ``folder`` under the layer and key that the answers carry.
     """
-    wanted = tiles_at(tiles.select(*TILE_KEY, "tile"), requested_keys(valid_requests(log)))
+    requests, keys = _parse_once(log)
+    wanted = tiles_at(tiles, keys).select(*TILE_KEY, "tile")
     images = publish(render_tiles(wanted, palettes).dropDuplicates(TILE_KEY), folder)
-    return answer_requests(distinct_requests(log), images)
+    return answer_requests(requests, images)
 
 
 def serve_on_demand(
@@ -43,18 +45,31 @@ def serve_on_demand(
 
     Like ``serve_from_tiles``, but a key outside its layer's extent is ``out_of_bounds``.
     """
-    footprints = materialize(chunk_footprints(chunks))
-    keys = materialize(requested_keys(valid_requests(log)))
-    tiles = cut_tiles(first_bands(chunks), keys, footprints=footprints)
-    images = publish(render_tiles(tiles, palettes, render_for_web), folder)
-    answers = answer_requests(distinct_requests(log), images)
-    inside = within_bounds(extent_to_keys("extent", "zoom"), "tile_col", "tile_row")
-    outside = (F.col("status") == "missing") & ~F.coalesce(inside, F.lit(False))
-    return (
-        answers.join(broadcast_if_small(layer_extents(footprints)), "layer", "left")
-        .withColumn("status", F.when(outside, "out_of_bounds").otherwise(F.col("status")))
-        .select(answers.columns)
-    )
+    (requests, keys), footprints = _parse_once(log), stored_footprints(chunks)
+    with temporary_tables(log.sparkSession):
+        tiles = cut_tiles(first_bands(chunks), materialize(keys), footprints=footprints)
+        images = publish(render_tiles(tiles, palettes, render_for_web), folder)
+    return _mark_out_of_bounds(answer_requests(requests, images), footprints)
+
+
+def serve_from_files(files: DataFrame, log: DataFrame, folder: str) -> DataFrame:
+    """``serve_on_demand`` from the Web Mercator GeoTIFFs of a file table.
+
+    Requested keys are matched to the extents in the headers, and only the files that they need are
+    decoded. Headers also give each layer its bounds and, from its first file that has one, its
+    colour map. Files found unusable on the way add no cell and are listed in ``_quarantine``.
+    """
+    (requests, keys), screened = _parse_once(log), materialize(geotiff.screen_files(files))
+    headers = screened.where((F.col("status") == "ok") & (F.col("crs") == WEB_MERCATOR))
+    as_chunks = headers.selectExpr("*", "file_id AS source_id", "0 AS chunk_col", "0 AS chunk_row")
+    with temporary_tables(log.sparkSession):
+        keys = materialize(keys)
+        needed = chunks_under(as_chunks, keys).selectExpr("source_id AS file_id").distinct()
+        chunks, garbled = geotiff.store_chunks(headers.join(needed, "file_id"), bands=[0])
+        publish(geotiff.unusable_files(screened, garbled), storage.child(folder, "_quarantine"))
+        palettes = materialize(geotiff.read_layer_palettes(headers.where("has_color_map")))
+        images = publish(render_tiles(cut_tiles(chunks, keys), palettes, render_for_web), folder)
+    return _mark_out_of_bounds(answer_requests(requests, images), headers)
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
@@ -105,3 +120,19 @@ def preview_level(
     written = write_images(images, folder, "{layer}-{zoom}-first.png")
     headers = level_headers(catalog.attributes().where(F.col("zoom") == zoom))
     return written.join(headers.drop("status"), LEVEL_KEY, "left")
+
+
+def _parse_once(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``distinct_requests`` as a stored table, and the keys that the valid ones ask for."""
+    requests = materialize(distinct_requests(log))
+    return requests, requested_keys(requests.where("status = 'valid'"))
+
+
+def _mark_out_of_bounds(answers: DataFrame, footprints: DataFrame) -> DataFrame:
+    inside = within_bounds(extent_to_keys("extent", "zoom"), "tile_col", "tile_row")
+    outside = (F.col("status") == "missing") & ~F.coalesce(inside, F.lit(False))
+    return (
+        answers.join(broadcast_if_small(layer_extents(footprints)), "layer", "left")
+        .withColumn("status", F.when(outside, "out_of_bounds").otherwise(F.col("status")))
+        .select(answers.columns)
+    )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadloom.functions.grid import check_zoom_range
 from quadloom.operators.tiling import check_method
+from quadloom.raster.projections import Projection
 from quadloom.schema import CELL_TYPES, MAX_ZOOM, RESAMPLE_METHODS, TILE_SIZE
 
 MAX_TILE_SIZE = 1024
@@ -27,6 +29,8 @@ class IngestSettings:
         cell_type: The stored type, or None to keep that of the files.
         all_bands: Whether to keep every band rather than band 0.
         threshold: How far into the step to the next zoom a file may be and still stay.
+        projections: Coordinate systems to accept besides the standard ones, by name: those of
+            ``BUILT_IN_CRS`` or of ``read_definitions``, for instance.
     """
 
     nodata: float | None = 0.0
@@ -37,6 +41,7 @@ class IngestSettings:
     cell_type: str | None = "int8"
     all_bands: bool = False
     threshold: float = 0.1
+    projections: Mapping[str, Projection] = field(default_factory=dict)
 
     def __post_init__(self):
         check_method(self.resample)

@@ -23,6 +23,14 @@ def ingest_pyramid_catalog(
     return checksum_bands(jobs.ingest(spark, *folders).read(), *TILE_KEY).drop("band")
 
 
+def ingest_any_crs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Ingest the map sheets and scenes, in whichever defined system they are, like the above."""
+    files = delivery_folder(spark, tables, "scene_files")
+    definitions = load_table(spark, tables, "crs_definitions")
+    catalog = jobs.ingest_any_crs(definitions, files, output_folder(spark, output, "catalog"))
+    return checksum_bands(catalog.read(), *TILE_KEY).drop("band")
+
+
 def ingest_multiband_native_zoom(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from quadloom import storage
 from quadloom.operators.tiles import sound_chunks, sound_tiles
@@ -39,16 +39,17 @@ def load_areas(spark: SparkSession, tables: str) -> DataFrame:
     return load_table(spark, tables, "query_areas")
 
 
-def delivery_folder(spark: SparkSession, tables: str) -> str:
-    """A new folder with the files of ``geotiff_files``, so that they can be read by byte range."""
-    files = load_table(spark, tables, "geotiff_files")
-    return deliver_files(files, scratch_folder(spark, "delivery"))
+def delivery_folder(spark: SparkSession, tables: str, name: str = "geotiff_files") -> str:
+    """A new folder with the files of a table, so that they can be read by byte range."""
+    return deliver_files(load_table(spark, tables, name), scratch_folder(spark, "delivery"))
 
 
 def load_files(spark: SparkSession, tables: str) -> DataFrame:
     return list_files(spark, delivery_folder(spark, tables))
 
 
-def load_usable_files(spark: SparkSession, tables: str, folder: str) -> DataFrame:
-    """The usable GeoTIFFs; the others are listed in ``<folder>/_quarantine``."""
-    return usable_files(load_files(spark, tables), storage.child(folder, "_quarantine"))
+def load_usable_files(
+    spark: SparkSession, tables: str, folder: str, wanted: Column | None = None
+) -> DataFrame:
+    """The ``usable_files`` among the GeoTIFFs; others are listed in ``<folder>/_quarantine``."""
+    return usable_files(load_files(spark, tables), storage.child(folder, "_quarantine"), wanted)

@@ -12,15 +12,14 @@ from quadloom.operators.tiles import checksum_bands, first_bands
 from quadloom.plans import serving
 from quadloom.queries.inputs import (
     load_chunks,
+    load_files,
     load_log,
     load_palettes,
     load_tiles,
-    load_usable_files,
     output_folder,
 )
 from quadloom.schema import TILE_KEY, WEB_MERCATOR
 from quadloom.session import materialize
-from quadloom.sources.geotiff import read_chunks, read_layer_palettes
 from quadloom.sources.outputs import publish
 from quadloom.sources.tables import load_table
 
@@ -83,10 +82,8 @@ def serve_tiles_from_geotiffs(
 ) -> DataFrame:
     """Answer every request straight from the Web Mercator GeoTIFFs, in their own colour maps."""
     folder = output_folder(spark, output, "images")
-    files = load_usable_files(spark, tables, folder).where(F.col("crs") == WEB_MERCATOR)
-    chunks = materialize(read_chunks(files, bands=[0]))
-    inputs = chunks, load_log(spark, tables), read_layer_palettes(files)
-    return _report_cut_tiles(serving.serve_on_demand(*inputs, folder))
+    inputs = load_files(spark, tables), load_log(spark, tables)
+    return _report_cut_tiles(serving.serve_from_files(*inputs, folder))
 
 
 def export_tiles_jpeg(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 WITH sized AS (
-    SELECT *, xmin - x_off * cell_width AS west, ymax + y_off * cell_height AS north,
+    SELECT *,
+           arg_min(xmin - x_off * cell_width, x_off) OVER (PARTITION BY source_id) AS west,
+           arg_min(ymax + y_off * cell_height, y_off) OVER (PARTITION BY source_id) AS north,
            unnest([256, 8]) AS cell_size
     FROM chunk_shapes
     JOIN standard_systems USING (crs)

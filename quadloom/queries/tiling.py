@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadloom.functions.crs import is_built_in_crs, is_standard_crs
+from quadloom.functions.crs import is_crs_among, is_standard_crs, read_definitions
 from quadloom.operators import borders, tiling, warp
 from quadloom.operators.merge import merge_tiles
 from quadloom.operators.metadata import chunk_footprints, covered_keys
 from quadloom.operators.tiles import checksum_bands, chunk_defect
 from quadloom.operators.updates import count_updates, valid_updates
 from quadloom.queries.inputs import load_chunks, output_folder
+from quadloom.raster.projections import BUILT_IN_CRS
 from quadloom.schema import CHUNK_KEY, LON_LAT, TILE_KEY, WEB_MERCATOR
 from quadloom.session import materialize
 from quadloom.sources.outputs import publish
@@ -89,16 +90,31 @@ def reproject_any_crs(spark: SparkSession, tables: str, output: str | None = Non
     """Warp the sources in no standard CRS onto zoom 15, and publish them as chunks in ``output``.
 
     Each gets a row with its number of warped ``chunks`` and of values. Its ``status`` is
-    ``warped``, ``unknown_crs`` if the CRS is not built in, or ``no_cells`` if nothing of it lands
-    on the map.
+    ``warped``, ``unknown_crs`` if the CRS is neither built in nor in ``crs_definitions``, or
+    ``no_cells`` if nothing of it lands on the map.
     """
-    chunks = load_table(spark, tables, "raster_chunks").where(~is_standard_crs("crs"))
-    warped = publish(warp.reproject(chunks, zoom=15), output_folder(spark, output, "warped"))
+    return _warp_other_systems(spark, tables, "raster_chunks", output)
+
+
+def reproject_national_grids(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """``reproject_any_crs`` for the imagery of ``national_chunks``."""
+    return _warp_other_systems(spark, tables, "national_chunks", output)
+
+
+def _warp_other_systems(
+    spark: SparkSession, tables: str, name: str, output: str | None
+) -> DataFrame:
+    systems = BUILT_IN_CRS | read_definitions(load_table(spark, tables, "crs_definitions"))
+    chunks = load_table(spark, tables, name).where(~is_standard_crs("crs"))
+    folder = output_folder(spark, output, "warped")
+    warped = publish(warp.reproject(chunks, zoom=15, projections=systems), folder)
     bands = checksum_bands(warped, "source_id")
     totals = bands.groupBy("source_id").agg(
         F.expr("count_if(band = 0) AS chunks"), F.sum("n").alias("n"), F.sum("total").alias("total")
     )
     sources = chunks.groupBy("source_id", "layer").agg(F.max("crs").alias("crs"))
-    status = F.when(F.col("n") > 0, "warped").when(is_built_in_crs("crs"), "no_cells")
+    status = F.when(F.col("n") > 0, "warped").when(is_crs_among("crs", systems), "no_cells")
     report = sources.join(totals, "source_id", "left").fillna(0)
     return report.withColumn("status", status.otherwise("unknown_crs"))

@@ -130,6 +130,10 @@ class Patch:
             curved, xs, ys = xs.shape == ys.shape, xs[np.isfinite(xs)], ys[np.isfinite(ys)]
             if not (xs.size and ys.size):
                 return
+            # Polar systems name the two sides of one meridian a whole turn apart.
+            if curved and np.ptp(xs) > HALF_WORLD:
+                near_first = xs - 2 * HALF_WORLD * np.round((xs - xs[0]) / (2 * HALF_WORLD))
+                xs = near_first if np.ptp(near_first) < HALF_WORLD else xs
             xmin, ymin, xmax, ymax = xs.min(), ys.min(), xs.max(), ys.max()
             if curved:
                 # A projected edge can bulge between its samples, and can cross the antimeridian.

@@ -7,9 +7,10 @@ need, and a large file is checked and decoded by many tasks, window by window.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +18,9 @@ from quadloom import storage
 from quadloom.batches import Row, columns_of, declare, flat_map
 from quadloom.formats.compression import DECOMPRESSORS, UNCOMPRESSED
 from quadloom.formats.tiff import Malformed, NotTiff, Tag, TiffFile
-from quadloom.functions.crs import is_standard_crs
+from quadloom.functions.crs import is_crs_among
 from quadloom.functions.grid import Operand, as_column
-from quadloom.operators.joins import lookup_join
+from quadloom.operators.joins import broadcast_if_small, lookup_join
 from quadloom.raster.tile import Tile, mask_missing
 from quadloom.schema import EXTENT, PACKED_TILE, TILE_SIZE
 from quadloom.session import materialize, spread
@@ -154,26 +155,32 @@ def reduced_size(side: str, factor: Operand) -> Column:
     return F.greatest(F.call_function("div", side, as_column(factor)), F.lit(1)).cast("int")
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """A materialised table of the files' headers, each with its ``status``.
+def screen_files(files: DataFrame, other_systems: Collection[str] = ()) -> DataFrame:
+    """The files' headers, each with the ``status`` that it shows without decoding a pixel.
 
-    The status is the first of ``not_tiff``, ``malformed``, ``not_placed``, ``unknown_crs``,
-    ``unsupported`` and ``bad_pixels`` that applies, or ``ok``. Every block is decoded, so that a
-    file is known to be whole before any of its cells reach a mosaic.
+    That is the first of ``not_tiff``, ``malformed``, ``not_placed``, ``unknown_crs`` and
+    ``unsupported`` that applies, or ``ok``. A CRS must be standard or in ``other_systems``.
     """
     status = (
         F.when(F.col("problem").isNotNull(), F.col("problem"))
         .when(F.col("extent").isNull(), "not_placed")
-        .when(~is_standard_crs("crs"), "unknown_crs")
+        .when(~is_crs_among("crs", other_systems), "unknown_crs")
         .when(F.expr("array_contains(images.supported, false)"), "unsupported")
         .otherwise("ok")
     )
+    return read_headers(files).withColumn("status", status).drop("problem")
+
+
+def check_files(files: DataFrame) -> DataFrame:
+    """``screen_files``, followed by ``check_pixels``."""
+    return check_pixels(screen_files(files))
+
+
+def check_pixels(screened: DataFrame) -> DataFrame:
+    """A stored table of the files, with the status ``bad_pixels`` where a block does not decode."""
     parts = f"if(status = 'ok', ceil(double(n_cols) * n_rows * band_count / {CELLS_PER_CHECK}), 1)"
-    shares = (
-        read_headers(files)
-        .withColumn("status", status)
-        .selectExpr("* EXCEPT (problem)", f"least({parts}, n_bytes) AS parts")
-        .selectExpr("*", "explode(sequence(0, greatest(parts, 1) - 1)) AS part")
+    shares = screened.selectExpr("*", f"least({parts}, n_bytes) AS parts").selectExpr(
+        "*", "explode(sequence(0, greatest(parts, 1) - 1)) AS part"
     )
 
     def check_blocks(row: Row):
@@ -187,15 +194,24 @@ def check_files(files: DataFrame) -> DataFrame:
     return materialize(worst.where("part = 0").drop("part", "parts"))
 
 
-def unusable_files(checked: DataFrame) -> DataFrame:
-    """The checked files that are not ``ok``, with that ``reason``."""
+def unusable_files(checked: DataFrame, garbled: DataFrame | None = None) -> DataFrame:
+    """The files that are not ``ok``, or whose ``file_id`` is ``garbled``, with a ``reason``."""
     unusable = checked.where("status <> 'ok'")
+    if garbled is not None:
+        found_late = checked.join(garbled, "file_id", "left_semi")
+        unusable = unusable.unionByName(found_late.withColumn("status", F.lit("bad_pixels")))
     return unusable.selectExpr("file_id", "layer", "path", "status AS reason")
 
 
-def usable_files(files: DataFrame, quarantine: str) -> DataFrame:
-    """Check the files, publish the unusable ones in ``quarantine`` and return the others."""
-    checked = check_files(files)
+def usable_files(files: DataFrame, quarantine: str, wanted: Column | None = None) -> DataFrame:
+    """Check the files, publish the unusable ones in ``quarantine`` and return the others.
+
+    Files with a sound header that is not ``wanted`` are left out without being decoded.
+    """
+    screened = screen_files(files)
+    if wanted is not None:
+        screened = screened.where(wanted | (F.col("status") != "ok"))
+    checked = check_pixels(screened)
     publish(unusable_files(checked), quarantine)
     return checked.where("status = 'ok'")
 
@@ -227,7 +243,8 @@ def with_windows(usable: DataFrame, unit: int = 1) -> DataFrame:
     """Repeat each file for every window of a few million cells, with the window as ``box``.
 
     Windows start at multiples of ``unit`` and span whole blocks where they can, so a file stored
-    in strips gets full-width windows and few blocks are decoded twice.
+    in strips gets full-width windows and few blocks are decoded twice. Each has its number
+    ``window`` among the file's ``windows``.
     """
     cols = f"ceil(ceil({WINDOW_SIDE} / block_cols) * block_cols / {unit}) * {unit}"
     rows = f"{WINDOW_SIDE**2} / least(n_cols, step_x)"
@@ -240,10 +257,29 @@ def with_windows(usable: DataFrame, unit: int = 1) -> DataFrame:
             "* EXCEPT (step_x, step_y, west, north, images)",
             """struct(west, north, least(west + step_x, n_cols) AS east,
                       least(north + step_y, n_rows) AS south) AS box""",
+            "north div step_y * ceil(n_cols / step_x) + west div step_x AS window",
+            "ceil(n_rows / step_y) * ceil(n_cols / step_x) AS windows",
         )
     )
 
 
+def read_and_check(
+    window: Row, bands: list[int], box: Iterable[int], check_rest: bool = True
+) -> np.ndarray | None:
+    """The samples in ``box`` of a row of ``with_windows``, or None if the file is garbled.
+
+    The window also decodes its share of the blocks that none of them reads: overviews, and planes
+    of other bands. Together the windows so check the whole file while reading it once.
+    """
+    with open_tiff(window["location"]) as tiff:
+        try:
+            if check_rest:
+                _decode_share(tiff, window["window"], window["windows"], bands)
+            return tiff.read_window(tiff.images[0], bands, *box)
+        except ValueError:
+            return None
+
+
 def read_chunks(
     usable: DataFrame, bands: Sequence[int] | None = None, chunk_size: int = TILE_SIZE
 ) -> DataFrame:
@@ -251,12 +287,34 @@ def read_chunks(
 
     ``bands`` picks bands by number, and leaves out files that lack one; the default is all.
     """
+    return _read_chunks(usable, bands, chunk_size, check_rest=False)
+
+
+def store_chunks(
+    screened: DataFrame, bands: Sequence[int] | None = None, chunk_size: int = TILE_SIZE
+) -> tuple[DataFrame, DataFrame]:
+    """``read_chunks`` into a stored table, for files whose pixels have not been checked.
+
+    Returns the chunks of the files that decode entirely, and the ``file_id`` of the garbled ones.
+    """
+    chunks = materialize(_read_chunks(screened, bands, chunk_size, check_rest=True))
+    garbled = broadcast_if_small(chunks.where("x_off IS NULL").selectExpr("source_id AS file_id"))
+    return chunks.join(garbled, F.expr("source_id = file_id"), "left_anti"), garbled
+
+
+def _read_chunks(
+    usable: DataFrame, bands: Sequence[int] | None, chunk_size: int, check_rest: bool
+) -> DataFrame:
+    """The chunks of each window; one that does not decode gives only its ``source_id``."""
 
     def decode(row: Row):
-        west, north, east, south = row["box"].values()
-        with open_tiff(row["location"]) as tiff:
-            chosen = list(range(row["band_count"]) if bands is None else bands)
-            samples = tiff.read_window(tiff.images[0], chosen, west, north, east, south)
+        west, north, east, south = box = row["box"].values()
+        chosen = list(range(row["band_count"]) if bands is None else bands)
+        if (samples := read_and_check(row, chosen, box, check_rest)) is None:
+            if not check_rest:
+                raise ValueError(f"{row['location']} does not decode")
+            yield {"source_id": row["file_id"]}
+            return
         xmin, ymax = row["extent"]["xmin"], row["extent"]["ymax"]
         for y in range(north, south, chunk_size):
             for x in range(west, east, chunk_size):
@@ -318,15 +376,23 @@ def _describe(tiff: TiffFile) -> Row:
 def _blocks_decode(location: str, part: int, parts: int) -> bool:
     with open_tiff(location) as tiff:
         try:
-            for image in tiff.images:
-                count = image.block_count
-                for index in range(count * part // parts, count * (part + 1) // parts):
-                    tiff.read_block(image, index, 0, 0)
+            _decode_share(tiff, part, parts)
         except ValueError:
             return False
     return True
 
 
+def _decode_share(tiff: TiffFile, part: int, parts: int, read: Collection[int] = ()) -> None:
+    """Decode a part of all blocks, except those of the full image with a band that is ``read``."""
+    full = tiff.images[0]
+    planes = {band if full.planar else 0 for band in read}
+    for image in tiff.images:
+        count, per_plane = image.block_count, image.blocks_down * image.blocks_across
+        for index in range(count * part // parts, count * (part + 1) // parts):
+            if image is not full or index // per_plane not in planes:
+                tiff.read_block(image, index, 0, 0)
+
+
 def _color_maps(files: DataFrame) -> DataFrame:
     def color_map(tiff: TiffFile):
         if (colors := tiff.images[0].color_map()) is not None:

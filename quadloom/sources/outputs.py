@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from string import Formatter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadloom import storage
@@ -65,11 +65,16 @@ def read_batches(spark: SparkSession, folder: str, columns: str) -> DataFrame:
 def write_images(
     images: DataFrame, folder: str, template: str, keep_content: bool = False
 ) -> DataFrame:
-    """``write_files`` with the ``path`` made from columns, as in ``{layer}/{zoom}.png``."""
+    """``write_files`` with the ``path`` that ``fill_template`` makes."""
+    return write_files(images.withColumn("path", fill_template(template)), folder, keep_content)
+
+
+def fill_template(template: str) -> Column:
+    """A text made from columns, as in ``{layer}/{zoom}.png``."""
     parts = []
     for text, name, _, _ in Formatter().parse(template):
         parts += [F.lit(text), *([F.col(name).cast("string")] if name else [])]
-    return write_files(images.withColumn("path", F.concat(*parts)), folder, keep_content)
+    return F.concat(*parts)
 
 
 def write_files(df: DataFrame, folder: str, keep_content: bool = False) -> DataFrame:

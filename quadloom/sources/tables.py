@@ -33,7 +33,13 @@ SCHEMAS = {
         "layer string, nodata double, resample string, tile_size int, pyramid boolean, "
         "max_zoom int, cell_type string"
     ),
+    "crs_definitions": (
+        "crs string, family string, semi_major double, inverse_flattening double, lat_0 double, "
+        "lon_0 double, lat_1 double, lat_2 double, scale_factor double, false_easting double, "
+        "false_northing double, dx double, dy double, dz double"
+    ),
 }
+SCHEMAS |= {"scene_files": SCHEMAS["geotiff_files"], "national_chunks": SCHEMAS["raster_chunks"]}
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

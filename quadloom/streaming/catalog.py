@@ -12,12 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quadloom import storage
 from quadloom.functions.cells import wrap_overflow
-from quadloom.operators.updates import rejected_updates, update_fragments, valid_updates
-from quadloom.plans.file_mosaic import file_fragments, with_target
-from quadloom.plans.maintenance import merge_with_stored
+from quadloom.operators.updates import rejected_updates, valid_updates
+from quadloom.plans.file_mosaic import cut_files
+from quadloom.plans.maintenance import merge_with_stored, updated_tiles
 from quadloom.plans.settings import DEFAULTS, IngestSettings
 from quadloom.sources.catalog import Catalog
-from quadloom.sources.geotiff import check_files, unusable_files
 from quadloom.sources.outputs import append_batch
 from quadloom.streaming.feed import for_each_batch
 
@@ -28,7 +27,7 @@ def follow_updates(updates: DataFrame, catalog: Catalog, folder: str) -> DataStr
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         append_batch(rejected_updates(batch), rejected, batch_id, ["update_id"])
-        catalog.amend(merge_with_stored(catalog, update_fragments(valid_updates(batch))))
+        catalog.amend(updated_tiles(catalog, valid_updates(batch)))
         catalog.fold_amendments()
 
     return for_each_batch(updates, apply_batch, folder)
@@ -46,10 +45,9 @@ def follow_files(
     rejected = storage.child(folder, "rejected")
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = check_files(batch)
-        append_batch(unusable_files(checked), rejected, batch_id, ["file_id"])
-        fragments = file_fragments(with_target(checked.where("status = 'ok'"), settings))
-        wrapped = fragments.withColumn("tile", wrap_overflow("tile"))
+        cut = cut_files(batch, settings)
+        append_batch(cut.unusable, rejected, batch_id, ["file_id"])
+        wrapped = cut.fragments.withColumn("tile", wrap_overflow("tile"))
         catalog.amend(merge_with_stored(catalog, wrapped))
         catalog.fold_amendments()
 

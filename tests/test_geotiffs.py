@@ -206,6 +206,31 @@ def test_a_large_picture_is_put_together_from_strips(spark, tmp_path):
     np.testing.assert_array_equal(decode_image(spark, exact.content)[0], grey)
 
 
+def test_a_picture_too_wide_for_one_jpeg_is_written_in_parts(spark, tmp_path):
+    grey = np.add.outer([0, 20], np.arange(131_072) // 600).astype("uint8")
+    file = {"file_id": 1, "layer": "wide", "content": Tiff(np.stack([grey] * 3)).encode()}
+    tables, folder = write_tables(tmp_path, geotiff_files=[file]), tmp_path / "pictures"
+    bands = sorted(queries.export_band_images(spark, tables, folder).collect())
+    described = 131_072, 2, grey.sum(), brute_force.weighted_sum(grey), None
+    assert bands == [(1, band, f"1-band-{band}.jpg", *described) for band in (1, 2, 3)]
+    parts = [decode_image(spark, (folder / f"1-band-2.0-{n}.jpg").read_bytes()) for n in range(3)]
+    assert np.abs(np.concatenate(parts, axis=2) - grey).max() <= 8
+    (thumbnail,) = queries.geotiff_thumbnails(spark, tables, folder).collect()
+    assert thumbnail[:4] == (1, 65_536, 1, grey[1, 1::2].sum())
+
+
+def test_checksums_beyond_a_bigint_are_not_lost(spark, tmp_path, monkeypatch):
+    side = 12_600
+    white = Tiff(np.full((1, side, side), 255, "uint8"), compression=8, strip_rows=300)
+    tables = write_tables(tmp_path, geotiff_files=[{"file_id": 1, "content": white.encode()}])
+    exact = 255 * side**2 * (side**2 + 1) // 2
+    assert queries.export_band_images(spark, tables).first().weighted == float(exact)
+    monkeypatch.setattr(pictures, "true_color_thumbnails", pictures.band_images)
+    with pytest.warns(UserWarning, match="BIGINT"):
+        assert queries.geotiff_thumbnails(spark, tables, tmp_path).first().weighted is None
+    assert read_published(spark, tmp_path / "_large_checksums").collect() == [(1, 3 * exact)]
+
+
 def test_requests_are_served_from_files_as_from_their_chunks(spark, tmp_path):
     cells = np.random.default_rng(0).integers(0, 9, (1, 20, 300))
     color_map = [(value, 7, 255 - value) for value in range(256)]

@@ -137,10 +137,16 @@ def test_chunk_size_and_splitting_do_not_matter(spark, monkeypatch, operate, key
     whole = collect_tiles(operate(chunked(spark, image(), 64)), keys)
     assert_same_tiles(collect_tiles(operate(chunked(spark, image(), 4)), keys), whole)
     monkeypatch.setattr(tiling, "TILES_PER_PART", 0.03)
-    monkeypatch.setattr(warp, "_SMALL_IMAGE", 8)
     assert_same_tiles(collect_tiles(operate(chunked(spark, image(), 30)), keys), whole)
 
 
+def test_a_centre_on_the_edge_of_a_narrow_chunk_gets_its_value(spark):
+    placement = {"corner": (17000000.1, 5000000.0), "cell_size": 1.5025}
+    chunks = chunked(spark, np.full((1, 8, 1601), 7.0), 64, **placement)
+    blocks = collect_tiles(warp.resample_bilinear(chunks, 8), CHUNK_KEY)
+    assert sum((cells == 7).sum() for cells in blocks.values()) == 602
+
+
 def test_a_constant_image_stays_constant(spark):
     placement = {"corner": (219598.0, 6394444.0), "crs": "EPSG:32720", "cell_type": "float64"}
     chunks = chunked(spark, np.full((1, 30, 30), 0.1), 7, **placement)
