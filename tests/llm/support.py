@@ -33,7 +33,8 @@ def with_clashing_columns(df):
 
 
 def read_rows(folder, table, *columns):
-    return list(zip(*pq.read_table(Path(folder, f"{table}.parquet")).select(columns).to_pydict().values()))
+    values = pq.read_table(Path(folder, f"{table}.parquet")).select(columns).to_pydict().values()
+    return list(zip(*values))
 
 
 def bag(rows):

@@ -38,12 +38,13 @@ def expected_digests(rows):
 
 def hostile_turns():
     draw = random.Random(1)
-    pieces = ["</s>", "<|", "|>", "[INST]", "[END]", "[", "TEXT]", "<", "|", ">", "/s>", *"\\\\\n$a😀"]
+    pieces = ["</s>", "<|", "|>", "[INST]", "[END]", "TEXT]", "/s>", *"[<|>\\\\\n$a😀"]
 
     def noise(most):
         return "".join(draw.choices(pieces, k=draw.randint(0, most)))
 
-    return [(10 + n // 6, n, draw.choice(["user", "assistant", noise(3)]), noise(9)) for n in range(1500)]
+    roles = [draw.choice(["user", "assistant", noise(3)]) for _ in range(1500)]
+    return [(10 + n // 6, n, role, noise(9)) for n, role in enumerate(roles)]
 
 
 @pytest.mark.parametrize("template, turns_per_part", [(ChatTemplate(), 1024), (OTHER_TEMPLATE, 2)])
@@ -72,7 +73,7 @@ def test_the_parser_rejects_broken_texts(spark):
 
 
 def test_an_endless_conversation_is_cut_into_parts_without_python(spark, capsys):
-    turns = spark.range(5000).selectExpr("7L AS conv_id", "id AS turn", "'user' AS role", "'' AS text")
+    turns = frame(spark, [(7, turn, "user", "") for turn in range(5000)], TURNS)
     parts = format_conversations(turns)
     assert sorted(row.formatted.count("</s>") for row in parts.collect()) == [904] + [1024] * 4
     parts.explain()

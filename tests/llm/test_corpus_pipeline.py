@@ -36,7 +36,8 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, tmp_path):
         assert docs.columns == columns and {row.doc_id for row in docs.collect()} & planted == left
     mixed = materialize(mix(spark, docs, str(tmp_path)))
     assert mixed.columns == columns and mixed.count() > docs.count()
-    segments = pack(spark, mixed, str(tmp_path)).selectExpr("inline(arrays_zip(doc_ids, doc_offsets))")
+    sequences = pack(spark, mixed, str(tmp_path))
+    segments = sequences.selectExpr("inline(arrays_zip(doc_ids, doc_offsets))")
     packed = segments.where("doc_offsets = 0").select("doc_ids")
     assert packed.count() == mixed.count() and packed.exceptAll(mixed.select("doc_id")).isEmpty()
 

@@ -40,7 +40,8 @@ def overlap(text, item):
 
 
 def flagged(spark, texts, items):
-    result = flag_contaminated(frame(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS))
+    benchmark = frame(spark, enumerate(items), ITEMS)
+    result = flag_contaminated(frame(spark, enumerate(texts)), benchmark)
     return [row.item_ids for row in result.orderBy("doc_id").collect()]
 
 
@@ -64,7 +65,8 @@ def test_damaged_passages_are_judged_like_all_alignments(spark, monkeypatch, lim
 
 def test_short_items_count_only_whole_and_passages_never_span_documents(spark):
     short, words = prose("short", 8), ITEM.split()
-    texts = [f"so {short}.", replace_words(short, [7]), " ".join(words[:9]), " ".join(words[9:18]), "yes"]
+    texts = [f"so {short}.", replace_words(short, [7]), "yes"]
+    texts += [" ".join(words[:9]), " ".join(words[9:18])]
     docs = frame(spark, enumerate(texts)).coalesce(1)
     found = find_overlaps(docs, frame(spark, enumerate([ITEM, short, "yes"]), ITEMS)).collect()
     assert [(row.key.doc_id, *row[1:]) for row in found] == [(0, 1, 1, 9)]

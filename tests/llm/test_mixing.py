@@ -33,7 +33,8 @@ def expected_targets(sizes):
     capped = {}
     while True:
         free = weights.keys() - capped.keys()
-        level = (Fraction(3, 2) * sum(sizes.values()) - sum(capped.values())) / sum(map(weights.get, free))
+        left = Fraction(3, 2) * sum(sizes.values()) - sum(capped.values())
+        level = left / sum(map(weights.get, free))
         over = {name: 2 * sizes[name] for name in free if level * weights[name] > 2 * sizes[name]}
         if not over:
             return capped | {name: level * weights[name] for name in free}
@@ -113,11 +114,13 @@ def test_the_tree_deals_every_block_once_with_the_spread_of_a_shuffle(spark):
 def test_draws_follow_the_hypergeometric_distribution(spark):
     def draws(count, *numbers):
         literals = (F.lit(number).cast("bigint") for number in numbers)
-        return spark.range(count).select(hypergeometric(*literals, F.col("id"))).toArrow()[0].to_numpy()
+        drawn = spark.range(count).select(hypergeometric(*literals, F.col("id")))
+        return drawn.toArrow()[0].to_numpy()
 
     exact = [math.comb(7, k) * math.comb(13, 12 - k) / math.comb(20, 12) for k in range(8)]
     assert np.bincount(draws(40_000, 20, 7, 12)) / 40_000 == pytest.approx(exact, abs=0.01)
     huge = draws(40, 4 * 10**9, 10**9, 2 * 10**9)
-    assert huge.mean() == pytest.approx(5e8, abs=1e4) and huge.std() == pytest.approx(13_693, rel=0.4)
+    assert huge.mean() == pytest.approx(5e8, abs=1e4)
+    assert huge.std() == pytest.approx(13_693, rel=0.4)
     nearly_all = draws(400, 10**9, 10**9 - 2, 5 * 10**8)
     assert np.bincount(5 * 10**8 - nearly_all) / 400 == pytest.approx([0.25, 0.5, 0.25], abs=0.1)

@@ -53,8 +53,9 @@ def hard_corpus():
     texts += [replace_words(prose("chain", 200), range(0, 4 * step, 4)) for step in range(0, 50, 4)]
     texts += [f"{passage} {prose(n, 25)}" for n in range(80)]
     texts += [f"{passage} {prose(n, 24)} tail" for n in range(0, 80, 9)]
-    texts += [prose(seed, count) for seed, short in (("in", 87), ("out", 86)) for count in (102, short)]
-    texts += [prose("copy", 40)] * 100 + ["a b", "A  B", "a b c", "é", "É", "", "", None, "a " * 9, "a a a"]
+    texts += [prose("in", 102), prose("in", 87), prose("out", 102), prose("out", 86)]
+    texts += [prose("copy", 40)] * 100
+    texts += ["a b", "A  B", "a b c", "é", "É", "", "", None, "a " * 9, "a a a"]
     return list(zip(draw.sample(range(10_000), len(texts)), texts))
 
 
@@ -90,7 +91,8 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = with_clashing_columns(frame(spark, odd_documents() + extra))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id", "text").collect()) == bag(set(odd_documents()) - {(904, " ONE\n")})
+    expected = set(odd_documents()) - {(904, " ONE\n")}
+    assert bag(kept.select("doc_id", "text").collect()) == bag(expected)
 
 
 def test_no_documents_give_no_groups(spark):
@@ -98,7 +100,7 @@ def test_no_documents_give_no_groups(spark):
 
 
 def sketches(*sets):
-    return hyperminhash.sketch_sets(np.concatenate([np.sort(one) for one in sets]), list(map(len, sets)))
+    return hyperminhash.sketch_sets(np.concatenate(list(map(np.sort, sets))), list(map(len, sets)))
 
 
 @pytest.mark.parametrize("size", [30, 1000, 100_000])

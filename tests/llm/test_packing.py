@@ -1,6 +1,7 @@
 """Packing: the bin search against a linear one, and an exact round trip through the files."""
 
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -25,8 +26,8 @@ def unpack(sequences, encoding, length):
         ids, positions = (np.frombuffer(one, "<u2") for one in (row.input_ids, row.position_ids))
         assert len(ids) == len(positions) == length and row.cu_seqlens[-1] == row.n_tokens
         assert (ids[row.n_tokens :] == encoding.eot_token).all()
-        places = zip(row.cu_seqlens, row.cu_seqlens[1:], row.doc_ids, row.doc_numbers, row.doc_offsets)
-        for start, end, doc_id, number, offset in places:
+        places = zip(pairwise(row.cu_seqlens), row.doc_ids, row.doc_numbers, row.doc_offsets)
+        for (start, end), doc_id, number, offset in places:
             assert positions[start:end].tolist() == list(range(end - start))
             segments[doc_id, row.shard, number].append((offset, ids[start:end].tolist()))
     for (doc_id, *_), parts in segments.items():

@@ -46,7 +46,7 @@ def random_tokens(alphabet, length, count):
 
 def test_known_shapes_are_found_like_plain_regular_expressions(spark, sample, tmp_path):
     draw = random.Random(2)
-    pieces = ["token", "API_KEY", "to\u212aen", "secret", "=", ": ", '"', "AKIA", "X7" * 4, "0f" * 9, "😀"]
+    pieces = ["token", "API_KEY", "to\u212aen", "secret", ": ", "AKIA", "X7" * 4, "0f" * 9, *'="😀']
     rows = [(n, "".join(draw.choices(pieces, k=25))) for n in range(400)] + odd_documents()
     rows += [(1, "token=secret: abcdefghi"), (2, f"é {'ab' * 16} " * 20_000)]
     rows += read_rows(sample, "documents", "doc_id", "text")
@@ -59,7 +59,8 @@ def test_known_shapes_are_found_like_plain_regular_expressions(spark, sample, tm
 
 
 def test_random_tokens_are_added_and_ordinary_ones_are_not(spark, capsys):
-    keys = [key for name in ("base32", "base64", "hex") for key in random_tokens(ENCODINGS[name], 28, 60)]
+    alphabets = [ENCODINGS[name] for name in ("base32", "base64", "hex")]
+    keys = [key for alphabet in alphabets for key in random_tokens(alphabet, 28, 60)]
     tokens = [*keys, random_tokens(ENCODINGS["base64"], 200_000, 1)[0], *ORDINARY]
     scanned = scan_secrets(frame(spark, enumerate(f"😀 use {token}." for token in tokens)))
     found = {tokens[row.doc_id]: row.spans for row in scanned.collect() if row.spans}

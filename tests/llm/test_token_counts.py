@@ -11,7 +11,9 @@ from quadloom.llm.queries import token_counts
 from quadloom.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.support import bag, frame, odd_documents, read_rows, with_clashing_columns
 
-PIECES = st.sampled_from(["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "'s", "\u0301", *" \n\t"])
+PIECES = st.sampled_from(
+    ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "'s", "\u0301", *" \n\t"]
+)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -21,7 +21,8 @@ def remarks(count):
         pair = draw.sample(INSULTS + GROUPS, 2)
         toxic = (pair[0] in INSULTS) != (pair[1] in INSULTS)
         if number % 2:
-            yield number, f"{prose(number, 6)} {pair[0]}, {prose(-number, 6)} {pair[1]}!", int(toxic)
+            text = f"{prose(number, 6)} {pair[0]}, {prose(-number, 6)} {pair[1]}!"
+            yield number, text, int(toxic)
         else:
             yield number, prose(number, 14), 0
 
@@ -73,8 +74,8 @@ def test_without_both_classes_every_text_gets_the_prior(spark, labels, score):
 def test_held_out_sample_documents(spark, sample):
     toxic = dict(read_rows(sample, "labels", "doc_id", "toxic"))
     scored = [row for row in toxicity_scores(spark, sample).collect() if row.held_out]
-    rates = [np.mean([row.predicted for row in scored if toxic.get(row.doc_id) == y]) for y in (0, 1)]
-    assert rates[0] < 0.03 and rates[1] > 0.7
+    clean, bad = ([row.predicted for row in scored if toxic.get(row.doc_id) == y] for y in (0, 1))
+    assert np.mean(clean) < 0.03 and np.mean(bad) > 0.7
 
 
 def test_the_machine_sums_over_all_pairs():

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quadloom.llm.joins import BlockedBloomFilter, salted_lookup
 from quadloom.llm.urls import UrlRule, canonical_url, judge_urls
 from tests.llm.support import bag, frame, with_clashing_columns
+from tests.support.plans import session_settings
 
 PAGES = "page_id bigint, url string"
 RULES = [
@@ -62,9 +63,14 @@ def test_the_filter_passes_all_its_keys_and_few_others(spark):
 
 
 def test_a_hot_key_is_spread_over_tasks(spark):
-    rows = spark.range(9000).selectExpr("id", "7L AS key")
-    found = salted_lookup(rows, spark.range(10).selectExpr("id AS key", "id AS value"), "key", rows.id)
-    assert found.agg(F.sum("value")).first()[0] == 7 * 9000
+    rows = spark.range(9000, numPartitions=1).selectExpr("id", "if(id < 8000, 7, id) AS key")
+    lookup = spark.range(10).selectExpr("id AS key", "id AS value")
+    settings = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, settings):
+        found = salted_lookup(rows, lookup, "key", F.col("id"))
+        tasks = bag(found.select(F.spark_partition_id(), "value").collect())
+    assert sum(count for (_, value), count in tasks.items() if value == 7) == 8000
+    assert tasks.total() == 9000 and max(tasks.values()) < 4000
 
 
 def test_empty_tables(spark):
