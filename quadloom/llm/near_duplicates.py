@@ -1,10 +1,11 @@
 """Grouping near-duplicate documents with HyperMinHash.
 
 1. Every row is sketched. Rows with equal sets are linked at once, and one of them goes on.
-2. Rows that agree in a band of their sketch share a bucket. Each is compared with the most central
-   member of its buckets, which connects a group of near copies of any size in linear time.
-3. Where a bucket still holds several components, they are compared with each other in blocks of
-   bounded size, so no link within a bucket is lost. The largest is never compared with itself.
+2. Rows that agree in a band of their sketch share a bucket, whose most central member is its pivot.
+   The buckets of one pivot form its neighbourhood. Comparing each pivot with its neighbours
+   connects a group of near copies of any size in linear time.
+3. Where a neighbourhood still holds several components, they are compared with each other in blocks
+   of bounded size, so no link within a bucket is lost. The largest is never compared with itself.
 
 A comparison first estimates similarity from the sketches and then confirms it on the full sets.
 Only links that join two components leave a task.
@@ -71,7 +72,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
         rows = _sketch(docs, similarity)
         copies = _link_copies(rows)
         originals = rows.join(copies.selectExpr("src AS node"), "node", "left_anti")
-        members = _bucket_members(originals.where("n_shingles > 0"))
+        members = _neighbours(originals.where("n_shingles > 0"))
         sets = _full_sets(docs, rows.join(members, "node", "left_semi"), similarity)
         links = copies.union(_compare(_against_pivots(members, block_shingles), sets, similarity))
         labels = materialize(connected_components(links))
@@ -100,17 +101,28 @@ def _link_copies(rows: DataFrame) -> DataFrame:
     return materialize(linked.where("node <> dst").selectExpr("node AS src", "dst"))
 
 
-def _bucket_members(rows: DataFrame) -> DataFrame:
-    """The ``node``s of each ``bucket`` that has several, with its ``count`` and ``weight``.
+def _neighbours(rows: DataFrame) -> DataFrame:
+    """Each ``pivot`` with each ``node`` of its buckets, and the largest one's size and weight.
 
-    A node's ``centrality`` sums the sizes of its buckets. It is greatest for the text from which
+    Centrality is the sum of the sizes of a node's buckets. It is greatest for the text from which
     the others of a group were derived.
     """
     filed = rows.select("node", "n_shingles", F.explode("bands").alias("bucket"))
-    totals = filed.groupBy("bucket").agg(F.count("*").alias("count"), _weight().alias("weight"))
-    members = _join_totals(filed, totals.where("count > 1"), "bucket")
-    centrality = F.sum("count").over(Window.partitionBy("node"))
-    return materialize(members.withColumn("centrality", centrality))
+    members = materialize(
+        _join_totals(filed, filed.groupBy("bucket").count().where("count > 1"), "bucket")
+        .withColumn("centrality", F.sum("count").over(Window.partitionBy("node")))
+        .drop("count")
+    )
+    buckets = members.groupBy("bucket").agg(
+        F.max_by("node", F.struct("centrality", "node")).alias("pivot"),
+        F.count("*").alias("count"),
+        _weight().alias("weight"),
+    )
+    return materialize(
+        _join_totals(members, buckets, "bucket")
+        .groupBy("pivot", "node", "n_shingles")
+        .agg(F.max("count").alias("bucket_size"), F.max("weight").alias("bucket_weight"))
+    )
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
@@ -124,17 +136,9 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> Da
 
 
 def _against_pivots(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Seats at which each bucket's most central member meets all others, each pair once."""
-    pivots = members.groupBy("bucket").agg(
-        F.max_by("node", F.struct("centrality", "node")).alias("pivot"), F.count("*").alias("count")
-    )
-    guests = (
-        _join_totals(members.drop("count"), pivots, "bucket")
-        .where("node <> pivot")
-        .groupBy("pivot", "node")
-        .agg(F.ceil(F.max("weight") / block_shingles).alias("blocks"))
-        .select("pivot", _block_of_node("blocks").alias("block"), "node")
-    )
+    """Seats at which each pivot meets its neighbours, a block at a time."""
+    block = _block_of_node(F.ceil(F.col("bucket_weight") / block_shingles))
+    guests = members.where("node <> pivot").select("pivot", block.alias("block"), "node")
     hosts = guests.select("pivot", "block").distinct().withColumn("node", F.col("pivot"))
     return guests.union(hosts).select(
         F.concat_ws(":", "pivot", "block").alias("meeting"),
@@ -152,17 +156,17 @@ def _contested(
     similarity: Similarity,
     block_shingles: int,
 ) -> DataFrame:
-    """The members of the buckets that may still hide a link between components.
+    """The members of the neighbourhoods that may still hide a link between components.
 
     Unrelated documents that share a passage crowd buckets without ever being linked. Where they
     fill more than a block, those go whose component shares too few shingles with the others.
     """
     labelled = (
-        members.where("count > 2")
+        members.where("bucket_size > 2")
         .join(labels, "node", "left")
-        .selectExpr("bucket", "node", "n_shingles", "coalesce(label, node) AS label")
+        .selectExpr("pivot", "node", "n_shingles", "coalesce(label, node) AS label")
     )
-    contested = _in_mixed_buckets(materialize(labelled))
+    contested = _in_mixed_company(materialize(labelled))
     crowded = F.col("outside") > block_shingles
     crowd = contested.where(crowded)
     if crowd.isEmpty():
@@ -174,25 +178,25 @@ def _contested(
     able = salted_join(crowd, shared, ["label"]).where(
         f"shared * {100 + percent} >= (n_shingles + {partner}) * {percent}"
     )
-    thinned = _in_mixed_buckets(materialize(able.select(*labelled.columns)))
+    thinned = _in_mixed_company(materialize(able.select(*labelled.columns)))
     return contested.where(~crowded).unionByName(thinned)
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several labels, and the weight in and outside the ``main``."""
-    components = members.groupBy("bucket", "label").agg(
+def _in_mixed_company(members: DataFrame) -> DataFrame:
+    """The neighbourhoods with several labels, and their weight in and outside the ``main`` one."""
+    components = members.groupBy("pivot", "label").agg(
         F.count("*").alias("count"),
         _weight().alias("weight"),
         F.min("n_shingles").alias("smallest"),
     )
-    buckets = components.groupBy("bucket").agg(
+    totals = components.groupBy("pivot").agg(
         F.sum("count").alias("count"),
         F.max_by("label", F.struct("weight", "label")).alias("main"),
         F.max("weight").alias("inside"),
         (F.sum("weight") - F.max("weight")).alias("outside"),
         F.min("smallest").alias("smallest"),
     )
-    return materialize(_join_totals(members, buckets.where("outside > 0"), "bucket"))
+    return materialize(_join_totals(members, totals.where("outside > 0"), "pivot"))
 
 
 def _shared_shingles(sets: DataFrame) -> DataFrame:
@@ -205,7 +209,7 @@ def _shared_shingles(sets: DataFrame) -> DataFrame:
 
 
 def _across_components(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Seats at which each block outside a bucket's main component meets itself and later blocks.
+    """Seats at which each block outside the main component meets itself and later blocks.
 
     The outer blocks are numbered first, so the main component's blocks meet only those.
     """
@@ -215,7 +219,7 @@ def _across_components(members: DataFrame, block_shingles: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(is_outer, outer + inner).otherwise(outer) - 1)
     seats = members.withColumn("block", block).withColumn("partner", F.explode(partners))
     return seats.selectExpr(
-        "concat_ws(':', bucket, least(block, partner), greatest(block, partner)) AS meeting",
+        "concat_ws(':', pivot, least(block, partner), greatest(block, partner)) AS meeting",
         "node",
         "label",
         "block <= partner AS asks",
