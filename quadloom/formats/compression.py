@@ -7,7 +7,6 @@ import zlib
 import numpy as np
 
 _CLEAR, _END = 256, 257
-_LITERALS = [bytes([value]) for value in range(256)] + [b"", b""]
 
 # After a clear code, LZW codes widen at fixed places, so a whole run can be cut out at once.
 _CODE_WIDTHS = np.repeat([9, 10, 11, 12], [254, 512, 1024, 3072])
@@ -39,27 +38,32 @@ def expand_lzw(data: bytes, size: int) -> bytes:
         words = sum(octets[octet + i].astype(np.int64) << (16 - 8 * i) for i in range(3))
         codes = (words >> (24 - bit - widths)) & ((1 << widths) - 1)
         stops = np.flatnonzero((codes == _CLEAR) | (codes == _END))
-        output += _expand_codes(codes[: stops[0] if stops.size else count].tolist())
+        output += _expand_codes(codes[: stops[0] if stops.size else count])
         if not stops.size or codes[stops[0]] == _END:
             break
         position += int(_CODE_ENDS[stops[0]])
     return bytes(output)
 
 
-def _expand_codes(codes: list[int]) -> bytes:
-    table, strings, previous = _LITERALS.copy(), [], b""
-    for code in codes:
-        if code < len(table):
-            string = table[code]
-        elif code == len(table) and previous:
-            string = previous + previous[:1]
-        else:
-            raise ValueError("an LZW code is used before it is defined")
-        if previous:
-            table.append(previous + string[:1])
-        strings.append(string)
-        previous = string
-    return b"".join(strings)
+def _expand_codes(codes: np.ndarray) -> bytes:
+    """The run of codes after a clear code.
+
+    The k-th new code stands for the k-th string of the run and the byte after it. So every byte is
+    a literal or a copy of an earlier one, and repeated doubling traces all copies back at once.
+    """
+    places, copied = np.arange(len(codes)), codes > _END
+    earlier = np.where(copied, codes - _END - 1, places)
+    if (copied & (earlier >= places)).any():
+        raise ValueError("an LZW code is used before it is defined")
+    depths, reached = copied.astype(np.int64), earlier
+    while copied[reached].any():
+        depths, reached = depths + depths[reached], reached[reached]
+    lengths = depths + 1
+    starts = lengths.cumsum() - lengths
+    sources = np.arange(lengths.sum()) + np.repeat(starts[earlier] - starts, lengths)
+    for _ in range(int(2 * depths.max(initial=0)).bit_length()):
+        sources = sources[sources]
+    return np.repeat(codes.astype(np.uint8), lengths)[sources].tobytes()
 
 
 def expand_packbits(data: bytes, size: int) -> bytes:
