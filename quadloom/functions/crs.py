@@ -50,7 +50,7 @@ def project_point(
     projections: Mapping[str, Projection] | None = None,
 ) -> Column:
     """A point's ``x`` and ``y`` in another CRS; NaN for a CRS neither built in nor given."""
-    prepare(SparkSession.active())
+    prepare(SparkSession.active(), wide_rows=False)
     systems = BUILT_IN_CRS | dict(projections or {})
 
     def project(xs, ys, routes):

@@ -28,10 +28,10 @@ _TILE_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(768 << 10),
     # Cells compress so well that even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": str(384 << 10),
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 _prepared_sessions: weakref.WeakSet = weakref.WeakSet()
+_wide_sessions: weakref.WeakSet = weakref.WeakSet()
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
@@ -48,11 +48,18 @@ def create_session(master: str | None = None, settings: dict | None = None) -> S
     if (master or "").startswith("local") and os.name == "posix":
         defaults["spark.python.unix.domain.socket.enabled"] = "true"
     builder = SparkSession.builder.appName("quadloom").config(map=defaults | (settings or {}))
-    return prepare((builder.master(master) if master else builder).getOrCreate())
+    return prepare((builder.master(master) if master else builder).getOrCreate(), wide_rows=False)
 
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings for wide rows and send this package to the executors, once."""
+def prepare(spark: SparkSession, wide_rows: bool = True) -> SparkSession:
+    """Send this package to the executors and fit the parallelism to them, once.
+
+    Spark has batch sizes only per session. They are lowered when ``wide_rows`` are first handled,
+    so a session that only reads logs, points or keys keeps Spark's own.
+    """
+    if wide_rows and spark not in _wide_sessions:
+        set_defaults(spark, _TILE_SETTINGS)
+        _wide_sessions.add(spark)
     if spark not in _prepared_sessions:
         cores = spark.sparkContext.defaultParallelism
         by_cores = {
@@ -60,7 +67,7 @@ def prepare(spark: SparkSession) -> SparkSession:
             "spark.sql.files.minPartitionNum": 3 * cores,
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         }
-        set_defaults(spark, _TILE_SETTINGS | by_cores)
+        set_defaults(spark, by_cores | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
         _supply_package(spark)
         _prepared_sessions.add(spark)
     return spark

@@ -45,4 +45,5 @@ SCHEMAS |= {"scene_files": SCHEMAS["geotiff_files"], "national_chunks": SCHEMAS[
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan ``<folder>/<name>.parquet``, which may be one file or a folder of them."""
     location = storage.child(folder, f"{name}.parquet")
-    return prepare(spark).read.schema(SCHEMAS[name]).parquet(location)
+    wide_rows = ARRAY_TILE in SCHEMAS[name] or "content binary" in SCHEMAS[name]
+    return prepare(spark, wide_rows).read.schema(SCHEMAS[name]).parquet(location)

@@ -153,3 +153,11 @@ def test_points_on_every_cell_of_one_chunk(spark):
     points = spark.range(256 * 256).selectExpr("id AS point_id", "'plain' AS layer", *place)
     samples = sample_points(sound_chunks(table(spark, "raster_chunks", rows)), points)
     assert samples.where("values[0] = point_id AND point_id = y * 256 + x").count() == 256 * 256
+
+
+def test_batches_shrink_only_once_a_session_meets_cells(spark, tiny):
+    session, setting = spark.newSession(), "spark.sql.parquet.columnarReaderBatchSize"
+    requests.approx_tile_demand(session, tiny)
+    assert session.conf.get(setting) == "4096"
+    coverage.layer_metadata(session, tiny)
+    assert session.conf.get(setting) == "32"
