@@ -124,7 +124,7 @@ def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSetti
     shards = max(1, math.ceil((n_blocks or 0) / settings.blocks_per_shard))
     dealt = materialize(deal_blocks(sources, shards, settings.seed))
     position = F.xxhash64(F.lit("position"), F.lit(settings.seed), "epoch", "key")
-    draws = _blocks(documents, settings).join(dealt, ["source_rank", "block"])
+    draws = _blocks(documents, settings).join(dealt.hint("merge"), ["source_rank", "block"])
     return Mix(
         sources.select("origin.source", "weight", "source_size", "target"),
         documents.select("key", "size", "source_size", "target"),
