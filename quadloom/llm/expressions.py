@@ -37,6 +37,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def array_sum(numbers: Column, kind: str = "bigint") -> Column:
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda total, number: total + number)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadloom.llm.expressions import array_sum, let
+from quadloom.llm.expressions import array_sum, let, record
 
 _LEVELS_PER_STAGE = 8
 _DEVIATIONS = 8
@@ -55,9 +55,9 @@ def hypergeometric(population: Column, marked: Column, drawn: Column, seed: Colu
         pick = F.when(uniform * total < state.weight, hits).otherwise(state.pick)
         misses_left = population - marked - drawn + hits + 1
         ratio = (marked - hits) / (hits + 1) * ((drawn - hits) / misses_left)
-        return _record(weight=state.weight * ratio, total=total, pick=pick)
+        return record(weight=state.weight * ratio, total=total, pick=pick)
 
-    start = _record(weight=F.lit(1.0), total=F.lit(0.0), pick=lowest)
+    start = record(weight=F.lit(1.0), total=F.lit(0.0), pick=lowest)
     return F.aggregate(F.sequence(lowest, highest), start, weigh).pick
 
 
@@ -70,7 +70,7 @@ def _children(seed: int) -> Column:
         own_seed = F.xxhash64(F.lit(seed), shard, shards, quota.source_rank)
         return let(
             hypergeometric(state.population, quota.blocks, state.room, own_seed),
-            lambda count: _record(
+            lambda count: record(
                 population=state.population - quota.blocks,
                 room=state.room - count,
                 counts=F.concat(state.counts, F.array(count)),
@@ -84,7 +84,7 @@ def _children(seed: int) -> Column:
         return head(quota, quota.blocks - count).withField("first", quota.first + count)
 
     def node(first: Column, width: Column, shares: Column) -> Column:
-        return _record(shard=first, shards=width, quotas=F.filter(shares, lambda q: q.blocks > 0))
+        return record(shard=first, shards=width, quotas=F.filter(shares, lambda q: q.blocks > 0))
 
     def halves(counts: Column) -> Column:
         left = node(shard, left_shards, F.zip_with(quotas, counts, head))
@@ -93,9 +93,5 @@ def _children(seed: int) -> Column:
 
     blocks = array_sum(quotas.blocks)
     room = F.call_function("div", blocks * left_shards, shards)
-    start = _record(population=blocks, room=room, counts=F.array().cast("array<bigint>"))
+    start = record(population=blocks, room=room, counts=F.array().cast("array<bigint>"))
     return let(F.aggregate(quotas, start, draw).counts, halves)
-
-
-def _record(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
