@@ -67,7 +67,8 @@ def learn_decision_list(
             for part in (growing, pruning)
         )
         if rule and precise and wanted[covered].sum() >= min_support:
-            rules.append(rule)
+            tightest = {(condition.feature, condition.above): condition for condition in rule}
+            rules.append(tuple(tightest.values()))
             uncovered, failures = uncovered & ~covered, 0
         else:
             failures += 1

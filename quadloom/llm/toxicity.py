@@ -37,8 +37,7 @@ class ToxicityModel:
 
     def score_batch(self, texts: pa.Array) -> pa.Array:
         present = _presence(_hashed_terms(texts), self.terms)
-        # The last bits of a matrix product depend on the other rows of the batch.
-        return pa.array(self.machine.probabilities(present).round(9))
+        return pa.array(self.machine.probabilities(present))
 
 
 def train_toxicity_model(

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -37,6 +38,12 @@ def read_rows(folder, table, *columns):
     return list(zip(*values))
 
 
+def run_sql(statement, folder, table):
+    with duckdb.connect() as connection:
+        connection.read_parquet(str(Path(folder, f"{table}.parquet"))).create_view(table)
+        return connection.sql(statement).to_arrow_table()
+
+
 def bag(rows):
     return Counter(map(tuple, rows))
 

@@ -10,6 +10,7 @@ from quadloom.llm import hyperminhash, near_duplicates
 from quadloom.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from quadloom.llm.queries import near_duplicate_groups
 from quadloom.llm.shingles import Similarity
+from quadloom.llm.statements import NEAR_DUPLICATE_GROUPS
 from tests.llm.support import (
     bag,
     frame,
@@ -17,9 +18,11 @@ from tests.llm.support import (
     prose,
     read_rows,
     replace_words,
+    run_sql,
     with_clashing_columns,
     words_of,
 )
+from tests.support.compare import assert_same_tables
 
 STRICT = Similarity(shingle_words=3, percent=85)
 
@@ -61,7 +64,9 @@ def hard_corpus():
 
 def test_the_sample_is_grouped_like_all_pairs(spark, sample):
     rows = read_rows(sample, "documents", "doc_id", "text")
-    assert bag(near_duplicate_groups(spark, sample).collect()) == bag(expected_groups(rows, STRICT))
+    groups = near_duplicate_groups(spark, sample)
+    assert bag(groups.collect()) == bag(expected_groups(rows, STRICT))
+    assert_same_tables(groups.toArrow(), run_sql(NEAR_DUPLICATE_GROUPS, sample, "documents"))
 
 
 @pytest.mark.parametrize("block_shingles", [near_duplicates.BLOCK_SHINGLES, 5_000])

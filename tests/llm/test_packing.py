@@ -1,5 +1,6 @@
 """Packing: the bin search against a linear one, and an exact round trip through the files."""
 
+import time
 from collections import defaultdict
 from itertools import pairwise
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from quadloom.llm.bin_packing import best_fit_decreasing
 from quadloom.llm.packing import load_encoding, read_token_shards, write_token_shards
@@ -69,6 +71,23 @@ def test_odd_rows_come_back_from_the_files_unchanged(spark, encoding, tmp_path):
         assert matrix.shape == (shard.n_sequences, 128)
 
 
+def test_a_task_that_is_lost_half_way_doubles_no_document(spark, encoding, tmp_path):
+    def fail_once(batches):
+        attempt = TaskContext.get().attemptNumber()
+        for batch in batches:
+            yield batch[::-1] if attempt else batch
+        if not attempt:
+            time.sleep(3)
+            raise OSError("the executor is gone")
+
+    rows = [(number, prose(number, 200)) for number in range(3000)]
+    docs = frame(spark, rows).coalesce(1).mapInArrow(fail_once, "doc_id bigint, text string")
+    manifest = write_token_shards(docs, str(tmp_path), encoding, shard_tokens=20_000)
+    documents = unpack(read_token_shards(spark, str(tmp_path)).collect(), encoding, 2048)
+    assert sorted((doc_id, encoding.decode(tokens)) for doc_id, tokens in documents) == rows
+    assert len(list(tmp_path.glob("*.npy"))) >= manifest.count()
+
+
 def test_no_documents_give_no_shards(spark, encoding, tmp_path):
     assert write_token_shards(frame(spark, []), str(tmp_path), encoding).collect() == []
     assert read_token_shards(spark, str(tmp_path)).collect() == []
