@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import Literal
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -105,7 +108,8 @@ def attach_tiles(
         tiles = split_near(tiles, counts, keys)[0].join(copies, list(keys), "left")
     else:
         copies = broadcast_rows(copies, table)
-        tiles = tiles.join(copies, list(keys))
+        bounds = ([edge(table[name]).as_py() for name in keys] for edge in (pc.min, pc.max))
+        tiles = tiles.where(_within(keys, *bounds)).join(copies, list(keys))
     # Grouping in the order of the join's keys lets it drop repeats within the join's own shuffle.
     partners = _replicate(pack_tiles(tiles)).groupBy(*keys, "salt").agg(*payload).hint("merge")
     return _salt(work, copies, keys).join(partners, [*keys, "salt"], how).drop("salt")
@@ -136,9 +140,7 @@ def split_near(
     bits = F.expr(" | ".join(f"shiftleft(1L, int({square(shift)} >> {at} & 63))" for at in _PROBES))
     words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
     probed = rows.join(F.broadcast(words), word == F.col("filter_word"), "left")
-    near = F.col("filter_bits").bitwiseAND(bits) == bits
-    for name, low, high in zip(keys, lowest, highest):
-        near &= F.col(name).between(F.lit(low), F.lit(high))
+    near = _within(keys, lowest, highest) & (F.col("filter_bits").bitwiseAND(bits) == bits)
     sides = near, ~F.coalesce(near, F.lit(False))
     return tuple(probed.where(side).drop(*words.columns) for side in sides)
 
@@ -208,6 +210,12 @@ def hot_keys(counts: DataFrame, keys: Sequence[str]) -> pa.Table:
     return counts.select(*keys, copies).where("copies > 1").toArrow()
 
 
+def _within(keys: Sequence[str], lowest: Sequence, highest: Sequence) -> Column:
+    """A test of each key's bounds, which Spark pushes into a scan."""
+    bounds = zip(keys, lowest, highest, strict=True)
+    return reduce(and_, (F.col(name).between(low, high) for name, low, high in bounds))
+
+
 def _bytes_of(value: str, kind: DataType) -> str:
     """SQL for about the bytes that ``value`` takes in a row."""
     if isinstance(kind, StructType):
