@@ -17,8 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadloom.llm.expressions import document_key, spare_name
-from quadloom.llm.joins import BlockedBloomFilter
+from quadloom.llm.expressions import document_key
+from quadloom.llm.joins import not_among
 from quadloom.llm.words import hash_windows, map_texts, split_terms
 from quadloom.operators.joins import broadcast_rows, collect_if_small, salted_join
 from quadloom.session import materialize
@@ -132,9 +132,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that overlap no item, unchanged. Each is judged by its own text, whatever its id."""
     found = materialize(find_overlaps(docs, benchmark, seeds).select("key").distinct())
-    clean, suspects = BlockedBloomFilter(found).split(docs, document_key())
-    key = spare_name(docs, "key")
-    return clean.union(suspects.join(found.toDF(key), document_key() == F.col(key), "left_anti"))
+    return not_among(docs, found, document_key())
 
 
 def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, known: Broadcast | None = None) -> DataFrame:

@@ -34,6 +34,12 @@ class BlockedBloomFilter:
 
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose ``key`` is null or surely not in the filter, and the possible hits."""
+        hit = spare_name(rows, "hit")
+        marked = self.mark(rows, key, hit)
+        return marked.where(~F.col(hit)).drop(hit), marked.where(F.col(hit)).drop(hit)
+
+    def mark(self, rows: DataFrame, key: Column, column: str) -> DataFrame:
+        """Add a ``column`` that tells whether each row is a possible hit."""
         hashed, block, words = (spare_name(rows, name) for name in ("hashed", "block", "words"))
         probed = rows.withColumn(hashed, F.when(key.isNotNull(), F.xxhash64(key))).join(
             F.broadcast(self._blocks.toDF(block, words)),
@@ -45,12 +51,24 @@ class BlockedBloomFilter:
             for i, bits in enumerate(_bits(F.col(hashed)))
         )
         hit = F.coalesce(reduce(and_, all_set), F.lit(False))
-        return tuple(probed.where(side).drop(hashed, block, words) for side in (~hit, hit))
+        return probed.withColumn(column, hit).drop(hashed, block, words)
 
     def _block(self, hashed: Column) -> Column:
         return F.shiftrightunsigned(hashed, 10 * _WORDS_PER_BLOCK) % self.n_blocks
 
 
+def possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Thin out ``rows`` before a join: all whose ``key`` is in ``others`` stay, and a few more."""
+    return BlockedBloomFilter(others.select(key).toDF("key")).split(rows, F.col(key))[1]
+
+
+def not_among(rows: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
+    """The rows whose ``key`` is not in the column of that name in ``keys``; few are shuffled."""
+    clear, suspects = BlockedBloomFilter(keys).split(rows, key)
+    listed = spare_name(rows, "key")
+    return clear.union(suspects.join(keys.toDF(listed), key == F.col(listed), "left_anti"))
+
+
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, scatter: Column) -> DataFrame:
     """Left-join ``rows``, whose keys may be hot, to a table of any size with one row per key.
 

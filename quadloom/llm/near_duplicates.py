@@ -20,16 +20,18 @@ from pyspark.sql import functions as F
 
 from quadloom.batches import declare, map_groups
 from quadloom.llm.expressions import document_key, spare_name
-from quadloom.llm.joins import BlockedBloomFilter
+from quadloom.llm.joins import BlockedBloomFilter, not_among, possibly_among
 from quadloom.llm.shingles import SKETCH, Similarity
 from quadloom.llm.words import text_udf
 from quadloom.operators.components import connected_components
 from quadloom.operators.joins import salted_join
-from quadloom.session import materialize, scratch_folder, temporary_tables, write_and_read
+from quadloom.session import keep, materialize, temporary_tables
 
 BLOCK_SHINGLES = 1 << 19
 # What a document weighs in a block besides its shingles; it bounds a block's members too.
 _MEMBER_WEIGHT = 512
+# About how many times its largest bucket a neighbourhood weighs.
+_BUCKETS_PER_PIVOT = 8
 
 
 def group_near_duplicates(
@@ -67,20 +69,21 @@ def drop_near_duplicates(
 
 def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Each row's ``key``, ``n_shingles``, whether it is ``grouped``, and its group's ``winner``."""
-    spark = docs.sparkSession
-    with temporary_tables(spark):
+    with temporary_tables(docs.sparkSession):
         rows = _sketch(docs, similarity)
         copies = _link_copies(rows)
-        originals = rows.join(copies.selectExpr("src AS node"), "node", "left_anti")
+        originals = not_among(rows, copies.selectExpr("src AS key"), F.col("node"))
         members = _neighbours(originals.where("n_shingles > 0"))
-        sets = _full_sets(docs, rows.join(members, "node", "left_semi"), similarity)
+        candidates = possibly_among(rows, members, "node").join(members, "node", "left_semi")
+        sets = _full_sets(docs, candidates, similarity)
         links = copies.union(_compare(_against_pivots(members, block_shingles), sets, similarity))
         labels = materialize(connected_components(links))
         contested = _contested(members, labels, sets, similarity, block_shingles)
+        sets = possibly_among(sets, contested, "node")
         bridges = _compare(_across_components(contested, block_shingles), sets, similarity)
         if not bridges.isEmpty():
             labels = materialize(connected_components(links.union(bridges)))
-        return write_and_read(_with_winners(rows, labels), scratch_folder(spark, "groups"))
+        return keep(_with_winners(rows, labels))
 
 
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -108,8 +111,9 @@ def _neighbours(rows: DataFrame) -> DataFrame:
     the others of a group were derived.
     """
     filed = rows.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    shared = materialize(filed.groupBy("bucket").count().where("count > 1"))
     members = materialize(
-        _join_totals(filed, filed.groupBy("bucket").count().where("count > 1"), "bucket")
+        salted_join(possibly_among(filed, shared, "bucket"), shared, ["bucket"], counts=shared)
         .withColumn("centrality", F.sum("count").over(Window.partitionBy("node")))
         .drop("count")
     )
@@ -129,15 +133,14 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> Da
     """``registers`` and ``shingles`` of the wanted nodes, from the few texts that need it."""
     wanted = materialize(wanted.select("key", "node", "registers"))
     keyed = docs.select(document_key().alias("key"), "text")
-    _, likely = BlockedBloomFilter(wanted).split(keyed, F.col("key"))
-    texts = likely.dropDuplicates(["key"]).join(wanted, "key")
+    texts = possibly_among(keyed, wanted, "key").dropDuplicates(["key"]).join(wanted, "key")
     shingles = text_udf(similarity.shingle_sets, "array<bigint>", "text")
     return materialize(texts.select("node", "registers", shingles.alias("shingles")))
 
 
 def _against_pivots(members: DataFrame, block_shingles: int) -> DataFrame:
     """Seats at which each pivot meets its neighbours, a block at a time."""
-    block = _block_of_node(F.ceil(F.col("bucket_weight") / block_shingles))
+    block = _block_of_node(F.ceil(F.col("bucket_weight") * _BUCKETS_PER_PIVOT / block_shingles))
     guests = members.where("node <> pivot").select("pivot", block.alias("block"), "node")
     hosts = guests.select("pivot", "block").distinct().withColumn("node", F.col("pivot"))
     return guests.union(hosts).select(
@@ -233,9 +236,9 @@ def _compare(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     def find_links(key: dict, members: Iterator[dict]) -> Iterator[dict]:
         return ({"src": a, "dst": b} for a, b in similarity.spanning_links(list(members)))
 
-    seated = seats.join(sets, "node")
+    seated = salted_join(seats, sets, ["node"])
     links = map_groups(seated, ["meeting"], find_links, declare("src bigint, dst bigint"))
-    return materialize(links.distinct())
+    return materialize(links)
 
 
 def _with_winners(rows: DataFrame, labels: DataFrame) -> DataFrame:
