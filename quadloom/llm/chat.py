@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadloom.llm.expressions import let, or_empty, running_totals
+from quadloom.llm.expressions import let, or_empty, record, running_totals
+from quadloom.llm.joins import BlockedBloomFilter
+from quadloom.session import materialize
 
 
 @dataclass(frozen=True)
@@ -52,11 +56,14 @@ class ChatTemplate:
 
     def parse(self, formatted: Column) -> Column:
         """The turns as an array of ``role`` and ``text``; null if the grammar is broken."""
-        control = "|".join(map(re.escape, self.controls))
+
+        def holds_control(turn: Column) -> Column:
+            found = (part.contains(one) for part in (turn.role, turn.text) for one in self.controls)
+            return reduce(or_, found)
 
         def read(turns: Column) -> Column:
             again = F.transform(turns, lambda turn: self.render(turn.role, turn.text))
-            stray = F.exists(turns, lambda one: one.role.rlike(control) | one.text.rlike(control))
+            stray = F.exists(turns, holds_control)
             plain = F.transform(
                 turns, lambda turn: _turn(self.unescape(turn.role), self.unescape(turn.text))
             )
@@ -69,7 +76,7 @@ class ChatTemplate:
 
         def span(turn: Column, turn_end: Column) -> Column:
             end = turn_end - len(self.turn_end)
-            found = F.struct((end - F.length(turn.text)).alias("start"), end.alias("end"))
+            found = record(start=end - F.length(turn.text), end=end)
             return F.when(self.unescape(turn.role).isin(*roles), found)
 
         def locate(turns: Column) -> Column:
@@ -87,10 +94,11 @@ class ChatTemplate:
 
     def _inside_control(self, consumed: str) -> str:
         """Matches ``consumed`` right after the first character of a control, escaped or not."""
-        return "|".join(
-            rf"(?<={re.escape(control[0])}){consumed}(?=\\*+{re.escape(control[1:])})"
+        places = (
+            rf"(?<={re.escape(control[0])}{consumed})(?=\\*+{re.escape(control[1:])})"
             for control in self.controls
         )
+        return f"{consumed}(?:{'|'.join(places)})"
 
 
 def format_conversations(
@@ -139,8 +147,8 @@ def digest_conversations(parts: DataFrame, template: ChatTemplate = ChatTemplate
     """Read formatted conversations back and fingerprint them, to audit an export.
 
     ``turns_sha256`` covers role and text of each turn, each followed by a line feed, and
-    ``loss_sha256`` the unescaped text under the loss mask. SHA-256 cannot be put together from
-    pieces, so here the text of one conversation must fit one row.
+    ``loss_sha256`` the unescaped text under the loss mask. A conversation of one part is digested
+    where it lies. SHA-256 cannot be put together from pieces, so longer ones meet in one row.
     """
     formatted = F.col("formatted")
 
@@ -150,29 +158,33 @@ def digest_conversations(parts: DataFrame, template: ChatTemplate = ChatTemplate
     def listed(turn: Column) -> Column:
         return F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
 
-    piece = F.struct(
-        F.isnull("part").alias("last"),
-        "part",
-        F.array_join(F.transform("turns", listed), "").alias("turns"),
-        F.array_join(F.transform("loss_spans", masked), "").alias("loss"),
+    def digest(turns: Column, loss: Column) -> Column:
+        return record(turns=F.sha2(turns, 256), chars=F.length(loss), loss=F.sha2(loss, 256))
+
+    key = F.struct("conv_id")
+    longer = materialize(parts.groupBy(key.alias("key")).count().where("count > 1"))
+    read_back = (
+        BlockedBloomFilter(longer)
+        .mark(parts, key, "maybe_longer")
+        .withColumn("turns", template.parse(formatted))
+        .withColumn("loss", F.array_join(F.transform("loss_spans", masked), ""))
     )
-    whole = (
-        parts.withColumn("turns", template.parse(formatted))
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sort_array(F.collect_list(piece)).alias("pieces"),
-            F.sum(F.length(formatted)).alias("formatted_chars"),
-            F.sum("n_escaped").alias("n_escaped"),
-        )
+    texts = F.array_join(F.transform("turns", listed), ""), F.col("loss")
+    piece = record(last=F.isnull("part"), part=F.col("part"), turns=texts[0], loss=texts[1])
+    whole = read_back.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.max(F.when(~F.col("maybe_longer"), digest(*texts))).alias("digest"),
+        F.sort_array(F.collect_list(F.when(F.col("maybe_longer"), piece))).alias("pieces"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+        F.sum("n_escaped").alias("n_escaped"),
     )
-    loss = F.array_join("pieces.loss", "")
-    return whole.select(
+    joined = digest(F.array_join("pieces.turns", ""), F.array_join("pieces.loss", ""))
+    return whole.withColumn("digest", F.coalesce("digest", joined)).selectExpr(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("pieces.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("bigint").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        "digest.turns AS turns_sha256",
+        "bigint(digest.chars) AS loss_chars",
+        "digest.loss AS loss_sha256",
         "formatted_chars",
         "n_escaped",
     )
@@ -194,4 +206,4 @@ def _faithful(template: ChatTemplate, source: Column) -> Column:
 
 
 def _turn(role: Column, text: Column) -> Column:
-    return F.struct(role.alias("role"), text.alias("text"))
+    return record(role=role, text=text)
