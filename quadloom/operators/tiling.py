@@ -15,7 +15,7 @@ from quadloom.functions.grid import (
     key_count,
 )
 from quadloom.operators.borders import pad_chunks
-from quadloom.operators.joins import attach_tiles, points_in_boxes
+from quadloom.operators.joins import attach_tiles, collect_if_small, points_in_boxes
 from quadloom.operators.merge import mosaic
 from quadloom.operators.metadata import chunk_footprints
 from quadloom.operators.tiles import first_bands, is_proper_extent, pack_tiles, sound_chunks
@@ -91,8 +91,8 @@ def cut_tiles(
 
     Keys are matched to chunks before any cell is touched, so the work follows the number of
     wanted tiles, not the size of their levels. A key that no Web Mercator chunk of its layer
-    covers gives no row. ``keys`` is read several times and should hold each key once. Passing
-    the ``stored_footprints`` saves one pass over the chunks.
+    covers gives no row. ``keys`` should hold each key once. Passing the ``stored_footprints``
+    saves one pass over the chunks.
     """
     if footprints is None:
         footprints = stored_footprints(chunks)
@@ -117,16 +117,21 @@ def stored_footprints(chunks: DataFrame) -> DataFrame:
 def chunks_under(footprints: DataFrame, keys: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Each of the distinct ``keys`` with the Web Mercator chunks that cutting it needs."""
     bounds = F.inline(F.array(extent_to_keys("extent", "zoom")))
-    zooms = keys.agg(F.collect_set("zoom")).first()[0]
+    keys = keys.select(TILE_KEY)
+    if (few := collect_if_small(keys)) is None:
+        keys = materialize(keys)
+        few = keys.select("zoom").distinct().toArrow()
+    else:
+        keys = keys.sparkSession.createDataFrame(few, keys.schema.toNullable())
+    zooms = few["zoom"].unique().to_pylist()
     boxes = (
         footprints.where(F.col("crs") == WEB_MERCATOR)
         .withColumn("zoom", F.explode(F.lit(zooms).cast("array<int>")))
         .select(*LEVEL_KEY, *CHUNK_KEY, bounds, _holds_centre(tile_size).alias("sampled"))
         .where("col_min IS NOT NULL")
     )
-    matches = points_in_boxes(
-        keys.select(TILE_KEY), boxes, LEVEL_KEY, "tile_col", "tile_row", KEY_BOUNDS
-    ).withColumn("chunk", F.struct(CHUNK_KEY))
+    matches = points_in_boxes(keys, boxes, LEVEL_KEY, "tile_col", "tile_row", KEY_BOUNDS)
+    matches = matches.withColumn("chunk", F.struct(CHUNK_KEY))
     # At coarse zooms most chunks fall between cell centres. One of those is enough to make the
     # tile exist, so a tile over a whole layer does not read the whole layer's cells.
     needed = matches.groupBy(*TILE_KEY, F.expr("if(sampled, chunk, NULL)"))

@@ -62,7 +62,7 @@ def read_catalog_window(spark: SparkSession, tables: str, output: str | None = N
         cols, rows = (east - west + 1) // 4, (south - north + 1) // 4
         windows[level] = KeyRange(west + cols, east - cols, north + rows, south - rows)
     bands = checksum_bands(catalog.read_windows(windows), *TILE_KEY, "metadata.*")
-    return bands.select(*TILE_KEY, "band", *KEY_BOUNDS, *_SUMS)
+    return bands.selectExpr(*TILE_KEY, "band", *(f"int({name})" for name in KEY_BOUNDS), *_SUMS)
 
 
 def read_layer_level(
