@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quadloom.llm.expressions import spare_name, word_count
 from quadloom.llm.joins import salted_lookup
+from quadloom.llm.ranking import with_rank
 from quadloom.llm.splitting_tree import deal_blocks
 from quadloom.session import materialize
 
@@ -112,7 +113,7 @@ def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSetti
             F.sum(word_count("text")).alias("size")
         )
     )
-    sources = materialize(_targets(sizes, weights, settings))
+    sources = _targets(sizes, weights, settings)
     n_sources, n_blocks = sources.agg(F.count("*"), F.sum("blocks")).first()
     # Joining on a digest of the name gives the rows a fixed width, so their number bounds them.
     by_digest = {"origin": F.md5(F.to_json("origin"))}
@@ -137,31 +138,40 @@ def _key() -> Column:
 
 
 def _targets(sizes: DataFrame, weights: Weights, settings: MixSettings) -> DataFrame:
-    """One row per source. Targets are ``least(cap, level * weight)`` for one common level.
-
-    Sources reach their cap in the order of ``cap / weight``. Taking all before a source as capped
-    gives a lower bound of the level, and the greatest of those bounds is the level itself.
-    """
-    source, weight = F.col("origin.source"), F.col("weight")
-    cap = settings.max_epochs * F.col("source_size").cast("double")
-    everything = Window.partitionBy()
-    filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source_rank")
-    capped = F.sum(cap).over(filling) - cap
-    open_weight = F.sum(weight).over(
-        Window.orderBy(F.try_divide(cap, weight).desc_nulls_first(), F.desc("source_rank"))
+    """One row per source. Targets are ``least(cap, level * weight)`` for one common level."""
+    source = F.col("origin.source")
+    totals = sizes.groupBy("origin").agg(
+        F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("strata")
     )
-    budget = settings.share * F.sum("source_size").over(everything)
-    level = F.coalesce(F.max("bound").over(everything), F.lit(0.0))
-    return (
-        sizes.groupBy("origin")
-        .agg(F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("strata"))
-        .withColumn("source_rank", F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1)
+    sources = (
+        with_rank(totals, "source_rank", source.asc_nulls_last())
         .withColumn("weight", F.greatest(weights(source, F.col("source_rank")), F.lit(0.0)))
-        .withColumn("bound", F.try_divide(budget - capped, open_weight))
-        .withColumn("target", F.least(cap, level * weight))
-        .withColumn("blocks", F.ceil(F.col("target") / settings.block_words))
-        .drop("bound")
+        .withColumn("cap", settings.max_epochs * F.col("source_size").cast("double"))
     )
+    target = F.least("cap", _level(sources, settings) * F.col("weight"))
+    blocks = F.ceil(target / settings.block_words)
+    return sources.withColumns({"target": target, "blocks": blocks}).drop("cap")
+
+
+def _level(sources: DataFrame, settings: MixSettings) -> float:
+    """The words per unit of weight, raised until the excess of capped sources is shared out.
+
+    Each pass is one aggregation. Its sums are exact, so they do not depend on the order of rows.
+    """
+    level = 0.0
+    while True:
+        capped = F.col("cap") <= level * F.col("weight")
+        size, capped_size, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(capped, F.col("source_size")).otherwise(0)),
+            F.sum(F.when(~capped, F.col("weight").cast("decimal(38, 18)"))),
+        ).first()
+        if not open_weight:
+            return level
+        raised = (settings.share * size - settings.max_epochs * capped_size) / float(open_weight)
+        if raised <= level:
+            return level
+        level = raised
 
 
 def _blocks(documents: DataFrame, settings: MixSettings) -> DataFrame:

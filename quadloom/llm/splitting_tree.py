@@ -1,8 +1,13 @@
 """Dealing exact numbers of blocks to shards as if by one global shuffle, without making one.
 
-A node of the tree is a row: a range of shards, and per source a range of blocks. Its left half
-takes a multivariate hypergeometric sample of those blocks and its right half the rest. Every shard
-so gets the mixture that a uniform shuffle would give it, and no quota is ever rounded.
+A node of the tree is a range of shards, and per source a range of blocks. Its left half takes a
+multivariate hypergeometric sample of those blocks and its right half the rest. Every shard so gets
+the mixture that a uniform shuffle would give it, and no quota is ever rounded.
+
+A node is stored as one row per bundle of sources, so no row grows with their number. Bundles are
+the leaves of a second binary tree, and a row carries the node's blocks under each branch on the
+``path`` to its bundle. The sample is drawn along that path. Rows with a common fork draw there from
+the same numbers and seed, so they agree without ever meeting.
 """
 
 from __future__ import annotations
@@ -10,29 +15,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadloom.llm.expressions import array_sum, let, record
+from quadloom.llm.expressions import let, record
+from quadloom.llm.joins import salted_lookup
 
+SOURCES_PER_BUNDLE = 1024
 _LEVELS_PER_STAGE = 8
 _DEVIATIONS = 8
 
 
-def deal_blocks(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def deal_blocks(
+    quotas: DataFrame, shards: int, seed: int = 0, sources_per_bundle: int = SOURCES_PER_BUNDLE
+) -> DataFrame:
     """One row of ``source_rank``, ``block`` and ``shard`` for each block that ``quotas`` counts.
 
-    ``quotas`` has ``source_rank`` and ``blocks``. The sizes of shards differ by one block at most.
+    ``quotas`` has ``source_rank`` and ``blocks``, and is read several times. The sizes of shards
+    differ by one block at most.
     """
-    quota = F.struct("source_rank", F.lit(0).cast("bigint").alias("first"), "blocks")
-    nodes = quotas.where("blocks > 0").agg(
-        F.lit(0).cast("bigint").alias("shard"),
-        F.lit(shards).cast("bigint").alias("shards"),
-        F.sort_array(F.collect_list(quota)).alias("quotas"),
+    last_rank = quotas.agg(F.max("source_rank")).first()[0] or 0
+    depth = (last_rank // sources_per_bundle).bit_length()
+    bundle = F.expr(f"source_rank div {sources_per_bundle} + {1 << depth}")
+    nodes = _bundles(quotas.withColumn("bundle", bundle), depth).selectExpr(
+        "*", "0L AS shard", f"{shards}L AS shards"
     )
+    tasks = int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     children = _children(seed)
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.select(F.inline(children))
+    for level in range((shards - 1).bit_length()):
         if level % _LEVELS_PER_STAGE == 0:
-            tasks = int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            nodes = nodes.repartition(min(tasks, 1 << level), "shard")
+            nodes = nodes.repartition(min(tasks, 1 << (depth + level)), "bundle", "shard")
+        nodes = nodes.select("bundle", F.inline(children))
     return nodes.select("shard", F.inline("quotas")).selectExpr(
         "source_rank", "explode(sequence(first, first + blocks - 1)) AS block", "shard"
     )
@@ -61,37 +71,79 @@ def hypergeometric(population: Column, marked: Column, drawn: Column, seed: Colu
     return F.aggregate(F.sequence(lowest, highest), start, weigh).pick
 
 
+def _bundles(quotas: DataFrame, depth: int) -> DataFrame:
+    """Each ``bundle`` with its ``quotas`` and ``path``. Branch n forks into 2n and 2n + 1."""
+    quota = F.struct("source_rank", F.lit(0).cast("bigint").alias("first"), "blocks")
+    bundles = (
+        quotas.where("blocks > 0")
+        .groupBy("bundle")
+        .agg(F.sort_array(F.collect_list(quota)).alias("quotas"), F.sum("blocks").alias("own"))
+    )
+    branches = F.array(*(F.shiftright("bundle", up) for up in range(depth + 1)))
+    steps = bundles.select("bundle", "own", F.explode(branches).alias("branch"))
+    totals = steps.groupBy("branch").agg(F.sum("own").alias("blocks"))
+    paths = (
+        salted_lookup(steps, totals, "branch", F.col("bundle"))
+        .groupBy("bundle")
+        .agg(F.sort_array(F.collect_list(F.struct("branch", "blocks"))).alias("path"))
+    )
+    return bundles.drop("own").join(paths, "bundle")
+
+
 def _children(seed: int) -> Column:
-    """The halves of a node, or the node itself if it is one shard."""
-    shard, shards, quotas = F.col("shard"), F.col("shards"), F.col("quotas")
+    """The halves of a row that get blocks, or the row itself if it is one shard."""
+    shard, shards, path, quotas = map(F.col, ("shard", "shards", "path", "quotas"))
     left_shards = F.shiftright(shards, 1)
 
+    def taken(share: Column, count: Column) -> Column:
+        return share.withField("blocks", count)
+
+    def left_over(share: Column, count: Column) -> Column:
+        return taken(share, share.blocks - count)
+
+    def later_blocks(quota: Column, count: Column) -> Column:
+        return left_over(quota, count).withField("first", quota.first + count)
+
+    def node(first: Column, width: Column, steps: Column, shares: Column) -> Column:
+        shares = F.filter(shares, lambda quota: quota.blocks > 0)
+        return record(shard=first, shards=width, path=steps, quotas=shares)
+
+    def halves(counts: Column) -> Column:
+        steps = path, F.slice(counts, 1, F.size(path))
+        shares = quotas, F.slice(counts, F.size(path) + 1, F.size(quotas))
+        left = node(shard, left_shards, F.zip_with(*steps, taken), F.zip_with(*shares, taken))
+        rest = F.zip_with(*steps, left_over), F.zip_with(*shares, later_blocks)
+        right = node(shard + left_shards, shards - left_shards, *rest)
+        return F.filter(F.array(left, right), lambda half: F.size(half.quotas) > 0)
+
+    room = F.call_function("div", path[0].blocks * left_shards, shards)
+    return let(_sample(path, quotas, room, F.xxhash64(F.lit(seed), shard, shards)), halves)
+
+
+def _sample(path: Column, quotas: Column, room: Column, seed: Column) -> Column:
+    """How many of ``room`` random blocks lie under each branch, and then in each quota."""
+
+    def follow(state: Column, step: Column) -> Column:
+        is_even = step.branch % 2 == 0
+        even_blocks = F.when(is_even, step.blocks).otherwise(state.population - step.blocks)
+        fork_seed = F.xxhash64(F.lit("fork"), seed, F.shiftright(step.branch, 1))
+
+        def enter(even_count: Column) -> Column:
+            count = F.when(is_even, even_count).otherwise(state.room - even_count)
+            return advance(state, count, step.blocks, count)
+
+        return let(hypergeometric(state.population, even_blocks, state.room, fork_seed), enter)
+
     def draw(state: Column, quota: Column) -> Column:
-        own_seed = F.xxhash64(F.lit(seed), shard, shards, quota.source_rank)
+        own_seed = F.xxhash64(seed, quota.source_rank)
         return let(
             hypergeometric(state.population, quota.blocks, state.room, own_seed),
-            lambda count: record(
-                population=state.population - quota.blocks,
-                room=state.room - count,
-                counts=F.concat(state.counts, F.array(count)),
-            ),
+            lambda hits: advance(state, hits, state.population - quota.blocks, state.room - hits),
         )
 
-    def head(quota: Column, count: Column) -> Column:
-        return quota.withField("blocks", count)
-
-    def tail(quota: Column, count: Column) -> Column:
-        return head(quota, quota.blocks - count).withField("first", quota.first + count)
+    def advance(state: Column, count: Column, population: Column, room: Column) -> Column:
+        counts = F.concat(state.counts, F.array(count))
+        return record(population=population, room=room, counts=counts)
 
-    def node(first: Column, width: Column, shares: Column) -> Column:
-        return record(shard=first, shards=width, quotas=F.filter(shares, lambda q: q.blocks > 0))
-
-    def halves(counts: Column) -> Column:
-        left = node(shard, left_shards, F.zip_with(quotas, counts, head))
-        right = node(shard + left_shards, shards - left_shards, F.zip_with(quotas, counts, tail))
-        return F.filter(F.array(left, right), lambda half: half.shards > 0)
-
-    blocks = array_sum(quotas.blocks)
-    room = F.call_function("div", blocks * left_shards, shards)
-    start = record(population=blocks, room=room, counts=F.array().cast("array<bigint>"))
-    return let(F.aggregate(quotas, start, draw).counts, halves)
+    start = record(population=path[0].blocks, room=room, counts=F.array().cast("array<bigint>"))
+    return F.aggregate(quotas, F.aggregate(path, start, follow), draw).counts
