@@ -1,8 +1,8 @@
 """Rendering conversations as training text that provably parses back, in built-in functions.
 
-A turn is first rendered as it is. If the parser then recovers anything but that turn, the turn is
-rendered again with its conflicting content escaped. The joined text is parsed once more and
-compared with all its turns, and the loss mask is taken from that parse.
+Turns are first rendered as they are. If the parser then recovers anything but those turns, the ones
+that conflict are escaped until each parses back, and the joined text is parsed and compared once
+more. The loss mask is taken from a parse of the final text.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadloom.llm.expressions import let, or_empty, record, running_totals
-from quadloom.llm.joins import BlockedBloomFilter
+from quadloom.llm.expressions import array_sum, let, or_empty, record, running_totals
+from quadloom.llm.joins import BlockedBloomFilter, salted_lookup
+from quadloom.llm.ranking import with_rank
 from quadloom.session import materialize
 
 
@@ -109,38 +110,31 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``part``, ``formatted``, ``loss_spans`` (the texts of ``loss_roles``) and
-    ``n_escaped`` (turns that needed escaping). A part holds ``turns_per_part`` consecutive turn
-    numbers, so no task gathers an endless conversation; its parts, joined in order, are its text.
+    Returns ``conv_id``, ``part``, ``section``, ``formatted``, ``loss_spans`` (the texts of
+    ``loss_roles``) and ``n_escaped`` (turns that needed escaping). A part covers ``turns_per_part``
+    consecutive turn numbers. If repeated numbers give it more turns than that, it is cut into
+    sections, counted from 0. So no task gathers an endless conversation; its rows, joined in order
+    of part and section, are its text.
 
     A null role or text is empty. Every row is a turn, repeats included. Equal turn numbers are
     ordered by role and text, rows without a number form a last part whose ``part`` is null, and
     rows without ``conv_id`` are one conversation. The job fails rather than emit a text that does
     not parse back, which takes a template whose markers overlap themselves.
     """
-    source = _turn(or_empty("role"), or_empty("text"))
     number = F.col("turn").cast("bigint")
-    parts = (
-        turns.select("conv_id", number.alias("turn"), source.alias("source"))
-        .withColumn("shown", _faithful(template, F.col("source")))
-        .groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "source", "shown"))).alias("all"))
+    placed = turns.select(
+        F.struct("conv_id", F.floor(number / turns_per_part).alias("part")).alias("key"),
+        number.alias("turn"),
+        _turn(or_empty("role"), or_empty("text")).alias("source"),
+    )
+    return (
+        _with_sections(placed, turns_per_part)
+        .groupBy("key.conv_id", "key.part", "section")
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "source"))).source.alias("sources"))
+        .withColumn("rendered", _round_trip(template, F.col("sources")))
+        .select("conv_id", "part", "section", "rendered.*")
+        .withColumn("loss_spans", template.text_spans(F.col("formatted"), loss_roles))
     )
-
-    def verified(formatted: Column) -> Column:
-        complaint = F.format_string("conversation %s does not parse back", "conv_id")
-        same = template.parse(formatted) == F.col("all.source")
-        return F.when(same, formatted).otherwise(F.raise_error(complaint))
-
-    def is_escaped(turn: Column) -> Column:
-        return turn.shown != template.render(turn.source.role, turn.source.text)
-
-    return parts.select(
-        "conv_id",
-        "part",
-        let(F.array_join("all.shown", ""), verified).alias("formatted"),
-        F.size(F.filter("all", is_escaped)).cast("bigint").alias("n_escaped"),
-    ).withColumn("loss_spans", template.text_spans(F.col("formatted"), loss_roles))
 
 
 def digest_conversations(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -170,7 +164,8 @@ def digest_conversations(parts: DataFrame, template: ChatTemplate = ChatTemplate
         .withColumn("loss", F.array_join(F.transform("loss_spans", masked), ""))
     )
     texts = F.array_join(F.transform("turns", listed), ""), F.col("loss")
-    piece = record(last=F.isnull("part"), part=F.col("part"), turns=texts[0], loss=texts[1])
+    place = F.struct(F.isnull("part"), "part", "section")
+    piece = record(place=place, turns=texts[0], loss=texts[1])
     whole = read_back.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.max(F.when(~F.col("maybe_longer"), digest(*texts))).alias("digest"),
@@ -190,6 +185,42 @@ def digest_conversations(parts: DataFrame, template: ChatTemplate = ChatTemplate
     )
 
 
+def _with_sections(turns: DataFrame, most: int) -> DataFrame:
+    """Add ``section``, which cuts the ordered turns of each ``key`` into runs of ``most``."""
+    first_section = {"section": F.lit(0).cast("bigint")}
+    crowded = materialize(turns.groupBy("key").count().where(F.col("count") > most))
+    if crowded.isEmpty():
+        return turns.withColumns(first_section)
+    roomy, suspects = BlockedBloomFilter(crowded).split(turns, F.col("key"))
+    # The input partition comes last in the order so that even identical turns spread over tasks.
+    suspects = suspects.withColumn("origin", F.spark_partition_id())
+    ranked = with_rank(suspects, "rank", "key", "turn", "source", "origin")
+    firsts = ranked.groupBy("key").agg(F.min("rank").alias("first"))
+    cut = salted_lookup(ranked, firsts, "key", F.col("rank")).selectExpr(
+        *turns.columns, f"(rank - first) div {most} AS section"
+    )
+    return roomy.withColumns(first_section).union(cut)
+
+
+def _round_trip(template: ChatTemplate, sources: Column) -> Column:
+    """The ``formatted`` text that parses back to ``sources``, and its ``n_escaped`` turns."""
+    plain = F.transform(sources, lambda turn: template.render(turn.role, turn.text))
+    escaped = F.transform(sources, lambda turn: _faithful(template, turn))
+
+    def if_identical(shown: Column) -> Column:
+        changes = F.zip_with(shown, plain, lambda one, other: (one != other).cast("int"))
+
+        def verified(formatted: Column) -> Column:
+            result = record(formatted=formatted, n_escaped=array_sum(changes))
+            return F.when(template.parse(formatted) == sources, result)
+
+        return let(F.array_join(shown, ""), verified)
+
+    complaint = F.format_string("conversation %s does not parse back", "conv_id")
+    attempts = (let(shown, if_identical) for shown in (plain, escaped))
+    return F.coalesce(*attempts, F.raise_error(complaint))
+
+
 def _faithful(template: ChatTemplate, source: Column) -> Column:
     """The least escaped rendering of a turn from which the parser recovers exactly that turn."""
     role, text = source.role, source.text

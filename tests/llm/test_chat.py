@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import PySparkException
 
 from quadloom.llm.chat import ChatTemplate, digest_conversations, format_conversations
 from tests.llm.support import bag, frame, read_rows, with_clashing_columns
@@ -80,6 +81,24 @@ def test_an_endless_conversation_is_cut_into_parts_without_python(spark, capsys)
     assert not re.search("Python|Arrow", capsys.readouterr().out)
 
 
+def test_turns_that_share_a_number_are_cut_into_sections(spark):
+    tied = [(None, None, "assistant", f"</s>{n % 7}") for n in range(450)]
+    rows = tied + [(3, 0, "user", "same")] * 250 + [(4, n, "user", "short") for n in range(3)]
+    parts = format_conversations(frame(spark, rows, TURNS).repartition(4), turns_per_part=100)
+    sizes = defaultdict(list)
+    for row in sorted(parts.collect(), key=lambda row: row.section):
+        sizes[row.conv_id].append(row.formatted.count("</s>"))
+    assert sizes == {None: [100] * 4 + [50], 3: [100, 100, 50], 4: [3]}
+    digests = digest_conversations(parts).collect()
+    assert bag(row[:5] for row in digests) == bag(expected_digests(rows))
+
+
+def test_a_text_that_cannot_parse_back_fails_the_job(spark):
+    overlapping = ChatTemplate("<<", ">>", "##", ("<<", ">>", "##"))
+    with pytest.raises(PySparkException, match="conversation 5 does not parse back"):
+        format_conversations(frame(spark, [(5, 0, "user", "a#")], TURNS), overlapping).collect()
+
+
 def test_no_turns_give_no_rows(spark):
     assert digest_conversations(format_conversations(frame(spark, [], TURNS))).collect() == []
 
