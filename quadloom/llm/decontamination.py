@@ -131,7 +131,9 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
     """The rows that overlap no item, unchanged. Each is judged by its own text, whatever its id."""
-    found = materialize(find_overlaps(docs, benchmark, seeds).select("key").distinct())
+    # Under one id, a passage that many items share is compared once instead of once per item.
+    pooled = benchmark.selectExpr("0 AS item_id", "text")
+    found = materialize(find_overlaps(docs, pooled, seeds).select("key"))
     return not_among(docs, found, document_key())
 
 
