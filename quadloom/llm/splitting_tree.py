@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quadloom.llm.expressions import let, record
 from quadloom.llm.joins import salted_lookup
+from quadloom.session import materialize
 
 SOURCES_PER_BUNDLE = 1024
 _LEVELS_PER_STAGE = 8
@@ -34,9 +35,8 @@ def deal_blocks(
     last_rank = quotas.agg(F.max("source_rank")).first()[0] or 0
     depth = (last_rank // sources_per_bundle).bit_length()
     bundle = F.expr(f"source_rank div {sources_per_bundle} + {1 << depth}")
-    nodes = _bundles(quotas.withColumn("bundle", bundle), depth).selectExpr(
-        "*", "0L AS shard", f"{shards}L AS shards"
-    )
+    root = materialize(_bundles(quotas.withColumn("bundle", bundle), depth))
+    nodes = root.selectExpr("*", "0L AS shard", f"{shards}L AS shards")
     tasks = int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     children = _children(seed)
     for level in range((shards - 1).bit_length()):
