@@ -101,3 +101,11 @@ def test_whole_items_in_the_sample_are_found(spark, sample):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="escape"):
         SpacedSeeds(masks=("1111111",))
+
+
+def test_a_passage_that_many_items_share_drops_only_its_documents(spark):
+    passage = prose("instruction", 20)
+    items = [(n, f"{passage} {prose(n, 15)}") for n in range(300)]
+    rows = [(n, f"{prose(-n, 30)} {passage if n % 3 == 0 else ''}") for n in range(1000, 1090)]
+    kept = drop_contaminated(frame(spark, rows), frame(spark, items, ITEMS))
+    assert bag(kept.collect()) == bag(row for row in rows if row[0] % 3)

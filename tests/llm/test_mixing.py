@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadloom.llm import mixing
-from quadloom.llm.mixing import MixSettings, named_weights, plan_mix, repeating_weights
+from quadloom.llm.mixing import MixSettings, named_weights, plan_mix
 from quadloom.llm.queries import source_mix, training_mix
 from quadloom.llm.splitting_tree import deal_blocks, hypergeometric
 from tests.llm.support import (
@@ -102,14 +102,9 @@ def test_nothing_is_taken_from_a_corpus_without_words(spark, rows):
     assert [(row.target, row.taken) for row in report] == [(0, 0)] * len(rows)
 
 
-def test_thousands_of_sources_are_ranked_and_capped_over_several_tasks(spark):
+def test_thousands_of_sources_are_ranked_and_capped_over_several_tasks(spark, many_tasks):
     rows = [(n, "word " * (1 + n * n % 37), f"site-{n}" if n % 3 else None) for n in range(4500)]
-    settings = MixSettings(share=1.5, max_epochs=2)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        mix = plan_mix(frame(spark, rows, SOURCED), repeating_weights(5, 2, 1), settings)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    mix = training_mix(frame(spark, rows, SOURCED))
     assert len(mix.sources.inputFiles()) > 1
     assert_meets_targets({row.doc_id: row for row in mix.report().collect()}, rows)
 
