@@ -19,7 +19,7 @@ from quadloom.llm.expressions import let, record
 from quadloom.llm.joins import salted_lookup
 from quadloom.session import materialize
 
-SOURCES_PER_BUNDLE = 1024
+SOURCES_PER_BUNDLE = 4096
 _LEVELS_PER_STAGE = 8
 _DEVIATIONS = 8
 
@@ -54,8 +54,9 @@ def hypergeometric(population: Column, marked: Column, drawn: Column, seed: Colu
     One pass weighs the outcomes by the ratio of neighbouring probabilities and keeps one of them
     as in reservoir sampling. It skips only tails too thin for a double to tell from nothing.
     """
-    mean = drawn * (marked / F.greatest(population, F.lit(1)))
-    reach = _DEVIATIONS * (F.sqrt(mean) + 1)
+    size = F.greatest(population, F.lit(1))
+    mean = drawn * (marked / size)
+    reach = _DEVIATIONS * (F.sqrt(mean * (1 - marked / size) * (1 - drawn / size)) + 1)
     lowest = F.greatest(F.lit(0), drawn + marked - population, F.floor(mean - reach))
     highest = F.least(drawn, marked, F.ceil(mean + reach))
 

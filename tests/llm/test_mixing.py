@@ -103,7 +103,7 @@ def test_nothing_is_taken_from_a_corpus_without_words(spark, rows):
 
 
 def test_thousands_of_sources_are_ranked_and_capped_over_several_tasks(spark, many_tasks):
-    rows = [(n, "word " * (1 + n * n % 37), f"site-{n}" if n % 3 else None) for n in range(4500)]
+    rows = [(n, "word " * (1 + n * n % 37), f"site-{n}" if n % 3 else None) for n in range(7500)]
     mix = training_mix(frame(spark, rows, SOURCED))
     assert len(mix.sources.inputFiles()) > 1
     assert_meets_targets({row.doc_id: row for row in mix.report().collect()}, rows)
