@@ -104,6 +104,8 @@ def blend(fragments: Sequence[Fragment]) -> Fragment:
     kept = np.zeros(nobody + 1, bool)
     kept[owners] = kept[0] = True
     renumbered = np.cumsum(kept, dtype=np.int32) - 1
+    # Missing cells need a valid index too, since the result may be blended again.
+    renumbered[nobody] = 0
     ranks = [rank for rank, keep in zip(ranks, kept) if keep]
     return Fragment(tile, ranks, renumbered[owners] if len(ranks) > 1 else None, floor, place)
 

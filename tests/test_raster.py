@@ -71,6 +71,15 @@ def test_a_blend_forgets_ranks_that_own_no_cell():
     assert blend(layers).ranks == [(0,)]
 
 
+def test_a_blend_with_missing_cells_can_be_blended_again():
+    rows = [1, np.nan, np.nan, np.nan], [9, 2, np.nan, np.nan], [9, 9, 3, np.nan]
+    first, second, third = (
+        Fragment(Tile.of(np.array([[row]]), "uint8"), [(rank,)]) for rank, row in enumerate(rows)
+    )
+    merged = blend([blend([first, third]), second])
+    np.testing.assert_array_equal(merged.tile.dense(), [[[1, 2, 3, np.nan]]])
+
+
 @given(arrays(float, array_shapes(min_dims=2, max_dims=2, max_side=12), elements=FEW_VALUES))
 def test_labels_match_a_flood_fill(band):
     labels, first = label_regions(band)
