@@ -6,7 +6,8 @@ import pytest
 from quadloom.queries import requests
 from quadloom.schema import HALF_WORLD
 from tests.support.plans import session_settings
-from tests.support.rows import chunk_rows, write_tables
+from tests.support.rows import START, chunk_rows, write_tables
+from tests.support.tiff_builder import Tiff
 
 # A tile of 256 cells a side is blended after a handful of fragments, so these take several turns.
 COUNT = 24
@@ -46,3 +47,25 @@ def overlapping(spark, tmp_path_factory):
 def test_a_tile_under_many_sources_is_exported(spark, overlapping):
     (row,) = requests.export_tiles_jpeg(spark, overlapping).collect()
     assert (*row[:4], row.grey_sum, row.weighted) == (*KEY, TOTAL + 1, WEIGHTED + CORNER)
+
+
+def grey_answer():
+    values = {257 * index + 1: index + 1 for index in range(COUNT)} | {CORNER: 1}
+    colors = {position: value * 0x01010100 + 255 for position, value in values.items()}
+    weighted = sum(position * color for position, color in colors.items())
+    return 1, "ok", "image/jpeg", COUNT + 1, sum(colors.values()), weighted
+
+
+def test_a_tile_under_many_files_is_served(spark, tmp_path):
+    files = [
+        {
+            "file_id": index,
+            "path": f"plain/{index}.tif",
+            "layer": "plain",
+            "modified_at": START,
+            "content": Tiff(sparse_image(index).astype("float32"), 0, 0, CELL, CELL).encode(),
+        }
+        for index in range(COUNT)
+    ]
+    tables = write_tables(tmp_path, geotiff_files=files, tile_requests=[REQUEST])
+    assert requests.serve_tiles_from_geotiffs(spark, tables).collect() == [grey_answer()]
