@@ -3,10 +3,10 @@
 import numpy as np
 import pytest
 
-from quadloom.queries import requests
+from quadloom.queries import requests, tiling
 from quadloom.schema import HALF_WORLD
 from tests.support.plans import session_settings
-from tests.support.rows import START, chunk_rows, write_tables
+from tests.support.rows import START, chunk_rows, tile_row, write_tables
 from tests.support.tiff_builder import Tiff
 
 # A tile of 256 cells a side is blended after a handful of fragments, so these take several turns.
@@ -69,3 +69,22 @@ def test_a_tile_under_many_files_is_served(spark, tmp_path):
     ]
     tables = write_tables(tmp_path, geotiff_files=files, tile_requests=[REQUEST])
     assert requests.serve_tiles_from_geotiffs(spark, tables).collect() == [grey_answer()]
+
+
+@pytest.fixture(scope="module")
+def burst(spark, tmp_path_factory):
+    """Patches of one key, each sent three times, over a stored tile with a 100 in position 3."""
+    patches = [
+        tile_row(*KEY, sparse_image(index))
+        | {"update_id": index, "kind": "patch", "issued_at": START}
+        for index in range(COUNT)
+    ]
+    stored = np.full((256, 256), np.nan)
+    stored[0, 0] = stored[0, 2] = 100
+    folder = tmp_path_factory.mktemp("burst")
+    return write_tables(folder, layer_tiles=[tile_row(*KEY, stored)], tile_updates=patches * 3)
+
+
+def test_a_burst_of_patches_is_merged(spark, burst):
+    merged = tiling.merge_tile_fragments(spark, burst).collect()
+    assert merged == [(*KEY, 0, COUNT, COUNT + 1, TOTAL + 1, WEIGHTED + CORNER)]
