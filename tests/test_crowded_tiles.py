@@ -88,3 +88,7 @@ def burst(spark, tmp_path_factory):
 def test_a_burst_of_patches_is_merged(spark, burst):
     merged = tiling.merge_tile_fragments(spark, burst).collect()
     assert merged == [(*KEY, 0, COUNT, COUNT + 1, TOTAL + 1, WEIGHTED + CORNER)]
+
+
+def test_a_tile_under_many_sources_is_served(spark, overlapping):
+    assert requests.serve_tiles_on_demand(spark, overlapping).collect() == [grey_answer()]
