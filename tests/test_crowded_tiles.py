@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
-from quadloom.queries import requests, tiling
+from quadloom.queries import catalog, requests, tiling
+from quadloom.queries.statements import load_statement
 from quadloom.schema import HALF_WORLD
+from tests.support.compare import assert_same_tables, run_sql
 from tests.support.plans import session_settings
 from tests.support.rows import START, chunk_rows, tile_row, write_tables
 from tests.support.tiff_builder import Tiff
@@ -92,3 +94,9 @@ def test_a_burst_of_patches_is_merged(spark, burst):
 
 def test_a_tile_under_many_sources_is_served(spark, overlapping):
     assert requests.serve_tiles_on_demand(spark, overlapping).collect() == [grey_answer()]
+
+
+def test_a_burst_of_patches_reaches_every_level_of_the_pyramid(spark, burst):
+    refreshed = catalog.refresh_pyramid(spark, burst).toArrow()
+    assert sorted(refreshed["zoom"].to_pylist()) == list(range(15))
+    assert_same_tables(refreshed, run_sql(load_statement("refresh_pyramid"), burst))
