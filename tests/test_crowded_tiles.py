@@ -100,3 +100,10 @@ def test_a_burst_of_patches_reaches_every_level_of_the_pyramid(spark, burst):
     refreshed = catalog.refresh_pyramid(spark, burst).toArrow()
     assert sorted(refreshed["zoom"].to_pylist()) == list(range(15))
     assert_same_tables(refreshed, run_sql(load_statement("refresh_pyramid"), burst))
+
+
+PATCHED_SUMS = COUNT + 2, TOTAL + COUNT + 100, WEIGHTED + COUNT * CORNER + 100 * 3
+
+
+def test_a_burst_of_patches_is_applied_to_the_catalog(spark, burst):
+    assert catalog.upsert_tile_updates(spark, burst).collect() == [(*KEY, 0, COUNT, *PATCHED_SUMS)]
