@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from quadloom.queries import catalog, requests, tiling
+from quadloom.queries import catalog, requests, streams, tiling
 from quadloom.queries.statements import load_statement
 from quadloom.schema import HALF_WORLD
 from tests.support.compare import assert_same_tables, run_sql
@@ -107,3 +107,8 @@ PATCHED_SUMS = COUNT + 2, TOTAL + COUNT + 100, WEIGHTED + COUNT * CORNER + 100 *
 
 def test_a_burst_of_patches_is_applied_to_the_catalog(spark, burst):
     assert catalog.upsert_tile_updates(spark, burst).collect() == [(*KEY, 0, COUNT, *PATCHED_SUMS)]
+
+
+def test_a_burst_of_patches_is_streamed_into_the_catalog(spark, burst):
+    streamed = streams.stream_tile_updates(spark, burst).collect()
+    assert streamed == [(*KEY, 0, COUNT - 1, *PATCHED_SUMS)]
