@@ -29,7 +29,7 @@ ORDINARY = [
 
 def expected_row(doc_id, text):
     spans = sorted(
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, least) in enumerate(SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -58,6 +58,19 @@ def test_known_shapes_are_found_like_plain_regular_expressions(spark, sample, tm
         assert hashlib.sha256(known.encode()).hexdigest() == row.base_sha256
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    texts = ['😀 Token = "abcdefgh"', "password: abcdefg", f"secret={'0f' * 16}"]
+    frame(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row.doc_id: row.spans for row in secret_spans(spark, str(tmp_path)).collect()}
+    assert found == {0: "assign:2:19", 1: "", 2: "assign:0:39,hex:7:39"}
+
+
+def test_a_random_token_that_ends_in_the_name_of_an_assignment_is_still_added(spark):
+    (key,) = random_tokens(ENCODINGS["base62"], 60, 1)
+    (row,) = scan_secrets(frame(spark, [(1, f"{key}token={key}")])).collect()
+    assert row.spans == [(0, 65, "random"), (60, 126, "assign")]
+
+
 def test_random_tokens_are_added_and_ordinary_ones_are_not(spark, capsys):
     alphabets = [ENCODINGS[name] for name in ("base32", "base64", "hex")]
     keys = [key for alphabet in alphabets for key in random_tokens(alphabet, 28, 60)]
